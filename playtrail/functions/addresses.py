@@ -20,10 +20,11 @@ def is_ipv4(address: Column) -> Column:
 
 def ipv4_to_long(address: Column) -> Column:
     """The number of a valid IPv4 address, and null for any other text."""
-    # Halving twice works on the bytes in place, which is twice as fast as ``split``.
-    halves = (F.substring_index(address, ".", side) for side in (2, -2))
+    # ``substring_index`` works on the bytes in place, which is much faster than ``split``.
+    front, back = F.substring_index(address, ".", 2), F.substring_index(address, ".", -2)
     first, second, third, fourth = (
-        F.substring_index(half, ".", side).cast("long") for half in halves for side in (1, -1)
+        F.substring_index(text, ".", side).cast("long")
+        for text, side in ((address, 1), (front, -1), (back, 1), (address, -1))
     )
     return F.when(is_ipv4(address), first * 16777216 + second * 65536 + third * 256 + fourth)
 

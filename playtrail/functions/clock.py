@@ -7,6 +7,8 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from playtrail.functions.literals import sql_list
+
 # The name of each time of day, with its first and last hour.
 TIMES_OF_DAY = {
     "Late at night": (0, 2),
@@ -27,9 +29,13 @@ WEEKEND = ("Sat", "Sun")
 
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
+WEEK_HOURS = 7 * 24
 
 _EPOCH = datetime(1970, 1, 1)
 
+# Spark parses zone names again for every row, and this name for UTC parses fastest.
+_UTC = "Z"
+
 # IANA names that Java leaves out of its list. Spark resolves all of them but ROC.
 _UNLISTED_ZONES = ("EST", "GMT+0", "GMT-0", "HST", "MST", "ROC")
 
@@ -61,16 +67,12 @@ def utc_date(moment: Column) -> Column:
 
 def to_local_time(utc: Column, zone: Column) -> Column:
     """A UTC wall time as wall time in a named zone, daylight saving included."""
-    return F.convert_timezone(F.lit("UTC"), _java_zone(zone), utc)
+    return F.convert_timezone(F.lit(_UTC), _java_zone(zone), utc)
 
 
 def from_local_time(local: Column, zone: Column) -> Column:
     """A zone's wall time in UTC; the earlier instant if the clocks showed it twice."""
-    return F.convert_timezone(_java_zone(zone), F.lit("UTC"), local)
-
-
-def _java_zone(zone: Column) -> Column:
-    return F.when(zone == "ROC", "Asia/Taipei").otherwise(zone)
+    return F.convert_timezone(_java_zone(zone), F.lit(_UTC), local)
 
 
 def is_known_zone(spark: SparkSession, column: str) -> Column:
@@ -82,12 +84,17 @@ def is_known_zone(spark: SparkSession, column: str) -> Column:
     java = spark._jvm.java
     listed = java.lang.String.join(",", java.time.ZoneId.getAvailableZoneIds()).split(",")
     names = sorted(name for name in (*listed, *_UNLISTED_ZONES) if not name.startswith("SystemV/"))
-    return F.expr(f"coalesce(`{column}` IN ({', '.join(map(repr, names))}), false)")
+    return F.expr(f"coalesce(`{column}` IN ({sql_list(names)}), false)")
 
 
 def time_of_day(local: Column) -> Column:
     """The name of the time of day that a wall time falls in."""
-    return F.expr(f"array({', '.join(map(repr, HOUR_LABELS))})")[F.hour(local)]
+    return F.get(F.expr(f"array({sql_list(HOUR_LABELS)})"), F.hour(local))
+
+
+def day_name(local: Column) -> Column:
+    """'Mon' to 'Sun'. A lookup, which is several times faster than Spark's ``dayname``."""
+    return F.get(F.expr(f"array({sql_list(WEEKDAYS)})"), F.weekday(local))
 
 
 def hour_of_week(moment: Column) -> Column:
@@ -119,3 +126,7 @@ def hour_start(moment: Column) -> Column:
 def week_start(moment: Column) -> Column:
     """The Monday of the week of a date or wall time."""
     return F.trunc(moment.cast("date"), "week")
+
+
+def _java_zone(zone: Column) -> Column:
+    return F.when(zone == "ROC", "Asia/Taipei").otherwise(zone)

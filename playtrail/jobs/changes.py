@@ -66,8 +66,9 @@ def _footprint(table: Table, keys: DataFrame) -> tuple[list[str], bool]:
     """In one pass: the folders that could hold these keys, and whether the keys fit a broadcast."""
     size = F.zeroifnull(F.sum(row_bytes(keys)))
     if table.day_of in keys.columns:
-        total_bytes, days = keys.agg(size, F.collect_set(table.day())).first()
-        folders = table.folders(set(days))
+        dates = F.collect_set(F.col(table.day_of).cast("date")).cast("array<string>")
+        total_bytes, days = keys.agg(size, dates).first()
+        folders = table.folders_of_days(days)
     else:
         total_bytes, folders = keys.agg(size).first()[0], table.folders()
     return folders, total_bytes <= broadcast_limit(table.spark)

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from playtrail.jobs.changes import absent_from, back_up, upsert
 from playtrail.jobs.loading import append_records
-from playtrail.operators.keys import best_row, earliest_rows
-from playtrail.plans.enrichment import as_events, enrich, localize, unknown_zone_ranges
+from playtrail.operators.keys import earliest_rows, lowest_row
+from playtrail.operators.reuse import cached
+from playtrail.plans.enrichment import as_events, enrich, localize, unknown_zone_ranges, with_places
 from playtrail.plans.locations import join_ranges, specificity
 from playtrail.plans.records import EVENT_FIELDS, project_logs_with_ip
-from playtrail.schemas import BOUNDS, EVENT_KEY
-from playtrail.sources.scratch import spill
+from playtrail.schemas import BOUNDS, EVENT_KEY, PLACE
 from playtrail.sources.tables import Batch, Table
 from playtrail.sources.warehouse import Warehouse
 
@@ -63,20 +63,25 @@ def merge_events(
     As in a SQL ``MERGE``, a key that holds a null matches nothing and is inserted every time;
     ``null_safe`` prevents that.
     """
+    if batch and enhanced.holds(batch):
+        return
     events = absent_from(enhanced, as_events(logs), EVENT_KEY, null_safe=null_safe)
-    rows = localize(events, ranges)
-    if keep is Keep.FIRST_LOAD:
-        rows = earliest_rows(rows, EVENT_KEY, "load_ltz")
+    placed = with_places(events, ranges)
+    if keep is Keep.ALL:
+        enhanced.append(localize(placed), batch)
     elif keep is Keep.ONE:
-        rank = F.struct("load_ltz", "log_file_name", "log_file_row_id", specificity("gamer_ltz_name"))
-        rows = best_row(rows, EVENT_KEY, rank)
-    enhanced.append(rows, batch)
+        order = ("load_ltz", "log_file_name", "log_file_row_id", *specificity())
+        enhanced.append(localize(lowest_row(placed, EVENT_KEY, *order, "ip_address")), batch)
+    else:
+        with cached(placed.select(*EVENT_KEY, "load_ltz", "ip_address", *PLACE)) as candidates:
+            enhanced.append(localize(earliest_rows(candidates, EVENT_KEY, "load_ltz")), batch)
 
 
 def merge_raw(warehouse: Warehouse, ranges: DataFrame) -> None:
     """A full refresh from the raw table. The merge makes several passes, but JSON is parsed once."""
-    logs = project_logs_with_ip(warehouse.raw.read()).select("ip_address", *EVENT_FIELDS)
-    merge_events(spill(logs), ranges, warehouse.enhanced)
+    view = project_logs_with_ip(warehouse.raw.read())
+    with cached(view.select("ip_address", *EVENT_FIELDS)) as logs:
+        merge_events(logs, ranges, warehouse.enhanced)
 
 
 def rebuild_enhanced(logs: DataFrame, ranges: DataFrame, enhanced: Table, backup_path: str) -> Table:

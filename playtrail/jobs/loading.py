@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from playtrail.functions.clock import current_second
 from playtrail.operators.reuse import cached
 from playtrail.plans.files import LINEAGE, accepted, check_raw, check_typed, describe_records, refused
+from playtrail.session import tuned_for_small_files
 from playtrail.sources.stage import Stage
 from playtrail.sources.tables import Batch, Table
 from playtrail.sources.warehouse import Warehouse
@@ -54,7 +55,8 @@ def append_records(warehouse: Warehouse, records: DataFrame) -> None:
 def inspect_stage(stage: Stage, report: Table) -> DataFrame:
     """The stage's records, read in place. Its malformed files replace the rows of ``report``."""
     files = stage.read()
-    report.create(refused(check_raw(files)), replace=True)
+    with tuned_for_small_files(stage.spark):
+        report.create(refused(check_raw(files)).hint("rebalance"), replace=True)
     return describe_records(files)
 
 
@@ -62,7 +64,7 @@ def _load(
     candidates: DataFrame, target: Table, quarantine: Table, batch: Batch | None, strict: bool
 ) -> None:
     # Opening small files is the costly part, so both outputs are served from one read.
-    with cached(candidates) as checked:
+    with tuned_for_small_files(candidates.sparkSession), cached(candidates) as checked:
         if not strict:
             quarantine.append(refused(checked).hint("rebalance"), batch)
         elif fault := refused(checked).first():

@@ -8,7 +8,7 @@ from playtrail.jobs.enhancing import merge_raw
 from playtrail.jobs.loading import load_raw
 from playtrail.jobs.run_log import run_logged
 from playtrail.operators.summaries import count_side_by_side
-from playtrail.plans.enrichment import as_events, localize
+from playtrail.plans.enrichment import enrich
 from playtrail.plans.operations import BY_HAND, LOAD_TASK, MERGE_TASK
 from playtrail.plans.quality import layer_counts
 from playtrail.plans.records import project_logs_with_ip
@@ -47,6 +47,6 @@ def reconcile_stage(stage: Stage, ranges: DataFrame, warehouse: Warehouse) -> Da
     raw = warehouse.raw.read()
     view = project_logs_with_ip(raw)
     traced = warehouse.table("enhanced/logs_traced", schema_of(ENHANCED, log_file_name=TEXT))
-    traced.create(localize(as_events(view), ranges))
+    traced.create(enrich(view, ranges, "log_file_name"))
     files = stage.list_files().withColumnRenamed("file_name", "log_file_name")
     return layer_counts(files, raw, view, traced.read())

@@ -7,11 +7,16 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playtrail.functions.clock import HOUR, duration, from_local_time, wall_time, whole_seconds
+from playtrail.functions.clock import (
+    HOUR,
+    WEEK_HOURS,
+    duration,
+    from_local_time,
+    wall_time,
+    whole_seconds,
+)
 from playtrail.sources.scratch import spill
 
-WEEK_HOURS = 7 * 24
-
 # Each further week back counts this much less towards the shape of the week.
 WEEKLY_DECAY = 0.9
 # The part of each login that is credited to each of its two neighbouring hours.

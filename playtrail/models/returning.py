@@ -53,14 +53,17 @@ def predict_return(logs: DataFrame, cutoff: datetime, horizon_days: int = 14) ->
 
 
 def _features(today: int) -> Column:
-    """An aggregate over a gamer's active days: how often and how lately they played before ``today``."""
-    ago = f"if(day < {today}, {today} - day, NULL)"
-    silent_days = f"least(min({ago}), {MEMORY_DAYS})"
-    known_days = f"least(max({ago}), {MEMORY_DAYS})"
-    active_days = f"count_if({ago} <= {MEMORY_DAYS})"
-    # A silence says the more, the more often the gamer used to play.
-    missed_days = f"({silent_days} - 1) * {active_days} / ({known_days} - {silent_days} + 7)"
-    return F.expr(f"""array(
-        ln(1 + {active_days}), ln(1 + count_if({ago} <= 7)), ln({silent_days}), {silent_days},
-        ln({known_days}), ln(1 + {missed_days})
-    )""")
+    """An aggregate over a gamer's active days: how often and how lately they played by ``today``."""
+    days_ago = today - F.col("day")
+    remembered = F.when(days_ago.between(1, MEMORY_DAYS), days_ago)
+    active_days = F.count(remembered)
+    latest = F.coalesce(F.min(remembered), F.lit(MEMORY_DAYS))
+    earliest = F.coalesce(F.max(remembered), F.lit(MEMORY_DAYS))
+    # The more often a gamer used to play, the more their silence says.
+    usual_rate = F.greatest(active_days, F.lit(1)) / (earliest - latest + 7)
+    return F.array(
+        F.log1p(active_days),
+        F.log1p(F.count_if(remembered <= 7)),
+        F.log(latest),
+        F.log1p((latest - 1) * usual_rate),
+    )

@@ -1,62 +1,75 @@
-"""Estimate the UTC offset of gamers who cannot be located, from when they play."""
+"""Estimate the UTC offset of gamers who cannot be located, from when and how long they play."""
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playtrail.functions.clock import hour_of_week, hour_start, whole_seconds
-from playtrail.plans.sessions import gamer_events
+from playtrail.functions.clock import WEEK_HOURS, hour_of_week, hour_start, whole_seconds
+from playtrail.plans.sessions import gamer_events, pair_sessions
 from playtrail.sources.scratch import spill
 
-WEEK_HOURS = 7 * 24
+# A gamer's rhythm is their favourite local hour.
+RHYTHMS = 24
 
 # One sitting often spans two clock hours, so an active hour is less than one independent clue.
 EVIDENCE_PER_HOUR = 0.6
+# How many gamers a rhythm needs before its own session lengths count for half.
+PRIOR_GAMERS = 5
 
 _ESTIMATE_SCHEMA = "gamer_name string, active_hours long, utc_offset_minutes int, confidence double"
 
 
 @dataclass(frozen=True)
 class RhythmModel:
-    """A mixture of 24 daily rhythms, one per favourite local hour, each under every known offset.
-
-    ``log_prior`` is indexed by offset and rhythm, and ``log_activity`` by UTC hour of the week,
-    offset and rhythm.
-    """
+    """A mixture of daily rhythms, each under every offset that a located gamer has."""
 
     offsets: np.ndarray
+    # By offset and rhythm.
     log_prior: np.ndarray
+    # By UTC hour of the week, offset and rhythm.
     log_activity: np.ndarray
+    # By rhythm: the usual mean log length of a gamer's sessions, and its variance.
+    stamina: np.ndarray
+    stamina_variance: float
 
 
 def infer_offsets(logs: DataFrame, enhanced: DataFrame) -> DataFrame:
     """The likeliest offset of each gamer who is in ``logs`` but never in ``enhanced``.
 
     An early bird in one zone looks like a night owl in another. What tells them apart is how common
-    each rhythm and zone is, and when the gamer's weekend begins, so some doubt always remains:
+    each rhythm and zone is, how long they sit, and when their weekend begins, so doubt remains:
     ``confidence`` is the probability that the estimate is right to within an hour. Both are null if
     there is no located gamer to learn from.
     """
-    utc = F.col("game_event_utc")
-    offset = (whole_seconds(utc, F.col("game_event_ltz")) / 60).cast("int")
+    offset = (whole_seconds(F.col("game_event_utc"), F.col("game_event_ltz")) / 60).cast("int")
+    stamina = spill(
+        pair_sessions(logs)
+        .groupBy("gamer_name")
+        .agg(F.avg(F.log1p("game_session_length")).alias("stamina"))
+    )
     located = spill(_active_hours(enhanced.withColumn("offset", offset), "offset"))
     unlocated = (
         _active_hours(gamer_events(logs))
-        .groupBy("gamer_name")
-        .agg(F.collect_list(F.struct("slot", "hours")).alias("week"))
         .join(located.select("gamer_name").distinct(), "gamer_name", "anti")
-        .select("gamer_name", "week.slot", "week.hours")
+        .groupBy("gamer_name")
+        .agg(F.collect_list(F.struct("slot", "hours")).alias("week"), F.sum("hours").alias("active_hours"))
+        .join(stamina, "gamer_name", "left")
+        .select("gamer_name", "active_hours", "stamina", "week.slot", "week.hours")
     )
-    return _estimate(unlocated, _learn(located))
+    model = _learn(located.join(stamina, "gamer_name", "left"))
+    if model is None:
+        unknown = ("int(NULL) AS utc_offset_minutes", "double(NULL) AS confidence")
+        return unlocated.selectExpr("gamer_name", "active_hours", *unknown)
+    return _estimate(unlocated, model)
 
 
 def _active_hours(events: DataFrame, *detail: str) -> DataFrame:
-    """Per gamer and ``slot`` (UTC hour of the week), the number of such ``hours`` with an event."""
+    """Per gamer and ``slot``, one of the week's 168 UTC hours: how many such ``hours`` had events."""
     return (
         events.where(F.col("gamer_name").isNotNull())
         .select("gamer_name", *detail, hour_start(F.col("game_event_utc")).alias("hour"))
@@ -67,60 +80,71 @@ def _active_hours(events: DataFrame, *detail: str) -> DataFrame:
 
 
 def _learn(located: DataFrame) -> RhythmModel | None:
-    """Tally the located gamers. Each has the same weight, so shared accounts set no pattern."""
+    """Tally the located gamers. Each has the same weight, so shared accounts set no pattern.
+
+    The tallies have one row per offset, and one per rhythm and local hour of the week.
+    """
     gamer = Window.partitionBy("gamer_name")
-    hours = F.col("hours")
-    angle = (F.col("slot") + F.col("offset") / 60) * (math.tau / 24)
-    favourite = F.atan2(F.sum(hours * F.sin(angle)).over(gamer), F.sum(hours * F.cos(angle)).over(gamer))
-    local_slot = F.pmod(F.round(F.col("slot") + F.col("offset") / 60), F.lit(WEEK_HOURS)).cast("int")
+    hours, weight, stamina = F.col("hours"), F.col("weight"), F.col("stamina")
+    local_slot = F.col("slot") + F.col("offset") / 60
+    angle = local_slot * (math.tau / 24)
+    favourite = F.atan2(*(F.sum(hours * side(angle)).over(gamer) for side in (F.sin, F.cos)))
     tallies = (
         located.select(
             "offset",
-            local_slot.alias("slot"),
-            F.pmod(F.round(favourite * (24 / math.tau)), F.lit(24)).cast("int").alias("rhythm"),
+            stamina,
+            F.pmod(F.round(local_slot), F.lit(WEEK_HOURS)).cast("int").alias("slot"),
+            F.pmod(F.round(favourite * (RHYTHMS / math.tau)), F.lit(RHYTHMS)).cast("int").alias("rhythm"),
             (hours / F.sum(hours).over(gamer)).alias("weight"),
         )
         .groupingSets([["offset"], ["rhythm", "slot"]], "offset", "rhythm", "slot")
-        .agg(F.sum("weight"))
+        .agg(F.sum(weight), *(F.zeroifnull(F.sum(weight * stamina**power)) for power in range(3)))
         .collect()
     )
     if not tallies:
         return None
 
-    gamers_at = {offset: weight for offset, _, _, weight in tallies if offset is not None}
-    activity = np.zeros((24, 7, 24))
-    for offset, rhythm, slot, weight in tallies:
+    gamers_at = {}
+    activity, moments = np.zeros((RHYTHMS, 7, 24)), np.zeros((RHYTHMS, 3))
+    for offset, rhythm, slot, gamers, *stamina_moments in tallies:
         if offset is None:
-            activity[rhythm, slot // 24, slot % 24] = weight
-
-    def log_shares(weights: np.ndarray) -> np.ndarray:
-        # The floor keeps one odd hour from ruling a rhythm out.
-        floored = weights + 0.001 * (1 + weights.sum(axis=-1, keepdims=True))
-        return np.log(floored / floored.sum(axis=-1, keepdims=True))
+            activity[rhythm, slot // 24, slot % 24] = gamers
+            moments[rhythm] += stamina_moments
+        else:
+            gamers_at[offset] = gamers
 
-    by_weekday, by_hour = log_shares(activity.sum(axis=(0, 2))), log_shares(activity.sum(axis=1))
-    weeks = (by_weekday[None, :, None] + by_hour[:, None, :]).reshape(24, WEEK_HOURS)
     offsets = np.array(sorted(gamers_at))
+    popularity = _log_shares(np.array([gamers_at[offset] for offset in offsets]))
+    log_prior = popularity[:, None] + _log_shares(activity.sum(axis=(1, 2)))
+    return RhythmModel(offsets, log_prior, _log_activity(activity, offsets), *_stamina(*moments.T))
+
+
+def _log_shares(weights: np.ndarray) -> np.ndarray:
+    """Log shares along the last axis, with a floor so that one odd hour rules nothing out."""
+    floored = weights + 0.001 * (1 + weights.sum(axis=-1, keepdims=True))
+    return np.log(floored / floored.sum(axis=-1, keepdims=True))
+
+
+def _log_activity(activity: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Each rhythm's local week, as its own hours on everyone's weekdays, seen from every offset."""
+    by_weekday, by_hour = _log_shares(activity.sum(axis=(0, 2))), _log_shares(activity.sum(axis=1))
+    weeks = (by_weekday[None, :, None] + by_hour[:, None, :]).reshape(RHYTHMS, WEEK_HOURS)
     slots = np.arange(WEEK_HOURS)
     local_slots = slots[:, None] + offsets / 60
-    popularity = log_shares(np.array([gamers_at[offset] for offset in offsets]))
-    return RhythmModel(
-        offsets=offsets,
-        log_prior=popularity[:, None] + log_shares(activity.sum(axis=(1, 2))),
-        log_activity=np.stack([np.interp(local_slots, slots, w, period=WEEK_HOURS) for w in weeks], -1),
-    )
+    return np.stack([np.interp(local_slots, slots, week, period=WEEK_HOURS) for week in weeks], -1)
 
 
-def _estimate(gamers: DataFrame, model: RhythmModel | None) -> DataFrame:
-    """Weigh every offset for every gamer, as one matrix product per batch of gamers."""
-    if model is None:
-        return gamers.selectExpr(
-            "gamer_name",
-            "aggregate(hours, 0L, (total, more) -> total + more) AS active_hours",
-            "int(NULL) AS utc_offset_minutes",
-            "double(NULL) AS confidence",
-        )
-    offsets, log_prior, log_activity = model.offsets, model.log_prior, model.log_activity
+def _stamina(gamers: np.ndarray, sums: np.ndarray, squares: np.ndarray) -> tuple[np.ndarray, float]:
+    """The mean per rhythm, shrunk towards the overall one, and the variance around those means."""
+    overall = sums.sum() / max(gamers.sum(), 1)
+    means = (sums + PRIOR_GAMERS * overall) / (gamers + PRIOR_GAMERS)
+    scatter = (squares - 2 * means * sums + gamers * means**2).sum()
+    return means, (scatter + 1) / (gamers.sum() + 1)
+
+
+def _estimate(gamers: DataFrame, model: RhythmModel) -> DataFrame:
+    """Weigh every offset and rhythm for every gamer, as one matrix product per batch of gamers."""
+    offsets, log_prior, log_activity, stamina, stamina_variance = astuple(model)
     within_an_hour = np.abs(offsets[:, None] - offsets) <= 60
 
     def estimate(batches):
@@ -128,11 +152,15 @@ def _estimate(gamers: DataFrame, model: RhythmModel | None) -> DataFrame:
             hours = np.zeros((len(batch), WEEK_HOURS))
             rows = np.repeat(np.arange(len(batch)), batch["slot"].map(len))
             hours[rows, np.concatenate(batch["slot"].values)] = np.concatenate(batch["hours"].values)
-            log_odds = log_prior + EVIDENCE_PER_HOUR * np.tensordot(hours, log_activity, axes=1)
+            surprise = np.nan_to_num(batch["stamina"].values[:, None, None] - stamina) ** 2
+            log_odds = (
+                log_prior
+                + EVIDENCE_PER_HOUR * np.tensordot(hours, log_activity, axes=1)
+                - surprise / (2 * stamina_variance)
+            )
             odds = np.exp(log_odds - log_odds.max(axis=(1, 2), keepdims=True)).sum(axis=2)
             best = odds.argmax(axis=1)
-            yield batch[["gamer_name"]].assign(
-                active_hours=hours.sum(axis=1).astype("int64"),
+            yield batch[["gamer_name", "active_hours"]].assign(
                 utc_offset_minutes=offsets[best].astype("int32"),
                 confidence=((odds * within_an_hour[best]).sum(axis=1) / odds.sum(axis=1)).round(4),
             )

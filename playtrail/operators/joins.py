@@ -8,11 +8,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StringType
 
+from playtrail.functions.literals import sql_list
+
 BROADCAST_LIMIT_SETTING = "spark.playtrail.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
-# A key with more than this share of the rows is spread over all shuffle partitions.
-HOT_SHARE = 0.002
+# A key is hot if it alone would fill this much of an average shuffle partition.
+HOT_PARTITION_SHARE = 0.5
+# The hottest keys are salted; any others are left to adaptive execution.
+MOST_HOT_KEYS = 1000
 
 _SALT = "_salt"
 
@@ -70,19 +74,22 @@ def salted_join(
 ) -> DataFrame:
     """An inner, left, semi or anti join in which the hot keys of ``left`` are split up.
 
-    One pass over the keys, without shuffling them, finds at most ``1 / HOT_SHARE`` candidates for
-    hot keys. Their left rows are dealt out by input partition, which also separates exact copies
-    and is the same when a task is retried, and their right rows are copied to every salt. The
-    result is that of a plain join whichever keys count as hot.
+    One pass with a sketch of bounded size finds the hot keys. Their left rows are dealt out by
+    input partition, which also separates exact copies and is the same when a task is retried, and
+    their right rows are copied to every salt. The result is that of a plain join whichever keys
+    count as hot.
 
     ``keys`` must have the same names and types on both sides, and appear once in the result.
     ``condition`` is a further test on a pair, and ``null_safe`` lets null keys match each other.
     """
     salts = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     digest = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
-    hot = left.selectExpr(f"{digest} AS digest").freqItems(["digest"], HOT_SHARE).first()[0]
-    # One SQL list is parsed far faster than hundreds of literals are built one by one.
-    is_hot = F.expr(f"{digest} IN ({', '.join(map(str, hot)) or 'NULL'})")
+    rows, frequent = left.selectExpr("count(*)", f"approx_top_k({digest}, {MOST_HOT_KEYS})").first()
+    hot = [key for key, count in frequent or () if count > HOT_PARTITION_SHARE * rows / salts]
+    if not hot:
+        return _join(left, right, keys, how, condition, null_safe)
+
+    is_hot = F.expr(f"{digest} IN ({sql_list(hot)})")
     dealt = left.withColumn(_SALT, F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
     last_salt = F.when(is_hot, salts - 1).otherwise(0)
     copied = right.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))

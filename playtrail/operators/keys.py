@@ -1,4 +1,4 @@
-"""Choose rows by their key: the new ones, the earliest or the best."""
+"""Choose rows by their key: the new ones, the earliest or the lowest."""
 
 from __future__ import annotations
 
@@ -39,8 +39,10 @@ def earliest_rows(rows: DataFrame, keys: Sequence[str], arrival: str) -> DataFra
     return salted_join(rows, earliest, [*keys, arrival], "semi", null_safe=True)
 
 
-def best_row(rows: DataFrame, keys: Sequence[str], rank: Column) -> DataFrame:
-    """The row of lowest ``rank`` per key. An aggregate, so copies shrink before the shuffle."""
-    others = [name for name in rows.columns if name not in keys]
-    best = F.min_by(F.struct(*others), rank).alias("_best")
-    return rows.groupBy(*keys).agg(best).select(*keys, "_best.*").select(*rows.columns)
+def lowest_row(rows: DataFrame, keys: Sequence[str], *fields: Column | str) -> DataFrame:
+    """Per key, the ``fields`` of the row that sorts lowest by them.
+
+    An aggregate rather than a window, so the copies of a key shrink before the shuffle.
+    """
+    lowest = F.min(F.struct(*fields)).alias("_lowest")
+    return rows.groupBy(*keys).agg(lowest).select(*keys, "_lowest.*")

@@ -32,8 +32,8 @@ def count_side_by_side(keys: Sequence[Column | str], **tables: DataFrame) -> Dat
 
 
 def with_total(summary: DataFrame, value: str, name: str) -> DataFrame:
-    """Add the sum of ``value`` over all rows, for a summary with a small, bounded row count."""
-    return summary.withColumn(name, F.sum(value).over(Window.partitionBy()))
+    """Add the sum of ``value`` over all rows of an aggregate, whose shuffle Spark reuses for it."""
+    return summary.withColumn(name, summary.agg(F.sum(value)).scalar())
 
 
 def top_per_group(

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from playtrail.operators.checks import Check, any_row_matches, count_difference, count_rows, has_rows
 from playtrail.plans import operations
-from playtrail.plans.records import project_logs, project_logs_with_ip
 from playtrail.plans.search import events_at, search_text
 
 # A LIKE pattern for statements that put session lengths into buckets.
@@ -26,14 +25,14 @@ class Expectations:
 
 
 def acceptance_checks(
-    raw: DataFrame,
+    records: DataFrame,
     enhanced: DataFrame,
     task_runs: DataFrame,
     pipe_polls: DataFrame,
     query_log: DataFrame,
     expected: Expectations = Expectations(),
 ) -> list[Check]:
-    """The seven checks, ready for ``playtrail.operators.checks.evaluate_checks``."""
+    """The seven checks, for ``evaluate_checks``. ``records`` is the raw table's ``typed_records``."""
     saturday_evenings = events_at(enhanced, "Sat", "Early evening")
     is_known_gamer = F.col("gamer_name").endswith(expected.known_gamer_suffix)
     task = F.col("task_name")
@@ -41,13 +40,13 @@ def acceptance_checks(
     return [
         Check(
             "typed_times",
-            count_rows(project_logs(raw).where(F.col("datetime_iso8601").isNotNull())),
+            count_rows(records.where(F.col("datetime_iso8601").isNotNull())),
             expected.first_feed_records,
             "Raw records have a readable, zone-less time",
         ),
         Check(
             "view_filtered",
-            count_difference(raw, project_logs_with_ip(raw)),
+            count_difference(records, records.where("has_address")),
             expected.first_feed_records,
             "The address view hides the records of the first feed",
         ),

@@ -13,6 +13,7 @@ from playtrail.functions.clock import (
     DAY,
     HOUR,
     HOUR_LABELS,
+    day_name,
     duration,
     is_known_zone,
     period_number,
@@ -20,11 +21,13 @@ from playtrail.functions.clock import (
     to_local_time,
     utc_date,
 )
-from playtrail.operators.joins import salted_join
-from playtrail.operators.keys import new_rows
+from playtrail.functions.literals import sql_list
+from playtrail.functions.ordering import nulls_last
+from playtrail.operators.joins import lookup_join, salted_join
+from playtrail.operators.keys import lowest_row, new_rows
 from playtrail.operators.reuse import with_columns_once
 from playtrail.operators.sequences import with_running_max
-from playtrail.plans.locations import join_ranges, specificity
+from playtrail.plans.locations import join_ranges
 from playtrail.schemas import BOUNDS, ENHANCED, EVENT_KEY, PLACE
 from playtrail.sources.scratch import spill
 
@@ -40,26 +43,28 @@ def as_events(logs: DataFrame) -> DataFrame:
     return logs.where(F.col("datetime_iso8601").isNotNull()).withColumnsRenamed(_EVENT_NAMES)
 
 
-def localize(events: DataFrame, ranges: DataFrame) -> DataFrame:
-    """Each event once per range that holds its address and has a known zone.
+def with_places(events: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Each event once per range that holds its address and has a known zone, with that range."""
+    zoned = ranges.where(is_known_zone(ranges.sparkSession, "timezone"))
+    return join_ranges(events, zoned.select(*BOUNDS, *PLACE))
 
-    Keeps all columns of ``events``, and adds the range's bounds and the enhanced table's columns.
-    """
-    zoned = ranges.where(is_known_zone(ranges.sparkSession, "timezone")).select(*BOUNDS, *PLACE)
-    local = F.col("game_event_ltz")
+
+def localize(placed: DataFrame, *extra: str) -> DataFrame:
+    """Placed events as rows of the enhanced table, followed by any ``extra`` columns of theirs."""
+    local, zone = F.col("game_event_ltz"), F.col("timezone")
     return (
-        join_ranges(events, zoned.withColumnRenamed("timezone", "gamer_ltz_name"))
-        .withColumn("game_event_ltz", to_local_time(F.col("game_event_utc"), F.col("gamer_ltz_name")))
-        .withColumns({"dow_name": F.dayname(local), "tod_name": time_of_day(local)})
+        placed.withColumn("game_event_ltz", to_local_time(F.col("game_event_utc"), zone))
+        .withColumns({"gamer_ltz_name": zone, "dow_name": day_name(local), "tod_name": time_of_day(local)})
+        .select(*ENHANCED.names, *extra)
     )
 
 
-def enrich(logs: DataFrame, ranges: DataFrame) -> DataFrame:
+def enrich(logs: DataFrame, ranges: DataFrame, *extra: str) -> DataFrame:
     """The rows of the enhanced table. While the ranges fit a broadcast, nothing is shuffled.
 
     Events without a time, a range or a known zone are left out; ``enrichment_loss`` counts them.
     """
-    return localize(as_events(logs), ranges).select(*ENHANCED.names)
+    return localize(with_places(as_events(logs), ranges), *extra)
 
 
 def enrich_new(logs: DataFrame, ranges: DataFrame, enhanced: DataFrame) -> DataFrame:
@@ -67,8 +72,7 @@ def enrich_new(logs: DataFrame, ranges: DataFrame, enhanced: DataFrame) -> DataF
 
     An event's key does not depend on its place, so known events are dropped before they are located.
     """
-    unknown = new_rows(as_events(logs), enhanced, EVENT_KEY)
-    return localize(unknown, ranges).select(*ENHANCED.names)
+    return localize(with_places(new_rows(as_events(logs), enhanced, EVENT_KEY), ranges))
 
 
 def unknown_zone_ranges(ranges: DataFrame) -> DataFrame:
@@ -97,20 +101,26 @@ def events_per_label(enhanced: DataFrame, lookup: DataFrame) -> DataFrame:
 def ambiguous_local_times(enhanced: DataFrame) -> DataFrame:
     """The events whose wall time occurred twice because the clocks went back, by any amount.
 
-    The other instant has the offset that the zone had a day earlier or has a day later. The events
-    near a change are few, and only those are tested further. ``occurrence`` is 1 for the earlier of
-    the two instants.
+    A first pass finds the few dates around which some zone's clocks went back, and only the events
+    of those dates are examined. ``occurrence`` is 1 for the earlier of the two instants.
     """
     utc, local, zone = F.col("game_event_utc"), F.col("game_event_ltz"), F.col("gamer_ltz_name")
-    day_before, day_after = utc - duration(DAY), utc + duration(DAY)
-    went_back = (to_local_time(day_before, zone) - day_before) - (to_local_time(day_after, zone) - day_after)
-    shift, other = F.col("went_back"), F.col("other_utc")
+    midnight, other = F.col("day").cast("timestamp_ntz"), F.col("other_utc")
+    before, after = midnight - duration(DAY), midnight + duration(2 * DAY)
+    went_back = (to_local_time(before, zone) - before) - (to_local_time(after, zone) - after)
+
+    events = enhanced.withColumn("day", utc.cast("date"))
+    changes = with_columns_once(events.select(zone, "day").distinct(), went_back=went_back)
+    changes = spill(changes.where("went_back > INTERVAL 0 SECONDS"))
+    days = changes.agg(F.collect_set(F.unix_date("day"))).first()[0]
+    # Unlike the join, this filter reaches the scan.
+    nearby = events.where(f"unix_date(day) IN ({sql_list(days)})")
     return (
-        with_columns_once(enhanced.select(*EVENT_KEY, zone, local), went_back=went_back)
-        .where(utc + shift > utc)
-        .withColumn("other_utc", F.explode(F.array(utc - shift, utc + shift)))
+        lookup_join(nearby, changes, ["gamer_ltz_name", "day"])
+        .withColumn("other_utc", F.explode(F.array(utc - F.col("went_back"), utc + F.col("went_back"))))
         .where(to_local_time(other, zone) == local)
-        .select(*EVENT_KEY, zone, local, other, F.when(utc < other, 1).otherwise(2).alias("occurrence"))
+        .select("gamer_name", "game_event_name", utc, zone, local, other)
+        .withColumn("occurrence", F.when(utc < other, 1).otherwise(2))
     )
 
 
@@ -149,27 +159,25 @@ def last_known_places(logs: DataFrame, ranges: DataFrame) -> DataFrame:
     """The events that no range covers, each with the place where its gamer was last located.
 
     This is an as-of join without pairs: the gamer's distinct instants, located or not, form one
-    sequence along which the latest located one is carried forward.
+    sequence along which the bounds of the latest range are carried forward.
     """
-    moment = ["user_login", "datetime_iso8601"]
+    moment = ["datetime_iso8601", "user_login"]
     columns = ["user_login", "user_event", "datetime_iso8601", "ip_address"]
-    events = logs.select(*columns).dropna(subset=moment)
-    is_located = F.col("start_ip_int").isNotNull()
-
-    matched = join_ranges(events, ranges.select(*BOUNDS, *PLACE), "left")
-    sighting = F.struct(F.col("datetime_iso8601").alias("known_at"), "place")
-    moments = spill(
-        matched.groupBy(*moment)
-        .agg(
-            F.min(F.when(is_located, specificity())).alias("place"),
-            F.bool_or(~is_located).alias("needs_place"),
-        )
-        .select(*moment, "needs_place", F.when(F.col("place").isNotNull(), sighting).alias("sighting"))
+    start, end = map(F.col, BOUNDS)
+    matched = join_ranges(logs.select(*columns).dropna(subset=moment), ranges.select(*BOUNDS), "left")
+    unlocated = spill(matched.where(start.isNull()).select(*columns))
+
+    # The highest of these is the latest sighting, in the narrowest and then the lowest range.
+    sighting = F.struct(F.col("datetime_iso8601").alias("known_at"), start - end, -start, start, end)
+    timeline = (
+        matched.select(*moment, *BOUNDS).distinct().select(*moment, F.when(start.isNotNull(), sighting).alias("sighting"))
     )
     hour = period_number(F.col("datetime_iso8601"), HOUR)
-    answers = (
-        with_running_max(moments, ["user_login"], ["datetime_iso8601"], hour, "sighting", "latest")
-        .where("needs_place")
-        .select(*moment, "latest.known_at", *(f"latest.place.{name}" for name in PLACE))
+    last_seen = (
+        with_running_max(timeline, ["user_login"], ["datetime_iso8601"], hour, "sighting", "latest")
+        .where(F.col("sighting").isNull())
+        .select(*moment, "latest.known_at", "latest.start_ip_int", "latest.end_ip_int")
     )
-    return salted_join(matched.where(~is_located).select(*columns), answers, moment)
+    answered = spill(salted_join(unlocated, last_seen, moment))
+    places = lowest_row(ranges, BOUNDS, *nulls_last(*PLACE)).select(*BOUNDS, *PLACE)
+    return lookup_join(answered, places, BOUNDS, "left").drop(*BOUNDS)

@@ -23,12 +23,15 @@ from playtrail.operators.range_join import range_join
 from playtrail.operators.reuse import with_columns_once
 from playtrail.schemas import BOUNDS, PLACE
 
+# The one-element explode keeps the join's null checks from moving below the count, where they
+# would call the address functions for every event instead of every address.
 _RANGE_TRAFFIC = f"""
     WITH senders AS (
-        SELECT ip_address, count(*) AS events FROM {{logs}} GROUP BY ip_address
+        SELECT explode(array(ip_address)) AS address, events
+        FROM (SELECT ip_address, count(*) AS events FROM {{logs}} GROUP BY ip_address)
     ),
     numbered AS (
-        SELECT ip_address, ip_to_int(ip_address) AS ip_int, events FROM senders
+        SELECT address, ip_to_int(address) AS ip_int, events FROM senders
     ),
     spans AS (
         SELECT DISTINCT start_ip_int, end_ip_int FROM {{ranges}}
@@ -42,7 +45,7 @@ _RANGE_TRAFFIC = f"""
     )
     SELECT start_ip_int, end_ip_int, sum(events) AS events, count(*) AS addresses
     FROM numbered
-    JOIN blocks ON ip_join_key(ip_address) = block AND ip_int BETWEEN start_ip_int AND end_ip_int
+    JOIN blocks ON ip_join_key(address) = block AND ip_int BETWEEN start_ip_int AND end_ip_int
     GROUP BY start_ip_int, end_ip_int
 """
 
@@ -61,10 +64,10 @@ def locate(logs: DataFrame, ranges: DataFrame) -> DataFrame:
     return join_ranges(logs, ranges.select(*BOUNDS, *PLACE)).select(*logs.columns, *PLACE)
 
 
-def specificity(zone: str = "timezone") -> Column:
-    """The rank of a range among those over one address: narrowest, lowest, then first by place."""
+def specificity() -> list[Column | str]:
+    """The order of the ranges over one address: narrowest, lowest, then first by place."""
     width = (F.col("end_ip_int") - F.col("start_ip_int")).alias("width")
-    return F.struct(width, "start_ip_int", *nulls_last("city", "region", "country", zone))
+    return [width, "start_ip_int", *nulls_last(*PLACE)]
 
 
 def ranges_holding(ranges: DataFrame, addresses: Sequence[str]) -> DataFrame:
@@ -125,6 +128,6 @@ def coalesced(ranges: DataFrame) -> DataFrame:
 
 def flattened(ranges: DataFrame) -> DataFrame:
     """Ranges without overlaps, in which every address has the place of its most specific range."""
-    return winning_runs(ranges, *BOUNDS, specificity()).select(
+    return winning_runs(ranges, *BOUNDS, F.struct(*specificity())).select(
         *BOUNDS, *(f"winner.{name}" for name in PLACE)
     )

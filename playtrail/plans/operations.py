@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from playtrail.functions.records import typed_field
 from playtrail.operators.graphs import trace_roots
-from playtrail.operators.joins import salted_join
+from playtrail.operators.joins import lookup_join, salted_join
 from playtrail.operators.json_text import with_parsed_json
 from playtrail.operators.sequences import collapse_runs
 
@@ -18,6 +18,7 @@ ON_SCHEDULE, BY_HAND = "SCHEDULE", "EXECUTE TASK"
 SUCCEEDED, FAILED, SKIPPED = "SUCCEEDED", "FAILED", "SKIPPED"
 
 _TASK = ("database_name", "task_name")
+_IS_PENDING = "consumed_at IS NULL OR consumed_at < load_ltz"
 
 
 def succeeded_on_schedule() -> Column:
@@ -115,8 +116,16 @@ def loader_health(pipe_polls: DataFrame) -> DataFrame:
     )
 
 
-def unconsumed_rows(landed: DataFrame, consumed_files: DataFrame) -> DataFrame:
-    """The landed rows whose file has not been consumed since they were loaded."""
+def files_behind(landed: DataFrame, consumed_files: DataFrame) -> DataFrame:
+    """The files loaded since they were last consumed, with that ``consumed_at`` if they ever were.
+
+    Changes are pending exactly if this has a row.
+    """
+    loads = landed.groupBy("log_file_name").agg(F.max("load_ltz").alias("load_ltz"))
     cursor = consumed_files.groupBy("log_file_name").agg(F.max("consumed_at").alias("consumed_at"))
-    is_consumed = F.col("consumed_at") >= F.col("load_ltz")
-    return salted_join(landed, cursor, ["log_file_name"], "anti", condition=is_consumed)
+    return loads.join(cursor, "log_file_name", "left").where(_IS_PENDING).drop("load_ltz")
+
+
+def unconsumed_rows(landed: DataFrame, backlog: DataFrame) -> DataFrame:
+    """The pending rows of the ``files_behind``. A short backlog spares the table a shuffle."""
+    return lookup_join(landed, backlog, ["log_file_name"], "semi", condition=F.expr(_IS_PENDING))

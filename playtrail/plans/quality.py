@@ -44,13 +44,20 @@ def duplicate_events(landed: DataFrame) -> DataFrame:
 
 
 def faulty_files(landed: DataFrame, records_per_file: int = RECORDS_PER_FILE) -> DataFrame:
-    """Files that landed more than once, or with another number of records than expected."""
+    """Files that landed more than once, or with another number of records than expected.
+
+    Positions are gathered as bits, 64 to a word, so a file's rows shrink to one word and one row
+    per load before they are shuffled. A distinct count would shuffle every one of them.
+    """
     return (
-        landed.groupBy("log_file_name")
+        landed.withColumn("word", F.shiftright("log_file_row_id", 6))
+        .groupingSets([("log_file_name", "word"), ("log_file_name", "load_ltz")], "log_file_name", "word", "load_ltz")
+        .agg(F.count("*").alias("tally"), F.expr("bit_or(shiftleft(1L, int(log_file_row_id & 63)))").alias("bits"))
+        .groupBy("log_file_name")
         .agg(
-            F.count("*").alias("landed_rows"),
-            F.countDistinct("log_file_row_id").alias("records"),
-            F.countDistinct("load_ltz").alias("loads"),
+            F.expr("sum(tally) FILTER (WHERE word IS NULL)").alias("landed_rows"),
+            F.expr("sum(bit_count(bits)) FILTER (WHERE word IS NOT NULL)").alias("records"),
+            F.count("load_ltz").alias("loads"),
             F.min("load_ltz").alias("first_loaded"),
             F.max("load_ltz").alias("last_loaded"),
         )

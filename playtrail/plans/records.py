@@ -23,18 +23,23 @@ def record_field(key: str) -> Column:
     return (parse_event_time(text) if key == "datetime_iso8601" else text).alias(key)
 
 
-def project_logs(raw: DataFrame, fields: Sequence[str] = ("agent", *EVENT_FIELDS)) -> DataFrame:
-    """The given fields of every record, followed by the raw table's own columns."""
-    return _parsed(raw).select(*map(record_field, fields), *raw.columns)
+def typed_records(raw: DataFrame) -> DataFrame:
+    """Every record with the fields of both feeds, and ``has_address`` if it is of the updated one.
+
+    That takes an ``ip_address`` key, even a null one. Fields that a query leaves out cost nothing.
+    """
+    has_address = has_key(F.col("record"), "ip_address").alias("has_address")
+    return _parsed(raw).select(*map(record_field, ALL_FIELDS), has_address, *raw.columns)
+
+
+def project_logs(raw: DataFrame) -> DataFrame:
+    """Every record in the layout of the first feed, followed by the raw table's own columns."""
+    return typed_records(raw).select("agent", *EVENT_FIELDS, *raw.columns)
 
 
 def project_logs_with_ip(raw: DataFrame) -> DataFrame:
-    """The records of the updated feed: those with an ``ip_address`` key, even a null one."""
-    return (
-        _parsed(raw)
-        .where(has_key(F.col("record"), "ip_address"))
-        .select(*map(record_field, ("ip_address", *EVENT_FIELDS)), *raw.columns)
-    )
+    """The records of the updated feed in its layout, followed by the raw table's own columns."""
+    return typed_records(raw).where("has_address").select("ip_address", *EVENT_FIELDS, *raw.columns)
 
 
 def publish_view(rows: DataFrame, name: str, columns: Sequence[str] = ()) -> DataFrame:
@@ -45,7 +50,7 @@ def publish_view(rows: DataFrame, name: str, columns: Sequence[str] = ()) -> Dat
 
 def event_history(raw: DataFrame, landed: DataFrame) -> DataFrame:
     """Raw records of either layout and landed rows as one history, told apart by ``origin``."""
-    from_raw = project_logs(raw, ALL_FIELDS).select(F.lit("raw").alias("origin"), *ALL_FIELDS)
+    from_raw = typed_records(raw).select(F.lit("raw").alias("origin"), *ALL_FIELDS)
     from_landing = landed.select(F.lit("landed").alias("origin"), "ip_address", *EVENT_FIELDS)
     return from_raw.unionByName(from_landing, allowMissingColumns=True)
 

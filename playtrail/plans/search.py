@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playtrail.functions.clock import TIMES_OF_DAY, WEEKDAYS, hour_of_week
+from playtrail.functions.clock import TIMES_OF_DAY, WEEK_HOURS, WEEKDAYS, hour_of_week
 
 # No time zone is further from UTC than this many hours.
 _WIDEST_OFFSET = 18
@@ -17,8 +17,18 @@ def search_text(rows: DataFrame, column: str, pattern: str) -> DataFrame:
 
 
 def logins_containing(logs: DataFrame, fragment: str) -> DataFrame:
-    """The rows whose ``user_login`` contains the fragment, in any case."""
-    return logs.where(F.lower("user_login").contains(F.lower(F.lit(fragment))))
+    """The rows whose ``user_login`` contains the fragment, in any case.
+
+    In a view over raw records, plain letters must show in the record's text unless it
+    has escapes. That is tested first, so most records are never parsed.
+    """
+
+    def mentions(column: str) -> Column:
+        return F.lower(column).contains(F.lower(F.lit(fragment)))
+
+    if "raw_log" in logs.columns and fragment.isascii() and fragment.isalpha():
+        logs = logs.where(mentions("raw_log") | F.col("raw_log").contains("\\u"))
+    return logs.where(mentions("user_login"))
 
 
 def events_at(enhanced: DataFrame, weekday: str, time_of_day: str) -> DataFrame:
@@ -29,7 +39,7 @@ def events_at(enhanced: DataFrame, weekday: str, time_of_day: str) -> DataFrame:
     """
     first_hour, last_hour = TIMES_OF_DAY[time_of_day]
     earliest = WEEKDAYS.index(weekday) * 24 + first_hour - _WIDEST_OFFSET
-    hours_after_earliest = F.pmod(hour_of_week(F.col("game_event_utc")) - earliest, F.lit(7 * 24))
+    hours_after_earliest = F.pmod(hour_of_week(F.col("game_event_utc")) - earliest, F.lit(WEEK_HOURS))
     return enhanced.where(
         (hours_after_earliest <= last_hour - first_hour + 2 * _WIDEST_OFFSET)
         & (F.col("tod_name") == time_of_day)

@@ -94,7 +94,7 @@ def bucket_names(edges: Sequence[int] = BUCKET_EDGES) -> list[str]:
 def length_bucket(edges: Sequence[int] = BUCKET_EDGES) -> Column:
     """The ``bucket`` that a session's length falls in."""
     edges_passed = sum((F.col("game_session_length") >= edge).cast("int") for edge in edges)
-    return F.lit(bucket_names(edges))[edges_passed].alias("bucket")
+    return F.get(F.lit(bucket_names(edges)), edges_passed).alias("bucket")
 
 
 def count_by_length(sessions: DataFrame, edges: Sequence[int] = BUCKET_EDGES) -> DataFrame:

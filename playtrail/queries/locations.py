@@ -120,16 +120,18 @@ def coalesce_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     return locations.coalesced(ip_locations(spark, data_dir))
 
 
-_EVERY_ADDRESS_SQL = "(SELECT *, unnest(generate_series(start_ip_int, end_ip_int)) AS ip FROM ip_locations)"
-
-COALESCE_RANGES_SQL = f"""
-    SELECT min(ip) AS start_ip_int, max(ip) AS end_ip_int, city, region, country, timezone,
-        sum(starting)::BIGINT AS source_rows
+COALESCE_RANGES_SQL = """
+    WITH marked AS (
+        SELECT *, [city, region, country, timezone] AS place,
+            start_ip_int > 1 + max(end_ip_int) OVER (PARTITION BY place ORDER BY start_ip_int
+                RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS opens
+        FROM ip_locations WHERE start_ip_int <= end_ip_int
+    )
+    SELECT min(start_ip_int) AS start_ip_int, max(end_ip_int) AS end_ip_int,
+        city, region, country, timezone, count(*) AS source_rows
     FROM (
-        SELECT city, region, country, timezone, ip, count_if(ip = start_ip_int) AS starting,
-            ip - row_number() OVER (PARTITION BY city, region, country, timezone ORDER BY ip) AS run
-        FROM {_EVERY_ADDRESS_SQL}
-        GROUP BY city, region, country, timezone, ip
+        SELECT *, count(*) FILTER (opens) OVER (PARTITION BY place ORDER BY start_ip_int) AS run
+        FROM marked
     )
     GROUP BY city, region, country, timezone, run
 """
@@ -140,16 +142,23 @@ def flatten_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     return locations.flattened(ip_locations(spark, data_dir))
 
 
-FLATTEN_RANGES_SQL = f"""
-    WITH winners AS (
-        SELECT start_ip_int AS low, end_ip_int AS high, city, region, country, timezone, ip
-        FROM {_EVERY_ADDRESS_SQL}
-        QUALIFY row_number() OVER (
-            PARTITION BY ip ORDER BY high - low, low, city, region, country, timezone) = 1
+FLATTEN_RANGES_SQL = """
+    WITH pieces AS (
+        SELECT low, lead(low) OVER (ORDER BY low) - 1 AS high, row_number() OVER (ORDER BY low) AS piece
+        FROM (SELECT start_ip_int AS low FROM ip_locations UNION SELECT end_ip_int + 1 FROM ip_locations)
+    ),
+    winners AS (
+        FROM pieces JOIN ip_locations ON low BETWEEN start_ip_int AND end_ip_int
+        QUALIFY row_number() OVER (PARTITION BY piece
+            ORDER BY end_ip_int - start_ip_int, start_ip_int, city, region, country, timezone) = 1
+    ),
+    runs AS (
+        SELECT low, high, city, region, country, timezone, [start_ip_int, end_ip_int] AS span,
+            piece - row_number() OVER (PARTITION BY span ORDER BY piece) AS run
+        FROM winners
     )
-    SELECT min(ip) AS start_ip_int, max(ip) AS end_ip_int, city, region, country, timezone
-    FROM (SELECT *, ip - row_number() OVER (PARTITION BY low, high ORDER BY ip) AS run FROM winners)
-    GROUP BY low, high, run, city, region, country, timezone
+    SELECT min(low) AS start_ip_int, max(high) AS end_ip_int, city, region, country, timezone
+    FROM runs GROUP BY span, run, city, region, country, timezone
 """
 
 

@@ -10,7 +10,7 @@ from playtrail.operators.checks import evaluate_checks
 from playtrail.plans import operations
 from playtrail.plans.acceptance import BUCKETING_STATEMENT, acceptance_checks
 from playtrail.plans.enrichment import enrich
-from playtrail.plans.records import project_logs_with_ip
+from playtrail.plans.records import typed_records
 from playtrail.plans.search import search_text
 from playtrail.queries.common import ENRICHED_RAW_SQL, ip_locations, landed_logs, typed_sql
 from playtrail.sources.inputs import read_input
@@ -21,10 +21,10 @@ _log = logging.getLogger(__name__)
 
 def pending_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed rows that the change merge has yet to consume. Logs whether there are any."""
-    cursor = read_input(spark, data_dir, "consumed_files")
-    pending = spill(operations.unconsumed_rows(landed_logs(spark, data_dir), cursor))
-    _log.info("no change is pending" if pending.isEmpty() else "changes are pending")
-    return pending
+    landed = landed_logs(spark, data_dir)
+    backlog = spill(operations.files_behind(landed, read_input(spark, data_dir, "consumed_files")))
+    _log.info("no change is pending" if backlog.isEmpty() else "changes are pending")
+    return operations.unconsumed_rows(landed, backlog)
 
 
 PENDING_CHANGES_SQL = """
@@ -127,8 +127,9 @@ def run_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     raw, task_runs, pipe_polls, query_log = (
         read_input(spark, data_dir, name) for name in ("game_logs", "task_runs", "pipe_polls", "query_log")
     )
-    enhanced = enrich(project_logs_with_ip(raw), ip_locations(spark, data_dir))
-    return evaluate_checks(acceptance_checks(raw, enhanced, task_runs, pipe_polls, query_log))
+    records = spill(typed_records(raw).drop("raw_log", "agent"))
+    enhanced = enrich(records, ip_locations(spark, data_dir))
+    return evaluate_checks(acceptance_checks(records, enhanced, task_runs, pipe_polls, query_log))
 
 
 CHECK_OUTCOMES_SQL = f"""

@@ -66,8 +66,9 @@ ENHANCED = schema_of(
     tod_name=TEXT,
 )
 
-# What identifies an event in the enhanced table, wherever it was sent from.
-EVENT_KEY = ("gamer_name", "game_event_name", "game_event_utc")
+# What identifies an event in the enhanced table, wherever it was sent from. The time comes first
+# because a sort compares its first column fastest, and that one rarely ties.
+EVENT_KEY = ("game_event_utc", "gamer_name", "game_event_name")
 
 SESSIONS = schema_of(
     gamer_name=TEXT, login_utc=WALL_TIME, logoff_utc=WALL_TIME, game_session_length=NUMBER

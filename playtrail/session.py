@@ -7,11 +7,14 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_OPEN_COST = "spark.sql.files.openCostInBytes"
+
 # No result depends on these settings; they only affect speed and how instants are printed.
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    _OPEN_COST: str(64 * 1024),
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -29,26 +32,27 @@ def build_session(
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def small_file_settings(spark: SparkSession) -> dict[str, str]:
-    """Settings for a stage of many tiny files.
+@contextmanager
+def tuned_for_small_files(spark: SparkSession) -> Iterator[None]:
+    """Inside the block, list and read many small files in few tasks.
 
-    By default Spark starts a task to look at each new file, and another to read every 32 of them.
+    By default Spark starts a task to list each path, and another to read every 32 files. Settings
+    that the session has made itself are left as they are.
     """
-    cores = spark.sparkContext.defaultParallelism
-    return {
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
-        "spark.sql.files.openCostInBytes": str(64 * 1024),
-    }
-
-
-@contextmanager
-def fallback_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Inside the block, apply those of ``settings`` that the session has not set itself."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    wanted = _small_file_settings(spark)
+    unset = [name for name in wanted if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, settings[name])
+        spark.conf.set(name, wanted[name])
     try:
         yield
     finally:
         for name in unset:
             spark.conf.unset(name)
+
+
+def _small_file_settings(spark: SparkSession) -> dict[str, str]:
+    cores = spark.sparkContext.defaultParallelism
+    return {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
+        _OPEN_COST: DEFAULT_SETTINGS[_OPEN_COST],
+    }

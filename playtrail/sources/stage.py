@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from urllib.parse import quote
 
+from pyarrow import RecordBatch, compute, fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtrail.sources.folders import Folder, escape_glob
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
-_ENTRY_SCHEMA = "name string, is_folder boolean, size long, modified long"
 
 
 class Stage:
@@ -25,6 +26,11 @@ class Stage:
         self._folder = Folder(spark, path)
         self.path = self._folder.path
 
+    @property
+    def arrow_uri(self) -> str:
+        """The stage's address for Arrow's file systems, which Python tasks use to reach it."""
+        return quote(self.path.replace("s3a://", "s3://", 1), safe=":/@")
+
     def read(self, names: Sequence[str] | None = None) -> DataFrame:
         """The whole stage, or only the named files. A folder names every file below it."""
         paths = [self.path] if names is None else map(self._folder.child, dict.fromkeys(names))
@@ -47,46 +53,20 @@ class Stage:
         Executors do the listing. The folders of the first ``spread_depth`` levels are dealt out
         among tasks, which then list everything below them.
         """
-        stage_path = self.path
-
-        def open_folders(recursive: bool):
-            def list_entries(batches):
-                import pyarrow as pa
-                import pyarrow.compute as pc
-                from pyarrow import fs
-                from urllib.parse import quote
-
-                uri = quote(stage_path.replace("s3a://", "s3://", 1), safe=":/@")
-                system, root = fs.FileSystem.from_uri(uri)
-                for batch in batches:
-                    yield batch.filter(pc.invert(batch["is_folder"]))
-                    for name in batch["name"].filter(batch["is_folder"]).to_pylist():
-                        folder = f"{root}/{name}" if name else root
-                        selector = fs.FileSelector(folder, allow_not_found=True, recursive=recursive)
-                        entries = [
-                            {
-                                "name": info.path[len(root) + 1 :],
-                                "is_folder": not info.is_file,
-                                "size": info.size,
-                                "modified": info.mtime_ns // 10**9 if info.is_file else None,
-                            }
-                            for info in system.get_file_info(selector)
-                        ]
-                        yield pa.RecordBatch.from_pylist(entries, batch.schema)
-
-            return list_entries
-
         entries = self.spark.sql(
             "SELECT '' AS name, true AS is_folder, bigint(NULL) AS size, bigint(NULL) AS modified"
         )
-        tasks = self.spark.sparkContext.defaultParallelism
+        schema, tasks = entries.schema, self.spark.sparkContext.defaultParallelism
         for _ in range(spread_depth):
-            entries = entries.mapInArrow(open_folders(False), _ENTRY_SCHEMA).repartition(tasks, "name")
+            entries = entries.mapInArrow(_folder_opener(self.arrow_uri, recursive=False), schema)
+            entries = entries.repartition(tasks, "name")
         return (
-            entries.mapInArrow(open_folders(True), _ENTRY_SCHEMA)
+            entries.mapInArrow(_folder_opener(self.arrow_uri, recursive=True), schema)
             .where("NOT is_folder")
-            .selectExpr(
-                "name AS file_name", "size AS size_bytes", "timestamp_seconds(modified) AS last_modified"
+            .select(
+                F.col("name").alias("file_name"),
+                F.col("size").alias("size_bytes"),
+                F.timestamp_seconds("modified").alias("last_modified"),
             )
         )
 
@@ -95,3 +75,27 @@ class Stage:
             F.substr("path", F.lit(len(self.path) + 2)).alias("file_name"),
             F.col("content").cast("string").alias("file_text"),
         )
+
+
+def _folder_opener(uri: str, *, recursive: bool):
+    """A function over batches of entries that replaces each folder with what it contains."""
+
+    def open_folders(batches):
+        system, root = fs.FileSystem.from_uri(uri)
+        for batch in batches:
+            yield batch.filter(compute.invert(batch["is_folder"]))
+            for name in batch["name"].filter(batch["is_folder"]).to_pylist():
+                folder = f"{root}/{name}" if name else root
+                selector = fs.FileSelector(folder, allow_not_found=True, recursive=recursive)
+                entries = [
+                    {
+                        "name": info.path[len(root) + 1 :],
+                        "is_folder": not info.is_file,
+                        "size": info.size,
+                        "modified": info.mtime_ns // 10**9 if info.is_file else None,
+                    }
+                    for info in system.get_file_info(selector)
+                ]
+                yield RecordBatch.from_pylist(entries, batch.schema)
+
+    return open_folders

@@ -19,15 +19,18 @@ from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from playtrail.functions.literals import sql_list
 from playtrail.schemas import NUMBER, TEXT, schema_of
+from playtrail.session import tuned_for_small_files
 from playtrail.sources.folders import Folder, escape_glob
 
 _CONTENTS = "_contents.json"
 _APPEND, _REWRITE = "append", "rewrite"
+_NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 
 
 class Batch(NamedTuple):
@@ -89,16 +92,14 @@ class Table:
         """Whether the table has already taken this micro-batch."""
         return self._contents().holds(batch)
 
-    def day(self) -> Column:
-        """The name of the day that a row is stored under."""
-        return F.expr(f"coalesce(string(date(`{self.day_of}`)), 'none')")
+    def folders(self, version: int | None = None) -> list[str]:
+        """The folders that make up the table now, or that did at an earlier version."""
+        return self._contents(version).folders
 
-    def folders(self, days: Collection[str] | None = None) -> list[str]:
-        """The folders that make up the table, or only those of the given ``day()`` names."""
-        current = self._contents().folders
-        if days is None:
-            return current
-        return [folder for folder in current if folder.rpartition("day=")[2] in days]
+    def folders_of_days(self, days: Collection[str]) -> list[str]:
+        """The folders of some dates, given as ISO text, and those of rows without a date."""
+        wanted = {*days, _NO_DAY}
+        return [folder for folder in self.folders() if folder.rpartition("day=")[2] in wanted]
 
     def folders_holding(self, choose: Callable[[DataFrame], DataFrame]) -> list[str]:
         """The folders with at least one row that the filter ``choose`` keeps."""
@@ -127,21 +128,28 @@ class Table:
             nulls = _one_row(self.spark, dict.fromkeys(self.schema.names))
             return conform_schema(nulls, self.schema).limit(0)
         paths = (escape_glob(self._folder.child(folder)) for folder in folders)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        with tuned_for_small_files(self.spark):
+            return self.spark.read.schema(self.schema).parquet(*paths)
 
     def appended_after(self, version: int) -> DataFrame:
         """The rows that were appended after a version."""
         later = (f"version={n}/change={_APPEND}" for n in range(version + 1, self.version() + 1))
         return self.read([folder for change in later for folder in self._data_folders(change)])
 
-    def read_appends(self) -> DataFrame:
-        """A stream of all rows ever appended, each with the ``version`` that added it."""
+    def read_stream(self, appended_after: int, initial_folders: Sequence[str] = ()) -> DataFrame:
+        """A stream of some folders and of all appends after a version; rows carry their ``version``."""
         self._folder.make()
-        layout = schema_of(self.schema, version=NUMBER, change=TEXT)
-        if self.day_of:
-            layout = schema_of(layout, day=TEXT)
-        files = self.spark.readStream.schema(layout).parquet(escape_glob(self.path))
-        return files.where(F.col("change") == _APPEND).drop("change", "day")
+        levels = {"version": NUMBER, "change": TEXT} | ({"day": TEXT} if self.day_of else {})
+        folder = " || '/' || ".join(f"'{level}=' || {level}" for level in levels)
+        return (
+            self.spark.readStream.schema(schema_of(self.schema, **levels))
+            .parquet(escape_glob(self.path))
+            .where(
+                f"(version > {appended_after} AND change = '{_APPEND}')"
+                f" OR {folder} IN ({sql_list(initial_folders)})"
+            )
+            .drop("change", "day")
+        )
 
     def create(self, rows: DataFrame, *, replace: bool = False) -> None:
         """Store ``rows`` as the table, refusing to replace an existing one unless asked."""
@@ -183,7 +191,7 @@ class Table:
         rows = conform_schema(rows, self.schema)
         if self.day_of:
             # Rebalancing gathers quiet days into few files and splits busy days over many tasks.
-            by_day = rows.withColumn("day", self.day()).hint("rebalance", "day")
+            by_day = rows.withColumn("day", F.col(self.day_of).cast("date")).hint("rebalance", "day")
             by_day.write.partitionBy("day").parquet(self._folder.child(data))
         else:
             rows.write.parquet(self._folder.child(data))
@@ -211,8 +219,8 @@ class Table:
         names = (name.partition("=") for name in self._folder.names())
         return sorted(int(number) for word, _, number in names if word == "version")
 
-    def _contents(self) -> _Contents:
-        version = self.version()
+    def _contents(self, version: int | None = None) -> _Contents:
+        version = self.version() if version is None else version
         if not version:
             return _Contents()
         return _Contents(**json.loads(self._folder.read_text(f"version={version}/{_CONTENTS}")))

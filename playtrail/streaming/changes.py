@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,44 +11,42 @@ from playtrail.sources.folders import Folder
 from playtrail.sources.tables import Batch, Table
 from playtrail.streaming.job import BatchHandler, StreamJob
 
+_OPENING = "opened.json"
+
 
 class ChangeStream:
     """Delivers each appended row once, to one consumer. Deletes and rewrites are not changes.
 
     The first use of ``path`` opens the stream, and later uses find its cursor there. It opens empty
-    unless ``from_start`` asks for the rows appended earlier too.
+    unless ``with_existing`` asks for the rows that the table then holds too.
     """
 
-    def __init__(self, table: Table, path: str, *, from_start: bool = False) -> None:
+    def __init__(self, table: Table, path: str, *, with_existing: bool = False) -> None:
         self.table = table
         self._folder = Folder(table.spark, path)
-        if not self._positions():
-            self._move_to(0 if from_start else table.version())
+        if not self._folder.exists(_OPENING):
+            self._folder.write_text(_OPENING, json.dumps([table.version(), with_existing]))
+        self._opened_at, with_existing = json.loads(self._folder.read_text(_OPENING))
+        self._initial_folders = table.folders(self._opened_at) if with_existing else []
 
     def pending(self) -> DataFrame:
         """The rows that wait to be consumed. Looking does not consume them."""
-        return self.table.appended_after(max(self._positions()))
+        consumed = [int(version) for version in self._folder.names("consumed")]
+        appended = self.table.appended_after(max([self._opened_at, *consumed]))
+        return appended if consumed else self.table.read(self._initial_folders).unionByName(appended)
 
     def has_data(self) -> bool:
         """Whether any row is pending."""
         return not self.pending().isEmpty()
 
     def consumer(self, handle: BatchHandler) -> StreamJob:
-        """A job that hands the pending rows to ``handle``, and moves the cursor if that succeeds."""
+        """A job that hands all pending rows to ``handle``, and moves the cursor if that succeeds."""
 
         def consume(rows: DataFrame, batch: Batch) -> None:
             newest = rows.agg(F.max("version")).first()[0]
-            if newest is not None:
+            if newest is not None and not self._folder.exists(f"consumed/{newest}"):
                 handle(rows.drop("version"), batch)
-                self._move_to(newest)
-
-        appended = self.table.read_appends().where(F.col("version") > min(self._positions()))
-        return StreamJob(appended, consume, self._folder.child("checkpoint"))
-
-    def _positions(self) -> list[int]:
-        """The table versions at which the cursor has stood; the lowest is where it was opened."""
-        return [int(name) for name in self._folder.names("cursor")]
+                self._folder.write_text(f"consumed/{newest}", "")
 
-    def _move_to(self, version: int) -> None:
-        if not self._folder.exists(f"cursor/{version}"):
-            self._folder.write_text(f"cursor/{version}", "")
+        rows = self.table.read_stream(self._opened_at, self._initial_folders)
+        return StreamJob(rows, consume, self._folder.child("checkpoint"))

@@ -9,7 +9,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from playtrail.session import fallback_settings, small_file_settings
+from playtrail.session import tuned_for_small_files
 from playtrail.sources.tables import Batch
 
 DEFAULT_INTERVAL = timedelta(minutes=5)
@@ -36,8 +36,7 @@ class StreamJob:
 
     def catch_up(self) -> None:
         """Process everything that is waiting, then stop."""
-        spark = self.rows.sparkSession
-        with fallback_settings(spark, small_file_settings(spark)):
+        with tuned_for_small_files(self.rows.sparkSession):
             query = self._writer().trigger(availableNow=True).start()
             try:
                 query.awaitTermination()

@@ -52,7 +52,7 @@ class LiveTable(ABC):
         """The streaming job. After the table is truncated, it starts from the first landed row."""
         name = f"{self.table.path.rpartition('/')[2]}/{self.table.emptied_at()}"
         progress = self._warehouse.progress_folder(name)
-        return ChangeStream(self._warehouse.landing, progress, from_start=True).consumer(self.absorb)
+        return ChangeStream(self._warehouse.landing, progress, with_existing=True).consumer(self.absorb)
 
     @abstractmethod
     def absorb(self, landed: DataFrame, batch: Batch | None = None) -> None:

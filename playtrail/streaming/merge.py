@@ -45,7 +45,7 @@ class ChangeMerge:
         self._ranges, self._keep, self._null_safe = ranges, keep, null_safe
         self.target = warehouse.enhanced
         self.run_log = warehouse.table(f"operations/{name}_runs", MERGE_RUNS)
-        self.changes = ChangeStream(warehouse.landing, warehouse.progress_folder(name), from_start=True)
+        self.changes = ChangeStream(warehouse.landing, warehouse.progress_folder(name), with_existing=True)
         self.job = self.changes.consumer(self.absorb)
 
     def absorb(self, landed: DataFrame, batch: Batch | None = None) -> None:

@@ -13,7 +13,7 @@ from playtrail.sources.inputs import INPUT_SCHEMAS
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view over each input table."""
-    connection = duckdb.connect()
+    connection = duckdb.connect(config={"memory_limit": "4GB", "temp_directory": ""})
     connection.execute("SET timezone = 'UTC'")
     for name in INPUT_SCHEMAS:
         path = Path(data_dir, f"{name}.parquet")

@@ -50,9 +50,13 @@ def delete_where(table: Table, condition: Column) -> None:
 
 
 def compact(table: Table) -> None:
-    """Rewrite the many small files of frequent appends as few. Change streams see nothing of it."""
-    folders = table.folders()
-    table.rewrite(table.read(folders).hint("rebalance"), folders)
+    """Gather the many small folders of frequent appends. Change streams see nothing of it.
+
+    A table kept by day leaves the days alone that already have just one folder.
+    """
+    folders = table.scattered_folders()
+    if folders:
+        table.rewrite(table.read(folders).hint("rebalance"), folders)
 
 
 def back_up(table: Table, path: str) -> Table:

@@ -34,7 +34,7 @@ def build_enhanced(
 ) -> None:
     """Create the enhanced table, and beside it a report of the ranges whose zone is unknown."""
     warehouse.enhanced.create(enrich(logs, ranges), replace=replace)
-    warehouse.store("enhanced/unknown_zone_ranges", unknown_zone_ranges(ranges))
+    warehouse.unknown_zones.create(unknown_zone_ranges(ranges), replace=True)
 
 
 def build_from_records(records: DataFrame, ranges: DataFrame, warehouse: Warehouse) -> None:

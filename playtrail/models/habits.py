@@ -1,11 +1,17 @@
-"""Segment gamers by the local times of day at which they log in."""
+"""Segment gamers by the local times of day at which they log in.
+
+This is k-means, with each of Lloyd's steps as one aggregation. MLlib's version starts at random,
+may leave a cluster empty, and fails when there are fewer distinct points than clusters; segments
+that are recomputed every day should do none of that.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import combinations
+from typing import NamedTuple
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +24,14 @@ SETTLED_SHARE = 0.005
 Centres = Sequence[Sequence[float]]
 
 
+class _Group(NamedTuple):
+    gamers: int
+    mean: Sequence[float]
+    newcomers: int = 0
+    # A member's vector other than the mean, if the members differ at all.
+    outlier: Sequence[float] | None = None
+
+
 def habit_vectors(enhanced: DataFrame) -> DataFrame:
     """Each gamer's ``logins``, and the ``shares`` of them that fall in each time of day."""
     shares = ", ".join(f"count_if(tod_name = '{name}') / count(*)" for name in TIMES_OF_DAY)
@@ -28,47 +42,70 @@ def habit_vectors(enhanced: DataFrame) -> DataFrame:
     )
 
 
-def cluster_habits(enhanced: DataFrame, clusters: int = 4, seed: int = 1) -> DataFrame:
-    """A k-means split of the gamers, with each one's ``distance`` to the mean of their cluster.
+def cluster_habits(enhanced: DataFrame, clusters: int = 4) -> DataFrame:
+    """Each gamer's ``cluster_id``, and their ``distance`` to the mean of that cluster.
 
     No cluster is empty, and there are fewer than asked only if there are fewer distinct habits.
     """
     vectors = spill(habit_vectors(enhanced))
-    if vectors.isEmpty():
-        centres = means = [[0.0] * len(TIMES_OF_DAY)]
-    else:
-        features = vectors.select(array_to_vector(F.col("shares")).alias("features"))
-        model = KMeans(k=clusters, seed=seed, tol=1e-3).fit(features)
-        centres, means = _settle(vectors, [c.tolist() for c in model.clusterCenters()], clusters)
-    return vectors.withColumn("cluster_id", _nearest(centres)).select(
+    shares = F.col("shares")
+    favourite = F.array_position(shares, F.array_max(shares))
+    seeds = _merge_nearest(_summarise(vectors, favourite, favourite), clusters)
+    cluster_id, means = _settle(vectors, seeds, clusters) if seeds else (F.lit(0), [[0.0]])
+    return vectors.withColumn("cluster_id", cluster_id).select(
         "gamer_name",
         "logins",
         "cluster_id",
-        F.sqrt(_squared_distances(means)[F.col("cluster_id")]).alias("distance"),
+        F.sqrt(F.get(_squared_distances(means), "cluster_id")).alias("distance"),
     )
 
 
-def _settle(vectors: DataFrame, centres: Centres, clusters: int) -> tuple[Centres, Centres]:
-    """The centres of a settled split without empty clusters, and the true means of its clusters.
+def _merge_nearest(groups: list[_Group], count: int) -> Centres:
+    """Starting centres: the groups by favourite time of day, merged by Ward's criterion."""
 
-    MLlib promises neither, so further Lloyd steps run until both hold. Usually none is needed.
-    """
-    mean = F.array(*(F.avg(F.col("shares")[i]) for i in range(len(TIMES_OF_DAY))))
+    def added_scatter(pair: tuple[_Group, _Group]) -> float:
+        a, b = pair
+        return np.sum(np.subtract(a.mean, b.mean) ** 2) * a.gamers * b.gamers / (a.gamers + b.gamers)
+
+    while len(groups) > count:
+        a, b = min(combinations(groups, 2), key=added_scatter)
+        mean = np.average([a.mean, b.mean], axis=0, weights=[a.gamers, b.gamers])
+        groups = [group for group in groups if group is not a and group is not b]
+        groups.append(_Group(a.gamers + b.gamers, mean.tolist()))
+    return [group.mean for group in groups]
+
+
+def _settle(vectors: DataFrame, centres: Centres, clusters: int) -> tuple[Column, Centres]:
+    """Run Lloyd's steps. Returns a settled assignment and the exact means of its clusters."""
+    unassigned = F.lit(-1)
+    assigned = unassigned
     while True:
-        groups = sorted(
-            vectors.groupBy(_nearest(centres).alias("cluster_id"))
-            .agg(mean.alias("mean"), F.min("shares").alias("lowest"), F.max("shares").alias("highest"))
-            .collect()
+        nearest = _nearest(centres)
+        groups = _summarise(vectors, nearest, assigned)
+        if sum(group.newcomers for group in groups) <= SETTLED_SHARE * sum(group.gamers for group in groups):
+            return assigned, centres
+        # If a centre drew nobody or one is added, the numbering changes and the test starts anew.
+        assigned = nearest if len(groups) == len(centres) else unassigned
+        centres = [group.mean for group in groups]
+        outliers = [group.outlier for group in groups if group.outlier]
+        if len(centres) < clusters and outliers:
+            assigned, centres = unassigned, [*centres, outliers[0]]
+
+
+def _summarise(vectors: DataFrame, group: Column, earlier_group: Column) -> list[_Group]:
+    """One summary per group, in the order of their numbers."""
+    means = ", ".join(f"avg(shares[{i}])" for i in range(len(TIMES_OF_DAY)))
+    summaries = (
+        vectors.select("shares", group.alias("now"), earlier_group.alias("earlier"))
+        .groupBy("now")
+        .agg(
+            F.count("*"),
+            F.expr(f"array({means})"),
+            F.expr("count_if(now != earlier)"),
+            F.expr("nullif(max(shares), min(shares))"),
         )
-        means = [group.mean for group in groups]
-        spare_centres = [group.highest for group in groups if group.highest != group.lowest]
-        if len(means) < clusters and spare_centres:
-            means.append(spare_centres[0])
-        elif len(means) == len(centres):
-            would_move = (_nearest(means) != _nearest(centres)).cast("int")
-            if vectors.agg(F.avg(would_move)).first()[0] <= SETTLED_SHARE:
-                return centres, means
-        centres = means
+    )
+    return [_Group(*summary[1:]) for summary in sorted(summaries.collect())]
 
 
 def _squared_distances(centres: Centres) -> Column:

@@ -80,6 +80,22 @@ def unknown_zone_ranges(ranges: DataFrame) -> DataFrame:
     return ranges.where(~is_known_zone(ranges.sparkSession, "timezone"))
 
 
+def unknown_zone_losses(logs: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Per unusable zone name, its distinct ranges and the events and addresses inside them."""
+    unusable = unknown_zone_ranges(ranges).select("timezone", *BOUNDS).distinct()
+    senders = logs.groupBy("ip_address").agg(F.count("*").alias("events"))
+    hit = join_ranges(senders, unusable).select("timezone", "ip_address", "events").distinct()
+    return (
+        unusable.unionByName(hit, allowMissingColumns=True)
+        .groupBy("timezone")
+        .agg(
+            F.count("start_ip_int").alias("ranges"),
+            F.count("ip_address").alias("addresses"),
+            F.zeroifnull(F.sum("events")).alias("events"),
+        )
+    )
+
+
 def time_of_day_lookup(spark: SparkSession) -> DataFrame:
     """The ``tod_name`` of each ``hour``, as a table for SQL users to join."""
     return spark.sql("SELECT 1").select(F.posexplode(F.lit(HOUR_LABELS)).alias("hour", "tod_name"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from playtrail.functions.clock import HOUR, utc_date
 from playtrail.functions.records import typed_field
 from playtrail.operators.graphs import trace_roots
 from playtrail.operators.joins import lookup_join, salted_join
@@ -18,6 +19,7 @@ ON_SCHEDULE, BY_HAND = "SCHEDULE", "EXECUTE TASK"
 SUCCEEDED, FAILED, SKIPPED = "SUCCEEDED", "FAILED", "SKIPPED"
 
 _TASK = ("database_name", "task_name")
+_RUN_ORDER = ("scheduled_time", "run_id")
 _IS_PENDING = "consumed_at IS NULL OR consumed_at < load_ltz"
 
 
@@ -44,9 +46,8 @@ def run_summary(task_runs: DataFrame) -> DataFrame:
 def failure_streaks(task_runs: DataFrame) -> DataFrame:
     """Each task's spells of consecutive failures, and when it next succeeded."""
     decided = task_runs.where(F.col("state").isin(FAILED, SUCCEEDED))
-    hour = F.floor(F.unix_seconds("scheduled_time") / 3600)
     return (
-        collapse_runs(decided, _TASK, ["scheduled_time", "run_id"], hour, ["state"])
+        collapse_runs(decided, _TASK, _RUN_ORDER, _hour_of("scheduled_time"), ["state"])
         .where(F.col("state") == FAILED)
         .select(
             F.col("first.run_id").alias("first_run_id"),
@@ -116,6 +117,42 @@ def loader_health(pipe_polls: DataFrame) -> DataFrame:
     )
 
 
+def outages(pipe_polls: DataFrame) -> DataFrame:
+    """Each loader's spells of polls that found it not running, and when it next ran.
+
+    A poll without a readable state neither begins nor ends a spell.
+    """
+    answered = read_polls(pipe_polls).where(F.col("execution_state").isNotNull())
+    return (
+        collapse_runs(answered, ["pipe_name"], ["polled_at", "poll_id"], _hour_of("polled_at"), ["is_running"])
+        .where(F.col("is_running") == 0)
+        .select(
+            "pipe_name",
+            F.col("first.poll_id").alias("first_poll_id"),
+            F.col("first.polled_at").alias("down_since"),
+            F.col("length").alias("polls"),
+            F.col("following.polled_at").alias("running_again_at"),
+        )
+    )
+
+
+def consumption_delays(landed: DataFrame, consumed_files: DataFrame) -> DataFrame:
+    """Per day of first loading, how long files waited until the change merge first took them."""
+    loads = landed.groupBy("log_file_name").agg(F.min("load_ltz").alias("load_ltz"))
+    takes = consumed_files.groupBy("log_file_name").agg(F.min("consumed_at").alias("consumed_at"))
+    delay = F.unix_seconds("consumed_at") - F.unix_seconds("load_ltz")
+    return (
+        loads.join(takes, "log_file_name", "left")
+        .groupBy(utc_date(F.col("load_ltz")).alias("load_date"))
+        .agg(
+            F.count("*").alias("files"),
+            F.count_if(delay.isNull()).alias("never_consumed"),
+            F.avg(delay).alias("mean_delay"),
+            F.max(delay).alias("max_delay"),
+        )
+    )
+
+
 def files_behind(landed: DataFrame, consumed_files: DataFrame) -> DataFrame:
     """The files loaded since they were last consumed, with that ``consumed_at`` if they ever were.
 
@@ -129,3 +166,7 @@ def files_behind(landed: DataFrame, consumed_files: DataFrame) -> DataFrame:
 def unconsumed_rows(landed: DataFrame, backlog: DataFrame) -> DataFrame:
     """The pending rows of the ``files_behind``. A short backlog spares the table a shuffle."""
     return lookup_join(landed, backlog, ["log_file_name"], "semi", condition=F.expr(_IS_PENDING))
+
+
+def _hour_of(instant: str) -> Column:
+    return F.floor(F.unix_seconds(instant) / HOUR.total_seconds())

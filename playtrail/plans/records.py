@@ -55,6 +55,23 @@ def event_history(raw: DataFrame, landed: DataFrame) -> DataFrame:
     return from_raw.unionByName(from_landing, allowMissingColumns=True)
 
 
+def device_usage(raw: DataFrame) -> DataFrame:
+    """Events and gamers per device and version, from an ``agent`` such as 'Box/3.1 (console)'."""
+    return (
+        project_logs(raw)
+        .where(F.col("agent").isNotNull())
+        .groupBy(
+            F.regexp_extract("agent", r"^[^/ ]*", 0).alias("device"),
+            F.nullif(F.regexp_extract("agent", r"^[^/ ]*/([^ ]*)", 1), F.lit("")).alias("version"),
+        )
+        .agg(
+            F.count("*").alias("events"),
+            F.countDistinct("user_login").alias("gamers"),
+            F.max("datetime_iso8601").alias("last_seen"),
+        )
+    )
+
+
 def key_profile(raw: DataFrame) -> DataFrame:
     """How often and when each top-level key occurs with each kind of value, to reveal drift."""
     entries = F.col("record").try_cast("map<string,variant>")

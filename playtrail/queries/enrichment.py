@@ -118,6 +118,21 @@ ENRICHMENT_LOSS_BY_DAY_SQL = f"""
 """
 
 
+def unknown_zone_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unusable zone names in the location table and their traffic, to take to the supplier."""
+    return enrichment.unknown_zone_losses(landed_logs(spark, data_dir), ip_locations(spark, data_dir))
+
+
+UNKNOWN_ZONE_TRAFFIC_SQL = f"""
+    SELECT timezone, count(DISTINCT [start_ip_int, end_ip_int]) AS ranges,
+        count(DISTINCT ip_address) AS addresses, count(DISTINCT event) AS events
+    FROM (FROM ip_locations WHERE ({KNOWN_ZONE_SQL}) IS NOT TRUE)
+    LEFT JOIN (SELECT *, row_number() OVER () AS event FROM {numbered_sql()})
+        ON ip_int BETWEEN start_ip_int AND end_ip_int
+    GROUP BY timezone
+"""
+
+
 def fill_location_from_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that the location join drops, with their gamer's last known place."""
     return enrichment.last_known_places(landed_logs(spark, data_dir), ip_locations(spark, data_dir))

@@ -36,6 +36,24 @@ PENDING_CHANGES_SQL = """
 """
 
 
+def merge_delay_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many seconds landed files wait for the change merge, and how many it never took."""
+    cursor = read_input(spark, data_dir, "consumed_files")
+    return operations.consumption_delays(landed_logs(spark, data_dir), cursor)
+
+
+MERGE_DELAY_BY_DAY_SQL = """
+    SELECT timezone('UTC', loaded)::DATE AS load_date, count(*) AS files,
+        count(*) - count(delay) AS never_consumed, avg(delay) AS mean_delay, max(delay) AS max_delay
+    FROM (
+        SELECT min(load_ltz) AS loaded, date_diff('second', min(load_ltz), min(consumed_at)) AS delay
+        FROM landed_logs LEFT JOIN consumed_files USING (log_file_name)
+        GROUP BY log_file_name
+    )
+    GROUP BY 1
+"""
+
+
 def pipe_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each file loader is running, going by its polled status answers."""
     return operations.loader_health(read_input(spark, data_dir, "pipe_polls"))
@@ -60,6 +78,23 @@ PIPE_HEALTH_SQL = f"""
 """
 
 
+def pipe_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spells in which each file loader was found paused, stalled or stopped."""
+    return operations.outages(read_input(spark, data_dir, "pipe_polls"))
+
+
+PIPE_OUTAGES_SQL = f"""
+    SELECT pipe_name, first(poll_id ORDER BY polled_at, poll_id) AS first_poll_id,
+        min(polled_at) AS down_since, count(*) FILTER (is_running = 0) AS polls,
+        max(polled_at) FILTER (is_running = 1) AS running_again_at
+    FROM (
+        SELECT *, sum(is_running) OVER (PARTITION BY pipe_name ORDER BY polled_at DESC, poll_id DESC) AS spell
+        FROM {_POLLS_SQL} WHERE execution_state IS NOT NULL
+    )
+    GROUP BY pipe_name, spell HAVING polls > 0
+"""
+
+
 def run_history_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each task's runs by trigger and outcome, and whether it has succeeded on schedule."""
     return operations.run_summary(read_input(spark, data_dir, "task_runs"))

@@ -53,6 +53,22 @@ UNION_FEEDS_SQL = f"""
 """
 
 
+def audience_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which devices and versions the gamers use, from the records that name their agent."""
+    return records.device_usage(read_input(spark, data_dir, "game_logs"))
+
+
+AUDIENCE_BY_DEVICE_SQL = f"""
+    SELECT device, nullif(product[length(device) + 2:], '') AS version,
+        count(*) AS events, count(DISTINCT user_login) AS gamers, max(datetime_iso8601) AS last_seen
+    FROM (
+        SELECT *, split_part(agent, ' ', 1) AS product, split_part(product, '/', 1) AS device
+        FROM {typed_sql()} WHERE agent IS NOT NULL
+    )
+    GROUP BY 1, 2
+"""
+
+
 def feed_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which JSON keys and kinds of value occur in the raw records, how often and when."""
     return records.key_profile(read_input(spark, data_dir, "game_logs"))

@@ -14,6 +14,7 @@ A table takes one writer at a time, on a file system that renames folders atomic
 from __future__ import annotations
 
 import json
+from collections import Counter
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
@@ -99,7 +100,13 @@ class Table:
     def folders_of_days(self, days: Collection[str]) -> list[str]:
         """The folders of some dates, given as ISO text, and those of rows without a date."""
         wanted = {*days, _NO_DAY}
-        return [folder for folder in self.folders() if folder.rpartition("day=")[2] in wanted]
+        return [folder for folder in self.folders() if _day_of(folder) in wanted]
+
+    def scattered_folders(self) -> list[str]:
+        """The folders that share their day with another; without days, all unless there is one."""
+        folders = self.folders()
+        per_day = Counter(map(_day_of, folders))
+        return [folder for folder in folders if per_day[_day_of(folder)] > 1]
 
     def folders_holding(self, choose: Callable[[DataFrame], DataFrame]) -> list[str]:
         """The folders with at least one row that the filter ``choose`` keeps."""
@@ -140,9 +147,10 @@ class Table:
         """A stream of some folders and of all appends after a version; rows carry their ``version``."""
         self._folder.make()
         levels = {"version": NUMBER, "change": TEXT} | ({"day": TEXT} if self.day_of else {})
-        folder = " || '/' || ".join(f"'{level}=' || {level}" for level in levels)
+        folder = " || '/' || ".join(f"'{level}=' || nvl(string({level}), '{_NO_DAY}')" for level in levels)
         return (
             self.spark.readStream.schema(schema_of(self.schema, **levels))
+            .option("basePath", self.path)
             .parquet(escape_glob(self.path))
             .where(
                 f"(version > {appended_after} AND change = '{_APPEND}')"
@@ -230,6 +238,10 @@ def _one_row(spark: SparkSession, values: Mapping[str, object]) -> DataFrame:
     return spark.sql("SELECT 1").select(*(F.lit(value).alias(name) for name, value in values.items()))
 
 
+def _day_of(folder: str) -> str:
+    return folder.partition("/day=")[2]
+
+
 def _draft_name() -> str:
     """A folder name that Spark's readers skip, because it begins with an underscore."""
     return f"_draft-{uuid4().hex}"

@@ -63,6 +63,11 @@ class Warehouse:
         """Events with their place and local time."""
         return self.table("enhanced/logs_enhanced", schemas.ENHANCED, day_of="game_event_utc")
 
+    @cached_property
+    def unknown_zones(self) -> Table:
+        """The ranges that the last build of the enhanced table could not use."""
+        return self.table("enhanced/unknown_zone_ranges", schemas.LOCATIONS)
+
     @cached_property
     def sessions(self) -> Table:
         """Play sessions, from login to logoff."""

@@ -5,16 +5,15 @@ from __future__ import annotations
 from enum import Enum
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from playtrail.jobs.changes import absent_from, back_up, upsert
-from playtrail.jobs.loading import append_records
 from playtrail.operators.keys import earliest_rows, lowest_row
 from playtrail.operators.reuse import cached
 from playtrail.plans.enrichment import as_events, enrich, localize, unknown_zone_ranges, with_places
+from playtrail.plans.files import without_lineage
 from playtrail.plans.locations import join_ranges, specificity
-from playtrail.plans.records import EVENT_FIELDS, project_logs_with_ip
-from playtrail.schemas import BOUNDS, EVENT_KEY, PLACE
+from playtrail.plans.records import project_logs_with_ip
+from playtrail.schemas import BOUNDS, EVENT_KEY, LOG_FIELDS, PLACE
 from playtrail.sources.tables import Batch, Table
 from playtrail.sources.warehouse import Warehouse
 
@@ -32,17 +31,20 @@ class Keep(Enum):
 def build_enhanced(
     logs: DataFrame, ranges: DataFrame, warehouse: Warehouse, *, replace: bool = False
 ) -> None:
-    """Create the enhanced table, and beside it a report of the ranges whose zone is unknown."""
+    """Create the enhanced table, and beside it a report of the ranges whose zone is unknown.
+
+    Raises ``FileExistsError`` if the table exists, unless asked to ``replace`` it.
+    """
     warehouse.enhanced.create(enrich(logs, ranges), replace=replace)
     warehouse.unknown_zones.create(unknown_zone_ranges(ranges), replace=True)
 
 
-def build_from_records(records: DataFrame, ranges: DataFrame, warehouse: Warehouse) -> None:
-    """Set up a new warehouse from JSON records: the raw table, and the enhanced table from it."""
-    if warehouse.enhanced.version():
-        raise FileExistsError(f"table {warehouse.enhanced.path} exists; merge into it instead")
-    append_records(warehouse, records)
-    build_enhanced(project_logs_with_ip(warehouse.raw.read()), ranges, warehouse)
+def build_from_records(
+    records: DataFrame, ranges: DataFrame, warehouse: Warehouse, *, replace: bool = False
+) -> None:
+    """Create the raw table from JSON texts (``raw_log``), and the enhanced table from that."""
+    warehouse.raw.create(without_lineage(records), replace=replace)
+    build_enhanced(project_logs_with_ip(warehouse.raw.read()), ranges, warehouse, replace=replace)
 
 
 def merge_events(
@@ -80,7 +82,7 @@ def merge_events(
 def merge_raw(warehouse: Warehouse, ranges: DataFrame) -> None:
     """A full refresh from the raw table. The merge makes several passes, but JSON is parsed once."""
     view = project_logs_with_ip(warehouse.raw.read())
-    with cached(view.select("ip_address", *EVENT_FIELDS)) as logs:
+    with cached(view.select(*LOG_FIELDS)) as logs:
         merge_events(logs, ranges, warehouse.enhanced)
 
 

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from playtrail.jobs.changes import delete_where
 from playtrail.jobs.enhancing import merge_raw
-from playtrail.jobs.loading import append_records
 from playtrail.operators.summaries import count_side_by_side
+from playtrail.plans.files import without_lineage
 from playtrail.plans.records import project_logs
 from playtrail.sources.warehouse import Warehouse
 
@@ -49,7 +49,7 @@ def probe_merge(warehouse: Warehouse, ranges: DataFrame, record: Mapping[str, st
     Returns the row counts at the stages 'built', 'appended', 'merged' and 'cleaned', with the
     account's own enhanced rows as ``fake_rows``.
     """
-    login = record["user_login"]
+    login, text = record["user_login"], json.dumps(record, ensure_ascii=False)
 
     def counts(stage: str) -> DataFrame:
         raw, enhanced = warehouse.raw.read(), warehouse.enhanced.read()
@@ -58,7 +58,7 @@ def probe_merge(warehouse: Warehouse, ranges: DataFrame, record: Mapping[str, st
         return counted.select(F.lit(stage).alias("stage"), "*")
 
     stages = [counts("built")]
-    append_records(warehouse, warehouse.spark.sql("SELECT ? AS raw_log", [json.dumps(record)]))
+    warehouse.raw.append(without_lineage(warehouse.spark.sql("SELECT ? AS raw_log", [text])))
     stages.append(counts("appended"))
     merge_raw(warehouse, ranges)
     stages.append(counts("merged"))

@@ -5,11 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from playtrail.functions.clock import current_second
 from playtrail.operators.reuse import cached
-from playtrail.plans.files import LINEAGE, accepted, check_raw, check_typed, describe_records, refused
+from playtrail.plans.files import accepted, check_raw, check_typed, describe_records, refused
 from playtrail.session import tuned_for_small_files
 from playtrail.sources.stage import Stage
 from playtrail.sources.tables import Batch, Table
@@ -47,11 +46,6 @@ def load_named(stage: Stage, names: Sequence[str], warehouse: Warehouse) -> None
         load_raw(stage.read(names), warehouse)
 
 
-def append_records(warehouse: Warehouse, records: DataFrame) -> None:
-    """Append JSON texts (``raw_log``) that come from no staged file to the raw table."""
-    warehouse.raw.append(records.withColumns(dict.fromkeys(LINEAGE, F.lit(None))))
-
-
 def inspect_stage(stage: Stage, report: Table) -> DataFrame:
     """The stage's records, read in place. Its malformed files replace the rows of ``report``."""
     files = stage.read()

@@ -30,7 +30,7 @@ def account_traits(logs: DataFrame) -> DataFrame:
     """One row per account with the traits that tell programs from people.
 
     ``daily_rhythm`` is near 1 if logins keep to one, two or three times of day, and near 0 if they
-    go round the clock. The spreads are standard deviations of log seconds, so 0 is clockwork.
+    come at all hours. The spreads are standard deviations of log seconds, so 0 is clockwork.
     """
     utc = F.col("game_event_utc")
     angle = (F.hour(utc) * 60 + F.minute(utc)) * (math.tau / 1440)

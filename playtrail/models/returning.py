@@ -41,7 +41,7 @@ def predict_return(logs: DataFrame, cutoff: datetime, horizon_days: int = 14) ->
         .where(F.col("last_seen").isNotNull())
     )
 
-    examples = gamers.where("known_then").select("label", array_to_vector(F.col("features_then")).alias("features"))
+    examples = gamers.where("known_then").withColumn("features", array_to_vector(F.col("features_then")))
     total, returners = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if 0 < returners < total:
         model = LogisticRegression(regParam=1 / total, tol=1e-4).fit(examples)

@@ -43,8 +43,10 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     def all_stars(edges: DataFrame) -> bool:
         ends = edges.selectExpr("stack(2, node, true, other, false) AS (node, is_higher)")
-        degrees = ends.groupBy("node").agg(F.bool_or("is_higher").alias("is_leaf"), F.count("*").alias("degree"))
-        return degrees.where("is_leaf AND degree > 1").isEmpty()
+        degrees = ends.groupBy("node").agg(
+            F.bool_or("is_higher").alias("has_lower_neighbour"), F.count("*").alias("degree")
+        )
+        return degrees.where("has_lower_neighbour AND degree > 1").isEmpty()
 
     edges = downward(links)
     while not all_stars(edges):

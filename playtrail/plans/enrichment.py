@@ -186,7 +186,9 @@ def last_known_places(logs: DataFrame, ranges: DataFrame) -> DataFrame:
     # The highest of these is the latest sighting, in the narrowest and then the lowest range.
     sighting = F.struct(F.col("datetime_iso8601").alias("known_at"), start - end, -start, start, end)
     timeline = (
-        matched.select(*moment, *BOUNDS).distinct().select(*moment, F.when(start.isNotNull(), sighting).alias("sighting"))
+        matched.select(*moment, *BOUNDS)
+        .distinct()
+        .select(*moment, F.when(start.isNotNull(), sighting).alias("sighting"))
     )
     hour = period_number(F.col("datetime_iso8601"), HOUR)
     last_seen = (

@@ -9,8 +9,8 @@ from playtrail.functions.records import json_field, json_kind
 from playtrail.operators.joins import salted_join
 from playtrail.operators.json_text import with_parsed_json
 from playtrail.operators.reuse import with_columns_once
-from playtrail.plans.records import EVENT_FIELDS, record_field
-from playtrail.schemas import LANDING_WIDTHS
+from playtrail.plans.records import record_field
+from playtrail.schemas import LANDING_WIDTHS, LOG_FIELDS
 from playtrail.sources.scratch import spill
 
 LINEAGE = ("log_file_name", "log_file_row_id")
@@ -44,6 +44,11 @@ def split_records(files: DataFrame) -> DataFrame:
     )
 
 
+def without_lineage(records: DataFrame) -> DataFrame:
+    """JSON texts (``raw_log``) that come from no staged file, as rows for the raw table."""
+    return records.withColumns(dict.fromkeys(LINEAGE, F.lit(None)))
+
+
 def check_raw(files: DataFrame) -> DataFrame:
     """Candidate rows for the raw table. Only a malformed file has ``reasons`` to be refused."""
     return split_records(files).select(
@@ -58,17 +63,16 @@ def check_typed(files: DataFrame) -> DataFrame:
 
     Refused rows keep their whole record in ``raw_log``.
     """
-    fields = (*EVENT_FIELDS, "ip_address")
     has_time = json_field(F.col("record"), "datetime_iso8601").isNotNull()
     faults = {
         MALFORMED_FILE: F.col("record").isNull(),
         UNREADABLE_TIME: F.col("datetime_iso8601").isNull() & has_time,
         **{reason: F.length(name) > LANDING_WIDTHS[name] for name, reason in TOO_LONG.items()},
     }
-    typed = with_columns_once(split_records(files), **{key: record_field(key) for key in fields})
+    typed = with_columns_once(split_records(files), **{key: record_field(key) for key in LOG_FIELDS})
     return typed.withColumn("reasons", _reasons(faults)).select(
         *LINEAGE,
-        *fields,
+        *LOG_FIELDS,
         F.when(F.col("reasons") != "", F.to_json("record")).alias("raw_log"),
         "reasons",
     )

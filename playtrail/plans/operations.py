@@ -123,8 +123,9 @@ def outages(pipe_polls: DataFrame) -> DataFrame:
     A poll without a readable state neither begins nor ends a spell.
     """
     answered = read_polls(pipe_polls).where(F.col("execution_state").isNotNull())
+    order = ["polled_at", "poll_id"]
     return (
-        collapse_runs(answered, ["pipe_name"], ["polled_at", "poll_id"], _hour_of("polled_at"), ["is_running"])
+        collapse_runs(answered, ["pipe_name"], order, _hour_of("polled_at"), ["is_running"])
         .where(F.col("is_running") == 0)
         .select(
             "pipe_name",

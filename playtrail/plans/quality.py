@@ -49,11 +49,13 @@ def faulty_files(landed: DataFrame, records_per_file: int = RECORDS_PER_FILE) ->
     Positions are gathered as bits, 64 to a word, so a file's rows shrink to one word and one row
     per load before they are shuffled. A distinct count would shuffle every one of them.
     """
+    file = "log_file_name"
+    bits = F.expr("bit_or(shiftleft(1L, int(log_file_row_id & 63)))")
     return (
         landed.withColumn("word", F.shiftright("log_file_row_id", 6))
-        .groupingSets([("log_file_name", "word"), ("log_file_name", "load_ltz")], "log_file_name", "word", "load_ltz")
-        .agg(F.count("*").alias("tally"), F.expr("bit_or(shiftleft(1L, int(log_file_row_id & 63)))").alias("bits"))
-        .groupBy("log_file_name")
+        .groupingSets([(file, "word"), (file, "load_ltz")], file, "word", "load_ltz")
+        .agg(F.count("*").alias("tally"), bits.alias("bits"))
+        .groupBy(file)
         .agg(
             F.expr("sum(tally) FILTER (WHERE word IS NULL)").alias("landed_rows"),
             F.expr("sum(bit_count(bits)) FILTER (WHERE word IS NOT NULL)").alias("records"),

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from playtrail.functions.records import has_key, json_field, json_kind, parse_event_time
 from playtrail.operators.json_text import with_parsed_json
+from playtrail.schemas import EVENT_FIELDS, LOG_FIELDS
 
-EVENT_FIELDS = ("datetime_iso8601", "user_event", "user_login")
-ALL_FIELDS = ("agent", "ip_address", *EVENT_FIELDS)
+ALL_FIELDS = ("agent", *LOG_FIELDS)
 
 
 def record_field(key: str) -> Column:
@@ -39,7 +39,7 @@ def project_logs(raw: DataFrame) -> DataFrame:
 
 def project_logs_with_ip(raw: DataFrame) -> DataFrame:
     """The records of the updated feed in its layout, followed by the raw table's own columns."""
-    return typed_records(raw).where("has_address").select("ip_address", *EVENT_FIELDS, *raw.columns)
+    return typed_records(raw).where("has_address").select(*LOG_FIELDS, *raw.columns)
 
 
 def publish_view(rows: DataFrame, name: str, columns: Sequence[str] = ()) -> DataFrame:
@@ -51,7 +51,7 @@ def publish_view(rows: DataFrame, name: str, columns: Sequence[str] = ()) -> Dat
 def event_history(raw: DataFrame, landed: DataFrame) -> DataFrame:
     """Raw records of either layout and landed rows as one history, told apart by ``origin``."""
     from_raw = typed_records(raw).select(F.lit("raw").alias("origin"), *ALL_FIELDS)
-    from_landing = landed.select(F.lit("landed").alias("origin"), "ip_address", *EVENT_FIELDS)
+    from_landing = landed.select(F.lit("landed").alias("origin"), *LOG_FIELDS)
     return from_raw.unionByName(from_landing, allowMissingColumns=True)
 
 

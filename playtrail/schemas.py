@@ -23,6 +23,10 @@ def schema_of(base: StructType | None = None, /, **columns: DataType) -> StructT
     return StructType([*(base or ()), *(StructField(name, kind) for name, kind in columns.items())])
 
 
+# The fields that every feed sends, and those that the enrichment needs.
+EVENT_FIELDS = ("datetime_iso8601", "user_event", "user_login")
+LOG_FIELDS = ("ip_address", *EVENT_FIELDS)
+
 RAW = schema_of(log_file_name=TEXT, log_file_row_id=NUMBER, raw_log=TEXT)
 
 LANDING = schema_of(

@@ -34,10 +34,10 @@ def build_session(
 
 @contextmanager
 def tuned_for_small_files(spark: SparkSession) -> Iterator[None]:
-    """Inside the block, list and read many small files in few tasks.
+    """Inside the block, spread the work on many small files evenly over the cores.
 
-    By default Spark starts a task to list each path, and another to read every 32 files. Settings
-    that the session has made itself are left as they are.
+    By default Spark starts a task to list each path and another to read every 32 files, yet lets a
+    single task write any number of them. Settings that the session has made itself are kept.
     """
     wanted = _small_file_settings(spark)
     unset = [name for name in wanted if spark.conf.get(name, None) is None]
@@ -54,5 +54,6 @@ def _small_file_settings(spark: SparkSession) -> dict[str, str]:
     cores = spark.sparkContext.defaultParallelism
     return {
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
         _OPEN_COST: DEFAULT_SETTINGS[_OPEN_COST],
     }

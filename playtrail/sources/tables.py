@@ -200,7 +200,8 @@ class Table:
         if self.day_of:
             # Rebalancing gathers quiet days into few files and splits busy days over many tasks.
             by_day = rows.withColumn("day", F.col(self.day_of).cast("date")).hint("rebalance", "day")
-            by_day.write.partitionBy("day").parquet(self._folder.child(data))
+            with tuned_for_small_files(rows.sparkSession):
+                by_day.write.partitionBy("day").parquet(self._folder.child(data))
         else:
             rows.write.parquet(self._folder.child(data))
 

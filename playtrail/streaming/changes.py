@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,8 +40,11 @@ class ChangeStream:
         """Whether any row is pending."""
         return not self.pending().isEmpty()
 
-    def consumer(self, handle: BatchHandler) -> StreamJob:
-        """A job that hands all pending rows to ``handle``, and moves the cursor if that succeeds."""
+    def consumer(self, handle: BatchHandler, columns: Sequence[str] = ()) -> StreamJob:
+        """A job that hands all pending rows to ``handle``, and moves the cursor if that succeeds.
+
+        Spark cannot prune the scan behind a micro-batch, so name the ``columns`` if few are needed.
+        """
 
         def consume(rows: DataFrame, batch: Batch) -> None:
             newest = rows.agg(F.max("version")).first()[0]
@@ -49,4 +53,5 @@ class ChangeStream:
                 self._folder.write_text(f"consumed/{newest}", "")
 
         rows = self.table.read_stream(self._opened_at, self._initial_folders)
+        rows = rows.select("version", *(columns or self.table.schema.names))
         return StreamJob(rows, consume, self._folder.child("checkpoint"))

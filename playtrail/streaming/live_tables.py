@@ -8,6 +8,7 @@ published together with the batch's number. Readers always find the table comple
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -20,7 +21,7 @@ from playtrail.operators.joins import lookup_join
 from playtrail.operators.reuse import cached
 from playtrail.plans import audience, gamers, sessions
 from playtrail.plans.enrichment import enrich
-from playtrail.schemas import INSTANT, NUMBER, TEXT, WALL_TIME, schema_of
+from playtrail.schemas import EVENT_FIELDS, INSTANT, LANDING, LOG_FIELDS, NUMBER, TEXT, WALL_TIME, schema_of
 from playtrail.sources.tables import Batch, Table
 from playtrail.sources.warehouse import Warehouse
 from playtrail.streaming.changes import ChangeStream
@@ -44,6 +45,9 @@ LAST_SEEN = schema_of(
 class LiveTable(ABC):
     """A stored ``table`` and the ``job`` that keeps it in step with the landing table."""
 
+    # The columns of the landing table that ``absorb`` needs.
+    reads: Sequence[str] = EVENT_FIELDS
+
     def __init__(self, warehouse: Warehouse, table: Table) -> None:
         self.table = table
         self._warehouse = warehouse
@@ -52,7 +56,8 @@ class LiveTable(ABC):
         """The streaming job. After the table is truncated, it starts from the first landed row."""
         name = f"{self.table.path.rpartition('/')[2]}/{self.table.emptied_at()}"
         progress = self._warehouse.progress_folder(name)
-        return ChangeStream(self._warehouse.landing, progress, with_existing=True).consumer(self.absorb)
+        changes = ChangeStream(self._warehouse.landing, progress, with_existing=True)
+        return changes.consumer(self.absorb, self.reads)
 
     @abstractmethod
     def absorb(self, landed: DataFrame, batch: Batch | None = None) -> None:
@@ -65,6 +70,8 @@ class HourlyActivity(LiveTable):
     The table grows with the calendar, not with the traffic, so each batch simply rewrites it.
     """
 
+    reads = LOG_FIELDS
+
     def __init__(self, warehouse: Warehouse, ranges: DataFrame) -> None:
         super().__init__(warehouse, warehouse.table("curated/hourly_activity", HOURLY_ACTIVITY))
         self._ranges = ranges
@@ -82,6 +89,8 @@ class HourlyActivity(LiveTable):
 class LastSeen(LiveTable):
     """One row per gamer with their count of events and the latest of them."""
 
+    reads = LANDING.names
+
     def __init__(self, warehouse: Warehouse) -> None:
         table = warehouse.table("curated/gamer_last_seen", LAST_SEEN, day_of="last_seen_utc")
         super().__init__(warehouse, table)

@@ -12,7 +12,7 @@ from pyspark.sql.types import IntegerType
 
 from playtrail.jobs.enhancing import Keep, merge_events
 from playtrail.plans.operations import FAILED, SKIPPED, SUCCEEDED
-from playtrail.schemas import NUMBER, TEXT, schema_of
+from playtrail.schemas import LOG_FIELDS, NUMBER, TEXT, schema_of
 from playtrail.sources.stage import Stage
 from playtrail.sources.tables import Batch
 from playtrail.sources.warehouse import Warehouse
@@ -46,7 +46,7 @@ class ChangeMerge:
         self.target = warehouse.enhanced
         self.run_log = warehouse.table(f"operations/{name}_runs", MERGE_RUNS)
         self.changes = ChangeStream(warehouse.landing, warehouse.progress_folder(name), with_existing=True)
-        self.job = self.changes.consumer(self.absorb)
+        self.job = self.changes.consumer(self.absorb, LOG_FIELDS if keep is Keep.ALL else ())
 
     def absorb(self, landed: DataFrame, batch: Batch | None = None) -> None:
         """Merge one batch of landed rows."""

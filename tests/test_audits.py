@@ -35,7 +35,7 @@ def test_every_check_is_reported_and_a_null_fails(spark):
 def test_frequent_values_are_found_among_many_rare_ones(spark):
     value = "CASE WHEN id % 50 = 0 THEN 'spread' WHEN id < 409 THEN 'early' ELSE string(id) END"
     rows = spark.range(0, 20_000, numPartitions=7).selectExpr(f"{value} AS value")
-    assert bag(frequent_values(rows, "value", 50)) == Counter([("spread", 400, 20_000), ("early", 400, 20_000)])
+    assert bag(frequent_values(rows, "value", 50)) == {("spread", 400, 20_000): 1, ("early", 400, 20_000): 1}
 
 
 def test_lag_percentiles_are_exact_and_round_down(spark):
@@ -58,7 +58,8 @@ def test_a_long_file_loaded_twice_is_counted_once_per_position(spark):
 
 
 def test_only_loads_after_the_last_consumption_are_pending(spark):
-    logs = landed(spark, [event(loaded=minute) for minute in (1, 5, 6)]).union(landed(spark, [event()], "new"))
+    logs = landed(spark, [event(loaded=minute) for minute in (1, 5, 6)])
+    logs = logs.union(landed(spark, [event()], "new"))
     cursor = [("logs.json", utc(2)), ("logs.json", utc(5)), ("gone", utc(9))]
     backlog = operations.files_behind(logs, frame(spark, INPUT_SCHEMAS["consumed_files"], cursor))
     assert bag(operations.unconsumed_rows(logs, backlog), "log_file_name", "load_ltz") == Counter(
@@ -95,8 +96,8 @@ def test_skipped_runs_do_not_end_a_streak_and_cycles_have_no_root(spark):
             for n, state in enumerate(states)
         ],
     )
-    streaks = operations.failure_streaks(runs)
-    assert sorted(tuples(streaks, "first_run_id", "failures", "recovered_at")) == [(0, 2, utc(150)), (4, 1, None)]
+    streaks = tuples(operations.failure_streaks(runs), "first_run_id", "failures", "recovered_at")
+    assert sorted(streaks) == [(0, 2, utc(150)), (4, 1, None)]
     assert sorted(tuples(operations.run_chains(runs).drop("root_task"))) == [
         (0, 0, 0, False, 60_000),
         (1, 0, 1, False, 51 * 60_000),

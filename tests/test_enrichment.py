@@ -93,7 +93,8 @@ def test_unlocated_events_take_the_narrowest_range_of_the_latest_sighting(spark)
 
 
 def test_stays_and_country_hops(spark):
-    trail = [(0, IN_KATHMANDU), (59, IN_KATHMANDU), (119, IN_DENVER), (119, IN_DENVER), (179.01, IN_KATHMANDU)]
+    home, away = IN_KATHMANDU, IN_DENVER
+    trail = [(0, home), (59, home), (119, away), (119, away), (179.01, home)]
     logs = landed(spark, [event(time=minute, address=address) for minute, address in trail])
     enhanced = enrichment.enrich(logs, ranges(spark))
     assert sorted(tuples(gamers.stays(enhanced), "valid_from", "valid_to", "city", "instants")) == [

@@ -60,7 +60,8 @@ def test_only_exact_zone_names_are_known_and_all_of_those_convert(spark):
 
 def test_wall_times_that_the_session_zone_skips_are_left_alone(spark):
     skipped = at("2024-03-10 02:30:00.000001")
-    rows = frame(spark, "wall timestamp_ntz, moment timestamp", [(skipped, skipped.replace(tzinfo=timezone.utc))])
+    as_instant = skipped.replace(tzinfo=timezone.utc)
+    rows = frame(spark, "wall timestamp_ntz, moment timestamp", [(skipped, as_instant)])
     wall, moment = F.col("wall"), F.col("moment")
     assert tuples(
         rows,

@@ -20,13 +20,14 @@ def test_listing_shows_every_file_as_it_is_named(stage):
     put_files(stage, {ODD_NAME: "é", "empty.json": "", "a=1/_hidden": "[]"})
     os.utime(f"{stage.path.removeprefix('file:')}/{ODD_NAME}", (0, utc(0).timestamp() + 0.9))
     listed = {name: rest for name, *rest in tuples(stage.list_files())}
-    assert {name: size for name, (size, _) in listed.items()} == {ODD_NAME: 2, "empty.json": 0, "a=1/_hidden": 2}
+    sizes = {name: size for name, (size, _) in listed.items()}
+    assert sizes == {ODD_NAME: 2, "empty.json": 0, "a=1/_hidden": 2}
     assert listed[ODD_NAME][1] == utc(0)
 
 
 def test_a_stage_is_inspected_in_place(stage, warehouse):
     put_files(stage, {ODD_NAME: [1, 1], "lines.json": "{}\n{}"})
-    assert bag(inspect_stage(stage, warehouse.quarantine), *LINEAGE) == Counter([(ODD_NAME, 1), (ODD_NAME, 2)])
+    assert bag(inspect_stage(stage, warehouse.quarantine), *LINEAGE) == {(ODD_NAME, 1): 1, (ODD_NAME, 2): 1}
     assert tuples(warehouse.quarantine.read()) == [("lines.json", 0, "malformed_file", None)]
 
 
@@ -66,7 +67,8 @@ def test_a_loader_knows_files_by_name_however_old_they_are(stage, warehouse):
 
 
 def test_landed_files_are_skipped_until_the_table_is_emptied(spark, stage, warehouse):
-    warehouse.landing.create(landed(spark, [event()], "partly.json").union(landed(spark, [event()], "gone.json")))
+    for name in ("partly.json", "gone.json"):
+        warehouse.landing.append(landed(spark, [event()], name))
     put_files(stage, {"partly.json": [record()] * 3, "waiting.json": [record()] * 2})
     landing_loader(stage, warehouse, skip_landed=True).catch_up()
     assert bag(periodic.reload_landing(stage, warehouse)) == Counter(
@@ -86,8 +88,8 @@ def test_the_merge_runs_only_after_a_load_that_succeeded(spark, stage, warehouse
 
     periodic.load_then_merge(stage, ranges(spark), warehouse)
     assert tuples(warehouse.enhanced.read(), "gamer_name") == [("ann",)]
-    log = tuples(warehouse.task_runs.read(), "run_id", "parent_run_id", "task_name", "scheduled_from", "state")
-    assert sorted(log) == [
+    log = warehouse.task_runs.read()
+    assert sorted(tuples(log, "run_id", "parent_run_id", "task_name", "scheduled_from", "state")) == [
         (1, None, "GET_NEW_FILES", "SCHEDULE", "FAILED"),
         (2, None, "GET_NEW_FILES", "EXECUTE TASK", "SUCCEEDED"),
         (3, 2, "LOAD_LOGS_ENHANCED", "EXECUTE TASK", "SUCCEEDED"),

@@ -18,7 +18,8 @@ A_YEAR = 366 * 1440
 
 def test_a_merge_inserts_all_rows_of_new_keys_and_never_updates(spark, warehouse, either_join):
     merge_events(landed(spark, [event("ann"), event(None)]), ranges(spark), warehouse.enhanced)
-    again = [event("ann", address=IN_DENVER), event(None), event("Ann"), event("Ann"), event("old", time=-A_YEAR)]
+    again = [event("ann", address=IN_DENVER), event(None), event("Ann"), event("Ann")]
+    again.append(event("old", time=-A_YEAR))
     merge_events(landed(spark, again), ranges(spark), warehouse.enhanced)
     assert bag(warehouse.enhanced.read(), "gamer_name") == {"ann": 1, None: 2, "Ann": 2, "old": 1}
     assert set(bag(warehouse.enhanced.read(), "city")) == {"Highpass"}
@@ -36,13 +37,15 @@ def test_strict_merges_choose_among_copies_and_can_be_repeated(spark, warehouse,
 
 
 def test_a_merge_reads_only_the_days_of_its_events(spark, warehouse):
-    warehouse.enhanced.create(enrich(landed(spark, [event(time=day * 1440) for day in range(5)]), ranges(spark)))
+    five_days = landed(spark, [event(time=day * 1440) for day in range(5)])
+    warehouse.enhanced.create(enrich(five_days, ranges(spark)))
     unknown = absent_from(warehouse.enhanced, as_events(landed(spark, [event(time=1441)])), EVENT_KEY)
     assert [path.split("/")[-2] for path in unknown.inputFiles()] == ["day=2024-01-07"]
 
 
 def test_a_build_reports_unknown_zones_and_protects_an_existing_table(spark, warehouse):
-    logs, table = landed(spark, [event()]), ranges(spark, located("10.0.0.0", "10.0.0.9", "Atlantis", "Ocean/Deep"))
+    logs = landed(spark, [event()])
+    table = ranges(spark, located("10.0.0.0", "10.0.0.9", "Atlantis", "Ocean/Deep"))
     enhancing.build_enhanced(logs, table, warehouse)
     assert tuples(warehouse.unknown_zones.read(), "city") == [("Atlantis",)]
     with pytest.raises(FileExistsError):
@@ -51,7 +54,7 @@ def test_a_build_reports_unknown_zones_and_protects_an_existing_table(spark, war
 
 def test_a_backfill_only_adds_and_a_relocation_also_corrects(spark, warehouse):
     logs = landed(spark, [event("moved"), event("found", address=NOWHERE), event("same", address=IN_DENVER)])
-    delivery = [located("192.0.2.0", "192.0.2.255", "Lowpass", "UTC"), located(NOWHERE, NOWHERE, "New", "UTC")]
+    delivery = [located("192.0.2.0", "192.0.2.255", "Vale", "UTC"), located(NOWHERE, NOWHERE, "New", "UTC")]
     updates = frame(spark, LOCATIONS, delivery * 2)
     warehouse.locations.create(ranges(spark))
     enhancing.build_enhanced(logs, warehouse.locations.read(), warehouse)

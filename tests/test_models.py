@@ -19,7 +19,7 @@ from playtrail.plans.enrichment import enrich
 from playtrail.plans.sessions import pair_sessions
 from playtrail.queries import models
 from playtrail.queries.common import enriched_logs, landed_logs
-from playtrail.queries.models import FORECAST_CUTOFF, PREDICTION_CUTOFF
+from playtrail.queries.models import PREDICTION_CUTOFF
 from playtrail.sources.scratch import spill
 from tests.builders import IN_DENVER, IN_KATHMANDU, NOWHERE, at, bag, event, landed, ranges, tuples
 
@@ -74,7 +74,8 @@ def test_session_lengths_beat_the_median_and_ignore_later_sessions(spark, data_d
     minutes, guesses = np.array(tuples(predicted, "game_session_length", "predicted_minutes")).T
     assert np.abs(guesses - minutes).mean() <= 0.9 * np.abs(median - minutes).mean()
 
-    altered = sessions.withColumn("game_session_length", F.when(ended, F.col("game_session_length")).otherwise(0))
+    known_length = F.when(ended, F.col("game_session_length")).otherwise(0)
+    altered = sessions.withColumn("game_session_length", known_length)
     blind = predict_length(altered, enhanced, PREDICTION_CUTOFF)
     assert bag(blind.drop("game_session_length")) == bag(predicted.drop("game_session_length"))
 
@@ -110,7 +111,8 @@ def test_offsets_of_held_out_gamers_beat_the_best_single_guess(spark, data_dir,
     offset = whole_seconds(F.col("game_event_utc"), F.col("game_event_ltz")) / 60
     truth = enhanced.where(held_out).groupBy("gamer_name").agg(F.mode(offset, True).alias("truth"))
     estimates = infer_offsets(landed_logs(spark, data_dir), enhanced.where(~held_out))
-    guesses, true_offsets = np.array(tuples(estimates.join(truth, "gamer_name"), "utc_offset_minutes", "truth")).T
+    pairs = tuples(estimates.join(truth, "gamer_name"), "utc_offset_minutes", "truth")
+    guesses, true_offsets = np.array(pairs).T
 
     def mean_error(guess):
         return np.abs((guess - true_offsets + 720) % 1440 - 720).mean()
@@ -151,7 +153,8 @@ def test_programs_are_flagged_but_keen_commuting_and_new_people_are_not(spark):
 
 
 def test_models_answer_when_there_is_nothing_to_learn_from(spark):
-    logs = landed(spark, [event(name=name, time=n, address=None) for n, name in enumerate(["play", "login", "logoff"])])
+    story = enumerate(["play", "login", "logoff"])
+    logs = landed(spark, [event(name=name, time=minute, address=None) for minute, name in story])
     nothing = enrich(logs, ranges(spark))
     assert cluster_habits(nothing).isEmpty()
     assert tuples(predict_return(logs, at(1))) == [("ann", at(0), True, 0.5)]

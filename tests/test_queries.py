@@ -81,7 +81,7 @@ def test_the_enrichment_shuffles_nothing_and_reads_only_what_it_needs(spark, dat
     assert "convert_timezone" not in plan_of(audience.audience_by_place(spark, data_dir))
 
 
-def test_the_enrichment_is_the_same_when_the_ranges_are_too_large_to_broadcast(spark, data_dir, no_broadcasts):
+def test_the_enrichment_is_the_same_without_broadcasts(spark, data_dir, no_broadcasts):
     enriched = enriched_logs(spark, data_dir)
     assert_matches_sql(enriched, enrichment.ENRICH_LOGS_SQL, data_dir)
     assert "Broadcast" not in plan_of(enriched)

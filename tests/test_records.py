@@ -111,7 +111,8 @@ def test_a_typed_load_names_every_reason_and_keeps_positions(spark):
     sound = [record(name="🎲" * 25, login="x" * 200, address="junk"), record(time=None), 7]
     unfit = record(name="x" * 25 + " ", login="x" * 201, address="x" * 201, time="soon")
     long_name = "n" * 201
-    checked = files.check_typed(file_table(spark, {"f": [unfit, *sound], long_name: [{}], "cut": "[", "nil": ""}))
+    staged = file_table(spark, {"f": [unfit, *sound], long_name: [{}], "cut": "[", "nil": ""})
+    checked = files.check_typed(staged)
 
     assert bag(files.accepted(checked), *files.LINEAGE) == Counter([("f", 2), ("f", 3), ("f", 4)])
     refused = files.refused(checked)

@@ -30,7 +30,8 @@ SEQUENCES = {
 @pytest.fixture
 def arguments(spark, width):
     rows = [(key, *item) for key, items in SEQUENCES.items() for item in items]
-    return frame(spark, "key string, time long, value long", rows), ["key"], ["time"], F.expr(f"time DIV {width}")
+    table = frame(spark, "key string, time long, value long", rows)
+    return table, ["key"], ["time"], F.expr(f"time DIV {width}")
 
 
 def test_neighbours(arguments):
@@ -53,11 +54,11 @@ def test_runs(arguments):
 
 def test_running_total_and_max(arguments):
     def running(combine):
-        return Counter(
-            (key, time, result)
-            for key, items in SEQUENCES.items()
-            for (time, _), result in zip(items, list(accumulate((v for _, v in items), combine, initial=0))[1:])
-        )
+        expected = Counter()
+        for key, items in SEQUENCES.items():
+            _, *results = accumulate((value for _, value in items), combine, initial=0)
+            expected.update((key, time, result) for (time, _), result in zip(items, results))
+        return expected
 
     rows, *order = arguments
     totals = with_running_total(rows.fillna(0), *order, "value", "result")

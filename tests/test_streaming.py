@@ -40,7 +40,8 @@ def test_a_change_stream_delivers_each_later_append_once(warehouse):
 
 def test_a_stream_opened_with_existing_rows_does_not_revive_deleted_ones(spark, warehouse):
     source, copy = warehouse.table("raw/by_day", LANDING, "datetime_iso8601"), warehouse.landing
-    source.append(landed(spark, [event("gone"), event("ann"), event("bob", time=1440), event("cy", time=None)]))
+    events = [event("gone"), event("ann"), event("bob", time=1440), event("cy", time=None)]
+    source.append(landed(spark, events))
     delete_where(source, F.col("user_login") == "gone")
     changes = ChangeStream(source, warehouse.progress_folder("copy"), with_existing=True)
     assert changes.pending().count() == 3

@@ -39,8 +39,8 @@ def ready_made_queries() -> dict[str, Callable[..., DataFrame]]:
 
 def _list(_: Namespace) -> None:
     """Name the ready-made queries."""
-    for name, query in sorted(ready_made_queries().items()):
-        print(f"{name:31}{inspect.getdoc(query).splitlines()[0]}")
+    found = sorted(ready_made_queries().items())
+    print("".join(f"{name:31}{query.__doc__.splitlines()[0]}\n" for name, query in found), end="")
 
 
 def _query(args: Namespace) -> None:

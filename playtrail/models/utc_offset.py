@@ -20,6 +20,8 @@ RHYTHMS = 24
 EVIDENCE_PER_HOUR = 0.6
 # How many gamers a rhythm needs before its own session lengths count for half.
 PRIOR_GAMERS = 5
+# An estimate is worth less the further off it is, and nothing from this error on.
+USELESS_ERROR_MINUTES = 240
 
 _ESTIMATE_SCHEMA = "gamer_name string, active_hours long, utc_offset_minutes int, confidence double"
 
@@ -39,7 +41,7 @@ class RhythmModel:
 
 
 def infer_offsets(logs: DataFrame, enhanced: DataFrame) -> DataFrame:
-    """The likeliest offset of each gamer who is in ``logs`` but never in ``enhanced``.
+    """The best guess at the offset of each gamer who is in ``logs`` but never in ``enhanced``.
 
     An early bird in one zone looks like a night owl in another. What tells them apart is how common
     each rhythm and zone is, how long they sit, and when their weekend begins, so doubt remains:
@@ -145,7 +147,9 @@ def _stamina(gamers: np.ndarray, sums: np.ndarray, squares: np.ndarray) -> tuple
 def _estimate(gamers: DataFrame, model: RhythmModel) -> DataFrame:
     """Weigh every offset and rhythm for every gamer, as one matrix product per batch of gamers."""
     offsets, log_prior, log_activity, stamina, stamina_variance = astuple(model)
-    within_an_hour = np.abs(offsets[:, None] - offsets) <= 60
+    minutes_apart = np.abs(offsets[:, None] - offsets)
+    within_an_hour = minutes_apart <= 60
+    usefulness = np.maximum(0, 1 - minutes_apart / USELESS_ERROR_MINUTES)
 
     def estimate(batches):
         for batch in batches:
@@ -159,7 +163,7 @@ def _estimate(gamers: DataFrame, model: RhythmModel) -> DataFrame:
                 - surprise / (2 * stamina_variance)
             )
             odds = np.exp(log_odds - log_odds.max(axis=(1, 2), keepdims=True)).sum(axis=2)
-            best = odds.argmax(axis=1)
+            best = (odds @ usefulness).argmax(axis=1)
             yield batch[["gamer_name", "active_hours"]].assign(
                 utc_offset_minutes=offsets[best].astype("int32"),
                 confidence=((odds * within_an_hour[best]).sum(axis=1) / odds.sum(axis=1)).round(4),

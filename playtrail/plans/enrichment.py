@@ -103,7 +103,9 @@ def time_of_day_lookup(spark: SparkSession) -> DataFrame:
 
 def events_per_label(enhanced: DataFrame, lookup: DataFrame) -> DataFrame:
     """Each label of an hour lookup with its hours as one text, and the events in those hours."""
-    per_hour = enhanced.groupBy(F.hour("game_event_ltz").alias("hour")).count()
+    # With a key that could be null, the join would have every local time computed twice.
+    hour = F.coalesce(F.hour("game_event_ltz"), F.lit(-1))
+    per_hour = enhanced.groupBy(hour.alias("hour")).count()
     return (
         lookup.join(per_hour, "hour", "left")
         .groupBy("tod_name")

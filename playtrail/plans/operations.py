@@ -12,9 +12,9 @@ from playtrail.operators.joins import lookup_join, salted_join
 from playtrail.operators.json_text import with_parsed_json
 from playtrail.operators.sequences import collapse_runs
 
+# How the run log names the two tasks, their triggers and their outcomes.
 LOAD_TASK = "GET_NEW_FILES"
 MERGE_TASK = "LOAD_LOGS_ENHANCED"
-
 ON_SCHEDULE, BY_HAND = "SCHEDULE", "EXECUTE TASK"
 SUCCEEDED, FAILED, SKIPPED = "SUCCEEDED", "FAILED", "SKIPPED"
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtrail.functions.clock import to_local_time, to_utc_wall_time, utc_date, whole_seconds
-from playtrail.operators.joins import salted_join
+from playtrail.operators.joins import lookup_join, salted_join
 from playtrail.operators.sequences import with_neighbours, with_running_total
 from playtrail.operators.summaries import count_side_by_side, frequent_values
 from playtrail.sources.scratch import spill
@@ -95,7 +95,7 @@ def load_lags(landed: DataFrame, patience: timedelta = PATIENCE) -> DataFrame:
         return F.sum(F.when(condition, rows).otherwise(0))
 
     return (
-        ranked.join(totals, "load_date")
+        lookup_join(ranked, totals, ["load_date"])
         .groupBy("load_date", "timed_rows")
         .agg(
             percentile(50).alias("median_lag"),

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtrail.functions.clock import TIMES_OF_DAY, WEEK_HOURS, WEEKDAYS, hour_of_week
+from playtrail.operators.reuse import with_columns_once
 
 # No time zone is further from UTC than this many hours.
 _WIDEST_OFFSET = 18
@@ -40,8 +41,6 @@ def events_at(enhanced: DataFrame, weekday: str, time_of_day: str) -> DataFrame:
     first_hour, last_hour = TIMES_OF_DAY[time_of_day]
     earliest = WEEKDAYS.index(weekday) * 24 + first_hour - _WIDEST_OFFSET
     hours_after_earliest = F.pmod(hour_of_week(F.col("game_event_utc")) - earliest, F.lit(WEEK_HOURS))
-    return enhanced.where(
-        (hours_after_earliest <= last_hour - first_hour + 2 * _WIDEST_OFFSET)
-        & (F.col("tod_name") == time_of_day)
-        & (F.col("dow_name") == weekday)
-    )
+    possible = enhanced.where(hours_after_earliest <= last_hour - first_hour + 2 * _WIDEST_OFFSET)
+    in_slot = (F.col("dow_name") == weekday) & (F.col("tod_name") == time_of_day)
+    return with_columns_once(possible, _in_slot=in_slot).where("_in_slot").drop("_in_slot")

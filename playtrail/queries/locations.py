@@ -19,6 +19,7 @@ from playtrail.queries.common import (
 from playtrail.sources.inputs import read_input
 from playtrail.sources.warehouse import Warehouse
 
+# The addresses that are looked up, unless the caller names others.
 WATCHED_ADDRESSES = ("100.72.9.14", "10.0.0.0", "240.7.200.31", "240.35.0.1", "192.0.2.1")
 
 

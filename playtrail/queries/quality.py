@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from playtrail.plans import quality
 from playtrail.queries.common import landed_logs
 
+# The zones in which instants are shown, unless the caller names others.
 OFFICE_ZONES = ("UTC", "Africa/Nairobi", "Pacific/Funafuti", "Asia/Ho_Chi_Minh")
 
 

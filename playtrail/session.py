@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -33,16 +33,11 @@ def build_session(
 
 
 @contextmanager
-def tuned_for_small_files(spark: SparkSession) -> Iterator[None]:
-    """Inside the block, spread the work on many small files evenly over the cores.
-
-    By default Spark starts a task to list each path and another to read every 32 files, yet lets a
-    single task write any number of them. Settings that the session has made itself are kept.
-    """
-    wanted = _small_file_settings(spark)
-    unset = [name for name in wanted if spark.conf.get(name, None) is None]
+def fallback_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Inside the block, apply those of ``settings`` that the session has not made itself."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, wanted[name])
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:
@@ -50,10 +45,16 @@ def tuned_for_small_files(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(name)
 
 
-def _small_file_settings(spark: SparkSession) -> dict[str, str]:
+def tuned_for_small_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """Inside the block, spread the work on many small files evenly over the cores.
+
+    By default Spark starts a task to list each path and another to read every 32 files, yet lets a
+    single task write any number of them.
+    """
     cores = spark.sparkContext.defaultParallelism
-    return {
+    settings = {
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
         _OPEN_COST: DEFAULT_SETTINGS[_OPEN_COST],
     }
+    return fallback_settings(spark, settings)

@@ -114,7 +114,8 @@ class Table:
         if not folders:
             return []
         rows = self.read(folders).withColumn("_file", F.col("_metadata.file_path"))
-        folder = F.regexp_extract("_file", r".*/(version=\d+/change=.*)/[^/]*", 1)
+        depth = folders[0].count("/") + 1
+        folder = F.substring_index(F.substring_index("_file", "/", -depth - 1), "/", depth)
         return [row[0] for row in choose(rows).select(folder).distinct().collect()]
 
     def superseded_folders(self) -> list[str]:

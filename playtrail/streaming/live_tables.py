@@ -145,7 +145,7 @@ class GameSessions(LiveTable):
             with cached(linked.where("is_login AND (is_new OR following.is_new)")) as changed:
                 logins = changed.selectExpr("gamer_name", "game_event_utc AS login_utc")
                 replace_rows(self.table, logins, sessions.sessions_of(changed), batch)
-            self.events.append(arrived, batch)
+            self.events.append(arrived.hint("rebalance"), batch)
 
     def _with_context(self, arrived: DataFrame) -> DataFrame:
         """The arrived events, marked ``is_new``, among all stored ones that could be next to them."""

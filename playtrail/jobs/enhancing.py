@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame
 from playtrail.jobs.changes import absent_from, back_up, upsert
 from playtrail.operators.keys import earliest_rows, lowest_row
 from playtrail.operators.reuse import cached
-from playtrail.plans.enrichment import as_events, enrich, localize, unknown_zone_ranges, with_places
+from playtrail.plans.enrichment import as_events, enrich, localize, zoned_places
 from playtrail.plans.files import without_lineage
-from playtrail.plans.locations import join_ranges, specificity
+from playtrail.plans.locations import AddressIndex, specificity
 from playtrail.plans.records import project_logs_with_ip
-from playtrail.schemas import BOUNDS, EVENT_KEY, LOG_FIELDS, PLACE
+from playtrail.plans.unlocated import unknown_zone_ranges
+from playtrail.schemas import BOUNDS, EVENT_KEY, LANDING, LOG_FIELDS, PLACE
 from playtrail.sources.tables import Batch, Table
 from playtrail.sources.warehouse import Warehouse
 
@@ -28,6 +29,43 @@ class Keep(Enum):
     ONE = "one"
 
 
+class EventMerge:
+    """Enriches and inserts the events whose gamer, name and UTC time a table lacks.
+
+    Stored rows never change, and no event is too late. As in a SQL ``MERGE``, a key that holds a
+    null matches nothing and is inserted every time; ``null_safe`` prevents that.
+    """
+
+    def __init__(
+        self, target: Table, ranges: DataFrame, *, keep: Keep = Keep.ALL, null_safe: bool = False
+    ) -> None:
+        self.target = target
+        # The columns that ``run`` needs.
+        self.reads = LOG_FIELDS if keep is Keep.ALL else tuple(LANDING.names)
+        self._places = zoned_places(ranges)
+        self._keep = keep
+        self._null_safe = null_safe
+
+    def run(self, logs: DataFrame, batch: Batch | None = None) -> None:
+        """Merge some logs. Given all of them, this is a full refresh that refills an emptied table.
+
+        Only the days that they touch are read, and known events are dropped before the enrichment.
+        """
+        if batch and self.target.holds(batch):
+            return
+        events = as_events(logs.select(*self.reads))
+        unknown = absent_from(self.target, events, EVENT_KEY, null_safe=self._null_safe)
+        placed = self._places.join(unknown, costly=unknown is not events)
+        if self._keep is Keep.ALL:
+            self.target.append(localize(placed), batch)
+        elif self._keep is Keep.ONE:
+            order = ("load_ltz", "log_file_name", "log_file_row_id", *specificity())
+            self.target.append(localize(lowest_row(placed, EVENT_KEY, *order, "ip_address")), batch)
+        else:
+            with cached(placed.select(*EVENT_KEY, "load_ltz", "ip_address", *PLACE)) as candidates:
+                self.target.append(localize(earliest_rows(candidates, EVENT_KEY, "load_ltz")), batch)
+
+
 def build_enhanced(
     logs: DataFrame, ranges: DataFrame, warehouse: Warehouse, *, replace: bool = False
 ) -> None:
@@ -47,50 +85,18 @@ def build_from_records(
     build_enhanced(project_logs_with_ip(warehouse.raw.read()), ranges, warehouse, replace=replace)
 
 
-def merge_events(
-    logs: DataFrame,
-    ranges: DataFrame,
-    enhanced: Table,
-    batch: Batch | None = None,
-    *,
-    keep: Keep = Keep.ALL,
-    null_safe: bool = False,
-) -> None:
-    """Enrich and insert the events whose gamer, name and UTC time the table lacks.
-
-    Stored rows never change, and no event is too late. Given all logs, this is a full refresh that
-    also refills an emptied table. Known events are dropped before the enrichment, and only the days
-    that ``logs`` touches are read.
-
-    As in a SQL ``MERGE``, a key that holds a null matches nothing and is inserted every time;
-    ``null_safe`` prevents that.
-    """
-    if batch and enhanced.holds(batch):
-        return
-    events = absent_from(enhanced, as_events(logs), EVENT_KEY, null_safe=null_safe)
-    placed = with_places(events, ranges)
-    if keep is Keep.ALL:
-        enhanced.append(localize(placed), batch)
-    elif keep is Keep.ONE:
-        order = ("load_ltz", "log_file_name", "log_file_row_id", *specificity())
-        enhanced.append(localize(lowest_row(placed, EVENT_KEY, *order, "ip_address")), batch)
-    else:
-        with cached(placed.select(*EVENT_KEY, "load_ltz", "ip_address", *PLACE)) as candidates:
-            enhanced.append(localize(earliest_rows(candidates, EVENT_KEY, "load_ltz")), batch)
-
-
 def merge_raw(warehouse: Warehouse, ranges: DataFrame) -> None:
     """A full refresh from the raw table. The merge makes several passes, but JSON is parsed once."""
     view = project_logs_with_ip(warehouse.raw.read())
     with cached(view.select(*LOG_FIELDS)) as logs:
-        merge_events(logs, ranges, warehouse.enhanced)
+        EventMerge(warehouse.enhanced, ranges).run(logs)
 
 
 def rebuild_enhanced(logs: DataFrame, ranges: DataFrame, enhanced: Table, backup_path: str) -> Table:
     """Back the table up, then empty and refill it. Returns the backup."""
     backup = back_up(enhanced, backup_path)
     enhanced.truncate()
-    merge_events(logs, ranges, enhanced)
+    EventMerge(enhanced, ranges).run(logs)
     return backup
 
 
@@ -102,7 +108,7 @@ def apply_location_updates(locations: Table, updates: DataFrame) -> None:
 def backfill(logs: DataFrame, ranges: DataFrame, enhanced: Table) -> DataFrame:
     """Insert the events that changed ranges can locate for the first time, and return them."""
     before = enhanced.version()
-    merge_events(logs, ranges, enhanced, null_safe=True)
+    EventMerge(enhanced, ranges, null_safe=True).run(logs)
     return enhanced.appended_after(before)
 
 
@@ -111,8 +117,9 @@ def relocate(logs: DataFrame, ranges: DataFrame, updates: DataFrame, enhanced: T
 
     ``ranges`` is the location table after the updates. Days without such rows are not rewritten.
     """
-    changed = updates.select(*BOUNDS)
-    folders = enhanced.folders_holding(lambda rows: join_ranges(rows, changed, "semi"))
-    kept = join_ranges(enhanced.read(folders), changed, "anti").drop("ip_int")
-    corrected = enrich(join_ranges(logs, changed, "semi"), ranges)
+    changed = AddressIndex(updates)
+    folders = enhanced.folders_holding(lambda rows: changed.join(rows, "semi"))
+    kept = changed.join(enhanced.read(folders), "anti").drop("ip_int")
+    affected = changed.join(as_events(logs.select(*LOG_FIELDS)), "semi")
+    corrected = localize(zoned_places(ranges).join(affected, costly=True))
     enhanced.rewrite(kept.unionByName(corrected), folders)

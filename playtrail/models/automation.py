@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtrail.functions.clock import whole_seconds
-from playtrail.plans.sessions import gamer_events, link_events, session_events
+from playtrail.plans.enrichment import gamer_events
+from playtrail.plans.sessions import link_events, session_events
 from playtrail.sources.scratch import spill
 
 # Each sign of automation: the trait it reads, whether low values are the suspect ones, and the

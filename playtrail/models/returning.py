@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtrail.functions.clock import DAY, wall_time, whole_seconds
-from playtrail.plans.sessions import gamer_events
+from playtrail.plans.enrichment import gamer_events
 from playtrail.sources.scratch import spill
 
 # Features look back this far, so that they mean the same when learning and when predicting.

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtrail.functions.clock import WEEK_HOURS, hour_of_week, hour_start, whole_seconds
-from playtrail.plans.sessions import gamer_events, pair_sessions
+from playtrail.plans.enrichment import gamer_events
+from playtrail.plans.sessions import pair_sessions
 from playtrail.sources.scratch import spill
 
 # A gamer's rhythm is their favourite local hour.

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtrail.operators.joins import salted_join
-from playtrail.operators.range_join import range_join
+from playtrail.operators.range_join import RangeIndex
 from playtrail.operators.sequences import collapse_runs
 
 # Ordered work on ranges is split into stretches of 2 ** 16 numbers.
@@ -29,7 +29,8 @@ def overlapping_spans(ranges: DataFrame, start: str, end: str) -> DataFrame:
     later = spans.selectExpr("first_start AS second_start", "first_end AS second_end")
     first, second = F.array("first_start", "first_end"), F.array("second_start", "second_end")
     return (
-        range_join(later, spans, "second_start", "first_start", "first_end")
+        RangeIndex(spans, "first_start", "first_end")
+        .join(later, "second_start")
         .where((first < second) | ((first == second) & (F.col("copies") > 1)))
         .select(
             "first_start",

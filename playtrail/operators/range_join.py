@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtrail.operators.joins import broadcast_limit, lookup_join, row_bytes
@@ -17,51 +17,59 @@ _CELL = "_cell"
 _ALL_LONGS = (-(2**63), 2**63 - 1)
 
 
-def range_join(
-    points: DataFrame,
-    ranges: DataFrame,
-    value: str,
-    start: str,
-    end: str,
-    how: str = "inner",
-    *,
-    domain: tuple[int, int] = _ALL_LONGS,
-    cell_bits: int | None = None,
-) -> DataFrame:
-    """Join on ``start <= value <= end`` as an inner, left, semi or anti join.
+class RangeIndex:
+    """Ranges made ready for joins on ``start <= value <= end``.
 
     Spark would run that condition as a nested loop. Here the number line is cut into cells of
     ``2 ** cell_bits`` values and each range is copied into the cells it touches, so a point meets
     only the ranges of its own cell, and meets each of them once.
 
-    One pass over ``ranges`` picks the cell size, about that of a typical range, and bounds the size
-    of the copies. They are broadcast if they fit; otherwise the join is shuffled and its hot cells
-    are salted. ``domain`` bounds the values of the points, so that no copies are made outside it.
-    The two sides must not share column names.
+    One pass over ``ranges`` picks the cell size, about that of a typical range, and tells whether
+    the copies are ``small`` enough to broadcast. ``domain`` bounds the values of the points, so that
+    no copies are made outside it.
     """
-    first = F.greatest(F.col(start), F.lit(domain[0])).cast("long")
-    last = F.least(F.col(end), F.lit(domain[1])).cast("long")
-    ranges = ranges.where((F.col(start) <= F.col(end)) & (first <= last))
-
-    width = last.cast("double") - first.cast("double") + 1
-    size = row_bytes(ranges)
-    measured = ranges.agg(
-        F.count("*"), F.percentile_approx(width, 0.5, 100), F.sum(width), F.sum(size), F.sum(size * width)
-    ).first()
-    count, typical_width, total_width, total_bytes, bytes_by_width = (n or 0 for n in measured)
-
-    if cell_bits is None:
-        affordable_width = total_width / (_COPIES_PER_RANGE * count + _FREE_COPIES)
-        cell_bits = min(63, math.ceil(math.log2(max(typical_width, affordable_width, 1))))
-    # A range touches fewer than width / cell size + 2 cells.
-    copied_bytes = 2 * total_bytes + bytes_by_width / 2**cell_bits
-
-    cells = F.sequence(F.shiftright(first, cell_bits), F.shiftright(last, cell_bits))
-    return lookup_join(
-        points.withColumn(_CELL, F.shiftright(F.col(value).cast("long"), cell_bits)),
-        ranges.withColumn(_CELL, F.explode(cells)),
-        [_CELL],
-        how,
-        condition=F.col(value).between(F.col(start), F.col(end)),
-        small=copied_bytes <= broadcast_limit(points.sparkSession),
-    ).drop(_CELL)
+
+    def __init__(
+        self,
+        ranges: DataFrame,
+        start: str,
+        end: str,
+        *,
+        domain: tuple[int, int] = _ALL_LONGS,
+        cell_bits: int | None = None,
+    ) -> None:
+        self._start, self._end = F.col(start), F.col(end)
+        first = F.greatest(self._start, F.lit(domain[0])).cast("long")
+        last = F.least(self._end, F.lit(domain[1])).cast("long")
+        ranges = ranges.where((self._start <= self._end) & (first <= last))
+
+        width = last.cast("double") - first.cast("double") + 1
+        sizes = ranges.select(width.alias("width"), row_bytes(ranges).alias("bytes"))
+        measured = sizes.selectExpr(
+            "count(*)", "percentile_approx(width, 0.5, 100)", "sum(width)", "sum(bytes)", "sum(bytes * width)"
+        ).first()
+        count, typical_width, total_width, total_bytes, bytes_by_width = (n or 0 for n in measured)
+
+        if cell_bits is None:
+            affordable_width = total_width / (_COPIES_PER_RANGE * count + _FREE_COPIES)
+            cell_bits = min(63, math.ceil(math.log2(max(typical_width, affordable_width, 1))))
+        # A range touches fewer than width / cell size + 2 cells.
+        copied_bytes = 2 * total_bytes + bytes_by_width / 2**cell_bits
+
+        self.small: bool = copied_bytes <= broadcast_limit(ranges.sparkSession)
+        self._cell_bits = cell_bits
+        self._copies = ranges.withColumn(_CELL, F.explode(F.sequence(self._cell(first), self._cell(last))))
+
+    def join(self, points: DataFrame, value: str, how: str = "inner") -> DataFrame:
+        """An inner, left, semi or anti join of points to the ranges that hold their ``value``.
+
+        Unless the index is ``small``, the points are read twice: to find the hot cells, which are
+        then salted, and for the shuffle. The two sides must not share column names.
+        """
+        point = F.col(value)
+        placed = points.withColumn(_CELL, self._cell(point.cast("long")))
+        inside = point.between(self._start, self._end)
+        return lookup_join(placed, self._copies, [_CELL], how, condition=inside, small=self.small).drop(_CELL)
+
+    def _cell(self, number: Column) -> Column:
+        return F.shiftright(number, self._cell_bits)

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from playtrail.functions.clock import TIMES_OF_DAY, WEEKDAYS, hour_start, week_start
 from playtrail.operators.summaries import grid, top_per_group, with_total
+from playtrail.plans.enrichment import gamer_events
 from playtrail.plans.search import events_at
-from playtrail.plans.sessions import gamer_events
 
 # 2 ** 14 registers: a sketch of 16 KB at most, with a standard error of 0.8%.
 SKETCH_BITS = 14

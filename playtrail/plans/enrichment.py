@@ -6,30 +6,13 @@ the landing table, a micro-batch of it, or a view over raw records.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtrail.functions.clock import (
-    DAY,
-    HOUR,
-    HOUR_LABELS,
-    day_name,
-    duration,
-    is_known_zone,
-    period_number,
-    time_of_day,
-    to_local_time,
-    utc_date,
-)
-from playtrail.functions.literals import sql_list
-from playtrail.functions.ordering import nulls_last
-from playtrail.operators.joins import lookup_join, salted_join
-from playtrail.operators.keys import lowest_row, new_rows
-from playtrail.operators.reuse import with_columns_once
-from playtrail.operators.sequences import with_running_max
-from playtrail.plans.locations import join_ranges
-from playtrail.schemas import BOUNDS, ENHANCED, EVENT_KEY, PLACE
-from playtrail.sources.scratch import spill
+from playtrail.functions.clock import day_name, is_known_zone, time_of_day, to_local_time
+from playtrail.operators.keys import new_rows
+from playtrail.plans.locations import AddressIndex
+from playtrail.schemas import ENHANCED, EVENT_KEY, LOG_FIELDS, PLACE
 
 _EVENT_NAMES = {
     "user_login": "gamer_name",
@@ -43,10 +26,14 @@ def as_events(logs: DataFrame) -> DataFrame:
     return logs.where(F.col("datetime_iso8601").isNotNull()).withColumnsRenamed(_EVENT_NAMES)
 
 
-def with_places(events: DataFrame, ranges: DataFrame) -> DataFrame:
-    """Each event once per range that holds its address and has a known zone, with that range."""
-    zoned = ranges.where(is_known_zone(ranges.sparkSession, "timezone"))
-    return join_ranges(events, zoned.select(*BOUNDS, *PLACE))
+def gamer_events(logs: DataFrame) -> DataFrame:
+    """The events that have both a gamer and a time."""
+    return as_events(logs).where(F.col("gamer_name").isNotNull())
+
+
+def zoned_places(ranges: DataFrame) -> AddressIndex:
+    """The ranges whose zone is known. Joining events to them makes those ready for ``localize``."""
+    return AddressIndex(ranges.where(is_known_zone(ranges.sparkSession, "timezone")), *PLACE)
 
 
 def localize(placed: DataFrame, *extra: str) -> DataFrame:
@@ -64,7 +51,7 @@ def enrich(logs: DataFrame, ranges: DataFrame, *extra: str) -> DataFrame:
 
     Events without a time, a range or a known zone are left out; ``enrichment_loss`` counts them.
     """
-    return localize(with_places(as_events(logs), ranges), *extra)
+    return localize(zoned_places(ranges).join(as_events(logs)), *extra)
 
 
 def enrich_new(logs: DataFrame, ranges: DataFrame, enhanced: DataFrame) -> DataFrame:
@@ -72,132 +59,5 @@ def enrich_new(logs: DataFrame, ranges: DataFrame, enhanced: DataFrame) -> DataF
 
     An event's key does not depend on its place, so known events are dropped before they are located.
     """
-    return localize(with_places(new_rows(as_events(logs), enhanced, EVENT_KEY), ranges))
-
-
-def unknown_zone_ranges(ranges: DataFrame) -> DataFrame:
-    """The ranges that the enrichment cannot use, because their zone is null or no IANA name."""
-    return ranges.where(~is_known_zone(ranges.sparkSession, "timezone"))
-
-
-def unknown_zone_losses(logs: DataFrame, ranges: DataFrame) -> DataFrame:
-    """Per unusable zone name, its distinct ranges and the events and addresses inside them."""
-    unusable = unknown_zone_ranges(ranges).select("timezone", *BOUNDS).distinct()
-    senders = logs.groupBy("ip_address").agg(F.count("*").alias("events"))
-    hit = join_ranges(senders, unusable).select("timezone", "ip_address", "events").distinct()
-    return (
-        unusable.unionByName(hit, allowMissingColumns=True)
-        .groupBy("timezone")
-        .agg(
-            F.count("start_ip_int").alias("ranges"),
-            F.count("ip_address").alias("addresses"),
-            F.zeroifnull(F.sum("events")).alias("events"),
-        )
-    )
-
-
-def time_of_day_lookup(spark: SparkSession) -> DataFrame:
-    """The ``tod_name`` of each ``hour``, as a table for SQL users to join."""
-    return spark.sql("SELECT 1").select(F.posexplode(F.lit(HOUR_LABELS)).alias("hour", "tod_name"))
-
-
-def events_per_label(enhanced: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Each label of an hour lookup with its hours as one text, and the events in those hours."""
-    # With a key that could be null, the join would have every local time computed twice.
-    hour = F.coalesce(F.hour("game_event_ltz"), F.lit(-1))
-    per_hour = enhanced.groupBy(hour.alias("hour")).count()
-    return (
-        lookup.join(per_hour, "hour", "left")
-        .groupBy("tod_name")
-        .agg(
-            F.expr("listagg(string(hour), ',') WITHIN GROUP (ORDER BY hour)").alias("hour_list"),
-            F.zeroifnull(F.sum("count")).alias("events"),
-        )
-    )
-
-
-def ambiguous_local_times(enhanced: DataFrame) -> DataFrame:
-    """The events whose wall time occurred twice because the clocks went back, by any amount.
-
-    A first pass finds the few dates around which some zone's clocks went back, and only the events
-    of those dates are examined. ``occurrence`` is 1 for the earlier of the two instants.
-    """
-    utc, local, zone = F.col("game_event_utc"), F.col("game_event_ltz"), F.col("gamer_ltz_name")
-    midnight, other = F.col("day").cast("timestamp_ntz"), F.col("other_utc")
-    before, after = midnight - duration(DAY), midnight + duration(2 * DAY)
-    went_back = (to_local_time(before, zone) - before) - (to_local_time(after, zone) - after)
-
-    events = enhanced.withColumn("day", utc.cast("date"))
-    changes = with_columns_once(events.select(zone, "day").distinct(), went_back=went_back)
-    changes = spill(changes.where("went_back > INTERVAL 0 SECONDS"))
-    days = changes.agg(F.collect_set(F.unix_date("day"))).first()[0]
-    # Unlike the join, this filter reaches the scan.
-    nearby = events.where(f"unix_date(day) IN ({sql_list(days)})")
-    return (
-        lookup_join(nearby, changes, ["gamer_ltz_name", "day"])
-        .withColumn("other_utc", F.explode(F.array(utc - F.col("went_back"), utc + F.col("went_back"))))
-        .where(to_local_time(other, zone) == local)
-        .select("gamer_name", "game_event_name", utc, zone, local, other)
-        .withColumn("occurrence", F.when(utc < other, 1).otherwise(2))
-    )
-
-
-def enrichment_loss(landed: DataFrame, ranges: DataFrame) -> DataFrame:
-    """Per day of loading, how many landed rows the enrichment drops for each cause, or multiplies.
-
-    Rows are counted per address first, so a busy address is looked up once a day.
-    """
-    senders = landed.groupBy(
-        utc_date(F.col("load_ltz")).alias("load_date"),
-        "ip_address",
-        F.col("datetime_iso8601").isNotNull().alias("timed"),
-    ).agg(F.count("*").alias("landed_rows"))
-    spans = ranges.select(*BOUNDS, is_known_zone(ranges.sparkSession, "timezone").alias("zoned"))
-    outcome = (
-        F.when(F.col("ip_address").isNull(), "no_address")
-        .when(F.col("ip_int").isNull(), "invalid_address")
-        .when(F.col("ranges") == 0, "no_range")
-        .when(~F.col("timed"), "no_time")
-        .when(F.col("zoned_ranges") == 0, "no_zone")
-        .otherwise("enriched")
-    )
-    return (
-        join_ranges(senders, spans, "left")
-        .groupBy(*senders.columns, "ip_int")
-        .agg(F.count("zoned").alias("ranges"), F.count_if("zoned").alias("zoned_ranges"))
-        .groupBy("load_date", outcome.alias("outcome"))
-        .agg(
-            F.sum("landed_rows").alias("landed_rows"),
-            F.expr("sum(if(timed, landed_rows * zoned_ranges, 0))").alias("enhanced_rows"),
-        )
-    )
-
-
-def last_known_places(logs: DataFrame, ranges: DataFrame) -> DataFrame:
-    """The events that no range covers, each with the place where its gamer was last located.
-
-    This is an as-of join without pairs: the gamer's distinct instants, located or not, form one
-    sequence along which the bounds of the latest range are carried forward.
-    """
-    moment = ["datetime_iso8601", "user_login"]
-    columns = ["user_login", "user_event", "datetime_iso8601", "ip_address"]
-    start, end = map(F.col, BOUNDS)
-    matched = join_ranges(logs.select(*columns).dropna(subset=moment), ranges.select(*BOUNDS), "left")
-    unlocated = spill(matched.where(start.isNull()).select(*columns))
-
-    # The highest of these is the latest sighting, in the narrowest and then the lowest range.
-    sighting = F.struct(F.col("datetime_iso8601").alias("known_at"), start - end, -start, start, end)
-    timeline = (
-        matched.select(*moment, *BOUNDS)
-        .distinct()
-        .select(*moment, F.when(start.isNotNull(), sighting).alias("sighting"))
-    )
-    hour = period_number(F.col("datetime_iso8601"), HOUR)
-    last_seen = (
-        with_running_max(timeline, ["user_login"], ["datetime_iso8601"], hour, "sighting", "latest")
-        .where(F.col("sighting").isNull())
-        .select(*moment, "latest.known_at", "latest.start_ip_int", "latest.end_ip_int")
-    )
-    answered = spill(salted_join(unlocated, last_seen, moment))
-    places = lowest_row(ranges, BOUNDS, *nulls_last(*PLACE)).select(*BOUNDS, *PLACE)
-    return lookup_join(answered, places, BOUNDS, "left").drop(*BOUNDS)
+    unknown = new_rows(as_events(logs.select(*LOG_FIELDS)), enhanced, EVENT_KEY)
+    return localize(zoned_places(ranges).join(unknown, costly=True))

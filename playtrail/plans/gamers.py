@@ -14,7 +14,7 @@ from playtrail.functions.ordering import nulls_last
 from playtrail.operators.graphs import connected_components
 from playtrail.operators.joins import salted_join
 from playtrail.operators.sequences import collapse_runs, with_neighbours
-from playtrail.plans.sessions import gamer_events
+from playtrail.plans.enrichment import gamer_events
 from playtrail.sources.scratch import spill
 
 # The login and the gateway that many unrelated people are known to use.

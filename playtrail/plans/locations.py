@@ -19,9 +19,10 @@ from playtrail.functions.addresses import (
 )
 from playtrail.functions.ordering import nulls_last
 from playtrail.operators.intervals import join_adjoining, overlapping_spans, winning_runs
-from playtrail.operators.range_join import range_join
+from playtrail.operators.range_join import RangeIndex
 from playtrail.operators.reuse import with_columns_once
 from playtrail.schemas import BOUNDS, PLACE
+from playtrail.sources.scratch import spill
 
 # The one-element explode keeps the join's null checks from moving below the count, where they
 # would call the address functions for every event instead of every address.
@@ -50,18 +51,30 @@ _RANGE_TRAFFIC = f"""
 """
 
 
-def join_ranges(rows: DataFrame, ranges: DataFrame, how: str = "inner") -> DataFrame:
-    """Join rows to the ranges that hold their ``ip_address``, and add its number as ``ip_int``.
+class AddressIndex:
+    """A location table made ready for any number of joins by ``ip_address``.
 
     Only the bounds decide, since a range may reach beyond the block that its ``join_key`` names.
     """
-    numbered = with_columns_once(rows.drop("ip_int"), ip_int=ipv4_to_long(F.col("ip_address")))
-    return range_join(numbered, ranges, "ip_int", *BOUNDS, how, domain=(0, LAST_ADDRESS))
+
+    def __init__(self, ranges: DataFrame, *columns: Column | str) -> None:
+        """A match brings along the range's bounds and the given ``columns``."""
+        self._ranges = RangeIndex(ranges.select(*BOUNDS, *columns), *BOUNDS, domain=(0, LAST_ADDRESS))
+
+    def join(self, rows: DataFrame, how: str = "inner", *, costly: bool = False) -> DataFrame:
+        """Join rows to the ranges that hold their address, and add its number as ``ip_int``.
+
+        Rows that are ``costly`` to compute are saved first if the join would read them twice.
+        """
+        numbered = with_columns_once(rows.drop("ip_int"), ip_int=ipv4_to_long(F.col("ip_address")))
+        if costly and not self._ranges.small:
+            numbered = spill(numbered)
+        return self._ranges.join(numbered, "ip_int", how)
 
 
 def locate(logs: DataFrame, ranges: DataFrame) -> DataFrame:
     """Each row once per range that holds its address, with that range's place and time zone."""
-    return join_ranges(logs, ranges.select(*BOUNDS, *PLACE)).select(*logs.columns, *PLACE)
+    return AddressIndex(ranges, *PLACE).join(logs).select(*logs.columns, *PLACE)
 
 
 def specificity() -> list[Column | str]:
@@ -103,7 +116,8 @@ def range_traffic(logs: DataFrame, ranges: DataFrame) -> DataFrame:
 def uncovered_blocks(logs: DataFrame, ranges: DataFrame) -> DataFrame:
     """Per address block, the traffic from valid addresses that no range covers."""
     return (
-        join_ranges(logs.select("ip_address", "user_login"), ranges.select(*BOUNDS), "anti")
+        AddressIndex(ranges)
+        .join(logs.select("ip_address", "user_login"), "anti")
         .where(F.col("ip_int").isNotNull())
         .groupBy(block_key(F.col("ip_int")).alias("join_key"))
         .agg(

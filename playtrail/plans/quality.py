@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playtrail.functions.clock import to_local_time, to_utc_wall_time, utc_date, whole_seconds
+from playtrail.functions.clock import to_utc_wall_time, utc_date, whole_seconds
 from playtrail.operators.joins import lookup_join, salted_join
 from playtrail.operators.sequences import with_neighbours, with_running_total
 from playtrail.operators.summaries import count_side_by_side, frequent_values
@@ -128,21 +127,6 @@ def silences(landed: DataFrame, patience: timedelta = PATIENCE) -> DataFrame:
     )
 
 
-def loads_in_zones(landed: DataFrame, zones: Sequence[str]) -> DataFrame:
-    """Every instant of loading with its row count, as the clocks of each zone showed it."""
-    return (
-        landed.groupBy("load_ltz")
-        .agg(F.count("*").alias("landed_rows"))
-        .withColumn("zone_name", F.explode(F.lit(list(zones))))
-        .select(
-            "load_ltz",
-            "zone_name",
-            to_local_time(to_utc_wall_time(F.col("load_ltz")), F.col("zone_name")).alias("wall_time"),
-            "landed_rows",
-        )
-    )
-
-
 def busiest_addresses(logs: DataFrame, one_in: int = 2000) -> DataFrame:
     """The addresses that send at least one in ``one_in`` events, such as gateways and floods."""
     return frequent_values(logs, "ip_address", one_in).withColumnsRenamed(

@@ -17,7 +17,7 @@ from playtrail.functions.clock import HOUR, duration, period_number, whole_secon
 from playtrail.operators.intervals import merge_close
 from playtrail.operators.sequences import with_neighbours, with_running_total
 from playtrail.operators.summaries import grid
-from playtrail.plans.enrichment import as_events
+from playtrail.plans.enrichment import gamer_events
 from playtrail.sources.scratch import spill
 
 # The lengths in minutes at which a new bucket begins.
@@ -27,11 +27,6 @@ BUCKET_EDGES = (10, 30, 60, 240)
 SPELL_GAP = timedelta(minutes=30)
 
 
-def gamer_events(logs: DataFrame) -> DataFrame:
-    """The events that have both a gamer and a time."""
-    return as_events(logs).where(F.col("gamer_name").isNotNull())
-
-
 def session_events(logs: DataFrame) -> DataFrame:
     """The distinct logins and logoffs, as ``gamer_name``, ``game_event_utc`` and ``is_login``."""
     return (

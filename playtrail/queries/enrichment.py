@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtrail.jobs.enhancing import build_enhanced, build_from_records
-from playtrail.plans import enrichment
+from playtrail.plans import local_time, unlocated
 from playtrail.plans.search import events_at
 from playtrail.queries.common import (
     ENHANCED_COLUMNS_SQL,
@@ -68,8 +68,8 @@ FILTER_GAMER_EVENTS_SQL = f"""
 
 def time_of_day_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the hour lookup; each of its labels with its hours and its number of events."""
-    lookup = Warehouse.scratch(spark).store("raw/time_of_day", enrichment.time_of_day_lookup(spark))
-    return enrichment.events_per_label(enriched_logs(spark, data_dir), lookup.read())
+    lookup = Warehouse.scratch(spark).store("raw/time_of_day", local_time.time_of_day_lookup(spark))
+    return local_time.events_per_label(enriched_logs(spark, data_dir), lookup.read())
 
 
 TIME_OF_DAY_HOURS_SQL = f"""
@@ -81,7 +81,7 @@ TIME_OF_DAY_HOURS_SQL = f"""
 
 def repeated_local_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events whose local wall time is ambiguous because the clocks went back."""
-    return enrichment.ambiguous_local_times(enriched_logs(spark, data_dir))
+    return local_time.ambiguous_local_times(enriched_logs(spark, data_dir))
 
 
 REPEATED_LOCAL_TIMES_SQL = f"""
@@ -97,7 +97,7 @@ REPEATED_LOCAL_TIMES_SQL = f"""
 
 def enrichment_loss_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why the enhanced table has fewer or more rows than the landing table, per day of loading."""
-    return enrichment.enrichment_loss(landed_logs(spark, data_dir), ip_locations(spark, data_dir))
+    return unlocated.enrichment_loss(landed_logs(spark, data_dir), ip_locations(spark, data_dir))
 
 
 ENRICHMENT_LOSS_BY_DAY_SQL = f"""
@@ -120,7 +120,7 @@ ENRICHMENT_LOSS_BY_DAY_SQL = f"""
 
 def unknown_zone_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unusable zone names in the location table and their traffic, to take to the supplier."""
-    return enrichment.unknown_zone_losses(landed_logs(spark, data_dir), ip_locations(spark, data_dir))
+    return unlocated.unknown_zone_losses(landed_logs(spark, data_dir), ip_locations(spark, data_dir))
 
 
 UNKNOWN_ZONE_TRAFFIC_SQL = f"""
@@ -135,7 +135,7 @@ UNKNOWN_ZONE_TRAFFIC_SQL = f"""
 
 def fill_location_from_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that the location join drops, with their gamer's last known place."""
-    return enrichment.last_known_places(landed_logs(spark, data_dir), ip_locations(spark, data_dir))
+    return unlocated.last_known_places(landed_logs(spark, data_dir), ip_locations(spark, data_dir))
 
 
 FILL_LOCATION_FROM_HISTORY_SQL = f"""

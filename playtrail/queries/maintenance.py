@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtrail.jobs import enhancing
-from playtrail.jobs.enhancing import Keep, merge_events
+from playtrail.jobs.enhancing import EventMerge, Keep
 from playtrail.jobs.erasure import erase_and_count
 from playtrail.operators.summaries import count_side_by_side
 from playtrail.plans.enrichment import enrich, enrich_new
@@ -52,8 +52,9 @@ def refresh_enhanced(spark: SparkSession, data_dir: str, earlier: datetime = EAR
     """The enhanced table after two full refreshes, an earlier one and one now."""
     landed, ranges = landed_logs(spark, data_dir), ip_locations(spark, data_dir)
     enhanced = Warehouse.scratch(spark).enhanced
-    merge_events(landed.where(landed_before(earlier)), ranges, enhanced)
-    merge_events(landed, ranges, enhanced)
+    merge = EventMerge(enhanced, ranges)
+    merge.run(landed.where(landed_before(earlier)))
+    merge.run(landed)
     return enhanced.read()
 
 
@@ -68,8 +69,9 @@ def merge_deduplicated(spark: SparkSession, data_dir: str, earlier: datetime = E
     """The enhanced table with each event once, after an earlier merge, one now and a rerun."""
     landed, ranges = landed_logs(spark, data_dir), ip_locations(spark, data_dir)
     enhanced = Warehouse.scratch(spark).enhanced
+    merge = EventMerge(enhanced, ranges, keep=Keep.ONE, null_safe=True)
     for logs in (landed.where(landed_before(earlier)), landed, landed):
-        merge_events(logs, ranges, enhanced, keep=Keep.ONE, null_safe=True)
+        merge.run(logs)
     return enhanced.read()
 
 
@@ -85,7 +87,7 @@ def backup_and_rebuild(spark: SparkSession, data_dir: str, earlier: datetime = E
     """Back up an earlier enhanced table and rebuild it; the rows per date in the two."""
     landed, ranges = landed_logs(spark, data_dir), ip_locations(spark, data_dir)
     enhanced = Warehouse.scratch(spark).enhanced
-    merge_events(landed.where(landed_before(earlier)), ranges, enhanced)
+    enhanced.create(enrich(landed.where(landed_before(earlier)), ranges))
     backup = enhancing.rebuild_enhanced(landed, ranges, enhanced, f"{enhanced.path}_backup")
     event_date = F.col("game_event_utc").cast("date").alias("event_date")
     return count_side_by_side([event_date], backup_rows=backup.read(), rebuilt_rows=enhanced.read())

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playtrail.plans import quality
+from playtrail.plans import local_time, quality
 from playtrail.queries.common import landed_logs
 
 # The zones in which instants are shown, unless the caller names others.
@@ -75,7 +75,7 @@ LOAD_SILENCES_SQL = """
 
 def render_in_zones(spark: SparkSession, data_dir: str, zones: Sequence[str] = OFFICE_ZONES) -> DataFrame:
     """Every instant of loading as wall time in several time zones."""
-    return quality.loads_in_zones(landed_logs(spark, data_dir), zones)
+    return local_time.loads_in_zones(landed_logs(spark, data_dir), zones)
 
 
 RENDER_IN_ZONES_SQL = f"""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
@@ -12,6 +13,11 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def draft_name() -> str:
+    """A name for a folder that is still being written. The underscore hides it from Spark's readers."""
+    return f"_draft-{uuid4().hex}"
+
+
 class Folder:
     """A folder, reached through Hadoop's file system API with the session's own credentials.
 

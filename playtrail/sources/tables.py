@@ -18,7 +18,6 @@ from collections import Counter
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +26,7 @@ from pyspark.sql.types import StructType
 from playtrail.functions.literals import sql_list
 from playtrail.schemas import NUMBER, TEXT, schema_of
 from playtrail.session import tuned_for_small_files
-from playtrail.sources.folders import Folder, escape_glob
+from playtrail.sources.folders import Folder, draft_name, escape_glob
 
 _CONTENTS = "_contents.json"
 _APPEND, _REWRITE = "append", "rewrite"
@@ -187,7 +186,7 @@ class Table:
         """Empty the table. Loaders then forget which files they have put in it."""
         contents = self._contents()
         contents.folders, contents.emptied_at = [], contents.version + 1
-        self._publish(_draft_name(), contents)
+        self._publish(draft_name(), contents)
 
     def _write(
         self, rows: DataFrame, change: str, outgoing: Collection[str], batch: Batch | None
@@ -195,7 +194,7 @@ class Table:
         contents = self._contents()
         if contents.holds(batch):
             return
-        draft = _draft_name()
+        draft = draft_name()
         data = f"{draft}/change={change}"
         rows = conform_schema(rows, self.schema)
         if self.day_of:
@@ -242,8 +241,3 @@ def _one_row(spark: SparkSession, values: Mapping[str, object]) -> DataFrame:
 
 def _day_of(folder: str) -> str:
     return folder.partition("/day=")[2]
-
-
-def _draft_name() -> str:
-    """A folder name that Spark's readers skip, because it begins with an underscore."""
-    return f"_draft-{uuid4().hex}"

@@ -8,12 +8,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtrail.sources.folders import Folder
+from playtrail.sources.folders import Folder, draft_name
 from playtrail.sources.tables import Batch, Table
 from playtrail.streaming.job import BatchHandler, StreamJob
 
-_OPENING = "opened.json"
-
 
 class ChangeStream:
     """Delivers each appended row once, to one consumer. Deletes and rewrites are not changes.
@@ -25,9 +23,11 @@ class ChangeStream:
     def __init__(self, table: Table, path: str, *, with_existing: bool = False) -> None:
         self.table = table
         self._folder = Folder(table.spark, path)
-        if not self._folder.exists(_OPENING):
-            self._folder.write_text(_OPENING, json.dumps([table.version(), with_existing]))
-        self._opened_at, with_existing = json.loads(self._folder.read_text(_OPENING))
+        if not self._folder.exists("opened"):
+            draft = draft_name()
+            self._folder.write_text(f"{draft}/at.json", json.dumps([table.version(), with_existing]))
+            self._folder.rename(draft, "opened")
+        self._opened_at, with_existing = json.loads(self._folder.read_text("opened/at.json"))
         self._initial_folders = table.folders(self._opened_at) if with_existing else []
 
     def pending(self) -> DataFrame:

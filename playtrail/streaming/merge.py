@@ -10,11 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType
 
-from playtrail.jobs.enhancing import Keep, merge_events
+from playtrail.jobs.enhancing import EventMerge, Keep
 from playtrail.plans.operations import FAILED, SKIPPED, SUCCEEDED
-from playtrail.schemas import LOG_FIELDS, NUMBER, TEXT, schema_of
+from playtrail.schemas import NUMBER, TEXT, schema_of
 from playtrail.sources.stage import Stage
-from playtrail.sources.tables import Batch
 from playtrail.sources.warehouse import Warehouse
 from playtrail.streaming.changes import ChangeStream
 from playtrail.streaming.job import DEFAULT_INTERVAL
@@ -29,7 +28,7 @@ class ChangeMerge:
     """Enriches the landing table's pending rows and inserts their new events.
 
     There is no watermark: the enhanced table itself remembers the keys, so no event is too late.
-    ``keep`` and ``null_safe`` are those of ``merge_events``. A new ``name`` starts from the first
+    ``keep`` and ``null_safe`` are those of ``EventMerge``. A new ``name`` starts from the first
     landed row again, and with ``null_safe`` such a replay adds nothing.
     """
 
@@ -42,20 +41,16 @@ class ChangeMerge:
         keep: Keep = Keep.ALL,
         null_safe: bool = False,
     ) -> None:
-        self._ranges, self._keep, self._null_safe = ranges, keep, null_safe
-        self.target = warehouse.enhanced
+        self.merge = EventMerge(warehouse.enhanced, ranges, keep=keep, null_safe=null_safe)
         self.run_log = warehouse.table(f"operations/{name}_runs", MERGE_RUNS)
         self.changes = ChangeStream(warehouse.landing, warehouse.progress_folder(name), with_existing=True)
-        self.job = self.changes.consumer(self.absorb, LOG_FIELDS if keep is Keep.ALL else ())
-
-    def absorb(self, landed: DataFrame, batch: Batch | None = None) -> None:
-        """Merge one batch of landed rows."""
-        merge_events(landed, self._ranges, self.target, batch, keep=self._keep, null_safe=self._null_safe)
+        self.job = self.changes.consumer(self.merge.run, self.merge.reads)
 
     def run_if_pending(self) -> str:
         """Merge if any row is pending, log the run either way, and return its state."""
         pending_rows = self.changes.pending().count()
-        before = self.target.version()
+        target = self.merge.target
+        before = target.version()
         state = FAILED
         try:
             if pending_rows:
@@ -66,8 +61,8 @@ class ChangeMerge:
                 run_number=self.run_log.version() + 1,
                 state=state,
                 pending_rows=pending_rows,
-                inserted_rows=self.target.appended_after(before).count(),
-                total_rows=self.target.read().count(),
+                inserted_rows=target.appended_after(before).count(),
+                total_rows=target.read().count(),
             )
         return state
 

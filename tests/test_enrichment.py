@@ -3,7 +3,7 @@
 from collections import Counter
 
 from playtrail.functions.clock import TIMES_OF_DAY
-from playtrail.plans import enrichment, gamers
+from playtrail.plans import enrichment, gamers, local_time, unlocated
 from playtrail.plans.search import events_at
 from tests.builders import (
     IN_DENVER,
@@ -39,7 +39,7 @@ def test_every_dropped_or_multiplied_event_is_accounted_for(spark):
 
     assert bag(enrichment.enrich(logs, table), "city") == Counter(["Highpass", None])
     dropped = ("no_time", "no_address", "invalid_address", "no_range", "no_zone")
-    assert bag(enrichment.enrichment_loss(logs, table).drop("load_date")) == Counter(
+    assert bag(unlocated.enrichment_loss(logs, table).drop("load_date")) == Counter(
         [("enriched", 1, 2), *((outcome, 1, 0) for outcome in dropped)]
     )
 
@@ -67,7 +67,7 @@ def test_wall_times_repeat_for_as_long_as_the_clocks_went_back(spark):
         [event(time=f"2024-11-03 {time}", address=IN_DENVER) for time in in_denver]
         + [event(time=f"2024-04-06 {time}", address="10.0.0.1") for time in on_isle],
     )
-    repeated = enrichment.ambiguous_local_times(enrichment.enrich(logs, table))
+    repeated = local_time.ambiguous_local_times(enrichment.enrich(logs, table))
     assert sorted(tuples(repeated, "game_event_utc", "other_utc", "occurrence")) == [
         (at("2024-04-06 14:45:00"), at("2024-04-06 15:15:00"), 1),
         (at("2024-11-03 07:00:00"), at("2024-11-03 08:00:00"), 1),
@@ -83,7 +83,7 @@ def test_unlocated_events_take_the_narrowest_range_of_the_latest_sighting(spark)
     )
     sightings = [event(time=10), event(time=500), event(time=500, address=IN_DENVER), event("bob", time=0)]
     lost = [event(time=minute, address=NOWHERE) for minute in (5, 10, 300, 300, 600_000)]
-    filled = enrichment.last_known_places(landed(spark, sightings + lost), table)
+    filled = unlocated.last_known_places(landed(spark, sightings + lost), table)
     assert bag(filled, "datetime_iso8601", "known_at", "city") == {
         (at(5), None, None): 1,
         (at(10), at(10), "Highpass"): 1,

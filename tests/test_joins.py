@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from playtrail.operators.joins import lookup_join, salted_join
 from playtrail.operators.keys import earliest_rows, new_rows
-from playtrail.operators.range_join import range_join
+from playtrail.operators.range_join import RangeIndex
 from tests.builders import bag, frame, plan_of
 
 JOIN_TYPES = ["inner", "left", "semi", "anti"]
@@ -72,15 +72,8 @@ def test_a_range_join_equals_a_nested_loop(spark, either_join, how, cell_bits):
     edges = [bound + step for *bounds, _ in spans[:60] for bound in bounds for step in (-1, 0, 1)]
     points = list(enumerate([*edges, *[edges[1]] * 200, None, 10**12]))
 
-    joined = range_join(
-        frame(spark, "id int, point long", points),
-        frame(spark, "low long, high long, span int", spans),
-        "point",
-        "low",
-        "high",
-        how,
-        cell_bits=cell_bits,
-    )
+    index = RangeIndex(frame(spark, "low long, high long, n int", spans), "low", "high", cell_bits=cell_bits)
+    joined = index.join(frame(spark, "id int, point long", points), "point", how)
     assert "NestedLoop" not in plan_of(joined)
     assert bag(joined.drop("low", "high")) == brute_force_join(
         points, spans, lambda p, s: None not in (*p, *s) and s[0] <= p[1] <= s[1], how
@@ -89,7 +82,7 @@ def test_a_range_join_equals_a_nested_loop(spark, either_join, how, cell_bits):
 
 def test_a_range_over_all_numbers_does_not_explode(spark):
     spans = frame(spark, "low long, high long", [(-(2**63), 2**63 - 1), (5, 5), (6, 6)])
-    joined = range_join(frame(spark, "point long", [(5,), (2**63 - 1,)]), spans, "point", "low", "high")
+    joined = RangeIndex(spans, "low", "high").join(frame(spark, "point long", [(5,), (2**63 - 1,)]), "point")
     assert bag(joined, "point") == Counter([5, 5, 2**63 - 1])
 
 

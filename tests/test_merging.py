@@ -7,7 +7,7 @@ import pytest
 
 from playtrail.jobs import enhancing
 from playtrail.jobs.changes import absent_from
-from playtrail.jobs.enhancing import Keep, merge_events
+from playtrail.jobs.enhancing import EventMerge, Keep
 from playtrail.jobs.erasure import erase_account, probe_merge
 from playtrail.plans.enrichment import as_events, enrich
 from playtrail.schemas import EVENT_KEY, LOCATIONS
@@ -17,10 +17,11 @@ A_YEAR = 366 * 1440
 
 
 def test_a_merge_inserts_all_rows_of_new_keys_and_never_updates(spark, warehouse, either_join):
-    merge_events(landed(spark, [event("ann"), event(None)]), ranges(spark), warehouse.enhanced)
+    merge = EventMerge(warehouse.enhanced, ranges(spark))
+    merge.run(landed(spark, [event("ann"), event(None)]))
     again = [event("ann", address=IN_DENVER), event(None), event("Ann"), event("Ann")]
     again.append(event("old", time=-A_YEAR))
-    merge_events(landed(spark, again), ranges(spark), warehouse.enhanced)
+    merge.run(landed(spark, again))
     assert bag(warehouse.enhanced.read(), "gamer_name") == {"ann": 1, None: 2, "Ann": 2, "old": 1}
     assert set(bag(warehouse.enhanced.read(), "city")) == {"Highpass"}
 
@@ -32,7 +33,7 @@ def test_strict_merges_choose_among_copies_and_can_be_repeated(spark, warehouse,
     table = ranges(spark, located("192.0.2.0", "192.0.2.9", "Inner", "UTC"))
     copies = [event(None, address=IN_DENVER, loaded=9), event(None), event(None, address=IN_DENVER)]
     for _ in range(2):
-        merge_events(landed(spark, copies), table, warehouse.enhanced, keep=keep, null_safe=True)
+        EventMerge(warehouse.enhanced, table, keep=keep, null_safe=True).run(landed(spark, copies))
         assert bag(warehouse.enhanced.read(), "city") == Counter(cities)
 
 

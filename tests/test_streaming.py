@@ -50,22 +50,22 @@ def test_a_stream_opened_with_existing_rows_does_not_revive_deleted_ones(spark,
 
 
 def test_a_crash_after_the_write_repeats_nothing_not_even_null_keys(spark, warehouse):
-    merge = ChangeMerge(warehouse, ranges(spark))
+    stream = ChangeMerge(warehouse, ranges(spark))
 
     def merge_then_crash(rows, batch):
-        merge.absorb(rows, batch)
+        stream.merge.run(rows, batch)
         raise RuntimeError("power cut")
 
     land(warehouse, "ann", None)
     with pytest.raises(StreamingQueryException, match="power cut"):
-        merge.changes.consumer(merge_then_crash).catch_up()
-    assert merge.changes.has_data()
+        stream.changes.consumer(merge_then_crash).catch_up()
+    assert stream.changes.has_data()
 
     land(warehouse, "ann", "bob")
     ChangeMerge(warehouse, ranges(spark)).job.catch_up()
     ChangeMerge(warehouse, ranges(spark), "replay", null_safe=True).job.catch_up()
     assert bag(warehouse.enhanced.read(), "gamer_name") == Counter(["ann", None, "bob"])
-    assert not merge.changes.has_data()
+    assert not stream.changes.has_data()
 
 
 def test_a_scheduled_merge_skips_and_logs_idle_runs(spark, warehouse):

@@ -16,6 +16,7 @@ from playtrail import queries
 from playtrail.jobs.changes import compact
 from playtrail.jobs.erasure import erase_account
 from playtrail.jobs.periodic import load_then_merge
+from playtrail.jobs.views import publish_warehouse
 from playtrail.plans.operations import BY_HAND, ON_SCHEDULE
 from playtrail.schemas import LOCATIONS
 from playtrail.session import build_session
@@ -45,11 +46,14 @@ def _list(_: Namespace) -> None:
 
 def _query(args: Namespace) -> None:
     """Run a ready-made query over a folder of input tables."""
-    result = ready_made_queries()[args.name](build_session(), args.data_dir)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(truncate=False)
+    _deliver(ready_made_queries()[args.name](build_session(), args.data_dir), args.output)
+
+
+def _sql(args: Namespace) -> None:
+    """Run a SQL statement over the tables of a warehouse."""
+    warehouse = Warehouse(build_session(), args.warehouse)
+    publish_warehouse(warehouse)
+    _deliver(warehouse.spark.sql(args.statement), args.output)
 
 
 def _refresh(args: Namespace) -> None:
@@ -87,6 +91,13 @@ def _compact(args: Namespace) -> None:
             print(folder)
 
 
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show(truncate=False)
+
+
 def _deployment(args: Namespace) -> tuple[Stage, DataFrame, Warehouse]:
     spark = build_session()
     ranges = spark.read.schema(LOCATIONS).parquet(args.locations)
@@ -108,7 +119,8 @@ def _parser() -> ArgumentParser:
     query = command("query", _query)
     query.add_argument("name", choices=sorted(ready_made_queries()), metavar="name")
     query.add_argument("data_dir")
-    query.add_argument("--output", help="write all rows to this new Parquet folder")
+    for reader in (query, command("sql", _sql, "warehouse", "statement")):
+        reader.add_argument("--output", help="write all rows to this new Parquet folder")
     refresh = command("refresh", _refresh, "stage", "locations", "warehouse")
     refresh.add_argument("--scheduled", action="store_true", help="log the run as a scheduled one")
     stream = command("stream", _stream, "stage", "locations", "warehouse")

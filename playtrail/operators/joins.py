@@ -59,7 +59,7 @@ def lookup_join(
     """
     if fits_broadcast(right) if small is None else small:
         return _join(left, F.broadcast(right), keys, how, condition, null_safe)
-    # Spark's own estimate ignores compression and explodes, and might still broadcast this side.
+    # Spark judges by file size, blind to compression and copied rows, and might still broadcast.
     return salted_join(left, right.hint("merge"), keys, how, condition=condition, null_safe=null_safe)
 
 

@@ -78,6 +78,8 @@ SESSIONS = schema_of(
     gamer_name=TEXT, login_utc=WALL_TIME, logoff_utc=WALL_TIME, game_session_length=NUMBER
 )
 
+CONSUMED_FILES = schema_of(log_file_name=TEXT, consumed_at=INSTANT)
+
 TASK_RUNS = schema_of(
     run_id=NUMBER,
     parent_run_id=NUMBER,

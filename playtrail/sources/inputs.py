@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playtrail.schemas import INSTANT, LANDING, LOCATIONS, NUMBER, TASK_RUNS, TEXT, schema_of
+from playtrail.schemas import CONSUMED_FILES, INSTANT, LANDING, LOCATIONS, NUMBER, TASK_RUNS, TEXT, schema_of
 
 INPUT_SCHEMAS = {
     "landed_logs": LANDING,
@@ -12,7 +12,7 @@ INPUT_SCHEMAS = {
     "log_files": schema_of(file_name=TEXT, last_modified=INSTANT, file_text=TEXT),
     "ip_locations": LOCATIONS,
     "ip_location_updates": LOCATIONS,
-    "consumed_files": schema_of(log_file_name=TEXT, consumed_at=INSTANT),
+    "consumed_files": CONSUMED_FILES,
     "task_runs": TASK_RUNS,
     "pipe_polls": schema_of(poll_id=NUMBER, pipe_name=TEXT, polled_at=INSTANT, pipe_status=TEXT),
     "query_log": schema_of(query_id=NUMBER, start_time=INSTANT, user_name=TEXT, query_text=TEXT),

@@ -74,6 +74,7 @@ class Table:
         self._folder = Folder(spark, path)
         self._latest_seen = 0
         self.path = self._folder.path
+        self.name = self.path.rpartition("/")[2]
 
     def version(self) -> int:
         """How many changes the table has had; 0 if it does not exist."""

@@ -77,3 +77,8 @@ class Warehouse:
     def task_runs(self) -> Table:
         """One row per run of a task, with its trigger and outcome."""
         return self.table("operations/task_runs", schemas.TASK_RUNS)
+
+    @cached_property
+    def consumed_files(self) -> Table:
+        """When the change merge took the landed rows of each file."""
+        return self.table("operations/consumed_files", schemas.CONSUMED_FILES)

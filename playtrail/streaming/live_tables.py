@@ -54,8 +54,7 @@ class LiveTable(ABC):
 
     def job(self) -> StreamJob:
         """The streaming job. After the table is truncated, it starts from the first landed row."""
-        name = f"{self.table.path.rpartition('/')[2]}/{self.table.emptied_at()}"
-        progress = self._warehouse.progress_folder(name)
+        progress = self._warehouse.progress_folder(f"{self.table.name}/{self.table.emptied_at()}")
         changes = ChangeStream(self._warehouse.landing, progress, with_existing=True)
         return changes.consumer(self.absorb, self.reads)
 

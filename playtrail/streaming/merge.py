@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType
 
+from playtrail.functions.clock import current_second
 from playtrail.jobs.enhancing import EventMerge, Keep
 from playtrail.plans.operations import FAILED, SKIPPED, SUCCEEDED
 from playtrail.schemas import NUMBER, TEXT, schema_of
 from playtrail.sources.stage import Stage
+from playtrail.sources.tables import Batch
 from playtrail.sources.warehouse import Warehouse
 from playtrail.streaming.changes import ChangeStream
 from playtrail.streaming.job import DEFAULT_INTERVAL
@@ -29,7 +31,8 @@ class ChangeMerge:
 
     There is no watermark: the enhanced table itself remembers the keys, so no event is too late.
     ``keep`` and ``null_safe`` are those of ``EventMerge``. A new ``name`` starts from the first
-    landed row again, and with ``null_safe`` such a replay adds nothing.
+    landed row again, and with ``null_safe`` such a replay adds nothing. ``record_files`` keeps an
+    audit trail in the warehouse's ``consumed_files``.
     """
 
     def __init__(
@@ -40,11 +43,16 @@ class ChangeMerge:
         *,
         keep: Keep = Keep.ALL,
         null_safe: bool = False,
+        record_files: bool = False,
     ) -> None:
+        self._warehouse = warehouse
         self.merge = EventMerge(warehouse.enhanced, ranges, keep=keep, null_safe=null_safe)
         self.run_log = warehouse.table(f"operations/{name}_runs", MERGE_RUNS)
         self.changes = ChangeStream(warehouse.landing, warehouse.progress_folder(name), with_existing=True)
-        self.job = self.changes.consumer(self.merge.run, self.merge.reads)
+        if record_files:
+            self.job = self.changes.consumer(self._merge_and_record)
+        else:
+            self.job = self.changes.consumer(self.merge.run, self.merge.reads)
 
     def run_if_pending(self) -> str:
         """Merge if any row is pending, log the run either way, and return its state."""
@@ -76,12 +84,18 @@ class ChangeMerge:
             yield self.run_if_pending()
             time.sleep(max(0.0, next_run - time.monotonic()))
 
+    def _merge_and_record(self, landed: DataFrame, batch: Batch) -> None:
+        self.merge.run(landed, batch)
+        files = landed.select("log_file_name").distinct().withColumn("consumed_at", current_second())
+        self._warehouse.consumed_files.append(files, batch)
+
 
 class ContinuousLoad:
     """From arriving files to the enhanced table: the landing loader followed by the change merge."""
 
     def __init__(self, stage: Stage, ranges: DataFrame, warehouse: Warehouse) -> None:
-        self.jobs = (landing_loader(stage, warehouse), ChangeMerge(warehouse, ranges).job)
+        merge = ChangeMerge(warehouse, ranges, record_files=True)
+        self.jobs = (landing_loader(stage, warehouse), merge.job)
 
     def start(self, interval: timedelta = DEFAULT_INTERVAL) -> list[StreamingQuery]:
         """Run both stages side by side until their queries are stopped."""

@@ -20,7 +20,7 @@ def test_queries_are_listed_and_run_by_name(spark, data_root, tmp_path, capsys):
     assert "is_running" in spark.read.parquet(str(tmp_path / "health")).columns
 
 
-def test_a_deployment_is_refreshed_streamed_erased_and_compacted(spark, stage, warehouse, tmp_path, capsys):
+def test_a_deployment_is_filled_kept_up_and_queried(spark, stage, warehouse, tmp_path, capsys):
     locations = str(tmp_path / "locations")
     ranges(spark).write.parquet(locations)
     put_files(stage, {"1.json": [record("ann"), record("bob")]})
@@ -31,3 +31,10 @@ def test_a_deployment_is_refreshed_streamed_erased_and_compacted(spark, stage, w
     cli.main(["compact", warehouse.root])
     assert bag(warehouse.enhanced.read(), "gamer_name") == Counter(["ann", "cy"])
     assert f"{warehouse.raw.path}/version=1/change=append" in capsys.readouterr().out
+
+    statement = """
+        SELECT user_login, ip_join_key(ip_address) AS block FROM logs
+        JOIN consumed_files USING (log_file_name)
+    """
+    cli.main(["sql", warehouse.root, statement, "--output", str(tmp_path / "answer")])
+    assert bag(spark.read.parquet(str(tmp_path / "answer"))) == Counter([("ann", 192 * 256)])

@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from playtrail.jobs.changes import compact, delete_where
+from playtrail.plans.operations import files_behind
 from playtrail.schemas import LANDING
 from playtrail.streaming.changes import ChangeStream
 from playtrail.streaming.merge import ChangeMerge, ContinuousLoad
@@ -98,3 +99,4 @@ def test_files_reach_the_enhanced_table_while_running_and_after_a_pause(spark, s
     assert bag(warehouse.landing.read(), "user_login") == {"ann": 2, "bob": 1}
     assert bag(warehouse.enhanced.read(), "gamer_name") == {"ann": 1, "bob": 1}
     assert warehouse.quarantine.read().count() == 1
+    assert files_behind(warehouse.landing.read(), warehouse.consumed_files.read()).isEmpty()

@@ -18,8 +18,8 @@ def absent_from(
     """The rows whose key the table lacks; see ``playtrail.operators.keys.new_rows``."""
     if not table.folders():
         return rows
-    folders, small = _footprint(table, rows.select(*keys))
-    return new_rows(rows, table.read(folders), keys, null_safe=null_safe, small=small)
+    folders, key_bytes = _footprint(table, rows.select(*keys))
+    return new_rows(rows, table.read(folders), keys, null_safe=null_safe, key_bytes=key_bytes)
 
 
 def replace_rows(
@@ -28,11 +28,11 @@ def replace_rows(
     """Remove the rows that agree with an ``outgoing`` row in its columns, and add ``incoming``."""
     folders = table.folders()
     if folders:
-        folders, small = _footprint(table, outgoing)
-        if not small:
+        folders, size = _footprint(table, outgoing)
+        if size > broadcast_limit(table.spark):
             outgoing = outgoing.distinct()
         stored = table.read(folders)
-        kept = lookup_join(stored, outgoing, outgoing.columns, "anti", null_safe=True, small=small)
+        kept = lookup_join(stored, outgoing, outgoing.columns, "anti", null_safe=True, right_bytes=size)
         incoming = kept.unionByName(incoming)
     table.rewrite(incoming, folders, batch)
 
@@ -66,8 +66,8 @@ def back_up(table: Table, path: str) -> Table:
     return backup
 
 
-def _footprint(table: Table, keys: DataFrame) -> tuple[list[str], bool]:
-    """In one pass: the folders that could hold these keys, and whether the keys fit a broadcast."""
+def _footprint(table: Table, keys: DataFrame) -> tuple[list[str], int]:
+    """In one pass: the folders that could hold these keys, and the size of the keys in bytes."""
     size = F.zeroifnull(F.sum(row_bytes(keys)))
     if table.day_of in keys.columns:
         dates = F.collect_set(F.col(table.day_of).cast("date")).cast("array<string>")
@@ -75,4 +75,4 @@ def _footprint(table: Table, keys: DataFrame) -> tuple[list[str], bool]:
         folders = table.folders_of_days(days)
     else:
         total_bytes, folders = keys.agg(size).first()[0], table.folders()
-    return folders, total_bytes <= broadcast_limit(table.spark)
+    return folders, total_bytes

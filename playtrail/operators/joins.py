@@ -18,6 +18,12 @@ HOT_PARTITION_SHARE = 0.5
 # The hottest keys are salted; any others are left to adaptive execution.
 MOST_HOT_KEYS = 1000
 
+# A block of a Bloom filter has this many 64-bit words, and takes this much in a broadcast table.
+_FILTER_WORDS = 4
+_FILTER_BLOCK_BYTES = 24 + 8 * _FILTER_WORDS
+# The keys of a side that is this many times the broadcast limit set most of the filter's bits.
+_FILTER_REACH = 50
+
 _SALT = "_salt"
 
 
@@ -37,10 +43,9 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure ``rows``, in one pass, against the broadcast limit."""
-    size = rows.agg(F.sum(row_bytes(rows))).first()[0]
-    return (size or 0) <= broadcast_limit(rows.sparkSession)
+def measure(rows: DataFrame) -> int:
+    """The bytes that ``rows`` would take as a broadcast table, from one pass over them."""
+    return rows.agg(F.sum(row_bytes(rows))).first()[0] or 0
 
 
 def lookup_join(
@@ -51,18 +56,46 @@ def lookup_join(
     *,
     condition: Column | None = None,
     null_safe: bool = False,
-    small: bool | None = None,
+    right_bytes: float | None = None,
+    selective: bool = False,
 ) -> DataFrame:
     """Join without shuffling ``left`` if ``right`` fits the broadcast limit, else salt the join.
 
-    Pass ``small`` if ``right`` has already been measured. See ``salted_join`` for the rest.
+    Pass ``right_bytes`` if a bound on its size is already known. An inner or semi join that is
+    ``selective`` keeps few left rows, and drops most others before any shuffle. See ``salted_join``
+    for the rest.
     """
-    if fits_broadcast(right) if small is None else small:
+    if right_bytes is None:
+        right_bytes = measure(right)
+    if right_bytes <= broadcast_limit(left.sparkSession):
         return _join(left, F.broadcast(right), keys, how, condition, null_safe)
+    if selective and how in ("inner", "semi"):
+        left = possible_matches(left, right, keys, right_bytes)
     # Spark judges by file size, blind to compression and copied rows, and might still broadcast.
     return salted_join(left, right.hint("merge"), keys, how, condition=condition, null_safe=null_safe)
 
 
+def possible_matches(left: DataFrame, right: DataFrame, keys: Sequence[str], right_bytes: float) -> DataFrame:
+    """All left rows whose key is in ``right``, and some others, without shuffling ``left``.
+
+    The test is a Bloom filter, held as a table of as many blocks as fit the broadcast limit. A key
+    sets one bit in each word of its block. If ``right`` would fill the filter, none is built.
+    """
+    limit = broadcast_limit(left.sparkSession)
+    if right_bytes > _FILTER_REACH * limit:
+        return left
+    digest = _digest(keys)
+    blocks = max(1, limit // _FILTER_BLOCK_BYTES)
+    block = F.expr(f"shiftrightunsigned({digest}, {6 * _FILTER_WORDS}) % {blocks}")
+    bits = {
+        f"_word{n}": F.expr(f"shiftleft(1L, int(shiftright({digest}, {6 * n}) & 63))")
+        for n in range(_FILTER_WORDS)
+    }
+    bloom = right.groupBy(block.alias("_block")).agg(*(F.bit_or(bits[word]).alias(word) for word in bits))
+    all_set = (F.col(word).bitwiseAND(bits[word]) != 0 for word in bits)
+    return left.join(F.broadcast(bloom), [block == F.col("_block"), *all_set], "semi")
+
+
 def salted_join(
     left: DataFrame,
     right: DataFrame,
@@ -83,7 +116,7 @@ def salted_join(
     ``condition`` is a further test on a pair, and ``null_safe`` lets null keys match each other.
     """
     salts = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    digest = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
+    digest = _digest(keys)
     rows, frequent = left.selectExpr("count(*)", f"approx_top_k({digest}, {MOST_HOT_KEYS})").first()
     hot = [key for key, count in frequent or () if count > HOT_PARTITION_SHARE * rows / salts]
     if not hot:
@@ -96,6 +129,10 @@ def salted_join(
     return _join(dealt, copied, [*keys, _SALT], how, condition, null_safe).drop(_SALT)
 
 
+def _digest(keys: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
+
+
 def _join(
     left: DataFrame,
     right: DataFrame,

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playtrail.operators.joins import fits_broadcast, lookup_join, salted_join
+from playtrail.operators.joins import broadcast_limit, lookup_join, measure, possible_matches, salted_join
 
 
 def new_rows(
@@ -16,21 +16,23 @@ def new_rows(
     keys: Sequence[str],
     *,
     null_safe: bool = False,
-    small: bool | None = None,
+    key_bytes: int | None = None,
 ) -> DataFrame:
     """The source rows, copies included, whose key is in no target row.
 
     A key that holds a null is always new unless ``null_safe``. An anti join can only broadcast its
-    right side, here the large one. So if the source's keys fit a broadcast (``small``, measured if
-    not given), they first pick out the target's matching keys, which are no more than they are,
-    and the target is scanned but never shuffled.
+    right side, here the large one. So if the source's keys fit a broadcast (``key_bytes``, measured
+    if not given), they first pick out the target's matching keys, which are no more than they are,
+    and the target is scanned but never shuffled. More keys than that thin it out as a Bloom filter.
     """
     wanted, known = source.select(*keys), target.select(*keys)
-    if small is None:
-        small = fits_broadcast(wanted)
-    if small:
-        known = lookup_join(known, wanted, keys, "semi", null_safe=null_safe, small=True)
-    return lookup_join(source, known.distinct(), keys, "anti", null_safe=null_safe, small=small)
+    if key_bytes is None:
+        key_bytes = measure(wanted)
+    if key_bytes <= broadcast_limit(source.sparkSession):
+        known = lookup_join(known, wanted, keys, "semi", null_safe=null_safe, right_bytes=key_bytes)
+    else:
+        known = possible_matches(known, wanted, keys, key_bytes)
+    return lookup_join(source, known.distinct(), keys, "anti", null_safe=null_safe, right_bytes=key_bytes)
 
 
 def earliest_rows(rows: DataFrame, keys: Sequence[str], arrival: str) -> DataFrame:

@@ -54,9 +54,8 @@ class RangeIndex:
             affordable_width = total_width / (_COPIES_PER_RANGE * count + _FREE_COPIES)
             cell_bits = min(63, math.ceil(math.log2(max(typical_width, affordable_width, 1))))
         # A range touches fewer than width / cell size + 2 cells.
-        copied_bytes = 2 * total_bytes + bytes_by_width / 2**cell_bits
-
-        self.small: bool = copied_bytes <= broadcast_limit(ranges.sparkSession)
+        self._bytes = 2 * total_bytes + bytes_by_width / 2**cell_bits
+        self.small: bool = self._bytes <= broadcast_limit(ranges.sparkSession)
         self._cell_bits = cell_bits
         self._copies = ranges.withColumn(_CELL, F.explode(F.sequence(self._cell(first), self._cell(last))))
 
@@ -69,7 +68,8 @@ class RangeIndex:
         point = F.col(value)
         placed = points.withColumn(_CELL, self._cell(point.cast("long")))
         inside = point.between(self._start, self._end)
-        return lookup_join(placed, self._copies, [_CELL], how, condition=inside, small=self.small).drop(_CELL)
+        joined = lookup_join(placed, self._copies, [_CELL], how, condition=inside, right_bytes=self._bytes)
+        return joined.drop(_CELL)
 
     def _cell(self, number: Column) -> Column:
         return F.shiftright(number, self._cell_bits)

@@ -166,7 +166,8 @@ def files_behind(landed: DataFrame, consumed_files: DataFrame) -> DataFrame:
 
 def unconsumed_rows(landed: DataFrame, backlog: DataFrame) -> DataFrame:
     """The pending rows of the ``files_behind``. A short backlog spares the table a shuffle."""
-    return lookup_join(landed, backlog, ["log_file_name"], "semi", condition=F.expr(_IS_PENDING))
+    is_pending = F.expr(_IS_PENDING)
+    return lookup_join(landed, backlog, ["log_file_name"], "semi", condition=is_pending, selective=True)
 
 
 def _hour_of(instant: str) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtrail.functions.clock import to_utc_wall_time, utc_date, whole_seconds
-from playtrail.operators.joins import lookup_join, salted_join
+from playtrail.operators.joins import lookup_join
 from playtrail.operators.sequences import with_neighbours, with_running_total
 from playtrail.operators.summaries import count_side_by_side, frequent_values
 from playtrail.sources.scratch import spill
@@ -27,9 +27,9 @@ def duplicate_events(landed: DataFrame) -> DataFrame:
     """
     key = ("user_login", "user_event", "datetime_iso8601")
     hashed = landed.withColumn("key_hash", F.xxhash64(*key))
-    suspects = hashed.groupBy("key_hash").count().where("count > 1").select("key_hash")
+    suspects = spill(hashed.groupBy("key_hash").count().where("count > 1").select("key_hash"))
     return (
-        salted_join(hashed, suspects, ["key_hash"], "semi")
+        lookup_join(hashed, suspects, ["key_hash"], "semi", selective=True)
         .groupBy(*key)
         .agg(
             F.count("*").alias("copies"),

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
-from playtrail.functions.clock import duration
+from playtrail.functions.clock import DAY, duration
 from playtrail.jobs.changes import replace_rows
 from playtrail.operators.joins import lookup_join
 from playtrail.operators.reuse import cached
@@ -30,6 +30,7 @@ from playtrail.streaming.job import StreamJob
 HOURLY_ACTIVITY = schema_of(hour_utc=WALL_TIME, country=TEXT, events=NUMBER, logins=NUMBER)
 SESSION_EVENTS = schema_of(gamer_name=TEXT, game_event_utc=WALL_TIME, is_login=BooleanType())
 SPELLS = schema_of(gamer_name=TEXT, first_utc=WALL_TIME, last_utc=WALL_TIME, events=NUMBER)
+_FILED_SPELLS = schema_of(SPELLS, filed_under=WALL_TIME)
 LAST_SEEN = schema_of(
     gamer_name=TEXT,
     events=NUMBER,
@@ -96,7 +97,8 @@ class LastSeen(LiveTable):
 
     def absorb(self, landed: DataFrame, batch: Batch | None = None) -> None:
         with cached(gamers.latest_sightings(gamers.event_sightings(landed))) as arrived:
-            known = lookup_join(self.table.read(), arrived.select("gamer_name"), ["gamer_name"], "semi")
+            names = arrived.select("gamer_name")
+            known = lookup_join(self.table.read(), names, ["gamer_name"], "semi", selective=True)
             with cached(known) as outdated:
                 current = gamers.latest_sightings(arrived.unionByName(outdated))
                 replace_rows(self.table, outdated.select("gamer_name", "last_seen_utc"), current, batch)
@@ -105,25 +107,33 @@ class LastSeen(LiveTable):
 class ActivitySpells(LiveTable):
     """Each gamer's spells of events that are at most ``gap`` apart.
 
-    A batch reopens only the spells that reach a day on which it has events of the same gamer.
+    A batch reopens only the spells that reach a day on which it has events of the same gamer. Spells
+    are ``filed_under`` their start, and the few that last over a day under no date, so the batch
+    finds them all in the folders around its own days and the dateless one.
     """
 
     def __init__(self, warehouse: Warehouse, gap: timedelta = sessions.SPELL_GAP) -> None:
-        super().__init__(warehouse, warehouse.table("curated/activity_spells", SPELLS, day_of="first_utc"))
+        table = warehouse.table("curated/activity_spells", _FILED_SPELLS, day_of="filed_under")
+        super().__init__(warehouse, table)
         self._gap = gap
 
     def absorb(self, landed: DataFrame, batch: Batch | None = None) -> None:
-        first_day = (F.col("first_utc") - duration(self._gap)).cast("date")
-        last_day = (F.col("last_utc") + duration(self._gap)).cast("date")
+        first, last, gap = F.col("first_utc"), F.col("last_utc"), duration(self._gap)
+        reach = ((first - gap).cast("date"), (last + gap).cast("date"))
         arrived = sessions.event_spells(landed)
-        within_reach = (
-            _with_touched_days(self.table.read(), arrived, "first_utc")
-            .where(F.exists("touched_days", lambda day: day.between(first_day, last_day)))
-            .drop("touched_days")
-        )
-        with cached(within_reach) as reopened:
-            merged = sessions.merge_spells(arrived.unionByName(reopened), self._gap)
-            replace_rows(self.table, reopened.select("gamer_name", "first_utc"), merged, batch)
+        nearby = _with_touched_days(self._stored_around(arrived), arrived, "first_utc")
+        with cached(nearby.where(F.exists("touched_days", lambda day: day.between(*reach)))) as reopened:
+            merged = sessions.merge_spells(arrived.unionByName(reopened.select(*SPELLS.names)), self._gap)
+            filed = merged.withColumn("filed_under", F.when(last - first <= duration(DAY), first))
+            replace_rows(self.table, reopened.select("first_utc", "gamer_name", "filed_under"), filed, batch)
+
+    def _stored_around(self, arrived: DataFrame) -> DataFrame:
+        """The folders in which a spell within reach of the arrived events could be filed."""
+        moment, gap = F.col("first_utc"), duration(self._gap)
+        earliest, latest = (F.unix_date(t.cast("date")) for t in (moment - gap - duration(DAY), moment + gap))
+        days = arrived.select(F.explode(F.sequence(earliest, latest)).alias("day"))
+        around = days.agg(F.collect_set(F.date_from_unix_date("day")).cast("array<string>")).first()[0]
+        return self.table.read(self.table.folders_of_days(around))
 
 
 class GameSessions(LiveTable):
@@ -167,4 +177,4 @@ class GameSessions(LiveTable):
 def _with_touched_days(stored: DataFrame, arrived: DataFrame, moment: str) -> DataFrame:
     """The stored rows of the gamers in a batch, each with that gamer's dates in the batch."""
     days = F.collect_set(F.col(moment).cast("date")).alias("touched_days")
-    return lookup_join(stored, arrived.groupBy("gamer_name").agg(days), ["gamer_name"])
+    return lookup_join(stored, arrived.groupBy("gamer_name").agg(days), ["gamer_name"], selective=True)

@@ -6,7 +6,13 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from playtrail.operators.joins import lookup_join, salted_join
+from playtrail.operators.joins import (
+    BROADCAST_LIMIT_SETTING,
+    lookup_join,
+    measure,
+    possible_matches,
+    salted_join,
+)
 from playtrail.operators.keys import earliest_rows, new_rows
 from playtrail.operators.range_join import RangeIndex
 from tests.builders import bag, frame, plan_of
@@ -63,6 +69,21 @@ def test_a_lookup_is_broadcast_only_within_the_limit(spark, request):
     assert "Broadcast" not in plan_of(lookup_join(left, right, ["key"]))
 
 
+def test_a_side_too_large_to_broadcast_still_thins_out_the_other(spark):
+    stored = spark.range(100_000).selectExpr("nullif(id, 0) AS key")
+    wanted = spark.range(0, 120_000, 100).selectExpr("nullif(id, 0) AS key")
+    size = measure(wanted)
+    spark.conf.set(BROADCAST_LIMIT_SETTING, size // 10)
+    try:
+        kept = set(bag(possible_matches(stored, wanted, ["key"], size)))
+        matches = set(bag(lookup_join(stored, wanted, ["key"], "semi", null_safe=True, selective=True)))
+        absent = set(bag(new_rows(wanted, stored, ["key"], null_safe=True)))
+    finally:
+        spark.conf.unset(BROADCAST_LIMIT_SETTING)
+    assert matches == {None, *range(100, 100_000, 100)} and absent == set(range(100_000, 120_000, 100))
+    assert matches <= kept and len(kept) < 10_000
+
+
 @pytest.mark.parametrize(("how", "cell_bits"), [*((how, None) for how in JOIN_TYPES), ("inner", 3)])
 def test_a_range_join_equals_a_nested_loop(spark, either_join, how, cell_bits):
     chance = random.Random(1)

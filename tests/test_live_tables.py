@@ -47,7 +47,8 @@ def test_random_batches_and_a_repeated_one(spark, warehouse, name):
         rows = random_batch(spark, number)
         live.absorb(rows, Batch("query", number))
         history = history.union(rows)
-        assert bag(live.table.read()) == bag(from_scratch(history), *live.table.schema.names)
+        expected = from_scratch(history)
+        assert bag(live.table.read(), *expected.columns) == bag(expected)
     version = live.table.version()
     live.absorb(rows, Batch("query", 2))
     assert live.table.version() == version
@@ -65,3 +66,19 @@ def test_late_events_complete_shorten_and_split_sessions_across_stops(spark, war
     assert deliver(("logoff", 2000)) == [(at(0), at(2000)), (at(5000), at(9000))]
     warehouse.sessions.truncate()
     assert deliver() == [(at(0), at(2000)), (at(5000), at(9000))]
+
+
+def test_spells_are_found_again_across_midnights_and_however_long_they_are(spark, warehouse):
+    def spell(login, first, last):
+        return [event(login, time=minute) for minute in (*range(first, last, 30), last)]
+
+    live = ActivitySpells(warehouse)
+    stored = spell("endless", 20_000, 29_000) + spell("day", 1430, 2870) + spell("early", 7205, 7206)
+    late = [event("endless", time=29_030), event("day", time=2900), event("early", time=7180)]
+    for events in (stored, late):
+        live.absorb(landed(spark, events))
+    assert sorted(tuples(live.table.read(), "gamer_name", "first_utc", "last_utc")) == [
+        ("day", at(1430), at(2900)),
+        ("early", at(7180), at(7206)),
+        ("endless", at(20_000), at(29_030)),
+    ]

@@ -12,9 +12,6 @@ from playtrail.session import build_session
 from playtrail.sources.stage import Stage
 from playtrail.sources.warehouse import Warehouse
 
-# Test queries are too short to earn back the work of the optimizing compiler.
-QUICK_START_JVM = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -26,7 +23,9 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": "America/Denver",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": QUICK_START_JVM,
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+            # The tests write thousands of tiny files, and this spares each a checksum file.
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         },
     )
     session.sparkContext.setLogLevel("OFF")

@@ -10,7 +10,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from playtrail import queries
 from playtrail.jobs.changes import compact
@@ -51,9 +51,10 @@ def _query(args: Namespace) -> None:
 
 def _sql(args: Namespace) -> None:
     """Run a SQL statement over the tables of a warehouse."""
-    warehouse = Warehouse(build_session(), args.warehouse)
-    publish_warehouse(warehouse)
-    _deliver(warehouse.spark.sql(args.statement), args.output)
+    spark = build_session()
+    ranges = _read_ranges(spark, args.locations) if args.locations else None
+    publish_warehouse(Warehouse(spark, args.warehouse), ranges)
+    _deliver(spark.sql(args.statement), args.output)
 
 
 def _refresh(args: Namespace) -> None:
@@ -98,10 +99,13 @@ def _deliver(result: DataFrame, output: str | None) -> None:
         result.show(truncate=False)
 
 
+def _read_ranges(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(LOCATIONS).parquet(path)
+
+
 def _deployment(args: Namespace) -> tuple[Stage, DataFrame, Warehouse]:
     spark = build_session()
-    ranges = spark.read.schema(LOCATIONS).parquet(args.locations)
-    return Stage(spark, args.stage), ranges, Warehouse(spark, args.warehouse)
+    return Stage(spark, args.stage), _read_ranges(spark, args.locations), Warehouse(spark, args.warehouse)
 
 
 def _parser() -> ArgumentParser:
@@ -119,7 +123,9 @@ def _parser() -> ArgumentParser:
     query = command("query", _query)
     query.add_argument("name", choices=sorted(ready_made_queries()), metavar="name")
     query.add_argument("data_dir")
-    for reader in (query, command("sql", _sql, "warehouse", "statement")):
+    sql = command("sql", _sql, "warehouse", "statement")
+    sql.add_argument("--locations", help="a location table to show as ip_locations")
+    for reader in (query, sql):
         reader.add_argument("--output", help="write all rows to this new Parquet folder")
     refresh = command("refresh", _refresh, "stage", "locations", "warehouse")
     refresh.add_argument("--scheduled", action="store_true", help="log the run as a scheduled one")

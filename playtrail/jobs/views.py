@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
+
 from playtrail.functions.addresses import register_sql_functions
 from playtrail.plans.local_time import time_of_day_lookup
 from playtrail.plans.records import project_logs_with_ip, publish_view
 from playtrail.sources.warehouse import Warehouse
 
 
-def publish_warehouse(warehouse: Warehouse) -> list[str]:
+def publish_warehouse(warehouse: Warehouse, ranges: DataFrame | None = None) -> list[str]:
     """Publish the tables as views, along with the address functions. Returns the views' names.
 
-    A view shows its table as it is now; publish again to see later changes.
+    A view shows its table as it is now; publish again to see later changes. Give ``ranges`` if the
+    location table is kept outside the warehouse.
     """
     tables = (
         warehouse.raw,
@@ -25,6 +28,8 @@ def publish_warehouse(warehouse: Warehouse) -> list[str]:
         warehouse.consumed_files,
     )
     views = {table.name: table.read() for table in tables}
+    if ranges is not None:
+        views[warehouse.locations.name] = ranges
     views["logs"] = project_logs_with_ip(views[warehouse.raw.name])
     views["time_of_day"] = time_of_day_lookup(warehouse.spark)
     for name, rows in views.items():

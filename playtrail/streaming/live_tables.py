@@ -20,7 +20,7 @@ from playtrail.jobs.changes import replace_rows
 from playtrail.operators.joins import lookup_join
 from playtrail.operators.reuse import cached
 from playtrail.plans import audience, gamers, sessions
-from playtrail.plans.enrichment import enrich
+from playtrail.plans.enrichment import as_events, localize, zoned_places
 from playtrail.schemas import EVENT_FIELDS, INSTANT, LANDING, LOG_FIELDS, NUMBER, TEXT, WALL_TIME, schema_of
 from playtrail.sources.tables import Batch, Table
 from playtrail.sources.warehouse import Warehouse
@@ -74,11 +74,11 @@ class HourlyActivity(LiveTable):
 
     def __init__(self, warehouse: Warehouse, ranges: DataFrame) -> None:
         super().__init__(warehouse, warehouse.table("curated/hourly_activity", HOURLY_ACTIVITY))
-        self._ranges = ranges
+        self._places = zoned_places(ranges)
 
     def absorb(self, landed: DataFrame, batch: Batch | None = None) -> None:
         totals = (
-            audience.hourly_activity(enrich(landed, self._ranges))
+            audience.hourly_activity(localize(self._places.join(as_events(landed))))
             .unionByName(self.table.read())
             .groupBy("hour_utc", "country")
             .agg(F.sum("events").alias("events"), F.sum("logins").alias("logins"))

@@ -15,9 +15,12 @@ from playtrail.sources.warehouse import Warehouse
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in a zone with clock changes, so that no test can pass by relying on UTC."""
+    """A session in a zone with clock changes, so that no test can pass by relying on UTC.
+
+    As on a cluster, a failed task is tried again.
+    """
     session = build_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Denver",

@@ -33,8 +33,10 @@ def test_a_deployment_is_filled_kept_up_and_queried(spark, stage, warehouse, tmp
     assert f"{warehouse.raw.path}/version=1/change=append" in capsys.readouterr().out
 
     statement = """
-        SELECT user_login, ip_join_key(ip_address) AS block FROM logs
+        SELECT user_login, city FROM logs
         JOIN consumed_files USING (log_file_name)
+        JOIN ip_locations ON ip_join_key(ip_address) = join_key
     """
-    cli.main(["sql", warehouse.root, statement, "--output", str(tmp_path / "answer")])
-    assert bag(spark.read.parquet(str(tmp_path / "answer"))) == Counter([("ann", 192 * 256)])
+    answer = str(tmp_path / "answer")
+    cli.main(["sql", warehouse.root, statement, "--locations", locations, "--output", answer])
+    assert bag(spark.read.parquet(answer)) == Counter([("ann", "Highpass")])

@@ -4,6 +4,7 @@ import json
 from collections import Counter
 
 import pytest
+from pyspark import TaskContext
 
 from playtrail.jobs import enhancing
 from playtrail.jobs.changes import absent_from
@@ -37,6 +38,19 @@ def test_strict_merges_choose_among_copies_and_can_be_repeated(spark, warehouse,
         assert bag(warehouse.enhanced.read(), "city") == Counter(cities)
 
 
+def test_tasks_that_die_halfway_neither_lose_nor_repeat_a_hot_event(spark, warehouse, no_broadcasts):
+    def die_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    logs = landed(spark, [event("guest")] * 200 + [event("known"), event("ann")])
+    merge = EventMerge(warehouse.enhanced, ranges(spark))
+    merge.run(landed(spark, [event("known")]))
+    merge.run(logs.mapInArrow(die_on_first_attempt, logs.schema))
+    assert bag(warehouse.enhanced.read(), "gamer_name") == {"guest": 200, "known": 1, "ann": 1}
+
+
 def test_a_merge_reads_only_the_days_of_its_events(spark, warehouse):
     five_days = landed(spark, [event(time=day * 1440) for day in range(5)])
     warehouse.enhanced.create(enrich(five_days, ranges(spark)))

@@ -24,10 +24,10 @@ LARGEST_PULL = 2.5
 def predict_length(sessions: DataFrame, enhanced: DataFrame, cutoff: datetime) -> DataFrame:
     """The sessions from the cutoff on, with minutes predicted from those that ended before it.
 
-    On a log scale, a length is the typical length for the local hour of the login plus the gamer's
-    own usual deviation. Both shrink towards the overall mean where there is little to learn from,
-    so new gamers and unlocated logins get a prediction too. The gamers' deviations are a table that
-    is joined in, so the model grows with the audience without being gathered anywhere.
+    On a log scale, the prediction starts from the typical length for the local hour of the login, and
+    moves towards the gamer's own mean with every session of theirs. So new gamers and unlocated
+    logins get one too. The gamers' histories are a table that is joined in, so the model grows with
+    the audience without being gathered anywhere.
     """
     login_hours = (
         enhanced.where(F.col("game_event_name") == "login")
@@ -43,11 +43,12 @@ def predict_length(sessions: DataFrame, enhanced: DataFrame, cutoff: datetime) -
     typical = F.lit(_typical_by_hour(past))[F.col("local_hour")]
     pull = F.log1p("game_session_length") - typical
     bounded_pull = F.greatest(F.lit(-LARGEST_PULL), F.least(pull, F.lit(LARGEST_PULL)))
-    deviations = past.groupBy("gamer_name").agg(
-        (F.sum(bounded_pull) / (F.count("*") + GAMER_PRIOR_SESSIONS)).alias("deviation")
+    histories = past.groupBy("gamer_name").agg(
+        F.count("*").alias("played"), F.sum(typical + bounded_pull).alias("log_lengths")
     )
-    minutes = F.greatest(F.expm1(typical + F.zeroifnull("deviation")), F.lit(0.0))
-    return salted_join(coming, deviations, ["gamer_name"], "left").select(
+    evidence = F.zeroifnull("log_lengths") + GAMER_PRIOR_SESSIONS * typical
+    minutes = F.greatest(F.expm1(evidence / (F.zeroifnull("played") + GAMER_PRIOR_SESSIONS)), F.lit(0.0))
+    return salted_join(coming, histories, ["gamer_name"], "left").select(
         "gamer_name", "login_utc", "game_session_length", F.round(minutes, 4).alias("predicted_minutes")
     )
 

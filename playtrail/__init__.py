@@ -1,3 +1,10 @@
 """Load, locate and analyse the event logs of an online game with Spark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Python tasks carry the little code they need, so executors do not have to install this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -3,10 +3,18 @@
 from __future__ import annotations
 
 import tempfile
+from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playtrail.session import fallback_settings
+
+# Nothing reads the shuffles behind a written copy again, so they need not wait for a garbage collection.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# By default Parquet buffers a hundred rows before it looks at their size, however large they are.
+_CHECK_SIZE_EARLY = {"parquet.page.size.row.check.min": "1"}
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A path of its own under ``spark.checkpoint.dir``.
@@ -18,18 +26,35 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     if not shared:
         if context.master.split("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="playtrail-"))
-        shared = context.getCheckpointDir()
+        shared = _single_machine_folder()
     return f"{shared.rstrip('/')}/playtrail-{label}-{uuid4().hex}"
 
 
-def spill(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now and read them back from shared scratch space.
+class Spill:
+    """Rows that are computed now and kept in a new folder of shared scratch space.
 
     The copy has no lineage and outlives any executor. Unlike a checkpoint it is columnar, so later
     passes read only the columns they need, and the optimizer knows its real size.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "spill")
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+
+    def __init__(self, rows: DataFrame, *partition_by: str) -> None:
+        self._spark = rows.sparkSession
+        self._folder = scratch_folder(self._spark, "spill")
+        with fallback_settings(self._spark, _FREE_SHUFFLES):
+            rows.write.options(**_CHECK_SIZE_EARLY).parquet(self._folder, partitionBy=list(partition_by))
+        self.rows = self._spark.read.schema(rows.schema).parquet(self._folder)
+
+    def remove(self, partition: str = "") -> None:
+        """Free the space of the copy, or of its partition ``column=value``, once nothing needs it."""
+        path = self._spark._jvm.org.apache.hadoop.fs.Path(f"{self._folder}/{partition}")
+        path.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def spill(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` now and read them back from a ``Spill``."""
+    return Spill(rows).rows
+
+
+@cache
+def _single_machine_folder() -> str:
+    return tempfile.mkdtemp(prefix="playtrail-")

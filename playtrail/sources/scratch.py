@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import tempfile
-from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +25,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     if not shared:
         if context.master.split("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        shared = _single_machine_folder()
+        shared = f"{tempfile.gettempdir()}/playtrail-{context.applicationId}"
     return f"{shared.rstrip('/')}/playtrail-{label}-{uuid4().hex}"
 
 
@@ -53,8 +52,3 @@ class Spill:
 def spill(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and read them back from a ``Spill``."""
     return Spill(rows).rows
-
-
-@cache
-def _single_machine_folder() -> str:
-    return tempfile.mkdtemp(prefix="playtrail-")

@@ -9,7 +9,6 @@ measured size, so the corpus is never shuffled.
 from __future__ import annotations
 
 import math
-from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
 

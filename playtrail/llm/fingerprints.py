@@ -31,7 +31,7 @@ def sketch(text: Column | str, scale: int = SCALE, shingle_words: int = SHINGLE_
 
     def shingle_hashes(words: Column) -> Column:
         starts = F.sequence(F.lit(1), F.greatest(F.size(words) - shingle_words + 1, F.lit(1)))
-        hashes = F.transform(starts, lambda at: F.shiftrightunsigned(F.xxhash64(F.slice(words, at, shingle_words)), 1))
+        hashes = F.transform(starts, lambda at: _positive_hash(F.slice(words, at, shingle_words)))
         return F.when(F.size(words) > 0, hashes).otherwise(F.array())
 
     words = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"\S+"), 0)
@@ -63,7 +63,8 @@ def resemblance(left: Column | str, right: Column | str) -> Column:
 
 def to_hex(hashes: Column | str) -> Column:
     """A sketch as a fingerprint string of sixteen hexadecimal digits per hash."""
-    return F.lower(F.array_join(F.transform(hashes, lambda value: F.lpad(F.hex(value), _HEX_DIGITS, "0")), ""))
+    digits = F.transform(hashes, lambda value: F.lpad(F.hex(value), _HEX_DIGITS, "0"))
+    return F.lower(F.array_join(digits, ""))
 
 
 def from_hex(fingerprint: Column | str) -> Column:
@@ -88,6 +89,10 @@ def containment_in(docs: DataFrame, hashes: Column | str, merged: DataFrame) ->
     return salted_join(own, known, ["sketch_hash"], "left").groupBy("doc_id").agg(share.alias("containment"))
 
 
+def _positive_hash(value: Column) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(value), 1)
+
+
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with ``value`` evaluated once; inside a lambda Spark would redo it at every mention."""
     return F.transform(F.array(value), use)[0]

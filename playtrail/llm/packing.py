@@ -21,7 +21,7 @@ from playtrail.llm.texts import batches, whole_text
 from playtrail.llm.tokens import ByteBpe
 
 _PIECES = pa.schema(
-    {"doc_id": pa.int64(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary(), "doc_tokens": pa.int64()}
+    {"doc_id": "int64", "start": "int64", "length": "int64", "ids": "binary", "doc_tokens": "int64"}
 )
 _PLACED = pa.schema([*_PIECES, ("sequence_id", pa.int64()), ("offset", pa.int64())])
 

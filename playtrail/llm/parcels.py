@@ -21,7 +21,7 @@ from playtrail.llm.arrays import changes
 
 # A row holds either the records of a topic in ``payload``, or a number to be summed in ``tally``.
 PARCELS = pa.schema(
-    {"to": pa.int64(), "sender": pa.int64(), "payload": pa.binary(), "tally": pa.float64(), "topic": pa.string()}
+    {"to": "int64", "sender": "int64", "payload": "binary", "tally": "double", "topic": "string"}
 )
 
 

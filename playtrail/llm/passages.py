@@ -61,7 +61,7 @@ def gear_hashes(data: np.ndarray) -> np.ndarray:
     return hashes
 
 
-def cut_into_chunks(column: pa.ChunkedArray | list[str], max_chunk: int) -> tuple[Texts, np.ndarray, np.ndarray]:
+def cut_into_chunks(column: pa.ChunkedArray, max_chunk: int) -> tuple[Texts, np.ndarray, np.ndarray]:
     """The texts, laid out so far apart that none affects the next, and the byte spans of their chunks."""
     gap = max_chunk + GEAR_BITS
     texts = Texts.of(column, "\0" * gap)
@@ -89,7 +89,7 @@ class _ChunkBlock(Block):
     question = Topic.of("chunks", digest=np.uint64, lowest_id=np.int64, is_shared=bool)
     reply = Topic.of("holders", held_earlier=bool, is_shared=bool)
     result = pa.schema(
-        {"doc_id": pa.int64(), "text": pa.string(), "n_chunks": pa.int64(), "shared": _SPANS, "removed": _SPANS}
+        {"doc_id": "int64", "text": "string", "n_chunks": "int64", "shared": _SPANS, "removed": _SPANS}
     )
 
     def __init__(self, docs: pa.Table, max_chunk: int, min_passage: int) -> None:

@@ -7,13 +7,36 @@ from pyspark.sql import functions as F
 
 from playtrail.llm.decontamination import Benchmark
 from playtrail.llm.inputs import read_table
+from playtrail.llm.jaccard import JaccardJoin
+from playtrail.llm.language_model import score_documents
 from playtrail.llm.licenses import LicenseScanner
 from playtrail.llm.packing import pack_documents
 from playtrail.llm.passages import remove_repeated_passages
+from playtrail.llm.secret_scan import PATTERNS, TAGGED, SecretScanner
 from playtrail.llm.tokens import ByteBpe
+from playtrail.llm.toxicity import ToxicityModel
 
 END_ID = 1
 TOKEN_LIMIT = 1024
+TOXIC_FROM = 0.3
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's secrets, with counts and a digest of those that the fixed patterns find."""
+    docs = read_table(spark, data_dir, "documents")
+    fields = ("kind", "start", "end")
+    matched = F.filter("found", lambda span: span.kind != TAGGED)
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("found", lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    return docs.select("doc_id", SecretScanner.fit(docs).spans("text").alias("found")).select(
+        "doc_id",
+        *map(count, PATTERNS),
+        F.sha2(_listed(matched, *fields), 256).alias("base_sha256"),
+        _listed("found", *fields).alias("spans"),
+        count(TAGGED),
+    )
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,10 +80,32 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being toxic, by a model that has not seen a quarter of the labels."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _is_held_out(one_in=4)
+    model = ToxicityModel.fit(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), model.score("text").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document with the lowest id among its copies, its near copies, and theirs in turn."""
+    return JaccardJoin(read_table(spark, data_dir, "documents")).components()
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability under a model of the corpus that leaves a seventh of it out."""
+    return score_documents(read_table(spark, data_dir, "documents"), ~_is_held_out(one_in=7)).select(
+        "doc_id",
+        (~F.col("is_training")).alias("held_out"),
+        *("n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity"),
+    )
+
+
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licenses that each document names or quotes, and where."""
-    found = read_table(spark, data_dir, "documents").select("doc_id", LicenseScanner().matches("text").alias("matches"))
-    return found.select(
+    docs = read_table(spark, data_dir, "documents")
+    return docs.select("doc_id", LicenseScanner().matches("text").alias("matches")).select(
         "doc_id",
         F.size("matches").cast("long").alias("n_matches"),
         F.array_join(F.sort_array(F.array_distinct("matches.license")), ",").alias("licenses"),
@@ -69,6 +114,10 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _is_held_out(one_in: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % one_in == 2
+
+
 def _listed(structs: Column | str, *fields: str) -> Column:
     """An array of structs as text: fields joined by colons, elements by commas."""
     return F.array_join(F.transform(structs, lambda item: F.concat_ws(":", *(item[f] for f in fields))), ",")

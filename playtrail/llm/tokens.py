@@ -166,7 +166,8 @@ class ByteBpe:
         following = np.minimum(places + 1, len(ids) - 1)
         pairs = ids[places].astype(np.int64) << 32 | ids[following]
         found = pc.index_in(pairs, pa.array(self._pairs)).fill_null(_NO_MERGE).to_numpy()
-        ranks[places] = np.where((following > places) & (owners[following] == owners[places]), found, _NO_MERGE)
+        has_next = (following > places) & (owners[following] == owners[places])
+        ranks[places] = np.where(has_next, found, _NO_MERGE)
 
 
 def _require_plain_byte_bpe(description: dict) -> None:
@@ -175,9 +176,10 @@ def _require_plain_byte_bpe(description: dict) -> None:
         description["normalizer"],
         splitter.get("add_prefix_space"),
         *map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")),
-        *(token[name] for token in description["added_tokens"] for name in ("lstrip", "rstrip", "single_word")),
+        *(added["lstrip"] | added["rstrip"] | added["single_word"] for added in description["added_tokens"]),
     ]
-    if (model["type"], splitter.get("type"), splitter.get("use_regex")) != ("BPE", "ByteLevel", True) or any(options):
+    kind = model["type"], splitter.get("type"), splitter.get("use_regex")
+    if kind != ("BPE", "ByteLevel", True) or any(options):
         raise ValueError("the tokenizer must be a byte-level BPE that leaves texts as they are")
 
 

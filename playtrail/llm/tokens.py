@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -92,7 +93,7 @@ class ByteBpe:
         """The distinct pre-tokens, which of them stands at each place, and each text's first place."""
         texts = Texts.of(column, separator="")
         data, classes = texts.data, texts.classes(_character_class)
-        specials = _spans(self._specials, data)
+        specials = _spans(self._specials, texts)
         is_edge = np.zeros(len(data) + 1, bool)
         is_edge[texts.offsets] = is_edge[specials] = True
         begins = np.append(changes(classes), True) | is_edge
@@ -105,9 +106,8 @@ class ByteBpe:
             last -= (data[last] & 0xC0) == 0x80
         begins[last] = True
 
-        start, end = _spans(_CONTRACTIONS, data).T
-        stands_alone = begins[start] & ~is_edge[start + 1] & ~is_edge[end - 1]
-        for starts, ends in ((start[stands_alone], end[stands_alone]), specials.T):
+        contractions = _spans(_CONTRACTIONS, texts)
+        for starts, ends in (contractions[begins[contractions[:, 0]]].T, specials.T):
             begins[ranges(starts + 1, ends - starts - 1)] = False
             begins[ends] = True
 
@@ -196,5 +196,6 @@ def _character_class(character: str) -> int:
     return next((kind for kind, sample in samples.items() if len(split(sample + character)) == 1), _WHITE)
 
 
-def _spans(pattern: re.Pattern, data: np.ndarray) -> np.ndarray:
-    return np.array([match.span() for match in pattern.finditer(data)], np.int64).reshape(-1, 2)
+def _spans(pattern: re.Pattern, texts: Texts) -> np.ndarray:
+    searches = (pattern.finditer(texts.data, *bounds) for bounds in pairwise(texts.offsets.tolist()))
+    return np.array([match.span() for search in searches for match in search], np.int64).reshape(-1, 2)

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StringType
@@ -24,6 +26,10 @@ _FILTER_BLOCK_BYTES = 24 + 8 * _FILTER_WORDS
 # The keys of a side that is this many times the broadcast limit set most of the filter's bits.
 _FILTER_REACH = 50
 
+# The sketches of all input partitions are merged into this many, each by a task of its own.
+_SKETCH_GROUPS = 32
+_TRACKED_PER_REPORTED = 10
+
 _SALT = "_salt"
 
 
@@ -108,8 +114,8 @@ def salted_join(
     """An inner, left, semi or anti join in which the hot keys of ``left`` are split up.
 
     One pass with a sketch of bounded size finds the hot keys. Their left rows are dealt out by
-    input partition, which also separates exact copies and is the same when a task is retried, and
-    their right rows are copied to every salt. The result is that of a plain join whichever keys
+    where they come from, which also separates exact copies and is the same when a task is retried,
+    and their right rows are copied to every salt. The result is that of a plain join whichever keys
     count as hot.
 
     ``keys`` must have the same names and types on both sides, and appear once in the result.
@@ -117,18 +123,46 @@ def salted_join(
     """
     salts = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     digest = _digest(keys)
-    rows, frequent = left.selectExpr("count(*)", f"approx_top_k({digest}, {MOST_HOT_KEYS})").first()
-    hot = [key for key, count in frequent or () if count > HOT_PARTITION_SHARE * rows / salts]
+    counts, rows = Counter(), 0
+    for summary in frequent_digests(left, F.expr(digest), min(4 * salts, MOST_HOT_KEYS)).collect():
+        counts.update(dict(summary.frequent))
+        rows += summary.rows
+    hot = [key for key, n in counts.most_common(MOST_HOT_KEYS) if n > HOT_PARTITION_SHARE * rows / salts]
     if not hot:
         return _join(left, right, keys, how, condition, null_safe)
 
     is_hot = F.expr(f"{digest} IN ({sql_list(hot)})")
-    dealt = left.withColumn(_SALT, F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
+    dealt = left.withColumn(_SALT, F.when(is_hot, F.pmod(_origin(left), F.lit(salts))).otherwise(0))
     last_salt = F.when(is_hot, salts - 1).otherwise(0)
     copied = right.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
     return _join(dealt, copied, [*keys, _SALT], how, condition, null_safe).drop(_SALT)
 
 
+def frequent_digests(rows: DataFrame, digest: Column, most: int) -> DataFrame:
+    """For each of a few shares of the input, its ``rows`` and its ``most`` ``frequent`` digests."""
+    frequent = F.expr(f"approx_top_k(digest, {most}, {_TRACKED_PER_REPORTED * most})")
+    return (
+        rows.select(digest.alias("digest"))
+        .withColumn("share", F.spark_partition_id() % _SKETCH_GROUPS)
+        .groupBy("share")
+        .agg(F.count("*").alias("rows"), frequent.alias("frequent"))
+    )
+
+
+def _origin(rows: DataFrame) -> Column:
+    """A number that follows from a row's place in its file, or else from its input partition.
+
+    Spark takes the partition for nondeterministic, and would push no later filter past it to the scan.
+    """
+    try:
+        file = rows.metadataColumn("_metadata")
+        place = F.hash(file["file_path"], file["row_index"])
+        rows.select(place)
+    except AnalysisException:
+        return F.spark_partition_id()
+    return place
+
+
 def _digest(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
 

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from playtrail.operators.joins import frequent_digests
+from playtrail.sources.scratch import spill
+
 
 def grid(spark: SparkSession, **axes: Sequence[str]) -> DataFrame:
     """One row per combination of a few fixed labels.
@@ -31,6 +34,17 @@ def count_side_by_side(keys: Sequence[Column | str], **tables: DataFrame) -> Dat
     return stacked.groupBy(*stacked.columns[:-1]).agg(*counts)
 
 
+def counts_around(
+    change: Callable[[], None], read: Callable[[], DataFrame], keys: Sequence[str]
+) -> DataFrame:
+    """Make a change, and return per key the ``rows_before`` and ``rows_after`` that ``read`` gives."""
+    before = spill(read().groupBy(*keys).agg(F.count("*").alias("rows_before")))
+    change()
+    after = read().select(*keys, F.lit(1).alias("rows_after"))
+    sums = (F.zeroifnull(F.sum(name)).alias(name) for name in ("rows_before", "rows_after"))
+    return before.unionByName(after, allowMissingColumns=True).groupBy(*keys).agg(*sums)
+
+
 def with_total(summary: DataFrame, value: str, name: str) -> DataFrame:
     """Add the sum of ``value`` over all rows of an aggregate, whose shuffle Spark reuses for it."""
     return summary.withColumn(name, summary.agg(F.sum(value)).scalar())
@@ -50,14 +64,14 @@ def top_per_group(
 def frequent_values(rows: DataFrame, column: str, one_in: int) -> DataFrame:
     """The non-null values that fill at least one in ``one_in`` rows, with ``count`` and ``total``.
 
-    A Misra-Gries summary of bounded size first names the candidates, and misses none. A second pass
-    counts those exactly and lumps all other values together, so the distinct values are never
-    shuffled.
+    Summaries of bounded size first name the candidates. They miss none, since what is that frequent in
+    all rows is so in some share of them. A second pass counts those exactly and lumps all other values
+    together, so the distinct values are never shuffled.
     """
     digest = F.xxhash64(column)
     values = rows.select(column).where(F.col(column).isNotNull())
-    summary = values.select(digest.alias("digest")).freqItems(["digest"], 1 / (one_in + 1))
-    candidates = summary.select(F.explode("digest_freqItems").alias("candidate"))
+    summaries = frequent_digests(values, digest, 2 * one_in)
+    candidates = summaries.select(F.explode("frequent.item").alias("candidate")).distinct()
     counts = (
         values.join(F.broadcast(candidates), digest == F.col("candidate"), "left")
         .groupBy(F.when(F.col("candidate").isNotNull(), F.col(column)).alias(column))

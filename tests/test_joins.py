@@ -15,6 +15,7 @@ from playtrail.operators.joins import (
 )
 from playtrail.operators.keys import earliest_rows, new_rows
 from playtrail.operators.range_join import RangeIndex
+from playtrail.sources.scratch import spill
 from tests.builders import bag, frame, plan_of
 
 JOIN_TYPES = ["inner", "left", "semi", "anti"]
@@ -49,8 +50,10 @@ def test_a_salted_join_equals_a_plain_one(spark, no_broadcasts, how, null_safe):
     )
 
 
-def test_exact_copies_of_a_hot_row_are_spread_over_tasks(spark, no_broadcasts):
+@pytest.mark.parametrize("from_files", [False, True])
+def test_exact_copies_of_a_hot_row_are_spread_over_tasks(spark, no_broadcasts, from_files):
     left = spark.range(0, 30_000, numPartitions=8).select(F.expr("if(id % 2 = 0, -1, id)").alias("key"))
+    left = spill(left.coalesce(1)) if from_files else left
     right = spark.range(-1, 30_000).toDF("key")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:

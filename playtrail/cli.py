@@ -8,21 +8,26 @@ import logging
 import pkgutil
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from playtrail import queries
+from playtrail.jobs.archiving import archive_consumed
+from playtrail.jobs.audits import audit_layers, reconcile_stage
 from playtrail.jobs.changes import compact
-from playtrail.jobs.erasure import erase_account
+from playtrail.jobs.erasure import forget_account
 from playtrail.jobs.periodic import load_then_merge
+from playtrail.jobs.repairs import replay_quarantine
 from playtrail.jobs.views import publish_warehouse
 from playtrail.plans.operations import BY_HAND, ON_SCHEDULE
 from playtrail.schemas import LOCATIONS
 from playtrail.session import build_session
 from playtrail.sources.stage import Stage
 from playtrail.sources.warehouse import Warehouse
-from playtrail.streaming.live_tables import ActivitySpells, GameSessions, HourlyActivity, LastSeen
+from playtrail.streaming.job import every
+from playtrail.streaming.live_tables import ActivitySpells, GameSessions, HourlyActivity, LastSeen, LiveTable
+from playtrail.streaming.loaders import loaded_files_of
 from playtrail.streaming.merge import ContinuousLoad
 
 
@@ -65,31 +70,51 @@ def _refresh(args: Namespace) -> None:
 def _stream(args: Namespace) -> None:
     """Land new files as typed rows, and merge only those into the enhanced table."""
     stage, ranges, warehouse = _deployment(args)
-    jobs = list(ContinuousLoad(stage, ranges, warehouse).jobs)
-    if args.live_tables:
-        jobs.append(HourlyActivity(warehouse, ranges).job())
-        jobs.extend(live(warehouse).job() for live in (GameSessions, ActivitySpells, LastSeen))
-    if args.every is None:
-        for job in jobs:
+    continuous = ContinuousLoad(stage, ranges, warehouse)
+    live = [HourlyActivity(warehouse, ranges), *_gamer_tables(warehouse)] if args.live_tables else []
+    followers = [table.job() for table in live]
+    once = args.every is None
+    for _ in [None] if once else every(timedelta(seconds=args.every)):
+        continuous.catch_up(BY_HAND if once else ON_SCHEDULE)
+        for job in followers:
             job.catch_up()
-    else:
-        for job in jobs:
-            job.start(timedelta(seconds=args.every))
-        warehouse.spark.streams.awaitAnyTermination()
+
+
+def _audit(args: Namespace) -> None:
+    """Compare the stage and the layers of a warehouse, changing neither."""
+    audit = reconcile_stage if args.by_folder else audit_layers
+    _deliver(audit(*_deployment(args)), args.output)
+
+
+def _repair(args: Namespace) -> None:
+    """Land the quarantined files and records that a table of repairs mends."""
+    spark = build_session()
+    landed = replay_quarantine(Warehouse(spark, args.warehouse), spark.read.parquet(args.repairs))
+    print(f"{landed.count()} records landed")
+
+
+def _archive(args: Namespace) -> None:
+    """Move the consumed rows that landed before a UTC date or time to the archive."""
+    archive_consumed(Warehouse(build_session(), args.warehouse), datetime.fromisoformat(args.before))
 
 
 def _erase(args: Namespace) -> None:
-    """Delete an account from the raw and enhanced tables."""
-    erase_account(Warehouse(build_session(), args.warehouse), args.login)
+    """Delete an account from all tables."""
+    forget_account(Warehouse(build_session(), args.warehouse), args.login)
 
 
 def _compact(args: Namespace) -> None:
-    """Compact the raw, landing and enhanced tables, and print the folders they no longer use."""
+    """Gather the small files of the tables that grow by appends."""
     warehouse = Warehouse(build_session(), args.warehouse)
-    for table in (warehouse.raw, warehouse.landing, warehouse.enhanced):
+    logs = (warehouse.quarantine, warehouse.consumed_files, warehouse.task_runs, warehouse.pipe_polls)
+    loaded = (warehouse.raw, warehouse.landing)
+    live = (table for each in _gamer_tables(warehouse) for table in each.tables)
+    for table in (*loaded, *map(loaded_files_of, loaded), warehouse.enhanced, *logs, *live):
         compact(table)
-        for folder in table.superseded_folders():
-            print(folder)
+
+
+def _gamer_tables(warehouse: Warehouse) -> list[LiveTable]:
+    return [live(warehouse) for live in (GameSessions, ActivitySpells, LastSeen)]
 
 
 def _deliver(result: DataFrame, output: str | None) -> None:
@@ -125,13 +150,17 @@ def _parser() -> ArgumentParser:
     query.add_argument("data_dir")
     sql = command("sql", _sql, "warehouse", "statement")
     sql.add_argument("--locations", help="a location table to show as ip_locations")
-    for reader in (query, sql):
+    audit = command("audit", _audit, "stage", "locations", "warehouse")
+    audit.add_argument("--by-folder", action="store_true", help="count the layers per stage folder")
+    for reader in (query, sql, audit):
         reader.add_argument("--output", help="write all rows to this new Parquet folder")
     refresh = command("refresh", _refresh, "stage", "locations", "warehouse")
     refresh.add_argument("--scheduled", action="store_true", help="log the run as a scheduled one")
     stream = command("stream", _stream, "stage", "locations", "warehouse")
     stream.add_argument("--every", type=float, metavar="SECONDS", help="keep running at this interval")
     stream.add_argument("--live-tables", action="store_true", help="also update the curated tables")
+    command("repair", _repair, "warehouse", "repairs")
+    command("archive", _archive, "warehouse", "before")
     command("erase", _erase, "warehouse", "login")
     command("compact", _compact, "warehouse")
     return parser

@@ -1,40 +1,72 @@
-"""Row-level changes to stored tables. Each touches only the folders it must, and lands at once."""
+"""Row-level changes to stored tables. Each touches only the partitions or files that it must."""
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playtrail.operators.joins import broadcast_limit, lookup_join, row_bytes
+from playtrail.operators.joins import broadcast_limit, lookup_join, measure, row_bytes
 from playtrail.operators.keys import new_rows
+from playtrail.schemas import WALL_TIME
 from playtrail.sources.tables import Batch, Table
+from playtrail.streaming.changes import ChangeStream
+
+SMALL_FILE_BYTES = 32 << 20
+
+# Small files are gathered until they make one of this many times the size that counts as small.
+_GATHERED_SIZE = 4
+
+
+class Footprint(NamedTuple):
+    """Where a table could hold some keys, and their size in bytes. No ``partitions`` means anywhere."""
+
+    partitions: list[str] | None
+    within_bounds: Column
+    size: int
+
+
+def footprint(table: Table, keys: DataFrame) -> Footprint:
+    """Measure some keys in one pass. For a table kept by day, that includes each day's first and last."""
+    if not table.partitioning or (column := table.partitioning.column) not in keys.columns:
+        return Footprint(None, F.lit(True), measure(keys))
+    bounds = (bound(column).cast("string") for bound in (F.min, F.max))
+    found = keys.groupBy(table.partitioning.folder()).agg(F.sum(row_bytes(keys)), *bounds).collect()
+    spans = sorted((first, last) for _, _, first, last in found if first is not None)
+    is_time = table.schema[column].dataType == WALL_TIME
+    within = f"`{column}` IS NULL OR {_in_spans(f'`{column}`', spans)}" if is_time else "true"
+    return Footprint([row[0] for row in found], F.expr(within), sum(row[1] for row in found))
 
 
 def absent_from(
     table: Table, rows: DataFrame, keys: Sequence[str], *, null_safe: bool = False
 ) -> DataFrame:
     """The rows whose key the table lacks; see ``playtrail.operators.keys.new_rows``."""
-    if not table.folders():
+    table.settle()
+    if not table.exists():
         return rows
-    folders, key_bytes = _footprint(table, rows.select(*keys))
-    return new_rows(rows, table.read(folders), keys, null_safe=null_safe, key_bytes=key_bytes)
+    partitions, within_bounds, size = footprint(table, rows.select(*keys))
+    stored = table.read(partitions).where(within_bounds)
+    return new_rows(rows, stored, keys, null_safe=null_safe, key_bytes=size)
 
 
 def replace_rows(
     table: Table, outgoing: DataFrame, incoming: DataFrame, batch: Batch | None = None
 ) -> None:
     """Remove the rows that agree with an ``outgoing`` row in its columns, and add ``incoming``."""
-    folders = table.folders()
-    if folders:
-        folders, size = _footprint(table, outgoing)
+    table.settle()
+    partitions = None
+    if table.exists():
+        partitions, _, size = footprint(table, outgoing.union(incoming.select(*outgoing.columns)))
         if size > broadcast_limit(table.spark):
             outgoing = outgoing.distinct()
-        stored = table.read(folders)
+        stored = table.read(partitions)
         kept = lookup_join(stored, outgoing, outgoing.columns, "anti", null_safe=True, right_bytes=size)
         incoming = kept.unionByName(incoming)
-    table.rewrite(incoming, folders, batch)
+    table.overwrite(incoming, partitions, batch)
 
 
 def upsert(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
@@ -43,36 +75,48 @@ def upsert(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
 
 
 def delete_where(table: Table, condition: Column) -> None:
-    """Remove the rows for which the condition is true. Where it is null, the row stays."""
-    folders = table.folders_holding(lambda rows: rows.where(condition))
-    if folders:
-        table.rewrite(table.read(folders).where(~condition.eqNullSafe(True)), folders)
+    """Remove the rows for which the condition is true, pending ones too. Where it is null, the row stays."""
+    table.settle()
+    files = table.files_holding(lambda rows: rows.where(condition))
+    table.rewrite_files([[file] for file in files], lambda rows: rows.where(~condition.eqNullSafe(True)))
 
 
-def compact(table: Table) -> None:
-    """Gather the many small folders of frequent appends. Change streams see nothing of it.
+def compact(table: Table, small_bytes: int = SMALL_FILE_BYTES) -> None:
+    """Gather the files under ``small_bytes`` until each partition has one at most.
 
-    A table kept by day leaves the days alone that already have just one folder.
+    Change streams see nothing of it. For their sake, rows that one of them has consumed are never put
+    into one file with rows that it has not, so pending rows may have a small file of their own.
     """
-    folders = table.scattered_folders()
-    if folders:
-        table.rewrite(table.read(folders).hint("rebalance"), folders)
+    table.settle()
+    while groups := _groups_of_small_files(table, small_bytes):
+        table.rewrite_files(groups)
 
 
 def back_up(table: Table, path: str) -> Table:
     """Copy a table to a new one that shares no file with it."""
-    backup = Table(table.spark, path, table.schema, table.day_of)
+    backup = Table(table.spark, path, table.schema, table.partitioning)
+    table.settle()
     backup.create(table.read())
     return backup
 
 
-def _footprint(table: Table, keys: DataFrame) -> tuple[list[str], int]:
-    """In one pass: the folders that could hold these keys, and the size of the keys in bytes."""
-    size = F.zeroifnull(F.sum(row_bytes(keys)))
-    if table.day_of in keys.columns:
-        dates = F.collect_set(F.col(table.day_of).cast("date")).cast("array<string>")
-        total_bytes, days = keys.agg(size, dates).first()
-        folders = table.folders_of_days(days)
-    else:
-        total_bytes, folders = keys.agg(size).first()[0], table.folders()
-    return folders, total_bytes
+def _groups_of_small_files(table: Table, small_bytes: int) -> list[list[str]]:
+    sizes = {file: size for file in table.files() if (size := table.file_size(file)) < small_bytes}
+    progress = (stream.progress(sizes).values() for stream in ChangeStream.all_of(table))
+    gathered, groups = defaultdict(int), defaultdict(list)
+    for file, *states in zip(sizes, *progress):
+        kind = (file.rpartition("/")[0], *states)
+        groups[kind, gathered[kind] // (_GATHERED_SIZE * small_bytes)].append(file)
+        gathered[kind] += sizes[file]
+    return [group for group in groups.values() if len(group) > 1]
+
+
+def _in_spans(time: str, spans: Sequence[tuple[str, str]]) -> str:
+    """SQL that tests a wall time against ascending spans, by bisection."""
+    if not spans:
+        return "false"
+    if len(spans) == 1:
+        return f"{time} BETWEEN TIMESTAMP_NTZ '{spans[0][0]}' AND TIMESTAMP_NTZ '{spans[0][1]}'"
+    earlier, later = spans[: len(spans) // 2], spans[len(spans) // 2 :]
+    is_earlier = f"{time} < TIMESTAMP_NTZ '{later[0][0]}'"
+    return f"({is_earlier} AND {_in_spans(time, earlier)} OR NOT {is_earlier} AND {_in_spans(time, later)})"

@@ -6,7 +6,7 @@ from enum import Enum
 
 from pyspark.sql import DataFrame
 
-from playtrail.jobs.changes import absent_from, back_up, upsert
+from playtrail.jobs.changes import absent_from, back_up, footprint, upsert
 from playtrail.operators.keys import earliest_rows, lowest_row
 from playtrail.operators.reuse import cached
 from playtrail.plans.enrichment import as_events, enrich, localize, zoned_places
@@ -15,6 +15,7 @@ from playtrail.plans.locations import AddressIndex, specificity
 from playtrail.plans.records import project_logs_with_ip
 from playtrail.plans.unlocated import unknown_zone_ranges
 from playtrail.schemas import BOUNDS, EVENT_KEY, LANDING, LOG_FIELDS, PLACE
+from playtrail.sources.scratch import spill
 from playtrail.sources.tables import Batch, Table
 from playtrail.sources.warehouse import Warehouse
 
@@ -37,33 +38,44 @@ class EventMerge:
     """
 
     def __init__(
-        self, target: Table, ranges: DataFrame, *, keep: Keep = Keep.ALL, null_safe: bool = False
+        self,
+        target: Table,
+        ranges: DataFrame,
+        *,
+        hours: Table | None = None,
+        keep: Keep = Keep.ALL,
+        null_safe: bool = False,
     ) -> None:
+        """If the table ``hours`` exists, each run takes its times of day from it as it then is."""
         self.target = target
         # The columns that ``run`` needs.
         self.reads = LOG_FIELDS if keep is Keep.ALL else tuple(LANDING.names)
         self._places = zoned_places(ranges)
+        self._hours = hours
         self._keep = keep
         self._null_safe = null_safe
 
-    def run(self, logs: DataFrame, batch: Batch | None = None) -> None:
-        """Merge some logs. Given all of them, this is a full refresh that refills an emptied table.
+    def run(self, logs: DataFrame, batch: Batch | None = None) -> list[str]:
+        """Merge some logs, and return the table's new files. Given all logs, this is a full refresh.
 
         Only the days that they touch are read, and known events are dropped before the enrichment.
         """
-        if batch and self.target.holds(batch):
-            return
+        if self.target.holds(batch):
+            return []
         events = as_events(logs.select(*self.reads))
         unknown = absent_from(self.target, events, EVENT_KEY, null_safe=self._null_safe)
         placed = self._places.join(unknown, costly=unknown is not events)
         if self._keep is Keep.ALL:
-            self.target.append(localize(placed), batch)
-        elif self._keep is Keep.ONE:
+            return self._insert(placed, batch)
+        if self._keep is Keep.ONE:
             order = ("load_ltz", "log_file_name", "log_file_row_id", *specificity())
-            self.target.append(localize(lowest_row(placed, EVENT_KEY, *order, "ip_address")), batch)
-        else:
-            with cached(placed.select(*EVENT_KEY, "load_ltz", "ip_address", *PLACE)) as candidates:
-                self.target.append(localize(earliest_rows(candidates, EVENT_KEY, "load_ltz")), batch)
+            return self._insert(lowest_row(placed, EVENT_KEY, *order, "ip_address"), batch)
+        with cached(placed.select(*EVENT_KEY, "load_ltz", "ip_address", *PLACE)) as candidates:
+            return self._insert(earliest_rows(candidates, EVENT_KEY, "load_ltz"), batch)
+
+    def _insert(self, placed: DataFrame, batch: Batch | None) -> list[str]:
+        hours = self._hours.read() if self._hours and self._hours.exists() else None
+        return self.target.append(localize(placed, hours=hours), batch)
 
 
 def build_enhanced(
@@ -73,10 +85,15 @@ def build_enhanced(
 
     Raises ``FileExistsError`` if the table exists, unless asked to ``replace`` it.
     """
-    warehouse.enhanced.create(enrich(logs, ranges), replace=replace)
+    warehouse.enhanced.create(enrich(logs, ranges, hours=warehouse.hours()), replace=replace)
     warehouse.unknown_zones.create(unknown_zone_ranges(ranges), replace=True)
 
 
+def append_enhanced(logs: DataFrame, ranges: DataFrame, warehouse: Warehouse) -> None:
+    """Enrich logs under the warehouse's hour lookup, and add them all, known events too."""
+    warehouse.enhanced.append(enrich(logs, ranges, hours=warehouse.hours()))
+
+
 def build_from_records(
     records: DataFrame, ranges: DataFrame, warehouse: Warehouse, *, replace: bool = False
 ) -> None:
@@ -89,7 +106,7 @@ def merge_raw(warehouse: Warehouse, ranges: DataFrame) -> None:
     """A full refresh from the raw table. The merge makes several passes, but JSON is parsed once."""
     view = project_logs_with_ip(warehouse.raw.read())
     with cached(view.select(*LOG_FIELDS)) as logs:
-        EventMerge(warehouse.enhanced, ranges).run(logs)
+        EventMerge(warehouse.enhanced, ranges, hours=warehouse.time_of_day).run(logs)
 
 
 def rebuild_enhanced(logs: DataFrame, ranges: DataFrame, enhanced: Table, backup_path: str) -> Table:
@@ -107,9 +124,7 @@ def apply_location_updates(locations: Table, updates: DataFrame) -> None:
 
 def backfill(logs: DataFrame, ranges: DataFrame, enhanced: Table) -> DataFrame:
     """Insert the events that changed ranges can locate for the first time, and return them."""
-    before = enhanced.version()
-    EventMerge(enhanced, ranges, null_safe=True).run(logs)
-    return enhanced.appended_after(before)
+    return enhanced.read(EventMerge(enhanced, ranges, null_safe=True).run(logs))
 
 
 def relocate(logs: DataFrame, ranges: DataFrame, updates: DataFrame, enhanced: Table) -> None:
@@ -118,8 +133,11 @@ def relocate(logs: DataFrame, ranges: DataFrame, updates: DataFrame, enhanced: T
     ``ranges`` is the location table after the updates. Days without such rows are not rewritten.
     """
     changed = AddressIndex(updates)
-    folders = enhanced.folders_holding(lambda rows: changed.join(rows, "semi"))
-    kept = changed.join(enhanced.read(folders), "anti").drop("ip_int")
     affected = changed.join(as_events(logs.select(*LOG_FIELDS)), "semi")
-    corrected = localize(zoned_places(ranges).join(affected, costly=True))
-    enhanced.rewrite(kept.unionByName(corrected), folders)
+    corrected = spill(localize(zoned_places(ranges).join(affected, costly=True)))
+    enhanced.settle()
+    outdated = changed.join(enhanced.read(), "semi")
+    times = outdated.select("game_event_utc").union(corrected.select("game_event_utc"))
+    days = footprint(enhanced, times).partitions
+    kept = changed.join(enhanced.read(days), "anti").drop("ip_int")
+    enhanced.overwrite(kept.unionByName(corrected), days)

@@ -1,28 +1,30 @@
-"""Remove an account from the raw and enhanced layers, and test the merge with a throwaway one."""
+"""Remove an account from a warehouse, and test the merge with a throwaway one."""
 
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
-from functools import reduce
+from collections.abc import Mapping, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtrail.jobs.changes import delete_where
 from playtrail.jobs.enhancing import merge_raw
-from playtrail.operators.summaries import count_side_by_side
+from playtrail.operators.summaries import count_side_by_side, counts_around
 from playtrail.plans.files import without_lineage
 from playtrail.plans.records import project_logs
+from playtrail.sources.scratch import spill
 from playtrail.sources.warehouse import Warehouse
+from playtrail.streaming.live_tables import ActivitySpells, GameSessions, LastSeen
 
 
 def erase_account(warehouse: Warehouse, login: str) -> None:
     """Delete the raw records whose text contains the login anywhere, and its enhanced rows.
 
     The text match also catches mentions in other records and longer logins that contain this one.
-    The raw layer goes first, so that a refresh after a failure cannot bring the account back. The
-    old files stay on disk until the tables' ``superseded_folders`` are removed.
+    The raw layer goes first, so that a refresh after a failure cannot bring the account back. A warehouse
+    that is filled through its landing table needs ``forget_account``.
     """
     if not login:
         raise ValueError("an empty login would match every raw record")
@@ -30,17 +32,39 @@ def erase_account(warehouse: Warehouse, login: str) -> None:
     delete_where(warehouse.enhanced, F.col("gamer_name") == login)
 
 
-def erase_and_count(warehouse: Warehouse, login: str) -> DataFrame:
-    """Erase an account, and return each layer's rows per gamer before and after as evidence."""
-
-    def owners() -> DataFrame:
-        raw = project_logs(warehouse.raw.read()).selectExpr("'raw' AS layer", "user_login AS gamer_name")
-        enhanced = warehouse.enhanced.read().selectExpr("'enhanced' AS layer", "gamer_name")
-        return raw.unionByName(enhanced)
+def forget_account(warehouse: Warehouse, login: str) -> None:
+    """Erase an account from every table that names gamers, so that no stream or replay brings it back.
 
-    before = owners()
+    Sources go before the tables that are made from them, and streams carry on where they were. The staged
+    files, and each table's ``retired_path``, still hold the account until their owner removes them.
+    """
+    if not login:
+        raise ValueError("an empty login would match every raw record")
+    delete_where(warehouse.quarantine, F.col("raw_log").contains(login))
+    for table in (warehouse.landing, warehouse.archive):
+        delete_where(table, F.col("user_login") == login)
     erase_account(warehouse, login)
-    return count_side_by_side(["layer", "gamer_name"], rows_before=before, rows_after=owners())
+    for live in (GameSessions, ActivitySpells, LastSeen):
+        for table in live(warehouse).tables:
+            delete_where(table, F.col("gamer_name") == login)
+
+
+def gamers_by_layer(warehouse: Warehouse, layers: Sequence[str]) -> DataFrame:
+    """The ``layer`` and ``gamer_name`` of each row in some of 'raw', 'landing', 'enhanced' and 'sessions'."""
+    names = {
+        "raw": project_logs(warehouse.raw.read()).select("user_login"),
+        "landing": warehouse.landing.read().select("user_login"),
+        "enhanced": warehouse.enhanced.read().select("gamer_name"),
+        "sessions": warehouse.sessions.read().select("gamer_name"),
+    }
+    stacked = reduce(DataFrame.union, (names[layer].select(F.lit(layer), "*") for layer in layers))
+    return stacked.toDF("layer", "gamer_name")
+
+
+def erase_and_count(warehouse: Warehouse, login: str) -> DataFrame:
+    """Erase an account, and return each layer's rows per gamer before and after as evidence."""
+    owners = partial(gamers_by_layer, warehouse, ["raw", "enhanced"])
+    return counts_around(partial(erase_account, warehouse, login), owners, ["layer", "gamer_name"])
 
 
 def probe_merge(warehouse: Warehouse, ranges: DataFrame, record: Mapping[str, str]) -> DataFrame:
@@ -55,7 +79,7 @@ def probe_merge(warehouse: Warehouse, ranges: DataFrame, record: Mapping[str, st
         raw, enhanced = warehouse.raw.read(), warehouse.enhanced.read()
         own = enhanced.where(F.col("gamer_name") == login)
         counted = count_side_by_side([], raw_rows=raw, enhanced_rows=enhanced, fake_rows=own)
-        return counted.select(F.lit(stage).alias("stage"), "*")
+        return spill(counted.select(F.lit(stage).alias("stage"), "*"))
 
     stages = [counts("built")]
     warehouse.raw.append(without_lineage(warehouse.spark.sql("SELECT ? AS raw_log", [text])))

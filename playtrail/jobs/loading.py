@@ -5,11 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from playtrail.functions.clock import current_second
-from playtrail.operators.reuse import cached
-from playtrail.plans.files import accepted, check_raw, check_typed, describe_records, refused
-from playtrail.session import tuned_for_small_files
+from playtrail.plans.files import check_raw, check_typed, describe_records, refused
+from playtrail.sources.scratch import Spill
 from playtrail.sources.stage import Stage
 from playtrail.sources.tables import Batch, Table
 from playtrail.sources.warehouse import Warehouse
@@ -49,18 +49,22 @@ def load_named(stage: Stage, names: Sequence[str], warehouse: Warehouse) -> None
 def inspect_stage(stage: Stage, report: Table) -> DataFrame:
     """The stage's records, read in place. Its malformed files replace the rows of ``report``."""
     files = stage.read()
-    with tuned_for_small_files(stage.spark):
-        report.create(refused(check_raw(files)).hint("rebalance"), replace=True)
+    report.create(refused(check_raw(files)).hint("rebalance"), replace=True)
     return describe_records(files)
 
 
 def _load(
     candidates: DataFrame, target: Table, quarantine: Table, batch: Batch | None, strict: bool
 ) -> None:
-    # Opening small files is the costly part, so both outputs are served from one read.
-    with tuned_for_small_files(candidates.sparkSession), cached(candidates) as checked:
+    # Opening small files is the costly part, so one pass writes the rows for both tables.
+    is_refused = F.col("is_refused") == 1
+    checked = Spill(candidates.withColumn("is_refused", (F.col("reasons") != "").cast("int")), "is_refused")
+    try:
+        faults = refused(checked.rows.where(is_refused))
         if not strict:
-            quarantine.append(refused(checked).hint("rebalance"), batch)
-        elif fault := refused(checked).first():
+            quarantine.append(faults.hint("rebalance"), batch)
+        elif fault := faults.first():
             raise RefusedInput(f"{fault.log_file_name}, record {fault.log_file_row_id}: {fault.reason}")
-        target.append(accepted(checked).withColumn("load_ltz", current_second()), batch)
+        target.append(checked.rows.where(~is_refused).withColumn("load_ltz", current_second()), batch)
+    finally:
+        checked.remove()

@@ -5,14 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from playtrail.jobs.enhancing import merge_raw
-from playtrail.jobs.loading import load_raw
-from playtrail.jobs.run_log import run_logged
-from playtrail.operators.summaries import count_side_by_side
-from playtrail.plans.enrichment import enrich
+from playtrail.jobs.run_log import TaskRun
+from playtrail.operators.summaries import counts_around
 from playtrail.plans.operations import BY_HAND, LOAD_TASK, MERGE_TASK
-from playtrail.plans.quality import layer_counts
-from playtrail.plans.records import project_logs_with_ip
-from playtrail.schemas import ENHANCED, TEXT, schema_of
 from playtrail.sources.stage import Stage
 from playtrail.sources.warehouse import Warehouse
 from playtrail.streaming.loaders import landing_loader, raw_loader
@@ -25,28 +20,20 @@ def load_then_merge(
 
     Both steps are logged in the warehouse's ``task_runs`` under the given trigger.
     """
-    load_run = run_logged(warehouse, LOAD_TASK, lambda: raw_loader(stage, warehouse).catch_up(), trigger)
-    run_logged(warehouse, MERGE_TASK, lambda: merge_raw(warehouse, ranges), trigger, load_run)
+    with TaskRun(warehouse, LOAD_TASK, trigger) as load:
+        raw_loader(stage, warehouse).job.catch_up()
+    with TaskRun(warehouse, MERGE_TASK, trigger, after=load):
+        merge_raw(warehouse, ranges)
 
 
 def reload_landing(stage: Stage, warehouse: Warehouse) -> DataFrame:
-    """Empty the landing table and refill it from the stage; the rows per file before and after."""
-    landing = warehouse.landing
-    before = landing.read()
-    landing.truncate()
-    landing_loader(stage, warehouse).catch_up()
-    return count_side_by_side(["log_file_name"], rows_before=before, rows_after=landing.read())
+    """Empty the landing table and refill it from the stage; the rows per file before and after.
 
+    Its change streams begin anew, so the live tables rebuild themselves when they next run.
+    """
 
-def reconcile_stage(stage: Stage, ranges: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Take a stage through the layers of an empty warehouse, and count each layer per folder.
+    def reload() -> None:
+        warehouse.landing.truncate()
+        landing_loader(stage, warehouse).job.catch_up()
 
-    The enhanced rows keep their file's name here, so that they can be traced to their folder.
-    """
-    load_raw(stage.read(), warehouse)
-    raw = warehouse.raw.read()
-    view = project_logs_with_ip(raw)
-    traced = warehouse.table("enhanced/logs_traced", schema_of(ENHANCED, log_file_name=TEXT))
-    traced.create(enrich(view, ranges, "log_file_name"))
-    files = stage.list_files().withColumnRenamed("file_name", "log_file_name")
-    return layer_counts(files, raw, view, traced.read())
+    return counts_around(reload, warehouse.landing.read, ["log_file_name"])

@@ -2,42 +2,40 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from datetime import datetime, timezone
 
 from playtrail.plans.operations import FAILED, SUCCEEDED
 from playtrail.sources.warehouse import Warehouse
 
 
-def run_logged(
-    warehouse: Warehouse,
-    task_name: str,
-    task: Callable[[], None],
-    trigger: str,
-    parent_run_id: int | None = None,
-) -> int:
-    """Run a task, log its outcome and return its ``run_id``. A failure is logged and raised."""
-    log = warehouse.task_runs
-    started = datetime.now(timezone.utc)
-
-    def record(state: str, error_message: str | None = None) -> int:
-        run_id = log.version() + 1
-        log.append_row(
-            run_id=run_id,
-            parent_run_id=parent_run_id,
-            database_name=warehouse.root.rpartition("/")[2],
-            task_name=task_name,
-            scheduled_from=trigger,
-            state=state,
-            scheduled_time=started,
+def new_entry() -> tuple[int, datetime]:
+    """The id and time of a new entry in a log. The id counts microseconds, so the log need not be read."""
+    now = datetime.now(timezone.utc)
+    return round(now.timestamp() * 1_000_000), now
+
+
+class TaskRun:
+    """Logs the block that it guards in the warehouse's ``task_runs``. A failure is logged and raised."""
+
+    def __init__(self, warehouse: Warehouse, task_name: str, trigger: str, after: TaskRun | None = None):
+        self._warehouse, self._task_name, self._trigger, self._after = warehouse, task_name, trigger, after
+        self.id, self._started = new_entry()
+        self.state = SUCCEEDED
+
+    def __enter__(self) -> TaskRun:
+        return self
+
+    def __exit__(self, kind, error: BaseException | None, trace) -> None:
+        if error:
+            self.state = FAILED
+        self._warehouse.task_runs.append_row(
+            run_id=self.id,
+            parent_run_id=self._after and self._after.id,
+            database_name=self._warehouse.name,
+            task_name=self._task_name,
+            scheduled_from=self._trigger,
+            state=self.state,
+            scheduled_time=self._started,
             completed_time=datetime.now(timezone.utc),
-            error_message=error_message,
+            error_message=error and str(error),
         )
-        return run_id
-
-    try:
-        task()
-    except Exception as error:
-        record(FAILED, str(error))
-        raise
-    return record(SUCCEEDED)

@@ -13,25 +13,27 @@ from playtrail.sources.warehouse import Warehouse
 def publish_warehouse(warehouse: Warehouse, ranges: DataFrame | None = None) -> list[str]:
     """Publish the tables as views, along with the address functions. Returns the views' names.
 
-    A view shows its table as it is now; publish again to see later changes. Give ``ranges`` if the
+    A view shows its table as it is now; publish again after any change. Give ``ranges`` if the
     location table is kept outside the warehouse.
     """
     tables = (
         warehouse.raw,
         warehouse.landing,
+        warehouse.archive,
         warehouse.quarantine,
         warehouse.locations,
         warehouse.enhanced,
         warehouse.unknown_zones,
         warehouse.sessions,
         warehouse.task_runs,
+        warehouse.pipe_polls,
         warehouse.consumed_files,
     )
     views = {table.name: table.read() for table in tables}
     if ranges is not None:
         views[warehouse.locations.name] = ranges
     views["logs"] = project_logs_with_ip(views[warehouse.raw.name])
-    views["time_of_day"] = time_of_day_lookup(warehouse.spark)
+    views["time_of_day"] = warehouse.hours() or time_of_day_lookup(warehouse.spark)
     for name, rows in views.items():
         publish_view(rows, name)
     register_sql_functions(warehouse.spark)

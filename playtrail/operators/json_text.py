@@ -2,11 +2,22 @@
 
 from __future__ import annotations
 
+import json
+import re
+from array import array
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from playtrail.operators.batches import bounded_batches
 from playtrail.operators.reuse import with_columns_once
 
+_ELEMENTS = pa.schema({"name": pa.string(), "position": pa.int64(), "element": pa.string()})
+_PUNCTUATION = re.compile(r"[ \t\n\r]*([\[,\]]?)[ \t\n\r]*")
+
 
 def with_parsed_json(rows: DataFrame, text: str, parsed: str, as_type: str = "variant") -> DataFrame:
     """Add the one JSON value that column ``text`` holds; null if it holds anything else.
@@ -24,3 +35,56 @@ def with_parsed_json(rows: DataFrame, text: str, parsed: str, as_type: str = "va
         .withColumn(parsed, F.when(intact, F.try_variant_get("_sealed", "$[0]", as_type)))
         .drop("_sealed")
     )
+
+
+def split_arrays(rows: DataFrame, name: str, text: str) -> DataFrame:
+    """A row of ``name``, ``position`` from 1, and ``element`` for each element of each JSON array.
+
+    An element keeps its very text, and an array may be of any size. Spark's own functions offer neither:
+    they print numbers anew, and hold an array in one value of limited size. A text that is not exactly one
+    array, or in which an object repeats a key, gives a single row at position 0 without an element.
+    """
+
+    def elements(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in batches:
+            for key, cell in zip(batch[0].to_pylist(), batch[1]):
+                whole = cell.as_py()
+                try:
+                    edges = _element_edges(whole)
+                except (ValueError, RecursionError):
+                    yield key, 0, None
+                    continue
+                for position, (start, end) in enumerate(zip(edges[0::2], edges[1::2]), 1):
+                    yield key, position, whole[start:end]
+
+    return rows.select(name, F.make_valid_utf8(text).alias(text)).mapInArrow(
+        lambda batches: bounded_batches(elements(batches), _ELEMENTS), from_arrow_schema(_ELEMENTS)
+    )
+
+
+def _element_edges(text: str) -> array:
+    """The start and end of each element in turn. Raises ``ValueError`` unless the text is one array."""
+    decoder = json.JSONDecoder(
+        object_pairs_hook=_require_distinct_keys, parse_constant=_refuse, parse_int=len, parse_float=len
+    )
+    edges, sign = array("q"), _PUNCTUATION.match(text)
+    if sign[1] != "[":
+        _refuse("anything but an array")
+    if text.startswith("]", sign.end()):
+        sign = _PUNCTUATION.match(text, sign.end())
+    while sign[1] == ("," if edges else "["):
+        _, end = decoder.raw_decode(text, sign.end())
+        edges.extend((sign.end(), end))
+        sign = _PUNCTUATION.match(text, end)
+    if sign[1] != "]" or sign.end() != len(text):
+        _refuse("text after an element")
+    return edges
+
+
+def _require_distinct_keys(pairs: list[tuple]) -> None:
+    if len(dict(pairs)) < len(pairs):
+        _refuse("a repeated key")
+
+
+def _refuse(what: str) -> None:
+    raise ValueError(f"{what} is not allowed")

@@ -10,9 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtrail.functions.clock import day_name, is_known_zone, time_of_day, to_local_time
+from playtrail.operators.joins import lookup_join
 from playtrail.operators.keys import new_rows
 from playtrail.plans.locations import AddressIndex
 from playtrail.schemas import ENHANCED, EVENT_KEY, LOG_FIELDS, PLACE
+from playtrail.sources.scratch import spill
+
+_PREVIEW_GROWTH = 100
+_LARGEST_PREVIEW_SLICE = 1_000_000
 
 _EVENT_NAMES = {
     "user_login": "gamer_name",
@@ -36,22 +41,45 @@ def zoned_places(ranges: DataFrame) -> AddressIndex:
     return AddressIndex(ranges.where(is_known_zone(ranges.sparkSession, "timezone")), *PLACE)
 
 
-def localize(placed: DataFrame, *extra: str) -> DataFrame:
-    """Placed events as rows of the enhanced table, followed by any ``extra`` columns of theirs."""
-    local, zone = F.col("game_event_ltz"), F.col("timezone")
-    return (
-        placed.withColumn("game_event_ltz", to_local_time(F.col("game_event_utc"), zone))
-        .withColumns({"gamer_ltz_name": zone, "dow_name": day_name(local), "tod_name": time_of_day(local)})
-        .select(*ENHANCED.names, *extra)
-    )
-
+def localize(placed: DataFrame, *extra: str, hours: DataFrame | None = None) -> DataFrame:
+    """Placed events as rows of the enhanced table, followed by any ``extra`` columns of theirs.
 
-def enrich(logs: DataFrame, ranges: DataFrame, *extra: str) -> DataFrame:
+    With a lookup of ``hours`` (``hour``, ``tod_name``), an event gets a row for each label of its local
+    hour there, and so none if there is none. Without it, the usual labels apply.
+    """
+    local, zone = F.col("game_event_ltz"), F.col("timezone")
+    timed = placed.withColumn("game_event_ltz", to_local_time(F.col("game_event_utc"), zone))
+    if hours is None:
+        labelled = timed.withColumn("tod_name", time_of_day(local))
+    else:
+        # With a key that could be null, the join would have every local time computed twice.
+        hour = F.coalesce(F.hour(local), F.lit(-1))
+        labelled = lookup_join(timed.withColumn("hour", hour), hours.select("hour", "tod_name"), ["hour"])
+    named = labelled.withColumns({"gamer_ltz_name": zone, "dow_name": day_name(local)})
+    return named.select(*ENHANCED.names, *extra)
+
+
+def enrich(logs: DataFrame, ranges: DataFrame, *extra: str, hours: DataFrame | None = None) -> DataFrame:
     """The rows of the enhanced table. While the ranges fit a broadcast, nothing is shuffled.
 
-    Events without a time, a range or a known zone are left out; ``enrichment_loss`` counts them.
+    Events without a time, a range or a known zone are left out; ``enrichment_loss`` counts them. Larger
+    ranges cost a first pass over the addresses of ``logs``, so pass only the logs that are wanted.
     """
-    return localize(zoned_places(ranges).join(as_events(logs)), *extra)
+    return localize(zoned_places(ranges).join(as_events(logs)), *extra, hours=hours)
+
+
+def preview(logs: DataFrame, ranges: DataFrame, rows: int) -> DataFrame:
+    """Any so many enriched events. Growing slices of the logs are tried until one gives enough."""
+    places, events = zoned_places(ranges), as_events(logs.select(*LOG_FIELDS))
+    size = _PREVIEW_GROWTH * rows
+    while not places.small and 0 < size <= _LARGEST_PREVIEW_SLICE:
+        piece = spill(events.limit(size))
+        shown = spill(localize(places.join(piece)).limit(rows))
+        if shown.count() == rows or piece.count() < size:
+            return shown
+        size *= _PREVIEW_GROWTH
+    # Behind a broadcast join, Spark itself stops reading once it has enough.
+    return localize(places.join(events)).limit(rows)
 
 
 def enrich_new(logs: DataFrame, ranges: DataFrame, enhanced: DataFrame) -> DataFrame:

@@ -7,15 +7,18 @@ from pyspark.sql import functions as F
 
 from playtrail.functions.records import json_field, json_kind
 from playtrail.operators.joins import salted_join
-from playtrail.operators.json_text import with_parsed_json
+from playtrail.operators.json_text import split_arrays, with_parsed_json
 from playtrail.operators.reuse import with_columns_once
 from playtrail.plans.records import record_field
-from playtrail.schemas import LANDING_WIDTHS, LOG_FIELDS
+from playtrail.schemas import LANDING_WIDTHS, LOG_FIELDS, RAW
 from playtrail.sources.scratch import spill
 
 LINEAGE = ("log_file_name", "log_file_row_id")
+# The position that stands for a file as a whole.
+WHOLE_FILE = 0
 
 MALFORMED_FILE = "malformed_file"
+UNREADABLE_RECORD = "unreadable_record"
 UNREADABLE_TIME = "unreadable_time"
 TOO_LONG = {
     "user_event": "long_event",
@@ -26,22 +29,12 @@ TOO_LONG = {
 
 
 def split_records(files: DataFrame) -> DataFrame:
-    """One parsed ``record`` per element of each file's array, with its file and position from 1.
+    """The text of each element of each file's array as ``raw_log``, with its file and position from 1.
 
-    A file that is not exactly one valid JSON array gives one row at position 0, without a record.
-    A file of zero bytes gives none.
+    A file that is not exactly one valid JSON array gives one row at position ``WHOLE_FILE``, without a
+    text. A file of zero bytes gives none.
     """
-    elements = F.coalesce("elements", F.array(F.lit(None).cast("variant")))
-    position = F.when(F.col("record").isNull(), 0).otherwise(F.col("index") + 1)
-    return (
-        _with_elements(files.where(F.col("file_text") != ""))
-        .select("file_name", F.posexplode(elements).alias("index", "record"))
-        .select(
-            F.col("file_name").alias("log_file_name"),
-            position.cast("long").alias("log_file_row_id"),
-            "record",
-        )
-    )
+    return split_arrays(files.where(F.col("file_text") != ""), "file_name", "file_text").toDF(*RAW.names)
 
 
 def without_lineage(records: DataFrame) -> DataFrame:
@@ -51,30 +44,28 @@ def without_lineage(records: DataFrame) -> DataFrame:
 
 def check_raw(files: DataFrame) -> DataFrame:
     """Candidate rows for the raw table. Only a malformed file has ``reasons`` to be refused."""
-    return split_records(files).select(
-        *LINEAGE,
-        F.to_json("record").alias("raw_log"),
-        _reasons({MALFORMED_FILE: F.col("record").isNull()}).alias("reasons"),
-    )
+    return split_records(files).withColumn("reasons", _reasons({MALFORMED_FILE: F.col("raw_log").isNull()}))
 
 
 def check_typed(files: DataFrame) -> DataFrame:
-    """Candidate rows for the landing table, with all ``reasons`` to refuse each of them.
+    """Candidate rows for the landing table; see ``check_records``."""
+    return check_records(split_records(files))
 
-    Refused rows keep their whole record in ``raw_log``.
-    """
+
+def check_records(records: DataFrame) -> DataFrame:
+    """Raw records as typed rows, with all ``reasons`` to refuse each. Refused ones keep their ``raw_log``."""
     has_time = json_field(F.col("record"), "datetime_iso8601").isNotNull()
+    is_record = F.col("raw_log").isNotNull()
     faults = {
-        MALFORMED_FILE: F.col("record").isNull(),
+        MALFORMED_FILE: ~is_record,
+        UNREADABLE_RECORD: is_record & F.col("record").isNull(),
         UNREADABLE_TIME: F.col("datetime_iso8601").isNull() & has_time,
-        **{reason: F.length(name) > LANDING_WIDTHS[name] for name, reason in TOO_LONG.items()},
+        **{reason: is_record & (F.length(name) > LANDING_WIDTHS[name]) for name, reason in TOO_LONG.items()},
     }
-    typed = with_columns_once(split_records(files), **{key: record_field(key) for key in LOG_FIELDS})
+    parsed = with_parsed_json(records, "raw_log", "record")
+    typed = with_columns_once(parsed, **{key: record_field(key) for key in LOG_FIELDS})
     return typed.withColumn("reasons", _reasons(faults)).select(
-        *LINEAGE,
-        *LOG_FIELDS,
-        F.when(F.col("reasons") != "", F.to_json("record")).alias("raw_log"),
-        "reasons",
+        *LINEAGE, *LOG_FIELDS, F.when(F.col("reasons") != "", F.col("raw_log")).alias("raw_log"), "reasons"
     )
 
 
@@ -92,14 +83,13 @@ def refused(checked: DataFrame) -> DataFrame:
 def describe_records(files: DataFrame) -> DataFrame:
     """Every element of the well-formed files as it is, with its JSON kind and number of keys."""
     return (
-        split_records(files)
-        .where(F.col("record").isNotNull())
+        with_parsed_json(split_records(files).where(F.col("raw_log").isNotNull()), "raw_log", "record")
         .withColumn("sql_type", F.schema_of_variant("record"))
         .select(
             *LINEAGE,
             json_kind(F.col("sql_type")).alias("json_kind"),
             F.array_size(F.map_keys(F.col("record").try_cast("map<string,variant>"))).alias("key_count"),
-            F.to_json("record").alias("raw_log"),
+            "raw_log",
         )
     )
 
@@ -109,24 +99,19 @@ def load_status(files: DataFrame, landed: DataFrame) -> DataFrame:
 
     Files are judged before the join, so their texts are never shuffled.
     """
-    content = (
-        F.when((F.col("file_text") == "") | (F.array_size("elements") == 0), "empty")
-        .when(F.col("elements").isNull(), "malformed")
-        .otherwise("pending")
+    contents = split_records(files).groupBy(F.col("log_file_name").alias("file_name")).agg(
+        F.when(F.max("log_file_row_id") == WHOLE_FILE, "malformed").otherwise("pending").alias("content")
     )
     loads = landed.groupBy(F.col("log_file_name").alias("file_name")).agg(
         F.count("*").alias("landed_rows"), F.max("load_ltz").alias("last_loaded")
     )
+    status = F.coalesce(F.when(F.col("landed_rows") > 0, "loaded"), "content", F.lit("empty"))
     return (
-        _with_elements(files)
-        .select("file_name", content.alias("content"))
+        files.select("file_name")
+        .join(contents, "file_name", "left")
         .join(loads, "file_name", "left")
-        .select(
-            "file_name",
-            F.when(F.col("landed_rows") > 0, "loaded").otherwise(F.col("content")).alias("status"),
-            F.zeroifnull("landed_rows").alias("landed_rows"),
-            "last_loaded",
-        )
+        .withColumn("landed_rows", F.zeroifnull("landed_rows"))
+        .select("file_name", status.alias("status"), "landed_rows", "last_loaded")
     )
 
 
@@ -156,10 +141,6 @@ def repeated_files(files: DataFrame) -> DataFrame:
     )
 
 
-def _with_elements(files: DataFrame) -> DataFrame:
-    return with_parsed_json(files, "file_text", "elements", "array<variant>")
-
-
 def _reasons(faults: dict[str, Column]) -> Column:
     """The names of the faults that apply, joined by commas; empty for a sound row."""
     return F.concat_ws(",", *(F.when(applies, reason) for reason, applies in faults.items()))

@@ -60,6 +60,8 @@ class AddressIndex:
     def __init__(self, ranges: DataFrame, *columns: Column | str) -> None:
         """A match brings along the range's bounds and the given ``columns``."""
         self._ranges = RangeIndex(ranges.select(*BOUNDS, *columns), *BOUNDS, domain=(0, LAST_ADDRESS))
+        # Whether the ranges fit a broadcast.
+        self.small = self._ranges.small
 
     def join(self, rows: DataFrame, how: str = "inner", *, costly: bool = False) -> DataFrame:
         """Join rows to the ranges that hold their address, and add its number as ``ip_int``.
@@ -67,7 +69,7 @@ class AddressIndex:
         Rows that are ``costly`` to compute are saved first if the join would read them twice.
         """
         numbered = with_columns_once(rows.drop("ip_int"), ip_int=ipv4_to_long(F.col("ip_address")))
-        if costly and not self._ranges.small:
+        if costly and not self.small:
             numbered = spill(numbered)
         return self._ranges.join(numbered, "ip_int", how)
 

@@ -12,11 +12,14 @@ from playtrail.operators.joins import lookup_join, salted_join
 from playtrail.operators.json_text import with_parsed_json
 from playtrail.operators.sequences import collapse_runs
 
-# How the run log names the two tasks, their triggers and their outcomes.
+# How the run log names the tasks, their triggers and their outcomes.
 LOAD_TASK = "GET_NEW_FILES"
 MERGE_TASK = "LOAD_LOGS_ENHANCED"
+CHANGE_MERGE_TASK = "CDC_LOAD_LOGS_ENHANCED"
 ON_SCHEDULE, BY_HAND = "SCHEDULE", "EXECUTE TASK"
 SUCCEEDED, FAILED, SKIPPED = "SUCCEEDED", "FAILED", "SKIPPED"
+# How a poll names the states of a loader.
+RUNNING, PAUSED = "RUNNING", "PAUSED"
 
 _TASK = ("database_name", "task_name")
 _RUN_ORDER = ("scheduled_time", "run_id")
@@ -93,7 +96,7 @@ def read_polls(pipe_polls: DataFrame) -> DataFrame:
             typed_field(answer, "executionState", "string").alias("execution_state"),
             typed_field(answer, "pendingFileCount", "bigint").alias("pending_files"),
         )
-        .withColumn("is_running", F.col("execution_state").eqNullSafe("RUNNING").cast("int"))
+        .withColumn("is_running", F.col("execution_state").eqNullSafe(RUNNING).cast("int"))
     )
 
 

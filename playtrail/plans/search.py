@@ -32,15 +32,20 @@ def logins_containing(logs: DataFrame, fragment: str) -> DataFrame:
     return logs.where(mentions("user_login"))
 
 
+def could_be_at(utc: Column, weekday: str, time_of_day: str) -> Column:
+    """Whether a UTC time falls on a local weekday and time of day in any zone; a quarter of all do."""
+    first_hour, last_hour = TIMES_OF_DAY[time_of_day]
+    earliest = WEEKDAYS.index(weekday) * 24 + first_hour - _WIDEST_OFFSET
+    hours_after_earliest = F.pmod(hour_of_week(utc) - earliest, F.lit(WEEK_HOURS))
+    return hours_after_earliest <= last_hour - first_hour + 2 * _WIDEST_OFFSET
+
+
 def events_at(enhanced: DataFrame, weekday: str, time_of_day: str) -> DataFrame:
-    """The enhanced events of one local weekday and time of day.
+    """The enhanced events of one local weekday and one of the usual times of day.
 
-    The slot also narrows down the UTC hour of the week. When ``enhanced`` is computed on the fly,
-    that condition moves below the range join, and three quarters of the events are never located.
+    When ``enhanced`` is computed on the fly, ``could_be_at`` moves below the range join, and most events
+    are never located.
     """
-    first_hour, last_hour = TIMES_OF_DAY[time_of_day]
-    earliest = WEEKDAYS.index(weekday) * 24 + first_hour - _WIDEST_OFFSET
-    hours_after_earliest = F.pmod(hour_of_week(F.col("game_event_utc")) - earliest, F.lit(WEEK_HOURS))
-    possible = enhanced.where(hours_after_earliest <= last_hour - first_hour + 2 * _WIDEST_OFFSET)
+    possible = enhanced.where(could_be_at(F.col("game_event_utc"), weekday, time_of_day))
     in_slot = (F.col("dow_name") == weekday) & (F.col("tod_name") == time_of_day)
     return with_columns_once(possible, _in_slot=in_slot).where("_in_slot").drop("_in_slot")

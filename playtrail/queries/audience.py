@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from playtrail.plans import audience
+from playtrail.plans.search import could_be_at
 from playtrail.queries.common import ENRICHED_SQL, HOURS_SQL, enriched_logs, landed_logs
 from playtrail.sources.warehouse import Warehouse
 
@@ -17,8 +19,9 @@ _ACTIVE_DAYS_SQL = """(
 
 def saturday_evening_gamers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who plays early on Saturday evenings in their own time zone, and on how many Saturdays."""
-    gamers = audience.gamers_at(enriched_logs(spark, data_dir), "Sat", "Early evening")
-    return gamers.withColumnRenamed("days", "saturdays")
+    slot = ("Sat", "Early evening")
+    events = enriched_logs(spark, data_dir, could_be_at(F.col("datetime_iso8601"), *slot))
+    return audience.gamers_at(events, *slot).withColumnRenamed("days", "saturdays")
 
 
 SATURDAY_EVENING_GAMERS_SQL = f"""

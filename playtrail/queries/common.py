@@ -25,9 +25,9 @@ def ip_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "ip_locations")
 
 
-def enriched_logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landing table enriched on the fly, so a query pays only for the columns it uses."""
-    return enrich(landed_logs(spark, data_dir), ip_locations(spark, data_dir))
+def enriched_logs(spark: SparkSession, data_dir: str, wanted: Column | str = "true") -> DataFrame:
+    """The ``wanted`` landed rows enriched on the fly, so a query pays only for the columns it uses."""
+    return enrich(landed_logs(spark, data_dir).where(wanted), ip_locations(spark, data_dir))
 
 
 def landed_before(moment: datetime) -> Column:

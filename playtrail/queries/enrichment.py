@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from playtrail.jobs.enhancing import build_enhanced, build_from_records
 from playtrail.plans import local_time, unlocated
+from playtrail.plans.enrichment import preview
 from playtrail.plans.search import events_at
 from playtrail.queries.common import (
     ENHANCED_COLUMNS_SQL,
@@ -46,7 +47,7 @@ BUILD_ENHANCED_FROM_RAW_SQL = f"SELECT {ENHANCED_COLUMNS_SQL} FROM {ENRICHED_RAW
 
 def preview_enhanced(spark: SparkSession, data_dir: str, rows: int = 10) -> DataFrame:
     """Any few enriched events, for a quick look."""
-    return enriched_logs(spark, data_dir).limit(rows)
+    return preview(landed_logs(spark, data_dir), ip_locations(spark, data_dir), rows)
 
 
 def filter_gamer_events(
@@ -57,8 +58,8 @@ def filter_gamer_events(
     name_suffix: str = "wyrm",
 ) -> DataFrame:
     """The enriched events of chosen gamers on one local weekday and time of day."""
-    events = events_at(enriched_logs(spark, data_dir), weekday, time_of_day)
-    return events.where(F.col("gamer_name").endswith(name_suffix))
+    events = enriched_logs(spark, data_dir, F.col("user_login").endswith(name_suffix))
+    return events_at(events, weekday, time_of_day)
 
 
 FILTER_GAMER_EVENTS_SQL = f"""
@@ -68,7 +69,8 @@ FILTER_GAMER_EVENTS_SQL = f"""
 
 def time_of_day_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the hour lookup; each of its labels with its hours and its number of events."""
-    lookup = Warehouse.scratch(spark).store("raw/time_of_day", local_time.time_of_day_lookup(spark))
+    lookup = Warehouse.scratch(spark).time_of_day
+    lookup.create(local_time.time_of_day_lookup(spark))
     return local_time.events_per_label(enriched_logs(spark, data_dir), lookup.read())
 
 

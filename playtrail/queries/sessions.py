@@ -61,7 +61,8 @@ SESSION_LENGTH_BUCKETS_SQL = f"""
 
 def session_length_by_time_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long sessions last, by the local time of day at which they begin."""
-    return sessions.lengths_by_time_of_day(_sessions(spark, data_dir), enriched_logs(spark, data_dir))
+    logins = enriched_logs(spark, data_dir, "user_event = 'login'")
+    return sessions.lengths_by_time_of_day(_sessions(spark, data_dir), logins)
 
 
 SESSION_LENGTH_BY_TIME_OF_DAY_SQL = f"""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql.types import (
     DataType,
+    IntegerType,
     LongType,
     StringType,
     StructField,
@@ -80,6 +81,10 @@ SESSIONS = schema_of(
 
 CONSUMED_FILES = schema_of(log_file_name=TEXT, consumed_at=INSTANT)
 
+TIME_OF_DAY = schema_of(hour=IntegerType(), tod_name=TEXT)
+
+PIPE_POLLS = schema_of(poll_id=NUMBER, pipe_name=TEXT, polled_at=INSTANT, pipe_status=TEXT)
+
 TASK_RUNS = schema_of(
     run_id=NUMBER,
     parent_run_id=NUMBER,

@@ -1,9 +1,8 @@
-"""Folders on any file system that Spark can reach, for bookkeeping files only."""
+"""Folders on any file system that Spark can reach."""
 
 from __future__ import annotations
 
 import re
-from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
@@ -13,20 +12,14 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
-def draft_name() -> str:
-    """A name for a folder that is still being written. The underscore hides it from Spark's readers."""
-    return f"_draft-{uuid4().hex}"
-
-
 class Folder:
     """A folder, reached through Hadoop's file system API with the session's own credentials.
 
-    Nothing here can delete or overwrite a file.
+    Entries are named by their path within it. Nothing here can delete or overwrite a file.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._jvm = spark._jvm
-        self._new_path = self._jvm.org.apache.hadoop.fs.Path
+        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
         given = self._new_path(str(path))
         self._system = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self.path: str = self._system.makeQualified(given).toString().rstrip("/")
@@ -39,16 +32,29 @@ class Folder:
         """Whether an entry, or by default the folder itself, exists."""
         return self._system.exists(self._entry(name))
 
-    def make(self) -> None:
-        """Create the folder unless it exists."""
-        if not self.exists():
-            self._system.mkdirs(self._entry(""))
+    def make(self, name: str = "") -> None:
+        """Create a subfolder, or by default the folder itself, unless it exists."""
+        if not self.exists(name):
+            self._system.mkdirs(self._entry(name))
 
     def names(self, subfolder: str = "") -> list[str]:
-        """The entries directly inside the folder or a subfolder; none if it does not exist."""
+        """The entries that Spark's readers see directly inside a subfolder; none if it does not exist."""
         if not self.exists(subfolder):
             return []
-        return [status.getPath().getName() for status in self._system.listStatus(self._entry(subfolder))]
+        names = (status.getPath().getName() for status in self._system.listStatus(self._entry(subfolder)))
+        return sorted(name for name in names if not name.startswith(("_", ".")))
+
+    def size(self, name: str) -> int:
+        """The bytes of a file."""
+        return self._system.getFileStatus(self._entry(name)).getLen()
+
+    def modified(self, name: str) -> int:
+        """When an entry last changed, in milliseconds since 1970."""
+        return self._system.getFileStatus(self._entry(name)).getModificationTime()
+
+    def set_modified(self, name: str, milliseconds: int) -> None:
+        """Give an entry another time of last change."""
+        self._system.setTimes(self._entry(name), milliseconds, -1)
 
     def read_text(self, name: str) -> str:
         """The content of a small file."""
@@ -58,20 +64,15 @@ class Folder:
         finally:
             stream.close()
 
-    def write_text(self, name: str, text: str) -> None:
-        """Create a small file, failing if it exists."""
-        stream = self._system.create(self._entry(name), False)
-        try:
-            stream.write(bytearray(text.encode()))
-        finally:
-            stream.close()
+    def touch(self, name: str) -> None:
+        """Create an empty file, failing if it exists."""
+        self._system.create(self._entry(name), False).close()
 
-    def rename(self, old: str, new: str) -> None:
-        """Give an entry a name that is still free."""
-        renamed = not self.exists(new) and self._system.rename(self._entry(old), self._entry(new))
-        # If a folder took the name in between, Hadoop moves the entry into it and reports success.
-        if not renamed or self.exists(f"{new}/{old}"):
-            raise FileExistsError(f"another writer has taken {self.child(new)}")
+    def move(self, old: str, new: str) -> None:
+        """Give an entry a path that is still free."""
+        self.make(new.rpartition("/")[0])
+        if self.exists(new) or not self._system.rename(self._entry(old), self._entry(new)):
+            raise FileExistsError(f"cannot move {self.child(old)} to {self.child(new)}")
 
     def _entry(self, name: str):
         return self._new_path(self.child(name))

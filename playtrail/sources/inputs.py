@@ -4,7 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playtrail.schemas import CONSUMED_FILES, INSTANT, LANDING, LOCATIONS, NUMBER, TASK_RUNS, TEXT, schema_of
+from playtrail.schemas import (
+    CONSUMED_FILES,
+    INSTANT,
+    LANDING,
+    LOCATIONS,
+    NUMBER,
+    PIPE_POLLS,
+    TASK_RUNS,
+    TEXT,
+    schema_of,
+)
 
 INPUT_SCHEMAS = {
     "landed_logs": LANDING,
@@ -14,8 +24,11 @@ INPUT_SCHEMAS = {
     "ip_location_updates": LOCATIONS,
     "consumed_files": CONSUMED_FILES,
     "task_runs": TASK_RUNS,
-    "pipe_polls": schema_of(poll_id=NUMBER, pipe_name=TEXT, polled_at=INSTANT, pipe_status=TEXT),
+    "pipe_polls": PIPE_POLLS,
     "query_log": schema_of(query_id=NUMBER, start_time=INSTANT, user_name=TEXT, query_text=TEXT),
+    "log_repairs": schema_of(
+        repair_id=NUMBER, log_file_name=TEXT, log_file_row_id=NUMBER, repaired_at=INSTANT, repaired_text=TEXT
+    ),
 }
 
 

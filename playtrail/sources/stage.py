@@ -2,100 +2,120 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import os
+from collections.abc import Iterator, Sequence
 from urllib.parse import quote
 
 from pyarrow import RecordBatch, compute, fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import BinaryType
 
-from playtrail.sources.folders import Folder, escape_glob
+from playtrail.operators.batches import bounded_batches
+from playtrail.schemas import TEXT, schema_of
+from playtrail.sources.folders import Folder
 
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+_CONTENTS = schema_of(file_name=TEXT, content=BinaryType())
 
 
 class Stage:
-    """Reads files whole, as ``file_name`` (relative to the stage) and ``file_text``.
+    """Lists and reads files on the executors, whatever they are called.
 
-    Files must appear complete and never change. As in every Spark file source, reads skip files of
-    zero bytes and names that begin with a dot or an underscore, so uploads can use those.
+    Spark's own file sources skip names that begin with a dot or an underscore and fail on a colon, so
+    tasks use Arrow's file systems instead. Files must appear complete and never change: upload them
+    elsewhere and rename them into the stage.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
-        self._folder = Folder(spark, path)
-        self.path = self._folder.path
+        self.path = Folder(spark, path).path
 
     @property
     def arrow_uri(self) -> str:
-        """The stage's address for Arrow's file systems, which Python tasks use to reach it."""
+        """The stage's address for Arrow's file systems."""
         return quote(self.path.replace("s3a://", "s3://", 1), safe=":/@")
 
-    def read(self, names: Sequence[str] | None = None) -> DataFrame:
-        """The whole stage, or only the named files. A folder names every file below it."""
-        paths = [self.path] if names is None else map(self._folder.child, dict.fromkeys(names))
-        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        return self._as_text(reader.load([escape_glob(path) for path in paths]))
-
-    def read_stream(self, files_per_batch: int) -> DataFrame:
-        """The files as they arrive. A query's checkpoint remembers the names it has seen."""
-        self._folder.make()
-        reader = self.spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-        # By default a file that is a week older than the newest one would never be loaded.
-        reader = reader.options(
-            recursiveFileLookup=True, maxFileAge="365000d", maxFilesPerTrigger=files_per_batch
-        )
-        return self._as_text(reader.load(escape_glob(self.path)))
-
-    def list_files(self, spread_depth: int = 2) -> DataFrame:
-        """Every file, empty and hidden ones too, with ``size_bytes`` and ``last_modified``.
+    def list_files(self, names: Sequence[str] = ("",), spread_depth: int = 2) -> DataFrame:
+        """The ``file_name``, ``size_bytes`` and ``last_modified`` of every file, or of the named ones.
 
-        Executors do the listing. The folders of the first ``spread_depth`` levels are dealt out
-        among tasks, which then list everything below them.
+        A folder names every file below it, and an unknown name is an error. The folders of the first
+        ``spread_depth`` levels are dealt out among tasks, which then list everything below them.
         """
-        entries = self.spark.sql(
-            "SELECT '' AS name, true AS is_folder, bigint(NULL) AS size, bigint(NULL) AS modified"
+        entries = self.spark.sql("SELECT 1").select(
+            F.explode(F.lit(list(dict.fromkeys(names))).cast("array<string>")).alias("name"),
+            *(F.lit(None).cast("long").alias(unknown) for unknown in ("size", "modified")),
         )
         schema, tasks = entries.schema, self.spark.sparkContext.defaultParallelism
         for _ in range(spread_depth):
-            entries = entries.mapInArrow(_folder_opener(self.arrow_uri, recursive=False), schema)
+            entries = entries.mapInArrow(_opener(self.arrow_uri, recursive=False), schema)
             entries = entries.repartition(tasks, "name")
-        return (
-            entries.mapInArrow(_folder_opener(self.arrow_uri, recursive=True), schema)
-            .where("NOT is_folder")
-            .select(
-                F.col("name").alias("file_name"),
-                F.col("size").alias("size_bytes"),
-                F.timestamp_seconds("modified").alias("last_modified"),
-            )
+        return entries.mapInArrow(_opener(self.arrow_uri, recursive=True), schema).select(
+            F.col("name").alias("file_name"),
+            F.col("size").alias("size_bytes"),
+            F.timestamp_seconds("modified").alias("last_modified"),
         )
 
-    def _as_text(self, files: DataFrame) -> DataFrame:
-        return files.select(
-            F.substr("path", F.lit(len(self.path) + 2)).alias("file_name"),
-            F.col("content").cast("string").alias("file_text"),
+    def read(self, names: Sequence[str] = ("",)) -> DataFrame:
+        """The ``file_name`` and whole ``file_text`` of every file, or of the named ones."""
+        return self.read_listed(self.list_files(names))
+
+    def read_listed(self, files: DataFrame) -> DataFrame:
+        """The same for the files of a listing, which are dealt out evenly whatever their folders."""
+        uri, schema = self.arrow_uri, to_arrow_schema(_CONTENTS)
+
+        def contents(batches: Iterator[RecordBatch]) -> Iterator[tuple[str, bytes]]:
+            system, root = fs.FileSystem.from_uri(uri)
+            for batch in batches:
+                for name in batch["file_name"].to_pylist():
+                    with system.open_input_stream(f"{root}/{name}", compression=None) as stream:
+                        yield name, stream.read()
+
+        tasks = max(self.spark.sparkContext.defaultParallelism, _shuffle_partitions(self.spark))
+        return (
+            files.select("file_name")
+            .repartition(tasks, "file_name")
+            .mapInArrow(lambda batches: bounded_batches(contents(batches), schema), _CONTENTS)
+            .select("file_name", F.col("content").cast("string").alias("file_text"))
         )
 
 
-def _folder_opener(uri: str, *, recursive: bool):
-    """A function over batches of entries that replaces each folder with what it contains."""
+def _shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions", "1"))
+
+
+def _opener(uri: str, *, recursive: bool):
+    """A function over batches of entries that replaces those without a size with what they stand for."""
 
-    def open_folders(batches):
+    def open_entries(batches: Iterator[RecordBatch]) -> Iterator[RecordBatch]:
         system, root = fs.FileSystem.from_uri(uri)
         for batch in batches:
-            yield batch.filter(compute.invert(batch["is_folder"]))
-            for name in batch["name"].filter(batch["is_folder"]).to_pylist():
-                folder = f"{root}/{name}" if name else root
-                selector = fs.FileSelector(folder, allow_not_found=True, recursive=recursive)
-                entries = [
-                    {
-                        "name": info.path[len(root) + 1 :],
-                        "is_folder": not info.is_file,
-                        "size": info.size,
-                        "modified": info.mtime_ns // 10**9 if info.is_file else None,
-                    }
-                    for info in system.get_file_info(selector)
-                ]
-                yield RecordBatch.from_pylist(entries, batch.schema)
-
-    return open_folders
+            yield batch.filter(compute.is_valid(batch["size"]))
+            names = batch["name"].filter(compute.is_null(batch["size"])).to_pylist()
+            found = (entry for name in names for entry in _walk(system, root, name, recursive))
+            yield from bounded_batches(found, batch.schema)
+
+    return open_entries
+
+
+def _walk(system: fs.FileSystem, root: str, name: str, recursive: bool) -> Iterator[tuple]:
+    own = system.get_file_info(f"{root}/{name}".rstrip("/"))
+    if own.type == fs.FileType.NotFound:
+        if name:
+            raise FileNotFoundError(f"the stage has no {name}")
+        return
+    for info in [own] if own.is_file else _children(system, own.path):
+        relative = info.path[len(root) + 1 :]
+        if info.is_file:
+            yield relative, info.size, info.mtime_ns // 10**9
+        elif info.type == fs.FileType.Directory:
+            yield from _walk(system, root, relative, True) if recursive else [(relative, None, None)]
+
+
+def _children(system: fs.FileSystem, folder: str) -> Iterator[fs.FileInfo]:
+    """A mounted folder is read entry by entry. Arrow offers no pages for the others."""
+    if isinstance(system, fs.LocalFileSystem):
+        with os.scandir(folder) as entries:
+            yield from (system.get_file_info(entry.path) for entry in entries)
+    else:
+        yield from system.get_file_info(fs.FileSelector(folder))

@@ -1,54 +1,67 @@
-"""Parquet tables that change in whole steps.
+"""Plain Parquet tables that change by write-then-swap.
 
-Plain Parquet cannot change rows, and a job that dies while overwriting a folder loses data. So
-every change is an ordinary Spark write to a new hidden folder, which one rename then publishes::
+A table's folder holds its current rows and no others, so any Parquet reader can read it. Spark cannot
+overwrite files that it is reading, and a job that dies while overwriting loses rows. So a change is
+first written beside the table, and then swapped for the files or partitions of the same names::
 
-    logs_enhanced/version=7/change=append/day=2024-03-18/part-00000.parquet
-    logs_enhanced/version=7/_contents.json
+    enhanced/logs_enhanced/day=2024-03-18/part-00000.parquet
+    enhanced/_logs_enhanced/ready/<change>/      written in full, and being swapped in
+    enhanced/_logs_enhanced/retired/<change>/    what the change replaced
 
-``_contents.json`` of the highest version names the folders that make up the table. Readers see a
-change completely or not at all, a table can be rewritten from itself, and no file is ever removed.
-A table takes one writer at a time, on a file system that renames folders atomically.
+The next writer finishes a swap that was interrupted. Nothing is ever deleted, so give ``retired`` an
+expiry. A table takes one writer at a time, on a file system with atomic renames.
 """
 
 from __future__ import annotations
 
-import json
-from collections import Counter
 from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
+from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from playtrail.functions.literals import sql_list
-from playtrail.schemas import NUMBER, TEXT, schema_of
 from playtrail.session import tuned_for_small_files
-from playtrail.sources.folders import Folder, draft_name, escape_glob
+from playtrail.sources.folders import Folder, escape_glob
 
-_CONTENTS = "_contents.json"
-_APPEND, _REWRITE = "append", "rewrite"
-_NO_DAY = "__HIVE_DEFAULT_PARTITION__"
+NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+
+# A change replaces either the table's folder, or the partitions or the files that it names.
+_WHOLE, _PARTITIONS, _FILES = "whole", "partitions", "files"
+
+Filter = Callable[[DataFrame], DataFrame]
 
 
 class Batch(NamedTuple):
-    """A micro-batch of a streaming query. A table takes each one at most once."""
+    """A micro-batch of a streaming query. Its change is named after it, and so is made only once."""
 
     query_id: str
     number: int
 
 
-@dataclass
-class _Contents:
-    version: int = 0
-    emptied_at: int = 0
-    folders: list[str] = field(default_factory=list)
-    last_batches: dict[str, int] = field(default_factory=dict)
+class Partitioning(NamedTuple):
+    """A partition column ``name``, whose ``value`` follows from a table's own ``column``."""
+
+    name: str
+    column: str
+    value: Callable[[Column], Column]
+
+    def folder(self) -> Column:
+        """The name of each row's partition."""
+        value = self.value(F.col(self.column)).cast("string")
+        return F.concat(F.lit(f"{self.name}="), F.coalesce(value, F.lit(NO_VALUE)))
 
-    def holds(self, batch: Batch | None) -> bool:
-        return batch is not None and batch.number <= self.last_batches.get(batch.query_id, -1)
+
+def by_day(column: str) -> Partitioning:
+    """One partition per date of a wall time."""
+    return Partitioning("day", column, lambda moment: moment.cast("date"))
+
+
+def by_hash(column: str, buckets: int) -> Partitioning:
+    """So many partitions that each hold a random share of a column's values."""
+    return Partitioning("bucket", column, lambda value: F.pmod(F.xxhash64(value), F.lit(buckets)))
 
 
 def conform_schema(rows: DataFrame, schema: StructType) -> DataFrame:
@@ -59,186 +72,190 @@ def conform_schema(rows: DataFrame, schema: StructType) -> DataFrame:
 
 
 class Table:
-    """A stored table with a declared schema. One that was never written reads as empty.
-
-    With ``day_of``, rows are kept in one folder per date of that column, so that a change reads
-    and rewrites only the days it concerns.
-    """
+    """A stored table with a declared schema. One that was never written reads as empty."""
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, day_of: str | None = None
+        self, spark: SparkSession, path: str, schema: StructType, partitioning: Partitioning | None = None
     ) -> None:
         self.spark = spark
         self.schema = schema
-        self.day_of = day_of
-        self._folder = Folder(spark, path)
-        self._latest_seen = 0
-        self.path = self._folder.path
-        self.name = self.path.rpartition("/")[2]
-
-    def version(self) -> int:
-        """How many changes the table has had; 0 if it does not exist."""
-        # Versions are consecutive, so after one listing it is enough to look for the next.
-        latest = self._latest_seen or max(self._versions(), default=0)
-        while self._folder.exists(f"version={latest + 1}"):
-            latest += 1
-        self._latest_seen = latest
-        return latest
-
-    def emptied_at(self) -> int:
-        """The version made by the last ``truncate``, or 0."""
-        return self._contents().emptied_at
-
-    def holds(self, batch: Batch) -> bool:
-        """Whether the table has already taken this micro-batch."""
-        return self._contents().holds(batch)
-
-    def folders(self, version: int | None = None) -> list[str]:
-        """The folders that make up the table now, or that did at an earlier version."""
-        return self._contents(version).folders
-
-    def folders_of_days(self, days: Collection[str]) -> list[str]:
-        """The folders of some dates, given as ISO text, and those of rows without a date."""
-        wanted = {*days, _NO_DAY}
-        return [folder for folder in self.folders() if _day_of(folder) in wanted]
-
-    def scattered_folders(self) -> list[str]:
-        """The folders that share their day with another; without days, all unless there is one."""
-        folders = self.folders()
-        per_day = Counter(map(_day_of, folders))
-        return [folder for folder in folders if per_day[_day_of(folder)] > 1]
-
-    def folders_holding(self, choose: Callable[[DataFrame], DataFrame]) -> list[str]:
-        """The folders with at least one row that the filter ``choose`` keeps."""
-        folders = self.folders()
-        if not folders:
-            return []
-        rows = self.read(folders).withColumn("_file", F.col("_metadata.file_path"))
-        depth = folders[0].count("/") + 1
-        folder = F.substring_index(F.substring_index("_file", "/", -depth - 1), "/", depth)
-        return [row[0] for row in choose(rows).select(folder).distinct().collect()]
-
-    def superseded_folders(self) -> list[str]:
-        """Paths of data that the table no longer uses, for a retention policy to remove."""
-        current = set(self.folders())
-        written = (
-            folder
-            for version in self._versions()
-            for change in (_APPEND, _REWRITE)
-            for folder in self._data_folders(f"version={version}/change={change}")
-        )
-        return [self._folder.child(folder) for folder in written if folder not in current]
-
-    def read(self, folders: Sequence[str] | None = None) -> DataFrame:
-        """The rows as they are now, or those of some ``folders``. Later changes don't show."""
-        folders = self.folders() if folders is None else folders
-        if not folders:
-            nulls = _one_row(self.spark, dict.fromkeys(self.schema.names))
-            return conform_schema(nulls, self.schema).limit(0)
-        paths = (escape_glob(self._folder.child(folder)) for folder in folders)
+        self.partitioning = partitioning
+        self.path = Folder(spark, path).path
+        parent, _, self.name = self.path.rpartition("/")
+        self._parent, self._work = Folder(spark, f"{parent}/"), f"_{self.name}"
+        self.retired_path = self._parent.child(f"{self._work}/retired")
+
+    def exists(self) -> bool:
+        """Whether the table has ever been written."""
+        return self._parent.exists(self.name)
+
+    def changed_at(self) -> int:
+        """When the table last changed, in milliseconds since 1970; 0 if it never did."""
+        retired = f"{self._work}/retired"
+        return self._parent.modified(retired) if self._parent.exists(retired) else 0
+
+    def state_path(self, name: str) -> str:
+        """A place for what a job remembers of these rows. It goes with them if all are replaced."""
+        return f"{self.path}/_state/{name}"
+
+    def reset_state(self, name: str) -> None:
+        """Retire what lies at a ``state_path``."""
+        if self._parent.exists(state := f"{self.name}/_state/{name}"):
+            self._parent.move(state, f"{self._work}/retired/{uuid4().hex}")
+
+    def files(self) -> list[str]:
+        """The table's data files, as paths within it."""
+        return self._files_in(self.name)
+
+    def file_size(self, file: str) -> int:
+        """The bytes of one of the ``files``."""
+        return self._parent.size(f"{self.name}/{file}")
+
+    def files_holding(self, choose: Filter) -> list[str]:
+        """The files with at least one row that ``choose`` keeps."""
+        return [row[0] for row in choose(self._with_file()).select("_file").distinct().collect()]
+
+    def read(self, parts: Collection[str] | None = None) -> DataFrame:
+        """All rows, or those of some partitions or files. Use them before these are next rewritten."""
+        entries = [self.name] if parts is None else (f"{self.name}/{part}" for part in parts)
+        paths = [escape_glob(self._parent.child(entry)) for entry in entries if self._parent.exists(entry)]
         with tuned_for_small_files(self.spark):
-            return self.spark.read.schema(self.schema).parquet(*paths)
-
-    def appended_after(self, version: int) -> DataFrame:
-        """The rows that were appended after a version."""
-        later = (f"version={n}/change={_APPEND}" for n in range(version + 1, self.version() + 1))
-        return self.read([folder for change in later for folder in self._data_folders(change)])
-
-    def read_stream(self, appended_after: int, initial_folders: Sequence[str] = ()) -> DataFrame:
-        """A stream of some folders and of all appends after a version; rows carry their ``version``."""
-        self._folder.make()
-        levels = {"version": NUMBER, "change": TEXT} | ({"day": TEXT} if self.day_of else {})
-        folder = " || '/' || ".join(f"'{level}=' || nvl(string({level}), '{_NO_DAY}')" for level in levels)
-        return (
-            self.spark.readStream.schema(schema_of(self.schema, **levels))
-            .option("basePath", self.path)
-            .parquet(escape_glob(self.path))
-            .where(
-                f"(version > {appended_after} AND change = '{_APPEND}')"
-                f" OR {folder} IN ({sql_list(initial_folders)})"
-            )
-            .drop("change", "day")
-        )
+            reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
+            return reader.parquet(*paths)
+
+    def holds(self, batch: Batch | None) -> bool:
+        """Finish any interrupted swap, and tell whether the table has taken this micro-batch."""
+        self.settle()
+        return batch is not None and self._parent.exists(f"{self._work}/retired/{_change_name(batch)}")
+
+    def settle(self) -> None:
+        """Finish any interrupted swap. A job that reads a table in order to change it does this first."""
+        for change in self._parent.names(f"{self._work}/ready"):
+            self._swap_in(change)
 
     def create(self, rows: DataFrame, *, replace: bool = False) -> None:
         """Store ``rows`` as the table, refusing to replace an existing one unless asked."""
-        if not self.version():
-            self.append(rows)
-        elif replace:
-            self.rewrite(rows)
-        else:
+        self.settle()
+        if self._parent.names(self.name) and not replace:
             raise FileExistsError(f"table {self.path} exists; pass replace=True to replace it")
+        self.overwrite(rows)
 
-    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Add rows, leaving the others untouched."""
-        self._write(rows, _APPEND, (), batch)
+    def append(self, rows: DataFrame, batch: Batch | None = None) -> list[str]:
+        """Add rows, leaving the others untouched. Returns the new files."""
+        if self.holds(batch):
+            return []
+        draft = self._draft(rows, _FILES)
+        added = self._files_in(draft)
+        self._publish(draft, batch)
+        return added
 
     def append_row(self, **values: object) -> None:
         """Add one row, such as an entry of a log."""
         self.append(_one_row(self.spark, values))
 
-    def rewrite(
-        self, rows: DataFrame, folders: Collection[str] | None = None, batch: Batch | None = None
+    def overwrite(
+        self, rows: DataFrame, partitions: Collection[str] | None = None, batch: Batch | None = None
     ) -> None:
-        """Put ``rows`` in the place of some folders, or of the whole table."""
-        self._write(rows, _REWRITE, set(self.folders() if folders is None else folders), batch)
+        """Put ``rows`` in the place of the whole table, or of ``partitions``, in which they must all lie."""
+        if self.holds(batch):
+            return
+        draft = self._draft(rows, _WHOLE if partitions is None else _PARTITIONS)
+        if partitions is not None:
+            if strays := set(self._parent.names(draft)) - set(partitions):
+                raise ValueError(f"rows lie outside the partitions to overwrite, in {sorted(strays)}")
+            for partition in partitions:
+                self._parent.make(f"{draft}/{partition}")
+        self._publish(draft, batch)
 
     def truncate(self) -> None:
-        """Empty the table. Loaders then forget which files they have put in it."""
-        contents = self._contents()
-        contents.folders, contents.emptied_at = [], contents.version + 1
-        self._publish(draft_name(), contents)
+        """Empty the table. Its loaders forget their files, and its change streams begin anew."""
+        self.overwrite(self.read([]))
 
-    def _write(
-        self, rows: DataFrame, change: str, outgoing: Collection[str], batch: Batch | None
-    ) -> None:
-        contents = self._contents()
-        if contents.holds(batch):
+    def rewrite_files(self, groups: Sequence[Sequence[str]], keep: Filter = lambda rows: rows) -> None:
+        """Replace each group of files with one that holds those of their rows that ``keep`` keeps.
+
+        It takes the name and age of the group's first file. Spark's file source knows files by those, so
+        a stream that had consumed the group sees nothing, and one that had not gets the rows that are left.
+        """
+        if not groups:
             return
-        draft = draft_name()
-        data = f"{draft}/change={change}"
-        rows = conform_schema(rows, self.schema)
-        if self.day_of:
-            # Rebalancing gathers quiet days into few files and splits busy days over many tasks.
-            by_day = rows.withColumn("day", F.col(self.day_of).cast("date")).hint("rebalance", "day")
-            with tuned_for_small_files(rows.sparkSession):
-                by_day.write.partitionBy("day").parquet(self._folder.child(data))
-        else:
-            rows.write.parquet(self._folder.child(data))
-
-        published = f"version={contents.version + 1}"
-        contents.folders = [
-            *(folder for folder in contents.folders if folder not in outgoing),
-            *(folder.replace(draft, published) for folder in self._data_folders(data)),
-        ]
-        if batch:
-            contents.last_batches[batch.query_id] = batch.number
-        self._publish(draft, contents)
-
-    def _publish(self, draft: str, contents: _Contents) -> None:
-        contents.version += 1
-        self._folder.write_text(f"{draft}/{_CONTENTS}", json.dumps(asdict(contents)))
-        self._folder.rename(draft, f"version={contents.version}")
-
-    def _data_folders(self, change: str) -> list[str]:
-        if not self.day_of:
-            return [change] if self._folder.exists(change) else []
-        return [f"{change}/{name}" for name in self._folder.names(change) if name.startswith("day=")]
-
-    def _versions(self) -> list[int]:
-        names = (name.partition("=") for name in self._folder.names())
-        return sorted(int(number) for word, _, number in names if word == "version")
-
-    def _contents(self, version: int | None = None) -> _Contents:
-        version = self.version() if version is None else version
-        if not version:
-            return _Contents()
-        return _Contents(**json.loads(self._folder.read_text(f"version={version}/{_CONTENTS}")))
+        numbers = [{"_file": file, "piece": number} for number, group in enumerate(groups) for file in group]
+        # The broadcast is a list that the session already holds.
+        pieces = F.broadcast(self.spark.createDataFrame(pa.Table.from_pylist(numbers)))
+        rows = keep(self._with_file([entry["_file"] for entry in numbers]).join(pieces, "_file"))
+        work = self._new_work()
+        gathered = rows.select(*self.schema.names, "piece").repartition(self._tasks(len(groups)), "piece")
+        self._sorted(gathered, "piece").write.partitionBy("piece").parquet(self._parent.child(f"{work}/_new"))
+        for number, (first, *others) in enumerate(groups):
+            for file in self._parent.names(piece := f"{work}/_new/piece={number}"):
+                self._parent.set_modified(f"{piece}/{file}", self._parent.modified(f"{self.name}/{first}"))
+                self._parent.move(f"{piece}/{file}", f"{work}/{_FILES}/{first}")
+            for file in (first, *others):
+                if not self._parent.exists(f"{work}/{_FILES}/{file}"):
+                    self._parent.touch(f"{work}/{_FILES}/{file}")
+        self._publish(f"{work}/{_FILES}")
+
+    def _tasks(self, files: int) -> int:
+        return min(files, int(self.spark.conf.get("spark.sql.shuffle.partitions")))
+
+    def _with_file(self, parts: Collection[str] | None = None) -> DataFrame:
+        file = F.substring_index("_metadata.file_path", "/", -2 if self.partitioning else -1)
+        return self.read(parts).withColumn("_file", file)
+
+    def _sorted(self, rows: DataFrame, partition: str) -> DataFrame:
+        return rows.sortWithinPartitions(partition, self.partitioning.column) if self.partitioning else rows
+
+    def _new_work(self) -> str:
+        return f"{self._work}/drafts/{uuid4().hex}"
+
+    def _draft(self, rows: DataFrame, kind: str) -> str:
+        draft = f"{self._new_work()}/{kind}"
+        rows, path = conform_schema(rows, self.schema), self._parent.child(draft)
+        if not self.partitioning:
+            rows.write.parquet(path)
+            return draft
+        name, column, value = self.partitioning
+        # Rebalancing gathers small partitions into one file each and splits large ones over many tasks.
+        placed = rows.withColumn(name, value(F.col(column))).hint("rebalance", name)
+        with tuned_for_small_files(rows.sparkSession):
+            self._sorted(placed, name).write.partitionBy(name).parquet(path)
+        return draft
+
+    def _publish(self, draft: str, batch: Batch | None = None) -> None:
+        change = _change_name(batch) if batch else uuid4().hex
+        self._parent.move(draft.rpartition("/")[0], f"{self._work}/ready/{change}")
+        self._swap_in(change)
+
+    def _swap_in(self, change: str) -> None:
+        """Move each entry of a change into the table, after its namesake has left. Empty ones only evict."""
+        ready = f"{self._work}/ready/{change}"
+        for kind in self._parent.names(ready):
+            list_entries = {_WHOLE: lambda _: [""], _PARTITIONS: self._parent.names, _FILES: self._files_in}
+            for entry in list_entries[kind](f"{ready}/{kind}"):
+                new, current, old, used = (
+                    f"{folder}/{entry}".rstrip("/")
+                    for folder in (f"{ready}/{kind}", self.name, f"{ready}/_replaced", f"{ready}/_used")
+                )
+                if self._parent.exists(current):
+                    self._parent.move(current, old)
+                has_content = self._parent.size(new) if kind == _FILES else self._parent.names(new)
+                self._parent.move(new, current if has_content else used)
+        if not self._parent.names(self.name):
+            # A file without rows tells other readers the schema.
+            holder = f"{self.path}/{self.partitioning.name}={NO_VALUE}" if self.partitioning else self.path
+            self.read([]).write.mode("append").parquet(holder)
+        self._parent.move(ready, f"{self._work}/retired/{change}")
+
+    def _files_in(self, folder: str) -> list[str]:
+        names = self._parent.names(folder)
+        if not self.partitioning:
+            return names
+        return [f"{name}/{file}" for name in names for file in self._parent.names(f"{folder}/{name}")]
+
+
+def _change_name(batch: Batch) -> str:
+    return f"{batch.query_id}-{batch.number}"
 
 
 def _one_row(spark: SparkSession, values: Mapping[str, object]) -> DataFrame:
     return spark.sql("SELECT 1").select(*(F.lit(value).alias(name) for name, value in values.items()))
-
-
-def _day_of(folder: str) -> str:
-    return folder.partition("/day=")[2]

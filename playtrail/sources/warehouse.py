@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from playtrail import schemas
+from playtrail.functions.clock import utc_date
 from playtrail.sources.scratch import scratch_folder
-from playtrail.sources.tables import Table
+from playtrail.sources.tables import Partitioning, Table, by_day
 
 
 class Warehouse:
@@ -18,25 +19,26 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = str(root).rstrip("/")
+        self.name = self.root.rpartition("/")[2]
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
         """A new, empty warehouse in shared scratch space."""
         return cls(spark, scratch_folder(spark, "warehouse"))
 
-    def table(self, name: str, schema: StructType, day_of: str | None = None) -> Table:
+    def table(self, name: str, schema: StructType, partitioning: Partitioning | None = None) -> Table:
         """The table ``<layer>/<name>``."""
-        return Table(self.spark, f"{self.root}/{name}", schema, day_of)
+        return Table(self.spark, f"{self.root}/{name}", schema, partitioning)
 
-    def store(self, name: str, rows: DataFrame, day_of: str | None = None) -> Table:
+    def store(self, name: str, rows: DataFrame) -> Table:
         """Create or replace the table ``<layer>/<name>`` from a query."""
-        table = self.table(name, rows.schema, day_of)
-        table.create(rows, replace=True)
+        table = self.table(name, rows.schema)
+        table.overwrite(rows)
         return table
 
-    def progress_folder(self, job: str) -> str:
-        """Where a streaming job remembers how far it has come."""
-        return f"{self.root}/progress/{job}"
+    def hours(self) -> DataFrame | None:
+        """The rows of ``time_of_day`` if this warehouse has such a table."""
+        return self.time_of_day.read() if self.time_of_day.exists() else None
 
     @cached_property
     def raw(self) -> Table:
@@ -48,6 +50,11 @@ class Warehouse:
         """Typed records with their file, position and time of loading."""
         return self.table("raw/landed_logs", schemas.LANDING)
 
+    @cached_property
+    def archive(self) -> Table:
+        """Old, consumed rows that have left the landing table."""
+        return self.table("raw/archived_logs", schemas.LANDING, Partitioning("day", "load_ltz", utc_date))
+
     @cached_property
     def quarantine(self) -> Table:
         """Files and records that a load refused, with the reason."""
@@ -58,10 +65,15 @@ class Warehouse:
         """The supplier's address ranges with their places."""
         return self.table("raw/ip_locations", schemas.LOCATIONS)
 
+    @cached_property
+    def time_of_day(self) -> Table:
+        """The ``tod_name`` of each local ``hour``. While it does not exist, the usual labels apply."""
+        return self.table("raw/time_of_day", schemas.TIME_OF_DAY)
+
     @cached_property
     def enhanced(self) -> Table:
         """Events with their place and local time."""
-        return self.table("enhanced/logs_enhanced", schemas.ENHANCED, day_of="game_event_utc")
+        return self.table("enhanced/logs_enhanced", schemas.ENHANCED, by_day("game_event_utc"))
 
     @cached_property
     def unknown_zones(self) -> Table:
@@ -71,13 +83,18 @@ class Warehouse:
     @cached_property
     def sessions(self) -> Table:
         """Play sessions, from login to logoff."""
-        return self.table("curated/game_sessions", schemas.SESSIONS, day_of="login_utc")
+        return self.table("curated/game_sessions", schemas.SESSIONS, by_day("login_utc"))
 
     @cached_property
     def task_runs(self) -> Table:
         """One row per run of a task, with its trigger and outcome."""
         return self.table("operations/task_runs", schemas.TASK_RUNS)
 
+    @cached_property
+    def pipe_polls(self) -> Table:
+        """What the standing loader answered each time it was asked how it is."""
+        return self.table("operations/pipe_polls", schemas.PIPE_POLLS)
+
     @cached_property
     def consumed_files(self) -> Table:
         """When the change merge took the landed rows of each file."""

@@ -1,57 +1,73 @@
-"""Change streams: a named cursor over the rows appended to a stored table."""
+"""Change streams: Spark's file source over a stored table, with its checkpoint as the only cursor."""
 
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from playtrail.sources.folders import Folder, draft_name
-from playtrail.sources.tables import Batch, Table
+from playtrail.sources.folders import Folder, escape_glob
+from playtrail.sources.tables import Table
 from playtrail.streaming.job import BatchHandler, StreamJob
 
+PENDING, IN_PROGRESS, CONSUMED = "pending", "in progress", "consumed"
+
+_STREAMS = "streams"
+
 
 class ChangeStream:
-    """Delivers each appended row once, to one consumer. Deletes and rewrites are not changes.
+    """Delivers each appended row once, to one consumer. Deletes and compactions are not changes.
 
-    The first use of ``path`` opens the stream, and later uses find its cursor there. It opens empty
-    unless ``with_existing`` asks for the rows that the table then holds too.
+    The first use of a ``name`` opens the stream, and later uses carry on from there. It opens empty unless
+    ``with_existing`` asks for the rows that the table then holds too. If the table is truncated or
+    replaced, the stream begins anew.
     """
 
-    def __init__(self, table: Table, path: str, *, with_existing: bool = False) -> None:
+    def __init__(self, table: Table, name: str, *, with_existing: bool = False) -> None:
         self.table = table
-        self._folder = Folder(table.spark, path)
-        if not self._folder.exists("opened"):
-            draft = draft_name()
-            self._folder.write_text(f"{draft}/at.json", json.dumps([table.version(), with_existing]))
-            self._folder.rename(draft, "opened")
-        self._opened_at, with_existing = json.loads(self._folder.read_text("opened/at.json"))
-        self._initial_folders = table.folders(self._opened_at) if with_existing else []
+        self._state = f"{_STREAMS}/{name}"
+        self._checkpoint = Folder(table.spark, table.state_path(self._state))
+        if not with_existing and not self._checkpoint.exists("metadata"):
+            self.consumer(lambda rows, batch: None).catch_up()
+
+    @classmethod
+    def all_of(cls, table: Table) -> list[ChangeStream]:
+        """The streams that have been opened on a table."""
+        names = Folder(table.spark, table.state_path(_STREAMS)).names()
+        return [cls(table, name, with_existing=True) for name in names]
+
+    def progress(self, files: Iterable[str]) -> dict[str, str]:
+        """How far the stream is with each of some of the table's files, by the checkpoint's own log."""
+        committed = max(map(int, self._checkpoint.names("commits")), default=-1)
+        depth, batches = 2 if self.table.partitioning else 1, {}
+        for log in sorted(self._checkpoint.names("sources/0"), key=lambda log: -int(log.split(".")[0])):
+            for entry in map(json.loads, self._checkpoint.read_text(f"sources/0/{log}").splitlines()[1:]):
+                batches["/".join(entry["path"].split("/")[-depth:])] = entry["batchId"]
+            if log.endswith(".compact"):
+                break
+        states = {file: CONSUMED if batch <= committed else IN_PROGRESS for file, batch in batches.items()}
+        return {file: states.get(file, PENDING) for file in files}
 
     def pending(self) -> DataFrame:
         """The rows that wait to be consumed. Looking does not consume them."""
-        consumed = [int(version) for version in self._folder.names("consumed")]
-        appended = self.table.appended_after(max([self._opened_at, *consumed]))
-        return appended if consumed else self.table.read(self._initial_folders).unionByName(appended)
+        states = self.progress(self.table.files())
+        return self.table.read([file for file, state in states.items() if state != CONSUMED])
 
     def has_data(self) -> bool:
         """Whether any row is pending."""
         return not self.pending().isEmpty()
 
+    def rewind(self) -> None:
+        """Make all rows that the table now holds pending again."""
+        self.table.reset_state(self._state)
+
     def consumer(self, handle: BatchHandler, columns: Sequence[str] = ()) -> StreamJob:
         """A job that hands all pending rows to ``handle``, and moves the cursor if that succeeds.
 
         Spark cannot prune the scan behind a micro-batch, so name the ``columns`` if few are needed.
         """
-
-        def consume(rows: DataFrame, batch: Batch) -> None:
-            newest = rows.agg(F.max("version")).first()[0]
-            if newest is not None and not self._folder.exists(f"consumed/{newest}"):
-                handle(rows.drop("version"), batch)
-                self._folder.write_text(f"consumed/{newest}", "")
-
-        rows = self.table.read_stream(self._opened_at, self._initial_folders)
-        rows = rows.select("version", *(columns or self.table.schema.names))
-        return StreamJob(rows, consume, self._folder.child("checkpoint"))
+        self._checkpoint.make()
+        reader = self.table.spark.readStream.schema(self.table.schema).option("recursiveFileLookup", True)
+        rows = reader.parquet(escape_glob(self.table.path)).select(*(columns or self.table.schema.names))
+        return StreamJob(rows, handle, self._checkpoint.path)

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import time
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from playtrail.session import tuned_for_small_files
@@ -14,7 +15,20 @@ from playtrail.sources.tables import Batch
 
 DEFAULT_INTERVAL = timedelta(minutes=5)
 
-BatchHandler = Callable[[DataFrame, Batch], None]
+BatchHandler = Callable[[DataFrame, Batch], object]
+
+
+def ticks(spark: SparkSession) -> DataFrame:
+    """A stream with one micro-batch per trigger, for a job that finds its input itself."""
+    return spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+
+
+def every(interval: timedelta) -> Iterator[None]:
+    """Yield at once and then once per interval; without delay if the caller took longer than that."""
+    while True:
+        due = time.monotonic() + interval.total_seconds()
+        yield
+        time.sleep(max(0.0, due - time.monotonic()))
 
 
 @dataclass(frozen=True)

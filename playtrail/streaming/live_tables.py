@@ -1,8 +1,8 @@
 """Curated tables that follow the landing table, however late and out of order its events come.
 
 Spark's state store can only forget what is behind a watermark, and here nothing ever is. So the
-stored table is the state: each micro-batch is folded into the rows it concerns, and the result is
-published together with the batch's number. Readers always find the table complete and current.
+stored table is the state: each micro-batch is folded into the rows it concerns, and only
+the partitions of those rows are read and rewritten.
 """
 
 from __future__ import annotations
@@ -16,17 +16,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from playtrail.functions.clock import DAY, duration
-from playtrail.jobs.changes import replace_rows
+from playtrail.jobs.changes import footprint, replace_rows
 from playtrail.operators.joins import lookup_join
 from playtrail.operators.reuse import cached
 from playtrail.plans import audience, gamers, sessions
 from playtrail.plans.enrichment import as_events, localize, zoned_places
 from playtrail.schemas import EVENT_FIELDS, INSTANT, LANDING, LOG_FIELDS, NUMBER, TEXT, WALL_TIME, schema_of
-from playtrail.sources.tables import Batch, Table
+from playtrail.sources.tables import NO_VALUE, Batch, Table, by_day, by_hash
 from playtrail.sources.warehouse import Warehouse
 from playtrail.streaming.changes import ChangeStream
 from playtrail.streaming.job import StreamJob
 
+# The tables that are looked up by gamer have this many partitions. It cannot change once they exist.
+GAMER_BUCKETS = 32
+
 HOURLY_ACTIVITY = schema_of(hour_utc=WALL_TIME, country=TEXT, events=NUMBER, logins=NUMBER)
 SESSION_EVENTS = schema_of(gamer_name=TEXT, game_event_utc=WALL_TIME, is_login=BooleanType())
 SPELLS = schema_of(gamer_name=TEXT, first_utc=WALL_TIME, last_utc=WALL_TIME, events=NUMBER)
@@ -44,25 +47,38 @@ LAST_SEEN = schema_of(
 
 
 class LiveTable(ABC):
-    """A stored ``table`` and the ``job`` that keeps it in step with the landing table."""
+    """A stored ``table`` and the ``job`` that keeps it in step with the landing table.
+
+    Whenever its stream of ``changes`` begins anew, because it was rewound or the landing table was
+    reloaded, the table is rebuilt from the rows that the landing table then holds.
+    """
 
     # The columns of the landing table that ``absorb`` needs.
     reads: Sequence[str] = EVENT_FIELDS
 
-    def __init__(self, warehouse: Warehouse, table: Table) -> None:
+    def __init__(self, warehouse: Warehouse, table: Table, *helpers: Table) -> None:
         self.table = table
-        self._warehouse = warehouse
+        # The table, and those in which it keeps what it needs between batches.
+        self.tables = (table, *helpers)
+        self.changes = ChangeStream(warehouse.landing, table.name, with_existing=True)
 
     def job(self) -> StreamJob:
         """The streaming job. After the table is truncated, it starts from the first landed row."""
-        progress = self._warehouse.progress_folder(f"{self.table.name}/{self.table.emptied_at()}")
-        changes = ChangeStream(self._warehouse.landing, progress, with_existing=True)
-        return changes.consumer(self.absorb, self.reads)
+        self.table.settle()
+        if not self.table.exists() or self.table.read().isEmpty():
+            self.changes.rewind()
+        return self.changes.consumer(self._on_batch, self.reads)
 
     @abstractmethod
     def absorb(self, landed: DataFrame, batch: Batch | None = None) -> None:
         """Fold newly landed rows into the table."""
 
+    def _on_batch(self, landed: DataFrame, batch: Batch) -> None:
+        for table in self.tables:
+            if not table.holds(batch) and batch.number == 0 and table.exists():
+                table.truncate()
+        self.absorb(landed, batch)
+
 
 class HourlyActivity(LiveTable):
     """Events and logins per UTC hour and country.
@@ -83,7 +99,7 @@ class HourlyActivity(LiveTable):
             .groupBy("hour_utc", "country")
             .agg(F.sum("events").alias("events"), F.sum("logins").alias("logins"))
         )
-        self.table.rewrite(totals, batch=batch)
+        self.table.overwrite(totals, batch=batch)
 
 
 class LastSeen(LiveTable):
@@ -91,17 +107,20 @@ class LastSeen(LiveTable):
 
     reads = LANDING.names
 
-    def __init__(self, warehouse: Warehouse) -> None:
-        table = warehouse.table("curated/gamer_last_seen", LAST_SEEN, day_of="last_seen_utc")
+    def __init__(self, warehouse: Warehouse, buckets: int = GAMER_BUCKETS) -> None:
+        table = warehouse.table("curated/gamer_last_seen", LAST_SEEN, by_hash("gamer_name", buckets))
         super().__init__(warehouse, table)
 
     def absorb(self, landed: DataFrame, batch: Batch | None = None) -> None:
         with cached(gamers.latest_sightings(gamers.event_sightings(landed))) as arrived:
             names = arrived.select("gamer_name")
-            known = lookup_join(self.table.read(), names, ["gamer_name"], "semi", selective=True)
-            with cached(known) as outdated:
-                current = gamers.latest_sightings(arrived.unionByName(outdated))
-                replace_rows(self.table, outdated.select("gamer_name", "last_seen_utc"), current, batch)
+            buckets, _, size = footprint(self.table, names)
+            outdated, others = (
+                lookup_join(self.table.read(buckets), names, ["gamer_name"], how, right_bytes=size)
+                for how in ("semi", "anti")
+            )
+            current = gamers.latest_sightings(arrived.unionByName(outdated))
+            self.table.overwrite(others.unionByName(current), buckets, batch)
 
 
 class ActivitySpells(LiveTable):
@@ -109,11 +128,11 @@ class ActivitySpells(LiveTable):
 
     A batch reopens only the spells that reach a day on which it has events of the same gamer. Spells
     are ``filed_under`` their start, and the few that last over a day under no date, so the batch
-    finds them all in the folders around its own days and the dateless one.
+    finds them all in the partitions around its own days and the dateless one.
     """
 
     def __init__(self, warehouse: Warehouse, gap: timedelta = sessions.SPELL_GAP) -> None:
-        table = warehouse.table("curated/activity_spells", _FILED_SPELLS, day_of="filed_under")
+        table = warehouse.table("curated/activity_spells", _FILED_SPELLS, by_day("filed_under"))
         super().__init__(warehouse, table)
         self._gap = gap
 
@@ -128,12 +147,12 @@ class ActivitySpells(LiveTable):
             replace_rows(self.table, reopened.select("first_utc", "gamer_name", "filed_under"), filed, batch)
 
     def _stored_around(self, arrived: DataFrame) -> DataFrame:
-        """The folders in which a spell within reach of the arrived events could be filed."""
+        """The partitions in which a spell within reach of the arrived events could be filed."""
         moment, gap = F.col("first_utc"), duration(self._gap)
         earliest, latest = (F.unix_date(t.cast("date")) for t in (moment - gap - duration(DAY), moment + gap))
         days = arrived.select(F.explode(F.sequence(earliest, latest)).alias("day"))
         around = days.agg(F.collect_set(F.date_from_unix_date("day")).cast("array<string>")).first()[0]
-        return self.table.read(self.table.folders_of_days(around))
+        return self.table.read([f"day={day}" for day in (*around, NO_VALUE)])
 
 
 class GameSessions(LiveTable):
@@ -141,31 +160,35 @@ class GameSessions(LiveTable):
 
     All logins and logoffs, paired or not, are kept in ``events``. A login's session can only change
     if the login or its successor is new. To find the neighbours of the new events, a batch needs
-    its gamers' events on the days it touches, and only the first and last of each other day.
+    its gamers' events on the days it touches, and only the first and last of each other day. Those
+    are kept in ``daily_ends``, by gamer.
     """
 
-    def __init__(self, warehouse: Warehouse) -> None:
-        super().__init__(warehouse, warehouse.sessions)
-        self.events = warehouse.table("curated/session_events", SESSION_EVENTS)
+    def __init__(self, warehouse: Warehouse, buckets: int = GAMER_BUCKETS) -> None:
+        by_gamer = by_hash("gamer_name", buckets)
+        self.events = warehouse.table("curated/session_events", SESSION_EVENTS, by_day("game_event_utc"))
+        self.daily_ends = warehouse.table("curated/session_daily_ends", SESSION_EVENTS, by_gamer)
+        super().__init__(warehouse, warehouse.sessions, self.events, self.daily_ends)
 
     def absorb(self, landed: DataFrame, batch: Batch | None = None) -> None:
         with cached(sessions.session_events(landed)) as arrived:
-            linked = sessions.link_events(self._with_context(arrived))
+            linked = sessions.link_events(self.with_context(arrived))
             with cached(linked.where("is_login AND (is_new OR following.is_new)")) as changed:
                 logins = changed.selectExpr("gamer_name", "game_event_utc AS login_utc")
                 replace_rows(self.table, logins, sessions.sessions_of(changed), batch)
-            self.events.append(arrived.hint("rebalance"), batch)
+            self.events.append(arrived, batch)
+            self.daily_ends.append(_daily_ends(arrived), batch)
 
-    def _with_context(self, arrived: DataFrame) -> DataFrame:
+    def with_context(self, arrived: DataFrame) -> DataFrame:
         """The arrived events, marked ``is_new``, among all stored ones that could be next to them."""
-        event = F.struct("game_event_utc", "is_login")
-        day = F.col("game_event_utc").cast("date")
-        context = (
-            _with_touched_days(self.events.read(), arrived, "game_event_utc")
-            .groupBy("gamer_name", day, F.when(F.array_contains("touched_days", day), event))
-            .agg(F.array(F.min(event), F.max(event)).alias("ends"))
-            .select("gamer_name", F.inline("ends"), F.lit(False).alias("is_new"))
-        )
+        names = arrived.select("gamer_name").distinct()
+        buckets, _, size = footprint(self.daily_ends, names)
+        ends = self.daily_ends.read(buckets)
+        far = lookup_join(ends, names, ["gamer_name"], "semi", right_bytes=size, selective=True)
+        same_days = self.events.read(footprint(self.events, arrived).partitions)
+        near = _with_touched_days(same_days, arrived, "game_event_utc")
+        near = near.where(F.array_contains("touched_days", F.col("game_event_utc").cast("date")))
+        context = far.unionByName(near.drop("touched_days")).withColumn("is_new", F.lit(False))
         return (
             arrived.withColumn("is_new", F.lit(True))
             .unionByName(context)
@@ -174,6 +197,16 @@ class GameSessions(LiveTable):
         )
 
 
+def _daily_ends(events: DataFrame) -> DataFrame:
+    """Each gamer's first and last of some session events on each day."""
+    event = F.struct("game_event_utc", "is_login")
+    return (
+        events.groupBy("gamer_name", F.col("game_event_utc").cast("date"))
+        .agg(F.array_distinct(F.array(F.min(event), F.max(event))).alias("ends"))
+        .select("gamer_name", F.inline("ends"))
+    )
+
+
 def _with_touched_days(stored: DataFrame, arrived: DataFrame, moment: str) -> DataFrame:
     """The stored rows of the gamers in a batch, each with that gamer's dates in the batch."""
     days = F.collect_set(F.col(moment).cast("date")).alias("touched_days")

@@ -1,55 +1,88 @@
 """Standing loaders that take each staged file once, as it arrives.
 
-Files are known by name. A loader's memory of them belongs to its table's current filling, so after
-the table is truncated a new loader takes every file again.
+Files are known by name, however old they are. The names lie in a table, and executors compare the stage
+with it, so no single machine has to remember them. That table belongs to the target's current rows: after
+the target is truncated, every file is taken again.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from functools import reduce
+from itertools import count
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from playtrail.jobs.changes import absent_from
 from playtrail.jobs.loading import load_raw, load_typed
-from playtrail.operators.reuse import cached
+from playtrail.schemas import TEXT, schema_of
 from playtrail.sources.stage import Stage
-from playtrail.sources.tables import Batch
+from playtrail.sources.tables import Batch, Table
 from playtrail.sources.warehouse import Warehouse
-from playtrail.streaming.job import StreamJob
+from playtrail.streaming.job import StreamJob, ticks
 
-# A larger backlog is worked off in several micro-batches.
-FILES_PER_BATCH = 200_000
+_NAMES = schema_of(file_name=TEXT)
 
 
-def raw_loader(stage: Stage, warehouse: Warehouse, files_per_batch: int = FILES_PER_BATCH) -> StreamJob:
-    """Appends the whole records of new files to the raw table."""
+def loaded_files_of(target: Table) -> Table:
+    """The table of the files that a loader has taken for ``target``."""
+    return Table(target.spark, target.state_path("loaded_files"), _NAMES)
 
-    def load(files: DataFrame, batch: Batch) -> None:
-        load_raw(files, warehouse, batch)
 
-    progress = warehouse.progress_folder(f"load_raw/{warehouse.raw.emptied_at()}")
-    return StreamJob(stage.read_stream(files_per_batch), load, progress)
+class FileLoader:
+    """Loads the files of a stage into ``target``; ``job`` does so once per micro-batch.
 
+    Files of which the ``filled_elsewhere`` tables hold rows count as loaded too.
+    """
 
-def landing_loader(
-    stage: Stage,
-    warehouse: Warehouse,
-    files_per_batch: int = FILES_PER_BATCH,
-    *,
-    skip_landed: bool = False,
-) -> StreamJob:
-    """Appends the typed records of new files to the landing table.
+    def __init__(
+        self,
+        stage: Stage,
+        target: Table,
+        load: Callable[[DataFrame, Batch], None],
+        filled_elsewhere: Sequence[Table] = (),
+    ) -> None:
+        self._stage, self._load, self._filled_elsewhere = stage, load, filled_elsewhere
+        self.loaded_files = loaded_files_of(target)
+        self._claimed = Table(target.spark, target.state_path("claimed_files"), _NAMES)
+        self.job = StreamJob(ticks(target.spark), self._take_waiting, target.state_path("loader"))
 
-    Use ``skip_landed`` to take over a table that something else has filled. Files that it already
-    names are then passed over, at the price of scanning that column in each micro-batch.
-    """
+    def waiting(self) -> DataFrame:
+        """The ``file_name`` of the staged files that have not been taken, empty and malformed ones too."""
+        landed = (
+            table.read().select(F.col("log_file_name").alias("file_name")).distinct()
+            for table in self._filled_elsewhere
+        )
+        taken = reduce(DataFrame.union, landed, self.loaded_files.read())
+        return self._stage.list_files().select("file_name").join(taken, "file_name", "anti")
 
-    def load(files: DataFrame, batch: Batch) -> None:
-        load_typed(files, warehouse, batch)
+    def _take_waiting(self, _: DataFrame, batch: Batch) -> None:
+        """Claim the waiting files before loading them, so that a retry first finishes the very same ones."""
+        for attempt in count():
+            claim = Batch(f"{batch.query_id}-{batch.number}", attempt)
+            is_retry = self._claimed.holds(claim)
+            if not self.loaded_files.holds(claim):
+                self._claimed.overwrite(self.waiting().hint("rebalance"), batch=claim)
+                files = self._claimed.read()
+                if is_retry or not files.isEmpty():
+                    self._load(self._stage.read_listed(files), claim)
+                    self.loaded_files.append(files, claim)
+            if not is_retry:
+                return
 
-    def load_waiting(files: DataFrame, batch: Batch) -> None:
-        with cached(files.withColumnRenamed("file_name", "log_file_name")) as offered:
-            waiting = absent_from(warehouse.landing, offered, ["log_file_name"])
-            load(waiting.withColumnRenamed("log_file_name", "file_name"), batch)
 
-    progress = warehouse.progress_folder(f"load_landing/{warehouse.landing.emptied_at()}")
-    return StreamJob(stage.read_stream(files_per_batch), load_waiting if skip_landed else load, progress)
+def raw_loader(stage: Stage, warehouse: Warehouse) -> FileLoader:
+    """Appends the whole records of new files to the raw table."""
+    return FileLoader(stage, warehouse.raw, lambda files, batch: load_raw(files, warehouse, batch))
+
+
+def landing_loader(stage: Stage, warehouse: Warehouse, *, skip_landed: bool = False) -> FileLoader:
+    """Appends the typed records of new files to the landing table.
+
+    Use ``skip_landed`` to take over a table that something else has filled. Files that it or its archive
+    names are then passed over, at the price of scanning that column in each micro-batch.
+    """
+    filled = (warehouse.landing, warehouse.archive) if skip_landed else ()
+    return FileLoader(
+        stage, warehouse.landing, lambda files, batch: load_typed(files, warehouse, batch), filled
+    )

@@ -2,27 +2,34 @@
 
 from __future__ import annotations
 
-import time
+import json
 from collections.abc import Iterator
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
 from playtrail.functions.clock import current_second
 from playtrail.jobs.enhancing import EventMerge, Keep
-from playtrail.plans.operations import FAILED, SKIPPED, SUCCEEDED
+from playtrail.jobs.run_log import TaskRun, new_entry
+from playtrail.plans.operations import CHANGE_MERGE_TASK, ON_SCHEDULE, PAUSED, RUNNING, SKIPPED
 from playtrail.schemas import NUMBER, TEXT, schema_of
 from playtrail.sources.stage import Stage
 from playtrail.sources.tables import Batch
 from playtrail.sources.warehouse import Warehouse
 from playtrail.streaming.changes import ChangeStream
-from playtrail.streaming.job import DEFAULT_INTERVAL
+from playtrail.streaming.job import DEFAULT_INTERVAL, every
 from playtrail.streaming.loaders import landing_loader
 
 MERGE_RUNS = schema_of(
-    run_number=IntegerType(), state=TEXT, pending_rows=NUMBER, inserted_rows=NUMBER, total_rows=NUMBER
+    run_number=IntegerType(),
+    run_id=NUMBER,
+    state=TEXT,
+    pending_rows=NUMBER,
+    inserted_rows=NUMBER,
+    total_rows=NUMBER,
+    target_changed_at=NUMBER,
 )
 
 
@@ -30,9 +37,9 @@ class ChangeMerge:
     """Enriches the landing table's pending rows and inserts their new events.
 
     There is no watermark: the enhanced table itself remembers the keys, so no event is too late.
-    ``keep`` and ``null_safe`` are those of ``EventMerge``. A new ``name`` starts from the first
-    landed row again, and with ``null_safe`` such a replay adds nothing. ``record_files`` keeps an
-    audit trail in the warehouse's ``consumed_files``.
+    ``keep`` and ``null_safe`` are those of ``EventMerge``. A new ``name``, or ``changes.rewind()``,
+    replays the rows that the landing table then holds, which with ``null_safe`` adds nothing.
+    ``record_files`` keeps an audit trail in the warehouse's ``consumed_files``.
     """
 
     def __init__(
@@ -45,63 +52,85 @@ class ChangeMerge:
         null_safe: bool = False,
         record_files: bool = False,
     ) -> None:
-        self._warehouse = warehouse
-        self.merge = EventMerge(warehouse.enhanced, ranges, keep=keep, null_safe=null_safe)
+        self._warehouse, self._record_files = warehouse, record_files
+        self._added_files: list[str] = []
+        self._last_run: dict | None = None
+        self.merge = EventMerge(
+            warehouse.enhanced, ranges, hours=warehouse.time_of_day, keep=keep, null_safe=null_safe
+        )
         self.run_log = warehouse.table(f"operations/{name}_runs", MERGE_RUNS)
-        self.changes = ChangeStream(warehouse.landing, warehouse.progress_folder(name), with_existing=True)
-        if record_files:
-            self.job = self.changes.consumer(self._merge_and_record)
-        else:
-            self.job = self.changes.consumer(self.merge.run, self.merge.reads)
-
-    def run_if_pending(self) -> str:
-        """Merge if any row is pending, log the run either way, and return its state."""
+        self.changes = ChangeStream(warehouse.landing, name, with_existing=True)
+        self.job = self.changes.consumer(self._merge_batch, () if record_files else self.merge.reads)
+
+    def run_if_pending(self, trigger: str = ON_SCHEDULE) -> str:
+        """Merge if any row is pending, and return the run's state. A failure is raised.
+
+        Every run goes into the warehouse's ``task_runs``, and its row counts into ``run_log``. The total
+        is carried over from the last run, and counted again only if another job has changed the table.
+        """
+        target, last = self.merge.target, self._last_run or self._last_logged()
+        target.settle()
+        is_unchanged = last["target_changed_at"] == target.changed_at()
+        total = last["total_rows"] if is_unchanged else target.read().count()
         pending_rows = self.changes.pending().count()
-        target = self.merge.target
-        before = target.version()
-        state = FAILED
+        run = TaskRun(self._warehouse, CHANGE_MERGE_TASK, trigger)
+        self._added_files = []
         try:
-            if pending_rows:
-                self.job.catch_up()
-            state = SUCCEEDED if pending_rows else SKIPPED
+            with run:
+                if pending_rows:
+                    self.job.catch_up()
+                else:
+                    run.state = SKIPPED
         finally:
-            self.run_log.append_row(
-                run_number=self.run_log.version() + 1,
-                state=state,
-                pending_rows=pending_rows,
-                inserted_rows=target.appended_after(before).count(),
-                total_rows=target.read().count(),
-            )
-        return state
+            inserted_rows = target.read(self._added_files).count() if self._added_files else 0
+            counts = (pending_rows, inserted_rows, total + inserted_rows, target.changed_at())
+            self._last_run = dict(zip(MERGE_RUNS.names, (last["run_number"] + 1, run.id, run.state, *counts)))
+            self.run_log.append_row(**self._last_run)
+        return run.state
 
     def run_every(self, interval: timedelta = DEFAULT_INTERVAL) -> Iterator[str]:
         """Call ``run_if_pending`` once per interval for as long as the states are iterated.
 
         ``job.start(interval)`` does the same work in the background, but logs no runs.
         """
-        while True:
-            next_run = time.monotonic() + interval.total_seconds()
-            yield self.run_if_pending()
-            time.sleep(max(0.0, next_run - time.monotonic()))
+        return (self.run_if_pending() for _ in every(interval))
 
-    def _merge_and_record(self, landed: DataFrame, batch: Batch) -> None:
-        self.merge.run(landed, batch)
-        files = landed.select("log_file_name").distinct().withColumn("consumed_at", current_second())
-        self._warehouse.consumed_files.append(files, batch)
+    def _last_logged(self) -> dict:
+        logged = self.run_log.read().orderBy(F.desc("run_number")).first() if self.run_log.exists() else None
+        return logged.asDict() if logged else dict.fromkeys(MERGE_RUNS.names, 0)
 
+    def _merge_batch(self, landed: DataFrame, batch: Batch) -> None:
+        self._added_files += self.merge.run(landed, batch)
+        if self._record_files:
+            files = landed.select("log_file_name").distinct().withColumn("consumed_at", current_second())
+            self._warehouse.consumed_files.append(files, batch)
 
-class ContinuousLoad:
-    """From arriving files to the enhanced table: the landing loader followed by the change merge."""
 
-    def __init__(self, stage: Stage, ranges: DataFrame, warehouse: Warehouse) -> None:
-        merge = ChangeMerge(warehouse, ranges, record_files=True)
-        self.jobs = (landing_loader(stage, warehouse), merge.job)
+class ContinuousLoad:
+    """From arriving files to the enhanced table: the landing loader followed by the change merge.
 
-    def start(self, interval: timedelta = DEFAULT_INTERVAL) -> list[StreamingQuery]:
-        """Run both stages side by side until their queries are stopped."""
-        return [job.start(interval) for job in self.jobs]
+    It reports on itself in the warehouse's ``pipe_polls`` and ``task_runs``. While it is ``paused``, the
+    loader takes no files, but is still polled, and the merge goes on.
+    """
 
-    def catch_up(self) -> None:
-        """Land all waiting files, merge them as a whole, and stop."""
-        for job in self.jobs:
-            job.catch_up()
+    def __init__(self, stage: Stage, ranges: DataFrame, warehouse: Warehouse) -> None:
+        self._warehouse = warehouse
+        self.loader = landing_loader(stage, warehouse)
+        self.merge = ChangeMerge(warehouse, ranges, record_files=True)
+        self.paused = False
+
+    def catch_up(self, trigger: str = ON_SCHEDULE) -> str:
+        """Land all waiting files, poll the loader, and merge as a whole. Returns the merge's state."""
+        if not self.paused:
+            self.loader.job.catch_up()
+        self.poll()
+        return self.merge.run_if_pending(trigger)
+
+    def poll(self) -> None:
+        """Record whether the loader is running, and how many files wait for it."""
+        state = PAUSED if self.paused else RUNNING
+        answer = json.dumps({"executionState": state, "pendingFileCount": self.loader.waiting().count()})
+        poll_id, now = new_entry()
+        self._warehouse.pipe_polls.append_row(
+            poll_id=poll_id, pipe_name=f"{self._warehouse.name}.landing", polled_at=now, pipe_status=answer
+        )

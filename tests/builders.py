@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import json
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from datetime import datetime, timedelta, timezone
 from ipaddress import IPv4Address
+from itertools import count
 from pathlib import Path
 
 import pyarrow as pa
@@ -72,7 +73,7 @@ def put_files(stage: Stage, files: Mapping[str, str | list]) -> None:
     for name, content in files.items():
         path = Path(stage.path.removeprefix("file:"), name)
         path.parent.mkdir(parents=True, exist_ok=True)
-        upload = path.with_name(".upload")
+        upload = Path(stage.path.removeprefix("file:")).with_name("upload")
         upload.write_text(content if isinstance(content, str) else json.dumps(content), encoding="utf-8")
         upload.replace(path)
 
@@ -88,5 +89,23 @@ def bag(rows: DataFrame, *columns: Column | str) -> Counter:
     return Counter(row if len(row) > 1 else row[0] for row in tuples(rows, *columns))
 
 
+def files_of(*owners) -> set[tuple[Path, int]]:
+    """Every file below the ``path`` of some tables or stages, with its time of change."""
+    found = (file for owner in owners for file in Path(owner.path.removeprefix("file:")).rglob("*"))
+    return {(file, file.stat().st_mtime_ns) for file in found if file.is_file()}
+
+
+def failing_after(calls: int, function: Callable) -> Callable:
+    """``function``, but with a power cut once it has been called so often."""
+    made = count()
+
+    def fragile(*args, **kwargs):
+        if next(made) >= calls:
+            raise OSError("power cut")
+        return function(*args, **kwargs)
+
+    return fragile
+
+
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()

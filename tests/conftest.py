@@ -25,6 +25,8 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Denver",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.sql.maxMetadataStringLength": "2000",
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
             # The tests write thousands of tiny files, and this spares each a checksum file.
@@ -38,9 +40,19 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample tables at each scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(params=["sf0.01", "odd"])
+def sample_dir(data_root, request) -> str:
+    """Run a test on the sample tables, and on their copy with nulls and repeated rows if there is one."""
+    if request.param == "odd" and not (data_root / "odd").exists():
+        pytest.skip("the data folder has no odd tables")
+    return str(data_root / request.param)
+
+
 @pytest.fixture
 def no_broadcasts(spark):
     """Make every join take the path that it would take on very large tables."""

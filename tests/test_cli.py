@@ -30,7 +30,10 @@ def test_a_deployment_is_filled_kept_up_and_queried(spark, stage, warehouse, tmp
     cli.main(["erase", warehouse.root, "bob"])
     cli.main(["compact", warehouse.root])
     assert bag(warehouse.enhanced.read(), "gamer_name") == Counter(["ann", "cy"])
-    assert f"{warehouse.raw.path}/version=1/change=append" in capsys.readouterr().out
+    cli.main(["archive", warehouse.root, "2999-01-01"])
+    assert warehouse.landing.read().isEmpty() and warehouse.archive.read().count() == 2
+    cli.main(["audit", stage.path, locations, warehouse.root])
+    assert "missing_rows" in capsys.readouterr().out
 
     statement = """
         SELECT user_login, city FROM logs

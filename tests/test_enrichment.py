@@ -4,6 +4,7 @@ from collections import Counter
 
 from playtrail.functions.clock import TIMES_OF_DAY
 from playtrail.plans import enrichment, gamers, local_time, unlocated
+from playtrail.plans.locations import AddressIndex
 from playtrail.plans.search import events_at
 from tests.builders import (
     IN_DENVER,
@@ -103,3 +104,16 @@ def test_stays_and_country_hops(spark):
         (at(179.01), None, "Highpass", 1),
     ]
     assert tuples(gamers.country_hops(enhanced)) == [("ann", at(59), at(119), "XA", "XB")]
+
+
+def test_a_preview_reads_growing_slices_and_stops_when_it_has_enough(spark, no_broadcasts, monkeypatch):
+    joined, join = [], AddressIndex.join
+
+    def counting(index, rows):
+        joined.append(rows.count())
+        return join(index, rows)
+
+    monkeypatch.setattr(AddressIndex, "join", counting)
+    logs = landed(spark, [event(address=NOWHERE)] * 150 + [event()] * 12_000)
+    assert enrichment.preview(logs, ranges(spark), 1).count() == 1 and joined == [100, 10_000]
+    assert enrichment.preview(logs.limit(150), ranges(spark), 1).isEmpty()

@@ -4,11 +4,25 @@ import random
 
 import pytest
 
+from playtrail.jobs.periodic import reload_landing
 from playtrail.plans import audience, gamers, sessions
 from playtrail.plans.enrichment import enrich
 from playtrail.sources.tables import Batch
 from playtrail.streaming.live_tables import ActivitySpells, GameSessions, HourlyActivity, LastSeen
-from tests.builders import IN_DENVER, IN_KATHMANDU, NOWHERE, at, bag, event, landed, ranges, tuples
+from tests.builders import (
+    IN_DENVER,
+    IN_KATHMANDU,
+    NOWHERE,
+    at,
+    bag,
+    event,
+    files_of,
+    landed,
+    put_files,
+    ranges,
+    record,
+    tuples,
+)
 
 LIVE_TABLES = {
     "hourly": (
@@ -49,9 +63,9 @@ def test_random_batches_and_a_repeated_one(spark, warehouse, name):
         history = history.union(rows)
         expected = from_scratch(history)
         assert bag(live.table.read(), *expected.columns) == bag(expected)
-    version = live.table.version()
+    files = files_of(*live.tables)
     live.absorb(rows, Batch("query", 2))
-    assert live.table.version() == version
+    assert files_of(*live.tables) == files
 
 
 def test_late_events_complete_shorten_and_split_sessions_across_stops(spark, warehouse):
@@ -68,6 +82,33 @@ def test_late_events_complete_shorten_and_split_sessions_across_stops(spark, war
     assert deliver() == [(at(0), at(2000)), (at(5000), at(9000))]
 
 
+def test_after_a_reload_every_live_table_is_rebuilt(spark, stage, warehouse):
+    lives = [(make(warehouse), from_scratch) for make, from_scratch in LIVE_TABLES.values()]
+    jobs = [live.job() for live, _ in lives]
+    warehouse.landing.append(landed(spark, [event(), event(name="logoff", time=800), event("gone")]))
+    for job in jobs:
+        job.catch_up()
+    put_files(stage, {"f.json": [record(), record(name="logoff", time="2024-01-06 14:00:00")]})
+    reload_landing(stage, warehouse)
+    for job, (live, from_scratch) in zip(jobs, lives):
+        job.catch_up()
+        expected = from_scratch(warehouse.landing.read())
+        assert bag(live.table.read(), *expected.columns) == bag(expected)
+
+
+def test_a_batch_of_one_gamer_touches_one_day_and_one_bucket(spark, warehouse):
+    game_sessions, last_seen = GameSessions(warehouse), LastSeen(warehouse)
+    for live in (game_sessions, last_seen):
+        live.absorb(random_batch(spark, 0))
+    one = landed(spark, [event("guest", time=1441)])
+    read = game_sessions.with_context(sessions.session_events(one)).inputFiles()
+    assert sorted(path.split("/")[-2].partition("=")[0] for path in read) == ["bucket", "day"]
+
+    before = files_of(last_seen.table)
+    last_seen.absorb(one)
+    assert len(before - files_of(last_seen.table)) == 1 < len(last_seen.table.files())
+
+
 def test_spells_are_found_again_across_midnights_and_however_long_they_are(spark, warehouse):
     def spell(login, first, last):
         return [event(login, time=minute) for minute in (*range(first, last, 30), last)]

@@ -5,13 +5,15 @@ import os
 from collections import Counter
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from playtrail.jobs import periodic
 from playtrail.jobs.loading import RefusedInput, inspect_stage, load_named, load_typed
-from playtrail.plans.files import LINEAGE
+from playtrail.plans.files import LINEAGE, split_records
 from playtrail.plans.operations import ON_SCHEDULE
+from playtrail.sources.tables import Table
 from playtrail.streaming.loaders import landing_loader, raw_loader
-from tests.builders import NOWHERE, bag, event, landed, put_files, ranges, record, tuples, utc
+from tests.builders import bag, event, failing_after, frame, landed, put_files, ranges, record, tuples, utc
 
 ODD_NAME = "a=1/deep/er/logs [2] (50%+é)*.json"
 
@@ -44,7 +46,7 @@ def test_a_typed_load_quarantines_unfit_records_or_refuses_to_load(stage, wareho
     put_files(stage, {"f.json": [record(name="x" * 26), record("bob")]})
     with pytest.raises(RefusedInput, match="f.json, record 1: long_event"):
         load_typed(stage.read(), warehouse, strict=True)
-    assert warehouse.landing.version() == 0
+    assert not warehouse.landing.exists()
 
     load_typed(stage.read(), warehouse)
     ((row_id, login, loaded),) = tuples(warehouse.landing.read(), "log_file_row_id", "user_login", "load_ltz")
@@ -54,13 +56,13 @@ def test_a_typed_load_quarantines_unfit_records_or_refuses_to_load(stage, wareho
 
 def test_a_loader_knows_files_by_name_however_old_they_are(stage, warehouse):
     put_files(stage, {"first.json": [1], "second.json": [2]})
-    raw_loader(stage, warehouse, files_per_batch=1).catch_up()
+    raw_loader(stage, warehouse).job.catch_up()
     put_files(stage, {"first.json": ["changed"], ODD_NAME: [1]})
     os.utime(f"{stage.path.removeprefix('file:')}/{ODD_NAME}", (0, 1))
-    raw_loader(stage, warehouse).catch_up()
-    version = warehouse.raw.version()
-    raw_loader(stage, warehouse).catch_up()
-    assert warehouse.raw.version() == version
+    raw_loader(stage, warehouse).job.catch_up()
+    files = warehouse.raw.files()
+    raw_loader(stage, warehouse).job.catch_up()
+    assert warehouse.raw.files() == files
     assert bag(warehouse.raw.read(), "log_file_name", "raw_log") == Counter(
         [("first.json", "1"), ("second.json", "2"), (ODD_NAME, "1")]
     )
@@ -70,7 +72,7 @@ def test_landed_files_are_skipped_until_the_table_is_emptied(spark, stage, wareh
     for name in ("partly.json", "gone.json"):
         warehouse.landing.append(landed(spark, [event()], name))
     put_files(stage, {"partly.json": [record()] * 3, "waiting.json": [record()] * 2})
-    landing_loader(stage, warehouse, skip_landed=True).catch_up()
+    landing_loader(stage, warehouse, skip_landed=True).job.catch_up()
     assert bag(periodic.reload_landing(stage, warehouse)) == Counter(
         [("partly.json", 1, 3), ("waiting.json", 2, 2), ("gone.json", 1, 0)]
     )
@@ -84,22 +86,52 @@ def test_the_merge_runs_only_after_a_load_that_succeeded(spark, stage, warehouse
     with monkeypatch.context() as broken, pytest.raises(Exception, match="disk full"):
         broken.setattr(warehouse.raw, "append", refuse)
         periodic.load_then_merge(stage, ranges(spark), warehouse, ON_SCHEDULE)
-    assert warehouse.enhanced.version() == 0
+    assert not warehouse.enhanced.exists()
 
     periodic.load_then_merge(stage, ranges(spark), warehouse)
     assert tuples(warehouse.enhanced.read(), "gamer_name") == [("ann",)]
-    log = warehouse.task_runs.read()
-    assert sorted(tuples(log, "run_id", "parent_run_id", "task_name", "scheduled_from", "state")) == [
-        (1, None, "GET_NEW_FILES", "SCHEDULE", "FAILED"),
-        (2, None, "GET_NEW_FILES", "EXECUTE TASK", "SUCCEEDED"),
-        (3, 2, "LOAD_LOGS_ENHANCED", "EXECUTE TASK", "SUCCEEDED"),
+    log = warehouse.task_runs.read().orderBy("run_id")
+    assert tuples(log, "parent_run_id", "task_name", "scheduled_from", "state") == [
+        (None, "GET_NEW_FILES", "SCHEDULE", "FAILED"),
+        (None, "GET_NEW_FILES", "EXECUTE TASK", "SUCCEEDED"),
+        (tuples(log)[1][0], "LOAD_LOGS_ENHANCED", "EXECUTE TASK", "SUCCEEDED"),
     ]
 
 
-def test_layers_balance_when_only_unlocated_events_are_lost(spark, stage, warehouse):
-    full = [record()] * 9 + [record(address=NOWHERE)]
-    put_files(stage, {"a/b/full.json": full, "old.json": [{"agent": "tv"}], "nil.json": ""})
-    assert sorted(tuples(periodic.reconcile_stage(stage, ranges(spark), warehouse))) == [
-        ("", 2, 20, 1, 0, 1, 0, False),
-        ("a/b", 1, 10, 10, 10, 0, 9, True),
-    ]
+def test_files_load_exactly_once_whatever_they_are_called(stage, warehouse):
+    names = ["live/ok.json", "live/_a.json", "live/.b.json", "_late/c.json", "2024-03-01T10:00.json", "a.gz"]
+    put_files(stage, dict.fromkeys(names, [record()]))
+    load_named(stage, names, warehouse)
+    for _ in range(2):
+        landing_loader(stage, warehouse).job.catch_up()
+    for table in (warehouse.raw, warehouse.landing):
+        assert bag(table.read(), "log_file_name") == Counter(names)
+
+
+def test_an_array_too_large_for_one_variant_loads_in_a_batch_and_in_a_stream(stage, warehouse):
+    put_files(stage, {"huge.json": [{**record(), "padding": "x" * 10_000}] * 14_100})
+    load_typed(stage.read(), warehouse)
+    assert warehouse.landing.read().count() == 14_100
+    landing_loader(stage, warehouse).job.catch_up()
+    assert warehouse.landing.read().count() == 2 * 14_100 and warehouse.quarantine.read().isEmpty()
+
+
+def test_records_keep_their_very_text_and_only_one_whole_array_is_split(spark):
+    elements = ['{"b": 1e400,\n "a": "\\u00e9]"}', "1" * 43, "-0.10", "null", "[[], {}]"]
+    broken = ["[1,]", "[,1]", "[1 2]", "[1[2]", "[[1]", "[1]]", "[][]", "[NaN]", '[{"a":1,"a":2}]', " ", "1"]
+    files = [("sound", f" [{' , '.join(elements)}]\n"), ("none", "[ ]"), *zip(broken, broken)]
+    assert bag(split_records(frame(spark, "file_name string, file_text string", files))) == Counter(
+        [*(("sound", *element) for element in enumerate(elements, 1)), *((name, 0, None) for name in broken)]
+    )
+
+
+@pytest.mark.parametrize("appends", [1, 2])
+def test_a_load_that_breaks_off_is_finished_with_the_same_files(stage, warehouse, monkeypatch, appends):
+    put_files(stage, {"1.json": [record("ann"), record(time="soon")]})
+    with monkeypatch.context() as broken, pytest.raises(StreamingQueryException, match="power cut"):
+        broken.setattr(Table, "append", failing_after(appends, Table.append))
+        landing_loader(stage, warehouse).job.catch_up()
+    put_files(stage, {"2.json": [record("bob")]})
+    landing_loader(stage, warehouse).job.catch_up()
+    assert bag(warehouse.landing.read(), "user_login") == Counter(["ann", "bob"])
+    assert warehouse.quarantine.read().count() == 1

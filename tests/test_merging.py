@@ -11,8 +11,20 @@ from playtrail.jobs.changes import absent_from
 from playtrail.jobs.enhancing import EventMerge, Keep
 from playtrail.jobs.erasure import erase_account, probe_merge
 from playtrail.plans.enrichment import as_events, enrich
-from playtrail.schemas import EVENT_KEY, LOCATIONS
-from tests.builders import IN_DENVER, NOWHERE, bag, event, frame, landed, located, ranges, record, tuples
+from playtrail.schemas import EVENT_KEY, LOCATIONS, TIME_OF_DAY
+from tests.builders import (
+    IN_DENVER,
+    NOWHERE,
+    bag,
+    event,
+    frame,
+    landed,
+    located,
+    plan_of,
+    ranges,
+    record,
+    tuples,
+)
 
 A_YEAR = 366 * 1440
 
@@ -56,6 +68,17 @@ def test_a_merge_reads_only_the_days_of_its_events(spark, warehouse):
     warehouse.enhanced.create(enrich(five_days, ranges(spark)))
     unknown = absent_from(warehouse.enhanced, as_events(landed(spark, [event(time=1441)])), EVENT_KEY)
     assert [path.split("/")[-2] for path in unknown.inputFiles()] == ["day=2024-01-07"]
+    assert "GreaterThanOrEqual(game_event_utc,2024-01-07T00:01)" in plan_of(unknown)
+
+
+def test_each_merge_takes_its_labels_from_the_stored_hour_lookup(spark, warehouse):
+    merge = EventMerge(warehouse.enhanced, ranges(spark), hours=warehouse.time_of_day)
+    merge.run(landed(spark, [event("usual")]))
+    warehouse.time_of_day.create(frame(spark, TIME_OF_DAY, [(5, "Dawn"), (5, "Breakfast"), (None, "Never")]))
+    merge.run(landed(spark, [event("twice"), event("unlabelled", time=60)]))
+    assert bag(warehouse.enhanced.read(), "gamer_name", "tod_name") == Counter(
+        [("usual", "Toward morning"), ("twice", "Dawn"), ("twice", "Breakfast")]
+    )
 
 
 def test_a_build_reports_unknown_zones_and_protects_an_existing_table(spark, warehouse):

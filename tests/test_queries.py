@@ -31,9 +31,9 @@ def fetch(data_dir, statement):
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_sql_and_joins_on_keys(spark, data_dir, name):
-    result = QUERIES[name](spark, data_dir)
-    assert_matches_sql(result, STATEMENTS[name], data_dir)
+def test_query_matches_its_sql_and_joins_on_keys(spark, sample_dir, name):
+    result = QUERIES[name](spark, sample_dir)
+    assert_matches_sql(result, STATEMENTS[name], sample_dir)
     assert not any(slow in plan_of(result) for slow in ("NestedLoop", "Cartesian", "EvalPython"))
 
 
@@ -42,7 +42,7 @@ def test_acceptance_checks_match_their_sql(spark, data_dir):
     assert_matches_sql(report.drop("description"), operations.CHECK_OUTCOMES_SQL, data_dir)
 
 
-def test_a_preview_shows_whole_enriched_rows(spark, data_dir):
+def test_a_preview_shows_whole_enriched_rows(spark, data_dir, either_join):
     shown = bag(enrichment.preview_enhanced(spark, data_dir))
     assert shown.total() == 10 and shown <= Counter(fetch(data_dir, enrichment.ENRICH_LOGS_SQL))
 
@@ -87,5 +87,12 @@ def test_the_enrichment_is_the_same_without_broadcasts(spark, data_dir, no_broad
     assert "Broadcast" not in plan_of(enriched)
 
 
+def test_filters_reach_the_scan_behind_a_salted_enrichment(spark, data_dir, no_broadcasts):
+    filtered_later = plan_of(enriched_logs(spark, data_dir).where("gamer_name = 'guest'"))
+    assert "_salt" in filtered_later and "EqualTo(user_login,guest)" in filtered_later
+    assert "StringEndsWith(user_login,wyrm)" in plan_of(enrichment.filter_gamer_events(spark, data_dir))
+    assert "EqualTo(user_event,login)" in plan_of(sessions.session_length_by_time_of_day(spark, data_dir))
+
+
 def test_an_address_lookup_is_pushed_into_the_scan(spark, data_dir):
     assert "LessThanOrEqual(start_ip_int,1)" in plan_of(locations.lookup_ip(spark, data_dir, ["0.0.0.1"]))

@@ -8,11 +8,12 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from playtrail.jobs.changes import compact, delete_where
-from playtrail.plans.operations import files_behind
+from playtrail.plans.operations import BY_HAND, files_behind, loader_health, run_summary
 from playtrail.schemas import LANDING
+from playtrail.sources.tables import by_day
 from playtrail.streaming.changes import ChangeStream
 from playtrail.streaming.merge import ChangeMerge, ContinuousLoad
-from tests.builders import NOWHERE, bag, event, landed, put_files, ranges, record, tuples
+from tests.builders import NOWHERE, bag, event, failing_after, landed, put_files, ranges, record, tuples
 
 
 def land(warehouse, *logins):
@@ -21,7 +22,7 @@ def land(warehouse, *logins):
 
 def test_a_change_stream_delivers_each_later_append_once(warehouse):
     def reopen():
-        return ChangeStream(warehouse.landing, warehouse.progress_folder("copy"))
+        return ChangeStream(warehouse.landing, "copy")
 
     copy = warehouse.table("raw/copy", LANDING)
     land(warehouse, "before")
@@ -40,16 +41,43 @@ def test_a_change_stream_delivers_each_later_append_once(warehouse):
 
 
 def test_a_stream_opened_with_existing_rows_does_not_revive_deleted_ones(spark, warehouse):
-    source, copy = warehouse.table("raw/by_day", LANDING, "datetime_iso8601"), warehouse.landing
+    source, copy = warehouse.table("raw/by_day", LANDING, by_day("datetime_iso8601")), warehouse.landing
     events = [event("gone"), event("ann"), event("bob", time=1440), event("cy", time=None)]
     source.append(landed(spark, events))
     delete_where(source, F.col("user_login") == "gone")
-    changes = ChangeStream(source, warehouse.progress_folder("copy"), with_existing=True)
+    changes = ChangeStream(source, "copy", with_existing=True)
     assert changes.pending().count() == 3
     changes.consumer(copy.append).catch_up()
     assert bag(copy.read(), "user_login") == Counter(["ann", "bob", "cy"]) and not changes.has_data()
 
 
+def test_compaction_and_deletes_keep_each_stream_where_it_was(warehouse):
+    ahead, behind = (ChangeStream(warehouse.landing, name, with_existing=True) for name in ("ahead", "behind"))
+    copy = warehouse.table("raw/copy", LANDING)
+    for login in ("ann", "bob"):
+        land(warehouse, login, "gone")
+    ahead.consumer(copy.append).catch_up()
+    for login in ("cy", "dee"):
+        land(warehouse, login, "gone")
+    compact(warehouse.landing)
+    delete_where(warehouse.landing, F.col("user_login") == "gone")
+    assert len(warehouse.landing.files()) == 2 and (ahead.pending().count(), behind.pending().count()) == (2, 4)
+
+    ahead.consumer(copy.append).catch_up()
+    assert bag(copy.read(), "user_login") == Counter(["ann", "bob", "gone", "gone", "cy", "dee"])
+    ahead.rewind()
+    assert bag(ahead.pending()) == bag(warehouse.landing.read())
+
+
+def test_the_cursor_is_still_known_after_spark_has_compacted_its_log(warehouse):
+    changes = ChangeStream(warehouse.landing, "idle", with_existing=True)
+    for _ in range(11):
+        land(warehouse, "ann")
+        changes.consumer(lambda rows, batch: None).catch_up()
+    land(warehouse, "bob")
+    assert bag(changes.pending(), "user_login") == {"bob": 1}
+
+
 def test_a_crash_after_the_write_repeats_nothing_not_even_null_keys(spark, warehouse):
     stream = ChangeMerge(warehouse, ranges(spark))
 
@@ -69,26 +97,51 @@ def test_a_crash_after_the_write_repeats_nothing_not_even_null_keys(spark, wareh
     assert not stream.changes.has_data()
 
 
-def test_a_scheduled_merge_skips_and_logs_idle_runs(spark, warehouse):
+def test_a_scheduled_merge_logs_idle_runs_without_reading_its_target(spark, warehouse, monkeypatch):
     merge = ChangeMerge(warehouse, ranges(spark))
     schedule = merge.run_every(timedelta(0))
     assert next(schedule) == "SKIPPED"
     warehouse.landing.append(landed(spark, [event(), event(address=NOWHERE)]))
-    assert [next(schedule), next(schedule)] == ["SUCCEEDED", "SKIPPED"]
-    assert warehouse.enhanced.version() == 1
-    assert sorted(tuples(merge.run_log.read())) == [
+    assert next(schedule) == "SUCCEEDED"
+    restarted, changed_at = ChangeMerge(warehouse, ranges(spark)), warehouse.enhanced.changed_at()
+    with monkeypatch.context() as unreadable:
+        unreadable.setattr(warehouse.enhanced, "read", None)
+        assert restarted.run_if_pending() == "SKIPPED" and warehouse.enhanced.changed_at() == changed_at
+    warehouse.enhanced.truncate()
+    restarted.run_if_pending()
+    assert sorted(tuples(merge.run_log.read().drop("run_id", "target_changed_at"))) == [
         (1, "SKIPPED", 0, 0, 0),
         (2, "SUCCEEDED", 2, 1, 1),
         (3, "SKIPPED", 0, 0, 1),
+        (4, "SKIPPED", 0, 0, 0),
     ]
 
 
+def test_the_continuous_load_reports_its_pauses_and_failures(spark, stage, warehouse, monkeypatch):
+    continuous = ContinuousLoad(stage, ranges(spark), warehouse)
+    put_files(stage, {"1.json": [record()]})
+    with monkeypatch.context() as broken, pytest.raises(StreamingQueryException):
+        broken.setattr(warehouse.enhanced, "append", failing_after(0, warehouse.enhanced.append))
+        continuous.catch_up()
+    put_files(stage, {"2.json": [record("bob")], "empty.json": ""})
+    continuous.paused = True
+    continuous.catch_up(BY_HAND)
+
+    assert tuples(warehouse.enhanced.read(), "gamer_name") == [("ann",)]
+    health = loader_health(warehouse.pipe_polls.read())
+    assert tuples(health, "polls", "running_polls", "execution_state", "pending_files") == [(2, 1, "PAUSED", 2)]
+    runs = bag(run_summary(warehouse.task_runs.read()), "scheduled_from", "state", "succeeded_on_schedule")
+    assert runs == Counter([("SCHEDULE", "FAILED", 0), ("EXECUTE TASK", "SUCCEEDED", 0)])
+
+
 def test_files_reach_the_enhanced_table_while_running_and_after_a_pause(spark, stage, warehouse):
-    queries = ContinuousLoad(stage, ranges(spark), warehouse).start(timedelta(milliseconds=200))
+    continuous = ContinuousLoad(stage, ranges(spark), warehouse)
+    queries = [part.job.start(timedelta(milliseconds=200)) for part in (continuous.loader, continuous.merge)]
     try:
         put_files(stage, {"1.json": [record("ann"), record("unfit", time="soon")]})
-        for query in queries:
-            query.processAllAvailable()
+        while not warehouse.landing.files():
+            assert not queries[0].awaitTermination(0.2)
+        queries[1].processAllAvailable()
     finally:
         for query in queries:
             query.stop()

@@ -1,6 +1,7 @@
 """Stored tables and row-level changes to them."""
 
 from collections import Counter
+from contextlib import suppress
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -10,10 +11,10 @@ from pyspark.sql import functions as F
 
 from playtrail.jobs.changes import back_up, compact, delete_where, upsert
 from playtrail.schemas import TEXT, WALL_TIME, schema_of
-from playtrail.sources.folders import Folder
+from playtrail.sources.folders import Folder, escape_glob
 from playtrail.sources.scratch import scratch_folder
-from playtrail.sources.tables import Batch, Table
-from tests.builders import at, bag, frame
+from playtrail.sources.tables import Batch, Table, by_day
+from tests.builders import at, bag, failing_after, files_of, frame
 
 SCHEMA = schema_of(name=TEXT, time=WALL_TIME)
 NEXT_DAY = 1440
@@ -21,15 +22,15 @@ NEXT_DAY = 1440
 
 @pytest.fixture
 def table(warehouse) -> Table:
-    return warehouse.table("curated/visits", SCHEMA, day_of="time")
+    return warehouse.table("curated/visits", SCHEMA, by_day("time"))
 
 
 def visits(spark, **minutes):
     return frame(spark, SCHEMA, [(None if name == "nobody" else name, at(n)) for name, n in minutes.items()])
 
 
-def files_of(table):
-    return {path for path in Path(table.path.removeprefix("file:")).rglob("*") if path.is_file()}
+def read_plainly(table):
+    return table.spark.read.parquet(escape_glob(table.path)).select(*SCHEMA.names)
 
 
 def test_a_table_is_replaced_only_on_request_and_keeps_its_schema_when_empty(spark, table):
@@ -37,69 +38,91 @@ def test_a_table_is_replaced_only_on_request_and_keeps_its_schema_when_empty(spa
     table.create(visits(spark, ann=0).select("time", "name", F.lit(1)))
     with pytest.raises(FileExistsError):
         table.create(visits(spark, bob=0))
-    earlier, files = table.read(), files_of(table)
 
     table.create(visits(spark, bob=0, cy=None), replace=True)
-    assert bag(table.read(), "name") == Counter(["bob", "cy"])
+    assert bag(read_plainly(table), "name") == Counter(["bob", "cy"])
+    replaced = {file.rpartition("/")[2] for file in table.files()}
     table.truncate()
-    assert table.read().isEmpty() and table.read().dtypes == earlier.dtypes
-    assert bag(earlier, "name") == Counter(["ann"]) and files <= files_of(table)
+    assert read_plainly(table).isEmpty() and read_plainly(table).dtypes == table.read().dtypes
+    assert replaced <= {file.name for file in Path(table.retired_path.removeprefix("file:")).rglob("*")}
 
 
 def test_a_failed_write_leaves_no_trace_in_the_table(spark, table):
     table.append(visits(spark, ann=0))
+    before = files_of(table)
     doomed = spark.range(0, 8, numPartitions=4).selectExpr(
         "if(id = 7, raise_error('lost'), 'bob') AS name", "NULL AS time"
     )
     with pytest.raises(PySparkException):
-        table.rewrite(doomed)
-    assert table.version() == 1 and bag(table.read(), "name") == Counter(["ann"])
+        table.overwrite(doomed)
+    with pytest.raises(ValueError, match="outside the partitions"):
+        table.overwrite(visits(spark, bob=0), ["day=2024-01-07"])
+    assert files_of(table) == before and bag(table.read(), "name") == Counter(["ann"])
+
+
+@pytest.mark.parametrize("moves", range(1, 5))
+@pytest.mark.parametrize("partitions", [None, ["day=2024-01-06", "day=2024-01-07"]])
+def test_a_swap_that_breaks_off_is_finished_by_the_retry(spark, table, monkeypatch, partitions, moves):
+    def rename_all():
+        renamed = table.read().where("name != 'bob'").withColumn("name", F.concat("name", F.lit("+")))
+        table.overwrite(renamed, partitions, Batch("query", 0))
+
+    table.append(visits(spark, ann=0, bob=NEXT_DAY))
+    with monkeypatch.context() as broken, suppress(OSError):
+        broken.setattr(Folder, "move", failing_after(moves, Folder.move))
+        rename_all()
+    rename_all()
+    assert bag(read_plainly(table), "name") == Counter(["ann+"])
 
 
 def test_a_micro_batch_is_taken_once_even_by_a_new_process(spark, table):
     table.append(visits(spark, ann=0), Batch("query", 0))
-    reopened = Table(spark, table.path, SCHEMA, "time")
+    reopened = Table(spark, table.path, SCHEMA, by_day("time"))
     reopened.append(visits(spark, ann=0), Batch("query", 0))
     reopened.append(visits(spark, bob=0), Batch("another query", 0))
     assert bag(table.read(), "name") == Counter(["ann", "bob"])
 
 
-def test_a_delete_keeps_undecided_rows_and_rewrites_only_the_days_it_hits(spark, table):
+def test_a_delete_keeps_undecided_rows_and_rewrites_only_the_files_it_hits(spark, table):
     table.append(visits(spark, ann=0, nobody=1, bob=NEXT_DAY))
+    table.append(visits(spark, ann=2))
     backup = back_up(table, f"{table.path} backup")
-    untouched = table.folders_of_days(["2024-01-07"])
+    untouched = {entry for entry in files_of(table) if "day=2024-01-07" in entry[0].parts}
 
-    for _ in range(2):
-        delete_where(table, F.col("name") == "ann")
-        assert table.version() == 2
-    assert bag(table.read(), "name") == Counter([None, "bob"])
-    assert table.folders_of_days(["2024-01-07"]) == untouched
-    assert table.superseded_folders() == [f"{table.path}/version=1/change=append/day=2024-01-06"]
-    assert backup.read().count() == 3
+    delete_where(table, F.col("name") == "ann")
+    changed_at = table.changed_at()
+    delete_where(table, F.col("name") == "ann")
+    assert table.changed_at() == changed_at and untouched < files_of(table)
+    assert bag(read_plainly(table), "name") == Counter([None, "bob"])
+    assert backup.read().count() == 4
 
 
 def test_an_upsert_replaces_all_rows_of_a_key_and_can_be_repeated(spark, table, either_join):
     table.append(visits(spark, ann=0, bob=0, nobody=0).union(visits(spark, ann=NEXT_DAY, bob=0)))
     for _ in range(2):
         upsert(table, visits(spark, ann=5, cy=5, nobody=5), ["name"])
-        assert bag(table.read()) == {("ann", at(5)): 1, ("cy", at(5)): 1, (None, at(5)): 1, ("bob", at(0)): 2}
+        expected = {("ann", at(5)): 1, ("cy", at(5)): 1, (None, at(5)): 1, ("bob", at(0)): 2}
+        assert bag(read_plainly(table)) == expected
 
 
-def test_compaction_keeps_the_rows_in_fewer_folders(spark, table):
+def test_compaction_leaves_one_small_file_per_partition_and_then_rests(spark, table):
     for minute in range(3):
-        table.append(visits(spark, ann=minute))
-    before = bag(table.read())
+        table.append(visits(spark, ann=minute, bob=NEXT_DAY, cy=None))
+    rows, files = bag(table.read()), table.files()
+    compact(table, small_bytes=10)
+    assert table.files() == files
+    compact(table)
+    changed_at = table.changed_at()
     compact(table)
-    assert len(table.folders()) == 1 and bag(table.read()) == before
+    assert len(table.files()) == 3 and bag(read_plainly(table)) == rows and table.changed_at() == changed_at
 
 
-def test_two_writers_cannot_publish_the_same_version(spark, tmp_path):
-    folder = Folder(spark, tmp_path)
-    folder.write_text("_mine/note", "mine")
-    folder.write_text("version=1/note", "theirs")
+def test_a_move_never_overwrites(spark, tmp_path):
+    for name in ("mine", "theirs"):
+        (tmp_path / name).write_text(name)
     with pytest.raises(FileExistsError):
-        folder.rename("_mine", "version=1")
-    assert folder.read_text("version=1/note") == "theirs"
+        Folder(spark, tmp_path).move("mine", "theirs")
+    assert Folder(spark, tmp_path).read_text("theirs") == "theirs"
 
 
 def test_a_cluster_must_name_its_shared_folder():

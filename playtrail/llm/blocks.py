@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from playtrail.llm.parcels import PARCELS, Topic, deliver
+from playtrail.llm.parcels import PARCELS, Topic, deliver, route
 from playtrail.llm.texts import whole_text
 
 BLOCK_BYTES = 8 << 20
@@ -81,6 +81,7 @@ def consult_corpus(docs: DataFrame, blocks: int, kind: type[Block], **options: A
         block = kind(documents, **options)
         return block.finish(kind.reply.replies(parcels, shard_of(block.keys, blocks)))
 
-    replies = deliver(dealt.groupBy("block").applyInArrow(ask, from_arrow_schema(PARCELS)), answer)
+    questions = route(dealt.groupBy("block").applyInArrow(ask, from_arrow_schema(PARCELS)), blocks)
+    replies = route(deliver(questions, answer), blocks)
     together = dealt.groupBy("block").cogroup(replies.groupBy("to"))
     return together.applyInArrow(finish, from_arrow_schema(kind.result))

@@ -25,7 +25,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from playtrail.llm.arrays import offsets_of, owners_of
 from playtrail.llm.blocks import BLOCK_BYTES, Block, consult_corpus, count_blocks, shard_of
-from playtrail.llm.parcels import PARCELS, Topic, about, deliver, tally, totals
+from playtrail.llm.parcels import PARCELS, Topic, about, deliver, route, tally, totals
 from playtrail.llm.seating import PitmanYor
 from playtrail.llm.texts import Texts, hash_words
 from playtrail.sources.scratch import Spill, spill
@@ -97,9 +97,10 @@ def score_documents(
     docs = docs.select(F.col("doc_id").cast("long"), "text", is_training.eqNullSafe(True).alias("trains"))
     groups = count_blocks(docs, block_bytes)
     blocks = Spill(consult_corpus(docs, groups, _TokenBlock, groups=groups), "topic")
-    tiles = _step(partial(_build_tile, groups), about(blocks.rows, _PAIRS))
+    tiles = _step(partial(_build_tile, groups), route(about(blocks.rows, _PAIRS), groups))
     _discard(blocks, _PAIRS)
-    shards = _step(_build_shard, about(tiles.rows, _FIRST_TABLES))
+    first_tables = route(about(tiles.rows, _FIRST_TABLES), groups)
+    shards = _step(_build_shard, first_tables)
 
     cells, *rare_cells = totals(tiles.rows, 3)
     tokens, vocabulary, *rare_words = totals(shards.rows, 4)
@@ -110,13 +111,13 @@ def score_documents(
     def of_samples(topic: Topic) -> list[DataFrame]:
         return [about(step.rows, *(topic.numbered(sweep.number) for sweep in kept)) for step in saved]
 
-    words = _union(about(tiles.rows, _FIRST_TABLES), about(shards.rows, _WORDS), *of_samples(_SEATING))
-    told = deliver(words, partial(_tell_tiles, kept))
+    words = _union(first_tables, about(shards.rows, _WORDS), *of_samples(_SEATING))
+    told = route(deliver(words, partial(_tell_tiles, kept)), groups)
     predicted = _step(partial(_predict, kept), about(tiles.rows, _CELLS, _ASKED), told, *of_samples(_TABLES))
     for step in (tiles, shards, *saved):
         step.remove()
 
-    arrived = _union(about(blocks.rows, _DOCUMENTS, _TOKENS), predicted.rows)
+    arrived = _union(about(blocks.rows, _DOCUMENTS, _TOKENS), route(predicted.rows, groups))
     scored = spill(arrived.groupBy("to").applyInArrow(_add_up, from_arrow_schema(_RESULT)))
     for step in (blocks, predicted):
         step.remove()
@@ -136,7 +137,7 @@ def _sample(
     free, words = about(tiles.rows, _FREE_CELLS, _FREE_WORDS), about(shards.rows, _WORDS)
 
     def seat_root(sweep: _Sweep, contexts: Spill) -> tuple[_Sweep, Spill]:
-        root = _step(sweep.seat_root, words, about(contexts.rows, _MORE_TABLES))
+        root = _step(sweep.seat_root, words, route(about(contexts.rows, _MORE_TABLES), start.groups))
         _discard(contexts, _MORE_TABLES)
         root_tables, *evidence = totals(root.rows, 1 + len(STRENGTHS))
         strength = STRENGTHS[np.argmax(evidence + sweep.random("strength").gumbel(size=len(STRENGTHS)))]
@@ -147,7 +148,7 @@ def _sample(
     sweeps, saved = [], [root]
     for number in range(1, burn_in + samples + 1):
         sweep = replace(sweep, number=number)
-        contexts = _step(sweep.seat_contexts, free, about(root.rows, _WEIGHTS))
+        contexts = _step(sweep.seat_contexts, free, route(about(root.rows, _WEIGHTS), start.groups))
         _discard(root, _WEIGHTS)
         (more_tables,) = totals(contexts.rows, 1)
         sweep, root = seat_root(replace(sweep, root_customers=start.root_customers + more_tables), contexts)

@@ -2,11 +2,15 @@
 
 A Spark row per word or shingle costs several times the record in it. So a task puts all records for
 one group of the next ``groupBy`` into a single row, a parcel, and Spark shuffles the parcels.
+
+Among very many groups, a parcel would again hold only a record or two. Then a task makes one bundle for
+each range of groups, and a relay resorts the bundles of a range of senders into a parcel per group. With
+``n`` groups every task handles about the square root of ``n`` rows, at the price of a second shuffle.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,10 +24,23 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from playtrail.llm.arrays import changes
 
 # A row holds either the records of a topic in ``payload``, or a number to be summed in ``tally``.
+# A bundle names its ``relay``.
 PARCELS = pa.schema(
-    {"to": "int64", "sender": "int64", "payload": "binary", "tally": "double", "topic": "string"}
+    {
+        "to": pa.int64(),
+        "sender": pa.int64(),
+        "relay": pa.int64(),
+        "payload": pa.binary(),
+        "tally": pa.float64(),
+        "topic": pa.string(),
+    }
 )
 
+MOST_DIRECT_GROUPS = 4096
+
+# On its way to a relay each record carries its address, and from there on its sender.
+_PARTY = np.dtype(np.uint32)
+
 
 @dataclass(frozen=True)
 class Topic:
@@ -47,22 +64,28 @@ class Topic:
 
     def send(self, sender: int, to: np.ndarray, records: np.ndarray) -> pa.Table:
         """Parcels that take each record to its group. Records for one group keep their order."""
-        order = np.argsort(to, kind="stable")
-        firsts = np.flatnonzero(changes(to[order]))
-        payloads = [_pack(part) for part in np.split(records[order], firsts)[1:]]
-        return _rows(self.name, sender, to[order[firsts]], payloads, [None] * len(payloads))
+        highest = int(to.max(initial=0))
+        if highest < MOST_DIRECT_GROUPS:
+            return _rows(self.name, sender, **_split(_planes(records), to))
+        bits = (highest.bit_length() + 1) // 2
+        bundles = _split(np.concatenate([_planes(records), _planes(to.astype(_PARTY))]), to >> bits << bits)
+        return _rows(self.name, sender, relay=bundles["to"] << 32 | sender >> bits, **bundles)
 
     def keep(self, group: int, *columns: np.ndarray) -> pa.Table:
         """A parcel in which a group keeps records for its own later use."""
-        return _rows(self.name, group, [group], [_pack(self.records(*columns))], [None])
+        return _rows(self.name, group, to=[group], payload=[_pack(_planes(self.records(*columns)))])
 
     def receive(self, parcels: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         """This topic's records in order of sender, whatever order they came in, and the sender of each."""
-        own = parcels.filter(pc.equal(parcels["topic"], self.name)).sort_by("sender")
-        planes = [_unpack(payload.as_buffer(), self.dtype) for payload in own["payload"]]
-        joined = np.concatenate([np.empty((self.dtype.itemsize, 0), np.uint8), *planes], axis=1)
-        senders = np.repeat(own["sender"].to_numpy(), np.array([part.shape[1] for part in planes], int))
-        return joined.T.ravel().view(self.dtype), senders
+        width = self.dtype.itemsize
+        planes, senders = [np.empty((width, 0), np.uint8)], [np.empty(0, np.int64)]
+        for sender, part in _opened(parcels.filter(pc.equal(parcels["topic"], self.name))):
+            planes.append(part[:width])
+            was_relayed = len(part) > width
+            senders.append(_records(part[width:], _PARTY) if was_relayed else np.full(part.shape[1], sender))
+        senders = np.concatenate(senders)
+        order = np.argsort(senders, kind="stable")
+        return _records(np.concatenate(planes, axis=1), self.dtype).take(order), senders[order]
 
     def read(self, parcels: pa.Table) -> np.ndarray:
         """This topic's records in order of sender."""
@@ -80,6 +103,25 @@ def about(parcels: DataFrame, *topics: Topic) -> DataFrame:
     return parcels.where(F.col("topic").isin([topic.name for topic in topics]))
 
 
+def route(sent: DataFrame, groups: int) -> DataFrame:
+    """What ``Topic.send`` made for so many groups, with any bundles turned into parcels."""
+    if groups <= MOST_DIRECT_GROUPS:
+        return sent
+
+    def resort(key, bundles):
+        if not key[1].is_valid:
+            return bundles.select(PARCELS.names)
+        senders, parts = zip(*_opened(bundles))
+        planes = np.concatenate(parts, axis=1)
+        party = planes[-_PARTY.itemsize :]
+        to = _records(party, _PARTY).astype(np.int64)
+        party[:] = _planes(np.repeat(senders, [part.shape[1] for part in parts]).astype(_PARTY))
+        return _rows(key[0].as_py(), senders[0], **_split(planes, to))
+
+    direct = sent.withColumn("direct_to", F.when(F.col("relay").isNull(), F.col("to")))
+    return direct.groupBy("topic", "relay", "direct_to").applyInArrow(resort, from_arrow_schema(PARCELS))
+
+
 def deliver(parcels: DataFrame, handle: Callable[[int, pa.Table], Iterable[pa.Table]]) -> DataFrame:
     """Group parcels by address. ``handle`` gets a group's number and parcels, and yields new ones."""
 
@@ -92,7 +134,7 @@ def deliver(parcels: DataFrame, handle: Callable[[int, pa.Table], Iterable[pa.Ta
 def tally(sender: int, numbers: Iterable[float]) -> pa.Table:
     """Rows with which a group adds its share to a few corpus-wide totals."""
     numbers = [float(number) for number in numbers]
-    return _rows("tally", sender, range(len(numbers)), [None] * len(numbers), numbers)
+    return _rows("tally", sender, to=range(len(numbers)), tally=numbers)
 
 
 def totals(parcels: DataFrame, count: int) -> list[float]:
@@ -101,15 +143,34 @@ def totals(parcels: DataFrame, count: int) -> list[float]:
     return [sums.get(position, 0.0) for position in range(count)]
 
 
-def _rows(topic: str, sender: int, to, payloads: list, tallies: list) -> pa.Table:
-    return pa.table([to, [sender] * len(to), payloads, tallies, [topic] * len(to)], schema=PARCELS)
+def _rows(topic: str, sender: int, **columns) -> pa.Table:
+    alike = {"topic": topic, "sender": sender}
+    filled = {name: [alike.get(name)] * len(columns["to"]) for name in PARCELS.names}
+    return pa.table(filled | columns, schema=PARCELS)
+
+
+def _planes(records: np.ndarray) -> np.ndarray:
+    """The first bytes of all records, then the second ones and so on. Idle bytes then compress away."""
+    return records.view(np.uint8).reshape(len(records), records.itemsize).T
+
+
+def _records(planes: np.ndarray, dtype: np.dtype) -> np.ndarray:
+    return planes.T.ravel().view(dtype)
+
+
+def _split(planes: np.ndarray, to: np.ndarray) -> dict:
+    order = np.argsort(to, kind="stable")
+    firsts = np.flatnonzero(changes(to[order]))
+    parts = np.split(planes.T.take(order, axis=0), firsts)[1:]
+    return {"to": to[order[firsts]], "payload": [_pack(part.T) for part in parts]}
 
 
-def _pack(records: np.ndarray) -> bytes:
-    """The first bytes of all records, then the second ones and so on, so that idle bytes cost nothing."""
-    planes = np.ascontiguousarray(records.view(np.uint8).reshape(len(records), records.itemsize).T)
-    return zstandard.compress(planes.tobytes(), 1)
+def _pack(planes: np.ndarray) -> bytes:
+    return bytes([len(planes)]) + zstandard.compress(np.ascontiguousarray(planes).tobytes(), 1)
 
 
-def _unpack(payload: pa.Buffer, dtype: np.dtype) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(payload), np.uint8).reshape(dtype.itemsize, -1)
+def _opened(parcels: pa.Table) -> Iterator[tuple[int, np.ndarray]]:
+    """The sender and the planes of each parcel, in order of sender."""
+    ordered = parcels.sort_by("sender")
+    for sender, payload in zip(ordered["sender"].to_pylist(), ordered["payload"].to_pylist()):
+        yield sender, np.frombuffer(zstandard.decompress(payload[1:]), np.uint8).reshape(payload[0], -1)

@@ -26,7 +26,8 @@ def test_words_are_those_of_the_patterns_and_equal_ones_hash_alike(column):
 
 
 def test_every_byte_of_a_long_word_counts():
-    variants = ["a" * place + "b" + "a" * (99 - place) for place in range(100)] + ["\0" * n for n in range(20)]
+    variants = ["a" * place + "b" + "a" * (99 - place) for place in range(100)]
+    variants += ["\0" * n for n in range(20)]
     assert len(set(hash_words(variants).tolist())) == len(variants)
 
 
@@ -55,6 +56,12 @@ def test_replies_come_back_in_the_order_of_the_questions():
     assert topic.replies(pa.concat_tables(echoed), values % 3)["value"].tolist() == values.tolist()
 
 
+def test_records_for_a_million_groups_travel_in_a_thousand_bundles():
+    topic, to = Topic.of("numbers", value=np.int64), np.arange(1 << 20)
+    bundles = topic.send(5, to, topic.records(to))
+    assert len(bundles) == len(bundles["relay"].drop_null().unique()) == 1 << 10
+
+
 def test_broken_utf8_gets_replacement_characters(spark):
     # The text is corrupted on purpose.
     broken = spark.sql("SELECT string(X'61FF62') AS text")

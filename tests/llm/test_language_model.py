@@ -8,10 +8,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from playtrail.llm import parcels
 from playtrail.llm.language_model import score_documents
 from playtrail.llm.seating import PitmanYor, log_stirling
 from tests.builders import bag, tuples
-from tests.llm.corpus import ODD_ROWS, documents
+from tests.llm.corpus import ODD_ROWS, documents, prose
 
 PRIOR = PitmanYor(discount=0.7, strength=2.0)
 
@@ -69,12 +70,14 @@ def test_counts_are_exact_and_held_out_text_beats_word_counts(spark):
     assert len(result) == len(rows)
     for row in result:
         own = [counts[token] for token in tokens[row.doc_id]]
-        assert (row.n_tokens, row.n_known, row.train_tokens) == (len(own), np.count_nonzero(own), counts.total())
+        assert (row.n_tokens, row.n_known) == (len(own), np.count_nonzero(own))
+        assert row.train_tokens == counts.total()
         base = sum(math.log10((count + 1) / (counts.total() + len(counts) + 1)) for count in own)
         assert row.base_score == pytest.approx(base, rel=1e-9) and -math.inf < row.score < 0
 
     perplexity = {row.doc_id: row.perplexity for row in result if not row.is_training}
-    assert max(perplexity[n] for n in range(0, 350, 7)) < 10 < 100 < perplexity[357] < perplexity[364]
+    assert max(perplexity[n] for n in range(0, 350, 7)) < 10
+    assert min(perplexity[357], perplexity[364]) > 10_000
 
 
 def test_the_predictions_after_a_context_sum_to_one(spark):
@@ -82,7 +85,8 @@ def test_the_predictions_after_a_context_sum_to_one(spark):
     training = [(-n, " ".join(chance.choices("aaabbc", k=n % 9))) for n in range(1, 200)]
     texts = [[], *([w] for w in vocabulary), *([v, w] for v in vocabulary for w in vocabulary)]
     docs = documents(spark, [*training, *enumerate(map(" ".join, texts))])
-    scores = dict(tuples(score_documents(docs, F.col("doc_id") < 0, 1, 2, block_bytes=3000), "doc_id", "score"))
+    scored = score_documents(docs, F.col("doc_id") < 0, 1, 2, block_bytes=3000)
+    scores = dict(tuples(scored, "doc_id", "score"))
     of = {tuple(text): 10 ** scores[number] for number, text in enumerate(texts)}
 
     # P(w) = start(w) end(w) and P(v w) = start(v) next(v, w) end(w). The rows of next and end sum to one
@@ -92,6 +96,13 @@ def test_the_predictions_after_a_context_sum_to_one(spark):
     assert of[()] + inverse_ends @ [of[(w,)] for w in vocabulary] == pytest.approx(1, abs=1e-4)
 
 
+def test_relays_change_no_score(spark, monkeypatch):
+    docs = documents(spark, [(n, f"{markov_text(n)} {prose(n % 5, n)}") for n in range(100)])
+    direct = bag(score_documents(docs, F.col("doc_id") > 9, 0, 1, block_bytes=1500))
+    monkeypatch.setattr(parcels, "MOST_DIRECT_GROUPS", 10)
+    assert bag(score_documents(docs, F.col("doc_id") > 9, 0, 1, block_bytes=1500)) == direct
+
+
 def test_without_training_rows_every_text_is_certain(spark):
     docs = documents(spark, [(1, "some words"), (2, None)])
     scored = score_documents(docs, F.lit(None).cast("boolean"), 0, 1)

@@ -15,7 +15,7 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtrail.llm.arrays import changes, mix, offsets_of
@@ -24,6 +24,7 @@ from playtrail.llm.parcels import Topic
 from playtrail.llm.texts import Texts
 from playtrail.operators.graphs import connected_components
 from playtrail.operators.joins import salted_join
+from playtrail.operators.reuse import with_columns_once
 from playtrail.sources.scratch import spill
 
 # Further pivots are tried while settling the open buckets at once would take more tests per posting.
@@ -79,16 +80,18 @@ class JaccardJoin:
         """Each row's ``doc_id``, ``n_shingles`` and ``component_id``, the lowest id that links lead to.
 
         The documents that have a shingle in their prefix form its bucket. Each is first compared only
-        with the bucket's pivot, which connects most of a group of near copies in linear work. After that
-        only pairs from different components are left to compare.
+        with the bucket's pivot, which connects most of a group of near copies in linear work. Those whose
+        size or position rules out every partner then leave the bucket, and among the rest only pairs from
+        different components remain to be compared.
         """
         roots, postings = None, self._postings()
         while True:
-            pivots = spill(_pivots(postings))
-            links = spill(self._verified(self._candidates(postings, pivots)))
+            buckets = spill(_buckets(postings))
+            links = spill(self._verified(self._candidates(postings, buckets.select("shingle", "pivot.*"))))
             roots = _with_links(roots, links)
-            others = salted_join(postings, pivots.select("shingle", "doc_id"), ["shingle", "doc_id"], "anti")
-            postings = _open_buckets(_labelled(others, roots))
+            is_left = F.expr("doc_id != pivot.doc_id AND reach >= shortest AND n_shingles <= widest_reach")
+            left = salted_join(postings, buckets, ["shingle"], "semi", condition=is_left)
+            postings = _open_buckets(_labelled(left, roots))
             count, tests = postings.agg(F.count("*"), F.sum("outsiders")).first()
             if not count or tests <= _TESTS_PER_POSTING * count or links.isEmpty():
                 break
@@ -100,15 +103,21 @@ class JaccardJoin:
         return joined.select("doc_id", "n_shingles", F.coalesce("root", "node").alias("component_id"))
 
     def _postings(self) -> DataFrame:
-        """A row per set and ``shingle`` of its first prefix. ``room`` counts the shingles from there on."""
+        """A row per set and ``shingle`` of its first prefix.
+
+        If that is the first shingle it shares with a partner, only those from there on can be common ones.
+        Their number limits the partner's size to ``reach``.
+        """
+        above, below = self._threshold.as_integer_ratio()
         prefix = F.posexplode(F.slice("shared", 1, F.col("prefix_length"))).alias("position", "shingle")
+        reach = f"{above + below}L * (size - position) DIV {above} - n_shingles AS reach"
         return self._sets.select("doc_id", "n_shingles", F.size("shared").alias("size"), prefix).selectExpr(
-            "shingle", "doc_id", "n_shingles", "size - position AS room", "doc_id AS component"
+            "shingle", "doc_id", "n_shingles", reach, "doc_id AS component"
         )
 
     def _candidates(self, postings: DataFrame, others: DataFrame, wanted: str = _UNCONNECTED) -> DataFrame:
-        """The ``wanted`` pairs that meet in a bucket with room enough left to be linked."""
-        condition = F.expr(wanted) & self._suffices(F.least("room", "other_room"))
+        """The ``wanted`` pairs that meet in a bucket within each other's reach."""
+        condition = F.expr(f"{wanted} AND n_shingles <= other_reach AND other_n_shingles <= reach")
         met = salted_join(postings, _as_other(others, "shingle"), ["shingle"], condition=condition)
         ids = ("doc_id", "other_doc_id")
         return spill(met.select(F.least(*ids), F.greatest(*ids)).toDF(*ids).distinct())
@@ -119,33 +128,37 @@ class JaccardJoin:
         meet_in_order = F.zip_with("prefixes", "other_prefixes", F.arrays_overlap)
         meet_in_all_orders = F.forall(meet_in_order, lambda met: met)
         overlap = F.when(meet_in_all_orders, F.size(F.array_intersect("shared", "other_shared")))
-        similarity = F.col("overlap") / (F.col("n_shingles") + F.col("other_n_shingles") - F.col("overlap"))
+        above, below = self._threshold.as_integer_ratio()
         return (
-            both.withColumn("overlap", overlap)
-            .where(self._suffices(F.col("overlap")))
-            .select("doc_id", F.col("other_doc_id").alias("other_id"), similarity.alias("similarity"))
+            with_columns_once(both, overlap=overlap)
+            .withColumn("in_either", F.expr("n_shingles + other_n_shingles - overlap"))
+            .where(f"{below}L * overlap >= {above}L * in_either")
+            .selectExpr("doc_id", "other_doc_id AS other_id", "overlap / in_either AS similarity")
         )
 
-    def _suffices(self, overlap: Column) -> Column:
-        """Whether so many common shingles link a pair, in whole numbers."""
-        above, below = self._threshold.as_integer_ratio()
-        return (above + below) * overlap.cast("long") >= above * F.expr("n_shingles + other_n_shingles")
-
 
 def _as_other(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.toDF(*(name if name in keys else f"other_{name}" for name in rows.columns))
 
 
-def _pivots(postings: DataFrame) -> DataFrame:
-    """Of each bucket, the posting with the fewest rarer shingles: among near copies, the least edited."""
-    rarer = (F.col("n_shingles") - F.col("room")).alias("rarer")
-    pivot = F.min(F.struct(rarer, "doc_id", "n_shingles", "room", "component")).alias("pivot")
-    return postings.groupBy("shingle").agg(pivot).select("shingle", "pivot.*").drop("rarer")
+def _buckets(postings: DataFrame) -> DataFrame:
+    """The buckets of several postings. A ``pivot`` has the most reach to spare, so is the least edited."""
+    shortfall = (F.col("n_shingles") - F.col("reach")).alias("shortfall")
+    return (
+        postings.groupBy("shingle")
+        .agg(
+            F.min(F.struct(shortfall, "doc_id", "n_shingles", "reach", "component")).alias("pivot"),
+            F.min("n_shingles").alias("shortest"),
+            F.max("reach").alias("widest_reach"),
+            F.count("*").alias("size"),
+        )
+        .where("size > 1")
+    )
 
 
 def _labelled(postings: DataFrame, roots: DataFrame) -> DataFrame:
     joined = postings.join(roots.toDF("doc_id", "root"), "doc_id", "left")
-    return joined.selectExpr("shingle", "doc_id", "n_shingles", "room", "coalesce(root, doc_id) AS component")
+    return joined.selectExpr("shingle", "doc_id", "n_shingles", "reach", "coalesce(root, doc_id) AS component")
 
 
 def _open_buckets(postings: DataFrame) -> DataFrame:

@@ -73,6 +73,19 @@ def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkey
     assert sum(compared) < 10 * len(rows)
 
 
+def test_pages_of_one_template_leave_their_buckets_without_meeting_each_other(spark, monkeypatch):
+    joined, join = [], JaccardJoin._candidates
+
+    def counting(self, postings, others):
+        joined.append(others.count())
+        return join(self, postings, others)
+
+    monkeypatch.setattr(JaccardJoin, "_candidates", counting)
+    rows = [(n, f"{prose(104)} {' '.join(f'own{n}-{k}' for k in range(18 + n % 12))}") for n in range(1000)]
+    assert len(bag(JaccardJoin(documents(spark, rows)).components(), "component_id")) == len(rows)
+    assert sum(joined) < 100
+
+
 def test_an_empty_table_has_no_components(spark):
     assert JaccardJoin(documents(spark, [])).components().isEmpty()
     with pytest.raises(ValueError):

@@ -126,7 +126,7 @@ def _excerpts(docs: DataFrame, count: int, seed: int) -> list[str]:
     start = F.pmod(lot, F.greatest(F.length("text") - _EXCERPT_CHARS, F.lit(1))) + 1
     excerpt = F.substr(whole_text("text"), start, F.lit(_EXCERPT_CHARS))
     excerpts = docs.where(F.col("text") != "").select(lot.alias("lot"), excerpt.alias("text"))
-    return [row.text for row in excerpts.distinct().orderBy("lot", "text").limit(count).collect()]
+    return list(dict.fromkeys(row.text for row in excerpts.orderBy("lot", "text").limit(count).collect()))
 
 
 def _replaced(text: str, spans: list[Span], placeholder: str) -> str:

@@ -23,8 +23,8 @@ from playtrail.llm.lexicons import INSULTS, PRONOUNS, SWEARING, THREATS, StemEvi
 from playtrail.llm.texts import Texts, batches, hash_words, map_texts, whole_text
 from playtrail.sources.scratch import Spill
 
+# Of two features that split the examples equally well, a tree takes the earlier one.
 FEATURES = (
-    "words",
     "offensive_count",
     "offensive_density",
     "insult_density",
@@ -32,6 +32,7 @@ FEATURES = (
     "swearing_density",
     "threat_density",
     "second_person_proximity",
+    "words",
     "capital_rate",
     "punctuation_rate",
     "exclamation_rate",
@@ -109,7 +110,7 @@ def _word_features(column: pa.Array, stems: HashIndex) -> list[np.ndarray]:
 
     offensive = count(insults | learnt)
     densities = (count(kind) / counts for kind in (insults, learnt, swearing, threats))
-    return [words.counts, offensive, offensive / counts, *densities, proximity]
+    return [offensive, offensive / counts, *densities, proximity, words.counts]
 
 
 def _character_features(column: pa.Array) -> list[np.ndarray]:

@@ -1,5 +1,8 @@
 """Greedy string tiling against its definition, and leaks of made-up benchmark items."""
 
+from itertools import takewhile
+from operator import eq
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -16,10 +19,7 @@ def tiles_by_definition(pattern, text, min_match):
     pattern, text, tiles = list(pattern), list(text), []
 
     def common(p, t):
-        length = 0
-        while p + length < len(pattern) and t + length < len(text) and pattern[p + length] == text[t + length]:
-            length += 1
-        return length
+        return sum(takewhile(bool, map(eq, pattern[p:], text[t:])))
 
     while True:
         runs = ((p, t, common(p, t)) for p in range(len(pattern)) for t in range(len(text)))

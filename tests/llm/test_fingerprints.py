@@ -36,7 +36,8 @@ def test_sketches_merge_and_rescale_like_their_texts(spark):
 
 
 def test_documents_are_looked_up_in_the_merged_sketch_of_a_corpus(spark):
-    corpus = fingerprints.merge_groups(documents(spark, [(n, prose(300, n % 3)) for n in range(9)]), sketch("text"))
+    known = documents(spark, [(n, prose(300, n % 3)) for n in range(9)])
+    corpus = fingerprints.merge_groups(known, sketch("text"))
     docs = documents(spark, [(1, prose(200, 1)), (2, prose(200, 7)), (3, None)])
     assert dict(tuples(fingerprints.containment_in(docs, sketch("text"), corpus))) == {1: 1, 2: 0, 3: None}
 

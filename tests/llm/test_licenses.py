@@ -12,13 +12,16 @@ from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, prose, words
 
 
 def names_in(scanner, texts):
-    return [[match["license"] for match in found] for found in scanner.scan_batch(pa.array(texts)).to_pylist()]
+    scanned = scanner.scan_batch(pa.array(texts)).to_pylist()
+    return [[match["license"] for match in found] for found in scanned]
 
 
 def test_every_template_is_found_at_any_offset_and_told_from_its_relatives():
-    cases = [(name, wording, n) for name, own in TEMPLATES.items() for wording in own for n in range(0, 70, 7)]
-    texts = [f"{prose(n, n)}\n# {wording.upper().replace(' ', '\n# ', 2)} {prose(9)}" for _, wording, n in cases]
-    assert names_in(LicenseScanner(), texts) == [[name] for name, _, _ in cases]
+    scanner = LicenseScanner()
+    for name, wordings in TEMPLATES.items():
+        comments = [wording.upper().replace(" ", "\n# ", 2) for wording in wordings]
+        texts = [f"{prose(n, n)}\n# {comment} {prose(9)}" for comment in comments for n in range(0, 70, 7)]
+        assert names_in(scanner, texts) == [[name]] * len(texts)
 
 
 def test_edited_passages_match_exactly_when_they_hold_enough_of_a_template():
@@ -47,7 +50,8 @@ def test_odd_rows_have_no_licenses_and_spans_count_code_points(spark):
     text = f"{LONG_TEXT} Released under the MIT License. İ “All rights reserved.”"
     docs = documents(spark, [(1, text), *ODD_ROWS])
     found = dict(tuples(docs, "doc_id", LicenseScanner().matches("text")))
-    assert [text[m["start"] : m["end"]] for m in found.pop(1)] == ["under the MIT License", "All rights reserved"]
+    quoted = [text[match["start"] : match["end"]] for match in found.pop(1)]
+    assert quoted == ["under the MIT License", "All rights reserved"]
     assert all(matches == [] for matches in found.values())
     assert not tuples(docs.limit(0), LicenseScanner().matches("text"))
     with pytest.raises(ValueError):

@@ -29,7 +29,8 @@ def test_chunks_make_up_the_text_and_an_insertion_changes_only_those_near_it():
     chunks = chunks_of(text)
     assert "".join(chunks) == text and max(len(chunk.encode()) for chunk in chunks) <= 64
     assert len(set(chunks) - set(chunks_of(f"{text[:777]}!{text[777:]}"))) <= 6
-    assert chunks_of(prose(9, 1), "", text, "日本語" * 50) == [*chunks_of(prose(9, 1)), *chunks, *chunks_of("日本語" * 50)]
+    column = (prose(9, 1), "", text, "日本語" * 50)
+    assert chunks_of(*column) == [chunk for alone in column for chunk in chunks_of(alone)]
 
 
 @pytest.mark.parametrize("block_bytes", [1 << 23, 50_000])
@@ -37,7 +38,7 @@ def test_every_long_common_substring_is_found_and_stays_in_its_first_document(sp
     chance, rows, passages = Random(0), [], {}
     for n in range(100):
         passages[n] = "".join(chance.choices("abcdefghij  ", k=120 + 2 * 64 + 16))
-        rows += [(id_, prose(id_ % 30, id_) + passages[n] + prose(id_ % 20, -id_ - 2)) for id_ in (n, n + 100)]
+        rows += [(id_, prose(id_ % 30, id_) + passages[n] + prose(id_ % 20, -id_)) for id_ in (n, n + 100)]
     rows += [(n, f"a short line that many documents share {prose(60, n)}") for n in range(200, 260)]
     rows += [(300, prose(80, 300) * 3), (9900, LONG_TEXT[-1000:])]
 

@@ -34,7 +34,7 @@ def texts(data_dir):
 
 def test_secret_digests_are_those_of_the_patterns(spark, data_dir, texts):
     patterns = {
-        "assign": (r"""(?ai:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 8),
+        "assign": (r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 8),
         "access": ("(AKIA[A-Z0-9]+)", 16),
         "hex": ("([0-9a-f]+)", 32),
     }
@@ -48,7 +48,8 @@ def test_secret_digests_are_those_of_the_patterns(spark, data_dir, texts):
         )
         spans = [span for *_, span in found]
         assert row.base_sha256 == hashlib.sha256(",".join(spans).encode()).hexdigest()
-        assert row.n_assign + row.n_access + row.n_hex == len(spans) and set(spans) <= set(row.spans.split(","))
+        assert row.n_assign + row.n_access + row.n_hex == len(spans)
+        assert set(spans) <= set(row.spans.split(","))
     assert len(rows) == len(texts) and sum(row.n_crf for row in rows) < 5
 
 
@@ -66,13 +67,13 @@ def test_counts_and_pieces_are_those_of_the_library(spark, data_dir, texts):
 
 def test_leaks_are_the_documents_that_quote_an_item(spark, data_dir, texts):
     items = column_by_id(data_dir, "benchmark", "text")
-    quoted = [(doc, item) for doc, text in texts.items() for item, passage in items.items() if passage in text]
+    quoted = [(doc, item) for doc, text in texts.items() for item, quote in items.items() if quote in text]
     assert quoted and bag(queries.benchmark_leaks(spark, data_dir), "doc_id", "item_id") == Counter(quoted)
 
 
 def test_every_passage_of_fifty_words_in_two_documents_is_reported(spark, data_dir, texts):
     split = {doc_id: text.split(" ") for doc_id, text in texts.items()}
-    passages = {n: {hash(tuple(own[at : at + 50])) for at in range(len(own) - 49)} for n, own in split.items()}
+    passages = {n: {tuple(own[at : at + 50]) for at in range(len(own) - 49)} for n, own in split.items()}
     holders = Counter(passage for own in passages.values() for passage in own)
     expected = {doc_id for doc_id, own in passages.items() if any(holders[passage] > 1 for passage in own)}
     reported = set(bag(queries.repeated_passages(spark, data_dir).where("has_repeated_passage"), "doc_id"))
@@ -106,5 +107,5 @@ def test_license_lines_are_named(spark, data_dir, texts):
         "MIT": "under the mit license",
     }
     plain = {doc_id: re.sub(r"\W+", " ", text.lower()) for doc_id, text in texts.items()}
-    expected = {n: ",".join(name for name, line in lines.items() if line in text) for n, text in plain.items()}
+    expected = {n: ",".join(name for name in lines if lines[name] in text) for n, text in plain.items()}
     assert dict(tuples(queries.license_notices(spark, data_dir), "doc_id", "licenses")) == expected

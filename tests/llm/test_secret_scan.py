@@ -1,5 +1,6 @@
 """The conditional random field against enumeration, and scans. Every credential here is made up."""
 
+import re
 from itertools import product
 
 import numpy as np
@@ -95,9 +96,10 @@ def test_the_tagger_adds_to_the_patterns_and_leaves_look_alikes_alone(spark, sca
     rows = [(n, text.replace("«", "").replace("»", "")) for n, text in enumerate(marked)]
     docs = documents(spark, rows + ODD_ROWS)
     found = tuples(docs, "doc_id", scanner.redact("text"), scanner.spans("text")["kind"])
-    redacted = {n: "[SECRET]".join(text.replace("»", "«").split("«")[::2]) for n, text in enumerate(marked)}
+    redacted = {n: re.sub("«.*»", "[SECRET]", text) for n, text in enumerate(marked)}
     assert {doc_id: text for doc_id, text, _ in found} == redacted | dict(ODD_ROWS)
-    assert {doc_id: kinds for doc_id, _, kinds in found if kinds} == {0: ["crf"], 1: ["crf"], 2: ["assign", "hex"]}
+    with_secrets = {doc_id: kinds for doc_id, _, kinds in found if kinds}
+    assert with_secrets == {0: ["crf"], 1: ["crf"], 2: ["assign", "hex"]}
 
 
 def test_an_empty_table_still_trains_a_tagger_that_takes_empty_texts(spark):

@@ -93,7 +93,9 @@ def test_packed_sequences_give_back_every_document_and_are_nearly_full(spark, to
         found[doc_id, start, total, *np.frombuffer(sequences[number][0], "<u4")[offset:][:length]] += 1
     encoded = [(doc_id, [*library_ids(text), 1]) for doc_id, text in rows]
     assert found == Counter(
-        (doc_id, at, len(ids), *ids[at : at + 256]) for doc_id, ids in encoded for at in range(0, len(ids), 256)
+        (doc_id, at, len(ids), *ids[at : at + 256])
+        for doc_id, ids in encoded
+        for at in range(0, len(ids), 256)
     )
     for number, (ids, lengths) in sequences.items():
         assert np.frombuffer(ids, "<u4")[sum(lengths) :].tolist() == [7] * (256 - filled[number])

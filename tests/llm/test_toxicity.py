@@ -39,7 +39,8 @@ def test_tied_scores_get_one_chance():
 
 
 def test_features_see_disguises_stems_and_who_is_addressed():
-    rows = dense_features(pa.array(["YOU are an id1ot, grobnik!", "you", "idiot", ""]), HashIndex(hash_words(["grob"])))
+    column = pa.array(["YOU are an id1ot, grobnik!", "you", "idiot", ""])
+    rows = dense_features(column, HashIndex(hash_words(["grob"])))
     first, second, third, empty = (dict(zip(FEATURES, row, strict=True)) for row in rows)
     assert (first["words"], first["insult_density"], first["learnt_density"]) == (5, 0.2, 0.2)
     assert first["second_person_proximity"] == 1 / 3 and first["capital_rate"] == 3 / 27
@@ -52,14 +53,16 @@ def test_insults_of_an_unknown_language_are_learnt_from_labels(spark):
     def text(n):
         chance, found = Random(n), words(30 + n % 100, n)
         for _ in range(chance.randint(1, 3) * (n % 5 == 0)):
-            insult = chance.choice(["moron", f"grob{chance.choice(SYLLABLES)}", f"Šmrk{chance.choice(SYLLABLES)}"])
+            ending = chance.choice(SYLLABLES)
+            insult = chance.choice(["moron", f"grob{ending}", f"Šmrk{ending}"])
             found.insert(chance.randrange(len(found)), insult)
         return " ".join(found)
 
     docs = documents(spark, [*((n, text(n)) for n in range(900)), *ODD_ROWS])
     labels = [*((n, int(n % 5 == 0)) for n in range(600)), (1, 0), (2, None), (None, 1), (9001, 0), (9004, 0)]
     model = ToxicityModel.fit(docs, frame(spark, "doc_id long, toxic int", labels), sample_size=500)
-    scores = tuples(docs.where("doc_id IS NULL OR doc_id NOT BETWEEN 0 AND 599"), "doc_id", model.score("text"))
+    unlabelled = docs.where("doc_id IS NULL OR doc_id NOT BETWEEN 0 AND 599")
+    scores = tuples(unlabelled, "doc_id", model.score("text"))
     assert len(scores) == 300 + len(ODD_ROWS) and all(0 <= score <= 1 for _, score in scores)
     assert {doc_id for doc_id, score in scores if score >= 0.3} == set(range(600, 900, 5))
 

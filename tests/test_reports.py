@@ -57,11 +57,13 @@ def test_an_event_in_two_ranges_of_an_unknown_zone_counts_once(spark):
     nested = [located("203.0.113.0", last, "Atlantis", "Ocean/Deep") for last in ("203.0.113.9", NOWHERE)]
     table = ranges(spark, *nested * 2, located("10.0.0.0", "10.0.0.9", "Quiet", None))
     logs = landed(spark, [event(address=NOWHERE)] * 3 + [event()])
-    assert bag(unlocated.unknown_zone_losses(logs, table)) == Counter([("Ocean/Deep", 2, 1, 3), (None, 1, 0, 0)])
+    losses = unlocated.unknown_zone_losses(logs, table)
+    assert bag(losses) == Counter([("Ocean/Deep", 2, 1, 3), (None, 1, 0, 0)])
 
 
 def test_holes_count_only_valid_addresses_outside_all_ranges(spark):
-    senders = [("ann", "0.1.0.5"), ("ann", "0.1.255.255"), (None, "0.1.0.5"), ("bob", "0.2.0.0"), ("cy", "::1")]
+    senders = [("ann", "0.1.0.5"), ("ann", "0.1.255.255"), (None, "0.1.0.5"), ("bob", "0.2.0.0")]
+    senders.append(("cy", "::1"))
     logs = landed(spark, [event(), *(event(login, address=address) for login, address in senders)])
     assert bag(locations.uncovered_blocks(logs, ranges(spark))) == Counter(
         [(1, 3, 2, 1, 65_541, 131_071), (2, 1, 1, 1, 131_072, 131_072)]
@@ -85,9 +87,10 @@ def test_a_session_counts_under_each_label_of_its_login_or_as_unknown(spark):
 
 def test_loads_are_shown_on_both_sides_of_a_clock_change(spark):
     logs = landed(spark, [event(loaded="2024-03-10 08:59"), *[event(loaded="2024-03-10 09:00")] * 2])
-    assert bag(local_time.loads_in_zones(logs, ["America/Denver", "Asia/Kathmandu"]), "wall_time", "landed_rows") == {
-        (at(f"2024-03-10 {time}"), rows): 1 for time, rows in (("01:59", 1), ("03:00", 2), ("14:44", 1), ("14:45", 2))
-    }
+    shown = local_time.loads_in_zones(logs, ["America/Denver", "Asia/Kathmandu"])
+    rows_at = {"01:59": 1, "03:00": 2, "14:44": 1, "14:45": 2}
+    expected = [(at(f"2024-03-10 {time}"), rows) for time, rows in rows_at.items()]
+    assert bag(shown, "wall_time", "landed_rows") == Counter(expected)
 
 
 def test_copies_of_an_event_are_counted_with_their_files_and_addresses(spark):

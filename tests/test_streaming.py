@@ -52,7 +52,7 @@ def test_a_stream_opened_with_existing_rows_does_not_revive_deleted_ones(spark,
 
 
 def test_compaction_and_deletes_keep_each_stream_where_it_was(warehouse):
-    ahead, behind = (ChangeStream(warehouse.landing, name, with_existing=True) for name in ("ahead", "behind"))
+    ahead, behind = (ChangeStream(warehouse.landing, name, with_existing=True) for name in "ab")
     copy = warehouse.table("raw/copy", LANDING)
     for login in ("ann", "bob"):
         land(warehouse, login, "gone")
@@ -61,7 +61,8 @@ def test_compaction_and_deletes_keep_each_stream_where_it_was(warehouse):
         land(warehouse, login, "gone")
     compact(warehouse.landing)
     delete_where(warehouse.landing, F.col("user_login") == "gone")
-    assert len(warehouse.landing.files()) == 2 and (ahead.pending().count(), behind.pending().count()) == (2, 4)
+    assert len(warehouse.landing.files()) == 2
+    assert (ahead.pending().count(), behind.pending().count()) == (2, 4)
 
     ahead.consumer(copy.append).catch_up()
     assert bag(copy.read(), "user_login") == Counter(["ann", "bob", "gone", "gone", "cy", "dee"])
@@ -128,8 +129,9 @@ def test_the_continuous_load_reports_its_pauses_and_failures(spark, stage, wareh
     continuous.catch_up(BY_HAND)
 
     assert tuples(warehouse.enhanced.read(), "gamer_name") == [("ann",)]
-    health = loader_health(warehouse.pipe_polls.read())
-    assert tuples(health, "polls", "running_polls", "execution_state", "pending_files") == [(2, 1, "PAUSED", 2)]
+    health = loader_health(warehouse.pipe_polls.read()).first()
+    assert (health.polls, health.running_polls) == (2, 1)
+    assert (health.execution_state, health.pending_files) == ("PAUSED", 2)
     runs = bag(run_summary(warehouse.task_runs.read()), "scheduled_from", "state", "succeeded_on_schedule")
     assert runs == Counter([("SCHEDULE", "FAILED", 0), ("EXECUTE TASK", "SUCCEEDED", 0)])
 

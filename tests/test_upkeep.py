@@ -107,7 +107,8 @@ def test_only_old_consumed_rows_are_archived_even_if_the_move_breaks_off(
         archive_consumed(warehouse, at(100))
     archive_consumed(warehouse, at(100))
     assert bag(warehouse.archive.read(), "user_login") == {"moved": 2}
-    assert bag(warehouse.landing.read(), "user_login") == Counter(["reloaded", "recent", "pending", "awaited"])
+    staying = ["reloaded", "recent", "pending", "awaited"]
+    assert bag(warehouse.landing.read(), "user_login") == Counter(staying)
     assert bag(follower.pending(), "user_login") == {"awaited": 1}
 
 

@@ -3,7 +3,10 @@
 A gear hash rolls over each text, and a chunk ends wherever that hash is the lowest of some stretch of
 ``max_chunk`` bytes. A cut depends only on the bytes near it, so an insertion shifts no other chunk.
 Unlike a test of the hash's top bits, this also bounds the distance between cuts, which guarantees that
-a long passage is cut alike wherever it stands. Chunks are then compared by digest across the corpus.
+a long passage is cut alike wherever it stands.
+
+Chunks are then compared by digest across the corpus. In a large corpus nearly every short chunk occurs
+somewhere by chance, so a chunk's digest is chained with those of the next ones, up to a passage's length.
 """
 
 from __future__ import annotations
@@ -13,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtrail.llm.arrays import changes, hash_spans, mix, runs
+from playtrail.llm.arrays import changes, hash_spans, mix
 from playtrail.llm.blocks import BLOCK_BYTES, Block, consult_corpus, count_blocks
 from playtrail.llm.parcels import Topic
 from playtrail.llm.texts import Texts
@@ -28,11 +31,11 @@ _LONGEST_WORD = 24
 
 
 def remove_repeated_passages(
-    docs: DataFrame, max_chunk: int = 64, min_passage: int = 120, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame, max_chunk: int = 32, min_passage: int = 184, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """Keep each repeated passage in the document with the lowest id, and cut it out of the others.
 
-    A passage is a run of at least ``min_passage`` bytes of chunks that other documents hold too. Any
+    A passage is a run of at least ``min_passage`` bytes of chunks that another document holds too. Any
     common substring of ``min_passage + 2 * max_chunk + 16`` bytes contains one; with the defaults
     that is about 45 words. Returns a row for each input row:
 
@@ -93,11 +96,11 @@ class _ChunkBlock(Block):
     )
 
     def __init__(self, docs: pa.Table, max_chunk: int, min_passage: int) -> None:
-        self._docs, self._min_passage = docs, min_passage
+        self._docs = docs
         self._texts, self._starts, self._ends = cut_into_chunks(docs["text"], max_chunk)
         self._rows = self._texts.text_at(self._starts)
-        ids = docs["doc_id"].fill_null(_LAST_ID).to_numpy()[self._rows]
-        digests = hash_spans(self._texts.data, self._starts, self._ends)
+        self._firsts, self._lasts, digests = self._chains(min_passage)
+        ids = docs["doc_id"].fill_null(_LAST_ID).to_numpy()[self._rows[self._firsts]]
         self.keys, self._slots, lowest_ids = _lowest_ids(digests, ids)
         self._is_later = ids > lowest_ids[self._slots]
         is_shared = np.bincount(self._slots, self._is_later, len(self.keys)) > 0
@@ -119,17 +122,28 @@ class _ChunkBlock(Block):
         chunks = np.bincount(self._rows, minlength=len(texts))
         return pa.table([self._docs["doc_id"], kept, chunks, shared, removed], schema=self.result)
 
+    def _chains(self, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The first chunk, the last one and the digest of the shortest runs of ``length`` bytes or more.
+
+        One begins at every chunk, and one ends at the end of every text, so that a whole copy is covered.
+        """
+        text_ends = np.flatnonzero(np.roll(changes(self._rows), -1))
+        from_ends = np.searchsorted(self._starts, self._ends[text_ends] - length, "right") - 1
+        firsts = np.concatenate([np.arange(len(self._starts)), from_ends])
+        lasts = np.concatenate([np.searchsorted(self._ends, self._starts + length), text_ends])
+        rows = np.append(self._rows, -1)
+        in_one_text = rows[firsts] == rows[lasts]
+        firsts, lasts = firsts[in_one_text], lasts[in_one_text]
+        digests = hash_spans(self._texts.data, self._starts, self._ends)
+        joints = np.cumsum(mix(3 * np.roll(digests, 1) + digests))
+        return firsts, lasts, digests[firsts] + joints[lasts] - joints[firsts]
+
     def _passages(self, marked: np.ndarray) -> list[list[tuple[int, int]]]:
-        """For each text, its long runs of marked chunks."""
-        # An unmarked place after the chunks of each text keeps runs from reaching into the next.
-        places = np.arange(len(marked)) + self._rows
-        spaced = np.zeros(len(marked) + len(self._texts), bool)
-        spaced[places] = marked
-        firsts, stops = (np.searchsorted(places, edges) for edges in runs(spaced))
-        starts, ends = self._starts[firsts], self._ends[stops - 1]
-        long = ends - starts >= self._min_passage
+        """For each text, the spans that its marked chains cover."""
+        starts, ends = self._starts[self._firsts[marked]], self._ends[self._lasts[marked]]
+        opens = starts > np.append(-1, ends)[:-1]
         passages: list[list[tuple[int, int]]] = [[] for _ in range(len(self._texts))]
-        for row, start, end in self._texts.code_point_spans(starts[long], ends[long]):
+        for row, start, end in self._texts.code_point_spans(starts[opens], ends[np.roll(opens, -1)]):
             passages[row].append((start, end))
         return passages
 

@@ -37,7 +37,7 @@ def test_chunks_make_up_the_text_and_an_insertion_changes_only_those_near_it():
 def test_every_long_common_substring_is_found_and_stays_in_its_first_document(spark, block_bytes):
     chance, rows, passages = Random(0), [], {}
     for n in range(100):
-        passages[n] = "".join(chance.choices("abcdefghij  ", k=120 + 2 * 64 + 16))
+        passages[n] = "".join(chance.choices("abcdefghij  ", k=184 + 2 * 32 + 16))
         rows += [(id_, prose(id_ % 30, id_) + passages[n] + prose(id_ % 20, -id_)) for id_ in (n, n + 100)]
     rows += [(n, f"a short line that many documents share {prose(60, n)}") for n in range(200, 260)]
     rows += [(300, prose(80, 300) * 3), (9900, LONG_TEXT[-1000:])]
@@ -55,6 +55,13 @@ def test_every_long_common_substring_is_found_and_stays_in_its_first_document(sp
             assert text[start + 10 : end - 10] in passages[doc_id - 100] and end - start > 70
 
 
+def test_a_patchwork_of_short_quotes_is_no_passage(spark):
+    text = prose(200)
+    quotes = [(n, text[start : start + 150]) for n, start in enumerate(range(0, len(text), 20))]
+    result = remove_repeated_passages(documents(spark, [*quotes, (999, text)]))
+    assert result.where("size(shared) > 0").isEmpty()
+
+
 def test_of_many_copies_one_stays_and_a_null_id_comes_last(spark):
     docs = documents(spark, [(doc_id, prose(60)) for doc_id in (None, *range(5, 500))])
     result = remove_repeated_passages(docs, block_bytes=20_000)

@@ -133,7 +133,7 @@ class _ChunkBlock(Block):
         lasts = np.concatenate([np.searchsorted(self._ends, self._starts + length), text_ends])
         rows = np.append(self._rows, -1)
         in_one_text = rows[firsts] == rows[lasts]
-        firsts, lasts = firsts[in_one_text], lasts[in_one_text]
+        firsts, lasts = np.sort(firsts[in_one_text]), np.sort(lasts[in_one_text])
         digests = hash_spans(self._texts.data, self._starts, self._ends)
         joints = np.cumsum(mix(3 * np.roll(digests, 1) + digests))
         return firsts, lasts, digests[firsts] + joints[lasts] - joints[firsts]

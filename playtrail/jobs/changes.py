@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Sequence
+from datetime import datetime, timedelta
+from itertools import chain, pairwise
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -19,6 +21,10 @@ SMALL_FILE_BYTES = 32 << 20
 
 # Small files are gathered until they make one of this many times the size that counts as small.
 _GATHERED_SIZE = 4
+_SHORTEST_GAP = timedelta(hours=6)
+_MOST_GAPS = 31
+
+Span = tuple[datetime, datetime]
 
 
 class Footprint(NamedTuple):
@@ -35,9 +41,10 @@ def footprint(table: Table, keys: DataFrame) -> Footprint:
         return Footprint(None, F.lit(True), measure(keys))
     bounds = (bound(column).cast("string") for bound in (F.min, F.max))
     found = keys.groupBy(table.partitioning.folder()).agg(F.sum(row_bytes(keys)), *bounds).collect()
-    spans = sorted((first, last) for _, _, first, last in found if first is not None)
-    is_time = table.schema[column].dataType == WALL_TIME
-    within = f"`{column}` IS NULL OR {_in_spans(f'`{column}`', spans)}" if is_time else "true"
+    within = "true"
+    if table.schema[column].dataType == WALL_TIME:
+        spans = [tuple(map(datetime.fromisoformat, row[2:])) for row in found if row[2] is not None]
+        within = f"`{column}` IS NULL OR {_in_spans(f'`{column}`', _joined(spans))}"
     return Footprint([row[0] for row in found], F.expr(within), sum(row[1] for row in found))
 
 
@@ -111,7 +118,16 @@ def _groups_of_small_files(table: Table, small_bytes: int) -> list[list[str]]:
     return [group for group in groups.values() if len(group) > 1]
 
 
-def _in_spans(time: str, spans: Sequence[tuple[str, str]]) -> str:
+def _joined(spans: Sequence[Span]) -> list[Span]:
+    """Spans in order, joined across the gaps that are too short or too many to be worth a test."""
+    spans = sorted(spans)
+    gaps = [(end, start) for (_, end), (start, _) in pairwise(spans) if start - end >= _SHORTEST_GAP]
+    widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[:_MOST_GAPS]
+    edges = sorted([spans[0][0], *chain(*widest), spans[-1][1]]) if spans else []
+    return list(zip(edges[0::2], edges[1::2]))
+
+
+def _in_spans(time: str, spans: Sequence[Span]) -> str:
     """SQL that tests a wall time against ascending spans, by bisection."""
     if not spans:
         return "false"

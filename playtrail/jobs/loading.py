@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtrail.functions.clock import current_second
-from playtrail.plans.files import check_raw, check_typed, describe_records, refused
+from playtrail.plans.files import check_raw, check_records, describe_records, refused
 from playtrail.sources.scratch import Spill
 from playtrail.sources.stage import Stage
 from playtrail.sources.tables import Batch, Table
@@ -20,24 +20,24 @@ class RefusedInput(ValueError):
 
 
 def load_raw(
-    files: DataFrame, warehouse: Warehouse, batch: Batch | None = None, *, strict: bool = False
+    records: DataFrame, warehouse: Warehouse, batch: Batch | None = None, *, strict: bool = False
 ) -> None:
-    """Append the files' whole records to the raw table, and quarantine malformed files.
+    """Append a stage's whole records to the raw table, and quarantine malformed files.
 
     A ``strict`` load raises ``RefusedInput`` instead.
     """
-    _load(check_raw(files), warehouse.raw, warehouse.quarantine, batch, strict)
+    _load(check_raw(records), warehouse.raw, warehouse.quarantine, batch, strict)
 
 
 def load_typed(
-    files: DataFrame, warehouse: Warehouse, batch: Batch | None = None, *, strict: bool = False
+    records: DataFrame, warehouse: Warehouse, batch: Batch | None = None, *, strict: bool = False
 ) -> None:
-    """Append the files' records to the landing table, typed and with lineage.
+    """Append a stage's records to the landing table, typed and with lineage.
 
     Malformed files, unreadable times and over-long values go to quarantine; nothing is cut to fit.
     A ``strict`` load raises ``RefusedInput`` instead.
     """
-    _load(check_typed(files), warehouse.landing, warehouse.quarantine, batch, strict)
+    _load(check_records(records), warehouse.landing, warehouse.quarantine, batch, strict)
 
 
 def load_named(stage: Stage, names: Sequence[str], warehouse: Warehouse) -> None:
@@ -48,9 +48,9 @@ def load_named(stage: Stage, names: Sequence[str], warehouse: Warehouse) -> None
 
 def inspect_stage(stage: Stage, report: Table) -> DataFrame:
     """The stage's records, read in place. Its malformed files replace the rows of ``report``."""
-    files = stage.read()
-    report.create(refused(check_raw(files)).hint("rebalance"), replace=True)
-    return describe_records(files)
+    records = stage.read()
+    report.create(refused(check_raw(records)).hint("rebalance"), replace=True)
+    return describe_records(records)
 
 
 def _load(

@@ -37,25 +37,28 @@ def with_parsed_json(rows: DataFrame, text: str, parsed: str, as_type: str = "va
     )
 
 
-def split_arrays(rows: DataFrame, name: str, text: str) -> DataFrame:
-    """A row of ``name``, ``position`` from 1, and ``element`` for each element of each JSON array.
+def array_elements(text: str) -> Iterator[tuple[int, str | None]]:
+    """The position from 1 and the very text of each element of a JSON array of any size.
 
-    An element keeps its very text, and an array may be of any size. Spark's own functions offer neither:
-    they print numbers anew, and hold an array in one value of limited size. A text that is not exactly one
-    array, or in which an object repeats a key, gives a single row at position 0 without an element.
+    Spark's own functions print numbers anew, and hold an array in one value of limited size. A text that is
+    not exactly one array, or in which an object repeats a key, gives just ``(0, None)``. An empty one gives
+    nothing.
     """
+    try:
+        edges = _element_edges(text) if text else ()
+    except (ValueError, RecursionError):
+        yield 0, None
+    else:
+        yield from enumerate((text[start:end] for start, end in zip(edges[0::2], edges[1::2])), 1)
+
+
+def split_arrays(rows: DataFrame, name: str, text: str) -> DataFrame:
+    """A row of ``name``, ``position`` and ``element`` for each of the ``array_elements`` of each text."""
 
     def elements(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
             for key, cell in zip(batch[0].to_pylist(), batch[1]):
-                whole = cell.as_py()
-                try:
-                    edges = _element_edges(whole)
-                except (ValueError, RecursionError):
-                    yield key, 0, None
-                    continue
-                for position, (start, end) in enumerate(zip(edges[0::2], edges[1::2]), 1):
-                    yield key, position, whole[start:end]
+                yield from ((key, *element) for element in array_elements(cell.as_py()))
 
     return rows.select(name, F.make_valid_utf8(text).alias(text)).mapInArrow(
         lambda batches: bounded_batches(elements(batches), _ELEMENTS), from_arrow_schema(_ELEMENTS)

@@ -82,10 +82,10 @@ def preview(logs: DataFrame, ranges: DataFrame, rows: int) -> DataFrame:
     return localize(places.join(events)).limit(rows)
 
 
-def enrich_new(logs: DataFrame, ranges: DataFrame, enhanced: DataFrame) -> DataFrame:
-    """The rows that a merge into ``enhanced`` would insert.
+def enrich_new(logs: DataFrame, places: AddressIndex, enhanced: DataFrame) -> DataFrame:
+    """The rows that a merge into ``enhanced`` would insert, given the ``zoned_places``.
 
     An event's key does not depend on its place, so known events are dropped before they are located.
     """
     unknown = new_rows(as_events(logs.select(*LOG_FIELDS)), enhanced, EVENT_KEY)
-    return localize(zoned_places(ranges).join(unknown, costly=True))
+    return localize(places.join(unknown, costly=True))

@@ -34,7 +34,7 @@ def split_records(files: DataFrame) -> DataFrame:
     A file that is not exactly one valid JSON array gives one row at position ``WHOLE_FILE``, without a
     text. A file of zero bytes gives none.
     """
-    return split_arrays(files.where(F.col("file_text") != ""), "file_name", "file_text").toDF(*RAW.names)
+    return split_arrays(files, "file_name", "file_text").toDF(*RAW.names)
 
 
 def without_lineage(records: DataFrame) -> DataFrame:
@@ -42,9 +42,9 @@ def without_lineage(records: DataFrame) -> DataFrame:
     return records.withColumns(dict.fromkeys(LINEAGE, F.lit(None)))
 
 
-def check_raw(files: DataFrame) -> DataFrame:
+def check_raw(records: DataFrame) -> DataFrame:
     """Candidate rows for the raw table. Only a malformed file has ``reasons`` to be refused."""
-    return split_records(files).withColumn("reasons", _reasons({MALFORMED_FILE: F.col("raw_log").isNull()}))
+    return records.withColumn("reasons", _reasons({MALFORMED_FILE: F.col("raw_log").isNull()}))
 
 
 def check_typed(files: DataFrame) -> DataFrame:
@@ -80,10 +80,10 @@ def refused(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("reasons") != "").select(*LINEAGE, reason, "raw_log")
 
 
-def describe_records(files: DataFrame) -> DataFrame:
+def describe_records(records: DataFrame) -> DataFrame:
     """Every element of the well-formed files as it is, with its JSON kind and number of keys."""
     return (
-        with_parsed_json(split_records(files).where(F.col("raw_log").isNotNull()), "raw_log", "record")
+        with_parsed_json(records.where(F.col("raw_log").isNotNull()), "raw_log", "record")
         .withColumn("sql_type", F.schema_of_variant("record"))
         .select(
             *LINEAGE,

@@ -11,7 +11,7 @@ from playtrail.jobs import enhancing
 from playtrail.jobs.enhancing import EventMerge, Keep
 from playtrail.jobs.erasure import erase_and_count
 from playtrail.operators.summaries import count_side_by_side
-from playtrail.plans.enrichment import enrich, enrich_new
+from playtrail.plans.enrichment import as_events, enrich, enrich_new, zoned_places
 from playtrail.queries.common import (
     EARLIER_MERGE,
     EARLIER_MERGE_SQL,
@@ -36,9 +36,9 @@ _EARLIER_SQL = f"(FROM {ENRICHED_SQL} WHERE load_ltz < {EARLIER_MERGE_SQL})"
 
 def new_event_rows(spark: SparkSession, data_dir: str, earlier: datetime = EARLIER_MERGE) -> DataFrame:
     """A dry run: what merging the rows landed since an earlier merge would insert."""
-    landed, ranges = landed_logs(spark, data_dir), ip_locations(spark, data_dir)
-    merged = enrich(landed.where(landed_before(earlier)), ranges)
-    return enrich_new(landed.where(~landed_before(earlier)), ranges, merged)
+    landed, places = landed_logs(spark, data_dir), zoned_places(ip_locations(spark, data_dir))
+    merged = places.join(as_events(landed.where(landed_before(earlier))))
+    return enrich_new(landed.where(~landed_before(earlier)), places, merged)
 
 
 NEW_EVENT_ROWS_SQL = f"""

@@ -57,6 +57,7 @@ def tuned_for_small_files(spark: SparkSession) -> AbstractContextManager[None]:
     cores = spark.sparkContext.defaultParallelism
     settings = {
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
         _OPEN_COST: DEFAULT_SETTINGS[_OPEN_COST],
     }

@@ -37,12 +37,11 @@ class Folder:
         if not self.exists(name):
             self._system.mkdirs(self._entry(name))
 
-    def names(self, subfolder: str = "") -> list[str]:
-        """The entries that Spark's readers see directly inside a subfolder; none if it does not exist."""
-        if not self.exists(subfolder):
-            return []
-        names = (status.getPath().getName() for status in self._system.listStatus(self._entry(subfolder)))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+    def names(self, subfolder: str = "", depth: int = 1) -> list[str]:
+        """The entries that Spark's readers see so many levels below a subfolder, as paths within it."""
+        prefix = f"{self.child(subfolder).rstrip('/')}/"
+        found = self._system.globStatus(self._new_path(escape_glob(prefix) + "/".join(["[!._]*"] * depth)))
+        return sorted(status.getPath().toString().removeprefix(prefix) for status in found or ())
 
     def size(self, name: str) -> int:
         """The bytes of a file."""

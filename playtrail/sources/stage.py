@@ -10,14 +10,12 @@ from pyarrow import RecordBatch, compute, fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import BinaryType
 
 from playtrail.operators.batches import bounded_batches
-from playtrail.schemas import TEXT, schema_of
+from playtrail.operators.json_text import array_elements
+from playtrail.schemas import RAW
 from playtrail.sources.folders import Folder
 
-_CONTENTS = schema_of(file_name=TEXT, content=BinaryType())
-
 
 class Stage:
     """Lists and reads files on the executors, whatever they are called.
@@ -57,31 +55,28 @@ class Stage:
         )
 
     def read(self, names: Sequence[str] = ("",)) -> DataFrame:
-        """The ``file_name`` and whole ``file_text`` of every file, or of the named ones."""
+        """The records of every file, or of the named ones, in the columns of the raw table.
+
+        A file that is not exactly one valid JSON array gives one row at position 0, without a text.
+        """
         return self.read_listed(self.list_files(names))
 
     def read_listed(self, files: DataFrame) -> DataFrame:
         """The same for the files of a listing, which are dealt out evenly whatever their folders."""
-        uri, schema = self.arrow_uri, to_arrow_schema(_CONTENTS)
+        uri, schema = self.arrow_uri, to_arrow_schema(RAW)
 
-        def contents(batches: Iterator[RecordBatch]) -> Iterator[tuple[str, bytes]]:
+        def records(batches: Iterator[RecordBatch]) -> Iterator[tuple]:
             system, root = fs.FileSystem.from_uri(uri)
             for batch in batches:
                 for name in batch["file_name"].to_pylist():
                     with system.open_input_stream(f"{root}/{name}", compression=None) as stream:
-                        yield name, stream.read()
-
-        tasks = max(self.spark.sparkContext.defaultParallelism, _shuffle_partitions(self.spark))
-        return (
-            files.select("file_name")
-            .repartition(tasks, "file_name")
-            .mapInArrow(lambda batches: bounded_batches(contents(batches), schema), _CONTENTS)
-            .select("file_name", F.col("content").cast("string").alias("file_text"))
-        )
-
+                        text = stream.read().decode(errors="replace")
+                    yield from ((name, *element) for element in array_elements(text))
 
-def _shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions", "1"))
+        shuffle_partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions", "1"))
+        tasks = max(self.spark.sparkContext.defaultParallelism, shuffle_partitions)
+        dealt = files.select("file_name").repartition(tasks, "file_name")
+        return dealt.mapInArrow(lambda batches: bounded_batches(records(batches), schema), RAW)
 
 
 def _opener(uri: str, *, recursive: bool):

@@ -28,8 +28,8 @@ from playtrail.sources.folders import Folder, escape_glob
 
 NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
-# A change replaces either the table's folder, or the partitions or the files that it names.
-_WHOLE, _PARTITIONS, _FILES = "whole", "partitions", "files"
+# A change replaces the table's folder, or the partitions or the files that it names, or it adds files.
+_WHOLE, _PARTITIONS, _FILES, _ADDED = "whole", "partitions", "files", "added"
 
 Filter = Callable[[DataFrame], DataFrame]
 
@@ -80,6 +80,8 @@ class Table:
         self.spark = spark
         self.schema = schema
         self.partitioning = partitioning
+        # How many levels below the table's folder its files lie.
+        self.depth = 2 if partitioning else 1
         self.path = Folder(spark, path).path
         parent, _, self.name = self.path.rpartition("/")
         self._parent, self._work = Folder(spark, f"{parent}/"), f"_{self.name}"
@@ -105,7 +107,7 @@ class Table:
 
     def files(self) -> list[str]:
         """The table's data files, as paths within it."""
-        return self._files_in(self.name)
+        return self._parent.names(self.name, self.depth)
 
     def file_size(self, file: str) -> int:
         """The bytes of one of the ``files``."""
@@ -144,8 +146,8 @@ class Table:
         """Add rows, leaving the others untouched. Returns the new files."""
         if self.holds(batch):
             return []
-        draft = self._draft(rows, _FILES)
-        added = self._files_in(draft)
+        draft = self._draft(rows, _ADDED)
+        added = self._parent.names(draft, self.depth)
         self._publish(draft, batch)
         return added
 
@@ -199,7 +201,7 @@ class Table:
         return min(files, int(self.spark.conf.get("spark.sql.shuffle.partitions")))
 
     def _with_file(self, parts: Collection[str] | None = None) -> DataFrame:
-        file = F.substring_index("_metadata.file_path", "/", -2 if self.partitioning else -1)
+        file = F.substring_index("_metadata.file_path", "/", -self.depth)
         return self.read(parts).withColumn("_file", file)
 
     def _sorted(self, rows: DataFrame, partition: str) -> DataFrame:
@@ -230,28 +232,21 @@ class Table:
         """Move each entry of a change into the table, after its namesake has left. Empty ones only evict."""
         ready = f"{self._work}/ready/{change}"
         for kind in self._parent.names(ready):
-            list_entries = {_WHOLE: lambda _: [""], _PARTITIONS: self._parent.names, _FILES: self._files_in}
-            for entry in list_entries[kind](f"{ready}/{kind}"):
-                new, current, old, used = (
-                    f"{folder}/{entry}".rstrip("/")
-                    for folder in (f"{ready}/{kind}", self.name, f"{ready}/_replaced", f"{ready}/_used")
-                )
-                if self._parent.exists(current):
-                    self._parent.move(current, old)
-                has_content = self._parent.size(new) if kind == _FILES else self._parent.names(new)
-                self._parent.move(new, current if has_content else used)
+            folder = f"{ready}/{kind}"
+            depth = 1 if kind == _PARTITIONS else self.depth
+            content_of = self._parent.size if kind == _FILES else self._parent.names
+            for entry in [""] if kind == _WHOLE else self._parent.names(folder, depth):
+                new, current = (f"{place}/{entry}".rstrip("/") for place in (folder, self.name))
+                if kind != _ADDED and self._parent.exists(current):
+                    self._parent.move(current, f"{ready}/_replaced/{current}")
+                is_empty = kind != _ADDED and not content_of(new)
+                self._parent.move(new, f"{ready}/_empty/{current}" if is_empty else current)
         if not self._parent.names(self.name):
             # A file without rows tells other readers the schema.
             holder = f"{self.path}/{self.partitioning.name}={NO_VALUE}" if self.partitioning else self.path
             self.read([]).write.mode("append").parquet(holder)
         self._parent.move(ready, f"{self._work}/retired/{change}")
 
-    def _files_in(self, folder: str) -> list[str]:
-        names = self._parent.names(folder)
-        if not self.partitioning:
-            return names
-        return [f"{name}/{file}" for name in names for file in self._parent.names(f"{folder}/{name}")]
-
 
 def _change_name(batch: Batch) -> str:
     return f"{batch.query_id}-{batch.number}"

@@ -40,10 +40,10 @@ class ChangeStream:
     def progress(self, files: Iterable[str]) -> dict[str, str]:
         """How far the stream is with each of some of the table's files, by the checkpoint's own log."""
         committed = max(map(int, self._checkpoint.names("commits")), default=-1)
-        depth, batches = 2 if self.table.partitioning else 1, {}
+        batches = {}
         for log in sorted(self._checkpoint.names("sources/0"), key=lambda log: -int(log.split(".")[0])):
             for entry in map(json.loads, self._checkpoint.read_text(f"sources/0/{log}").splitlines()[1:]):
-                batches["/".join(entry["path"].split("/")[-depth:])] = entry["batchId"]
+                batches["/".join(entry["path"].split("/")[-self.table.depth :])] = entry["batchId"]
             if log.endswith(".compact"):
                 break
         states = {file: CONSUMED if batch <= committed else IN_PROGRESS for file, batch in batches.items()}

@@ -73,7 +73,7 @@ class FileLoader:
 
 def raw_loader(stage: Stage, warehouse: Warehouse) -> FileLoader:
     """Appends the whole records of new files to the raw table."""
-    return FileLoader(stage, warehouse.raw, lambda files, batch: load_raw(files, warehouse, batch))
+    return FileLoader(stage, warehouse.raw, lambda records, batch: load_raw(records, warehouse, batch))
 
 
 def landing_loader(stage: Stage, warehouse: Warehouse, *, skip_landed: bool = False) -> FileLoader:
@@ -84,5 +84,5 @@ def landing_loader(stage: Stage, warehouse: Warehouse, *, skip_landed: bool = Fa
     """
     filled = (warehouse.landing, warehouse.archive) if skip_landed else ()
     return FileLoader(
-        stage, warehouse.landing, lambda files, batch: load_typed(files, warehouse, batch), filled
+        stage, warehouse.landing, lambda records, batch: load_typed(records, warehouse, batch), filled
     )

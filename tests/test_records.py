@@ -85,7 +85,8 @@ def test_text_search_spans_lines(spark):
 
 def test_file_elements_survive_whole(spark):
     elements = [{"b": [1, {"c": "é\n"}], "a": 1.5}, {}, [1, 2], "text", 7, False, None, None]
-    described = tuples(files.describe_records(file_table(spark, {"f": json.dumps(elements, indent=2)})))
+    split = files.split_records(file_table(spark, {"f": json.dumps(elements, indent=2)}))
+    described = tuples(files.describe_records(split))
     assert [json.loads(text) for *_, text in described] == elements
     assert [row[1:4] for row in described] == [
         *[(1, "object", 2), (2, "object", 0), (3, "array", None), (4, "string", None)],

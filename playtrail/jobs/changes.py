@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Sequence
-from datetime import datetime, timedelta
 from itertools import chain, pairwise
 from typing import NamedTuple
 
@@ -13,39 +12,33 @@ from pyspark.sql import functions as F
 
 from playtrail.operators.joins import broadcast_limit, lookup_join, measure, row_bytes
 from playtrail.operators.keys import new_rows
-from playtrail.schemas import WALL_TIME
-from playtrail.sources.tables import Batch, Table
+from playtrail.sources.tables import Batch, Span, Table
 from playtrail.streaming.changes import ChangeStream
 
 SMALL_FILE_BYTES = 32 << 20
 
 # Small files are gathered until they make one of this many times the size that counts as small.
 _GATHERED_SIZE = 4
-_SHORTEST_GAP = timedelta(hours=6)
+_SHORTEST_GAP_SECONDS = 3600
 _MOST_GAPS = 31
 
-Span = tuple[datetime, datetime]
-
 
 class Footprint(NamedTuple):
-    """Where a table could hold some keys, and their size in bytes. No ``partitions`` means anywhere."""
+    """The partitions and the times at which a table could hold some keys, if known, and the keys' bytes."""
 
     partitions: list[str] | None
-    within_bounds: Column
+    spans: list[Span] | None
     size: int
 
 
 def footprint(table: Table, keys: DataFrame) -> Footprint:
     """Measure some keys in one pass. For a table kept by day, that includes each day's first and last."""
-    if not table.partitioning or (column := table.partitioning.column) not in keys.columns:
-        return Footprint(None, F.lit(True), measure(keys))
-    bounds = (bound(column).cast("string") for bound in (F.min, F.max))
+    if not table.partitioning or table.partitioning.column not in keys.columns:
+        return Footprint(None, None, measure(keys))
+    bounds = [F.min(table.second()), F.max(table.second())] if table.is_timed else []
     found = keys.groupBy(table.partitioning.folder()).agg(F.sum(row_bytes(keys)), *bounds).collect()
-    within = "true"
-    if table.schema[column].dataType == WALL_TIME:
-        spans = [tuple(map(datetime.fromisoformat, row[2:])) for row in found if row[2] is not None]
-        within = f"`{column}` IS NULL OR {_in_spans(f'`{column}`', _joined(spans))}"
-    return Footprint([row[0] for row in found], F.expr(within), sum(row[1] for row in found))
+    spans = _joined([row[2:] for row in found if row[2] is not None]) if bounds else None
+    return Footprint([row[0] for row in found], spans, sum(row[1] for row in found))
 
 
 def absent_from(
@@ -55,9 +48,8 @@ def absent_from(
     table.settle()
     if not table.exists():
         return rows
-    partitions, within_bounds, size = footprint(table, rows.select(*keys))
-    stored = table.read(partitions).where(within_bounds)
-    return new_rows(rows, stored, keys, null_safe=null_safe, key_bytes=size)
+    partitions, spans, size = footprint(table, rows.select(*keys))
+    return new_rows(rows, table.read(partitions, spans), keys, null_safe=null_safe, key_bytes=size)
 
 
 def replace_rows(
@@ -121,18 +113,7 @@ def _groups_of_small_files(table: Table, small_bytes: int) -> list[list[str]]:
 def _joined(spans: Sequence[Span]) -> list[Span]:
     """Spans in order, joined across the gaps that are too short or too many to be worth a test."""
     spans = sorted(spans)
-    gaps = [(end, start) for (_, end), (start, _) in pairwise(spans) if start - end >= _SHORTEST_GAP]
+    gaps = [(end, start) for (_, end), (start, _) in pairwise(spans) if start - end >= _SHORTEST_GAP_SECONDS]
     widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[:_MOST_GAPS]
     edges = sorted([spans[0][0], *chain(*widest), spans[-1][1]]) if spans else []
     return list(zip(edges[0::2], edges[1::2]))
-
-
-def _in_spans(time: str, spans: Sequence[Span]) -> str:
-    """SQL that tests a wall time against ascending spans, by bisection."""
-    if not spans:
-        return "false"
-    if len(spans) == 1:
-        return f"{time} BETWEEN TIMESTAMP_NTZ '{spans[0][0]}' AND TIMESTAMP_NTZ '{spans[0][1]}'"
-    earlier, later = spans[: len(spans) // 2], spans[len(spans) // 2 :]
-    is_earlier = f"{time} < TIMESTAMP_NTZ '{later[0][0]}'"
-    return f"({is_earlier} AND {_in_spans(time, earlier)} OR NOT {is_earlier} AND {_in_spans(time, later)})"

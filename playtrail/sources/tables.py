@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from playtrail.schemas import NUMBER, WALL_TIME, schema_of
 from playtrail.session import tuned_for_small_files
 from playtrail.sources.folders import Folder, escape_glob
 
@@ -31,6 +32,11 @@ NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 # A change replaces the table's folder, or the partitions or the files that it names, or it adds files.
 _WHOLE, _PARTITIONS, _FILES, _ADDED = "whole", "partitions", "files", "added"
 
+# Spark's Parquet reader skips row groups by the bounds of numbers, but not by those of wall times. So a
+# table that is partitioned by a wall time also stores it in seconds, and is sorted by that.
+_SECOND = "epoch_second"
+
+Span = tuple[int, int]
 Filter = Callable[[DataFrame], DataFrame]
 
 
@@ -82,6 +88,7 @@ class Table:
         self.partitioning = partitioning
         # How many levels below the table's folder its files lie.
         self.depth = 2 if partitioning else 1
+        self.is_timed = bool(partitioning) and schema[partitioning.column].dataType == WALL_TIME
         self.path = Folder(spark, path).path
         parent, _, self.name = self.path.rpartition("/")
         self._parent, self._work = Folder(spark, f"{parent}/"), f"_{self.name}"
@@ -117,13 +124,21 @@ class Table:
         """The files with at least one row that ``choose`` keeps."""
         return [row[0] for row in choose(self._with_file()).select("_file").distinct().collect()]
 
-    def read(self, parts: Collection[str] | None = None) -> DataFrame:
-        """All rows, or those of some partitions or files. Use them before these are next rewritten."""
+    def second(self) -> Column:
+        """For a table that ``is_timed``, the seconds from 1970 to a row's time."""
+        return F.expr(f"bigint(`{self.partitioning.column}` - TIMESTAMP_NTZ '1970-01-01 00:00:00')")
+
+    def read(self, parts: Collection[str] | None = None, spans: Sequence[Span] | None = None) -> DataFrame:
+        """All rows, or those of some partitions or files. Use them before these are next rewritten.
+
+        Ascending ``spans`` of seconds narrow a timed table down to the rows in them and those without a time.
+        """
         entries = [self.name] if parts is None else (f"{self.name}/{part}" for part in parts)
         paths = [escape_glob(self._parent.child(entry)) for entry in entries if self._parent.exists(entry)]
+        schema = self.schema if spans is None else schema_of(self.schema, **{_SECOND: NUMBER})
         with tuned_for_small_files(self.spark):
-            reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
-            return reader.parquet(*paths)
+            rows = self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+        return rows if spans is None else rows.where(f"{_SECOND} IS NULL OR {_in_spans(spans)}").drop(_SECOND)
 
     def holds(self, batch: Batch | None) -> bool:
         """Finish any interrupted swap, and tell whether the table has taken this micro-batch."""
@@ -205,7 +220,9 @@ class Table:
         return self.read(parts).withColumn("_file", file)
 
     def _sorted(self, rows: DataFrame, partition: str) -> DataFrame:
-        return rows.sortWithinPartitions(partition, self.partitioning.column) if self.partitioning else rows
+        if self.is_timed:
+            return rows.withColumn(_SECOND, self.second()).sortWithinPartitions(partition, _SECOND)
+        return rows
 
     def _new_work(self) -> str:
         return f"{self._work}/drafts/{uuid4().hex}"
@@ -248,6 +265,15 @@ class Table:
         self._parent.move(ready, f"{self._work}/retired/{change}")
 
 
+def _in_spans(spans: Sequence[Span]) -> str:
+    """SQL that tests a row's second against ascending spans, by bisection."""
+    if len(spans) <= 1:
+        return next((f"{_SECOND} BETWEEN {first} AND {last}" for first, last in spans), "false")
+    earlier, later = spans[: len(spans) // 2], spans[len(spans) // 2 :]
+    is_earlier = f"{_SECOND} < {later[0][0]}"
+    return f"({is_earlier} AND {_in_spans(earlier)} OR NOT {is_earlier} AND {_in_spans(later)})"
+
+
 def _change_name(batch: Batch) -> str:
     return f"{batch.query_id}-{batch.number}"
 

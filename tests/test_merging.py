@@ -5,26 +5,15 @@ from collections import Counter
 
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from playtrail.jobs import enhancing
-from playtrail.jobs.changes import absent_from
+from playtrail.jobs.changes import absent_from, footprint
 from playtrail.jobs.enhancing import EventMerge, Keep
 from playtrail.jobs.erasure import erase_account, probe_merge
 from playtrail.plans.enrichment import as_events, enrich
 from playtrail.schemas import EVENT_KEY, LOCATIONS, TIME_OF_DAY
-from tests.builders import (
-    IN_DENVER,
-    NOWHERE,
-    bag,
-    event,
-    frame,
-    landed,
-    located,
-    plan_of,
-    ranges,
-    record,
-    tuples,
-)
+from tests.builders import IN_DENVER, NOWHERE, at, bag, event, frame, landed, located, ranges, record, tuples
 
 A_YEAR = 366 * 1440
 
@@ -68,7 +57,26 @@ def test_a_merge_reads_only_the_days_of_its_events(spark, warehouse):
     warehouse.enhanced.create(enrich(five_days, ranges(spark)))
     unknown = absent_from(warehouse.enhanced, as_events(landed(spark, [event(time=1441)])), EVENT_KEY)
     assert [path.split("/")[-2] for path in unknown.inputFiles()] == ["day=2024-01-07"]
-    assert "GreaterThanOrEqual(game_event_utc,2024-01-07T00:01)" in plan_of(unknown)
+
+
+def test_a_late_event_costs_little_of_a_busy_day_and_nothing_of_other_days(spark, warehouse):
+    def store_day(day):
+        time = F.expr(f"TIMESTAMP_NTZ '{at(day * 1440)}' + make_dt_interval(0, 0, 0, id * 7 % 86400)")
+        template = enrich(landed(spark, [event()]), ranges(spark))
+        events = template.withColumn("id", F.explode(F.sequence(F.lit(1), F.lit(200_000))))
+        warehouse.enhanced.append(events.withColumn("game_event_utc", time))
+
+    def rows_scanned():
+        partitions, spans, _ = footprint(warehouse.enhanced, as_events(landed(spark, [event(time=700)])))
+        stored = warehouse.enhanced.read(partitions, spans)
+        assert stored.collect()
+        scan = stored._jdf.queryExecution().executedPlan().collectLeaves().head()
+        return scan.metrics().apply("numOutputRows").value()
+
+    store_day(0)
+    before = rows_scanned()
+    store_day(1)
+    assert rows_scanned() == before <= 40_000
 
 
 def test_each_merge_takes_its_labels_from_the_stored_hour_lookup(spark, warehouse):

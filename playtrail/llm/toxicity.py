@@ -40,6 +40,7 @@ FEATURES = (
 )
 
 _FOLDS = 5
+_BUILT_IN_PAIRS = 10
 _OTHER, _LOWER, _UPPER, _DIGIT, _PUNCTUATION, _EXCLAMATION, _MASK = range(7)
 
 
@@ -55,21 +56,23 @@ class ToxicityModel:
     def fit(cls, docs: DataFrame, labels: DataFrame, sample_size: int = 20_000) -> ToxicityModel:
         """Learn from at most ``sample_size`` documents that ``labels`` (``doc_id``, ``toxic``) marks 0 or 1.
 
-        The sample is drawn by a hash of the id, and only its features reach the driver. Null ids and null
+        The sample is drawn by a hash of the id, and only its features are collected. Null ids and null
         labels teach nothing. Repeated ids and copies of a text are one example, which is toxic if any of
-        its labels says so. Other columns are ignored. Without toxic examples every score is 0.
+        its labels says so. Other columns are ignored. A few built-in examples are always added, so with few
+        labels or none, the given insults still count as toxic and other texts do not.
         """
         examples = Spill(_examples(docs, labels, sample_size))
         evidence = StemEvidence(examples.rows)
-        toxic, folds = evidence.toxic, evidence.folds
-        rows = _cross_fitted_features(examples.rows, [evidence.select(folds != n) for n in range(_FOLDS)])
+        *by_fold, stems = (evidence.select(evidence.folds != fold) for fold in range(_FOLDS + 1))
+        labelled = _cross_fitted_features(examples.rows, by_fold), evidence.toxic, evidence.folds
         examples.remove()
+
+        rows, toxic, folds = map(np.concatenate, zip(labelled, _built_in_examples()))
         margins = np.zeros(len(rows))
         for fold in range(_FOLDS):
             held_out = folds == fold
             margins[held_out] = BoostedTrees.fit(rows[~held_out], toxic[~held_out]).margins(rows[held_out])
-        calibration = Isotonic.fit(margins, toxic) if len(rows) else Isotonic(np.zeros(1), np.zeros(1))
-        return cls(evidence.select(np.ones_like(toxic)), BoostedTrees.fit(rows, toxic), calibration)
+        return cls(stems, BoostedTrees.fit(rows, toxic), Isotonic.fit(margins, toxic))
 
     def score(self, text: Column | str) -> Column:
         """The chance that a whole text is toxic, from its text alone. Null counts as empty."""
@@ -137,6 +140,15 @@ def _character_class(character: str) -> int:
     return _EXCLAMATION if character in "!?" else _MASK if character in "*@$#" else _PUNCTUATION
 
 
+def _built_in_examples() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The features, labels and folds of plain texts of many lengths, with and without insults."""
+    sizes = np.arange(1, _BUILT_IN_PAIRS + 1)
+    plain = ["Some plain words. " * size**2 for size in sizes]
+    insulting = [text + " ".join(INSULTS[:size]) for text, size in zip(plain, sizes)]
+    features = dense_features(pa.array(plain + insulting), HashIndex(hash_words([])))
+    return features, np.repeat([False, True], len(sizes)), np.tile(sizes % _FOLDS, 2)
+
+
 def _examples(docs: DataFrame, labels: DataFrame, sample_size: int) -> DataFrame:
     """The sample: ``doc_id``, ``text``, ``toxic`` and ``fold``."""
     chosen = (

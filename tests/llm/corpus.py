@@ -15,7 +15,7 @@ SYLLABLES = "ba de fi go hu ka le mi no pu ra se ti vo wu zé ña ßo".split()
 # Names that the operators use for columns of their own.
 CLASHING = (
     "block to topic shingle digest component root score found matches lot group ids start length offset"
-    " toxic fold item_id trains is_copy rows sketch_hash shared"
+    " toxic fold item_id trains is_copy rows sketch_hash shared _salt _right_doc_id"
 ).split()
 
 

@@ -6,6 +6,7 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from playtrail.llm import parcels
@@ -96,10 +97,16 @@ def test_the_predictions_after_a_context_sum_to_one(spark):
     assert of[()] + inverse_ends @ [of[(w,)] for w in vocabulary] == pytest.approx(1, abs=1e-4)
 
 
-def test_relays_change_no_score(spark, monkeypatch):
+def test_neither_relays_nor_tasks_that_die_change_a_score(spark, monkeypatch):
+    def pack_or_die(planes, pack=parcels._pack):
+        if TaskContext.get().attemptNumber() == 0 and TaskContext.get().stageId() % 3 == 0:
+            raise OSError("executor lost")
+        return pack(planes)
+
     docs = documents(spark, [(n, f"{markov_text(n)} {prose(n % 5, n)}") for n in range(100)])
     direct = bag(score_documents(docs, F.col("doc_id") > 9, 0, 1, block_bytes=1500))
     monkeypatch.setattr(parcels, "MOST_DIRECT_GROUPS", 10)
+    monkeypatch.setattr(parcels, "_pack", pack_or_die)
     assert bag(score_documents(docs, F.col("doc_id") > 9, 0, 1, block_bytes=1500)) == direct
 
 

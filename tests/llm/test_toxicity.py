@@ -67,8 +67,9 @@ def test_insults_of_an_unknown_language_are_learnt_from_labels(spark):
     assert {doc_id for doc_id, score in scores if score >= 0.3} == set(range(600, 900, 5))
 
 
-@pytest.mark.parametrize("labels", [[], [(9004, 0)]])
-def test_without_toxic_examples_nothing_is_toxic(spark, labels):
-    docs = documents(spark, ODD_ROWS)
+@pytest.mark.parametrize("labels", [[], [(9004, 0)], [(1, 1)]])
+def test_with_hardly_any_labels_only_the_given_insults_are_toxic(spark, labels):
+    docs = documents(spark, [(1, "what a stupid idiot"), *ODD_ROWS])
     model = ToxicityModel.fit(docs, frame(spark, "doc_id long, toxic int", labels))
-    assert bag(docs, model.score("text")) == {0.0: len(ODD_ROWS)}
+    scores = dict(tuples(docs, "doc_id", model.score("text")))
+    assert scores.pop(1) > 0.9 and max(scores.values()) < 0.1

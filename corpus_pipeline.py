@@ -29,15 +29,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the lowest id of each group of near copies, and one of its repeated rows.
+    """Keep the document with the lowest id of each group of near copies.
 
-    Texts without words, and rows without an id, are in no group and stay.
+    Texts without words, and rows without an id, are in no group and stay. Of rows with the same id and text
+    one stays, and an id with several texts goes only if all of them are copies.
     """
-    is_copy = F.bool_or(F.col("component_id") != F.col("doc_id")).alias("is_copy")
+    is_copy = F.bool_and(F.col("component_id") != F.col("doc_id")).alias("is_copy")
     groups = JaccardJoin(docs).components()
-    verdicts = spill(groups.groupBy("doc_id").agg(is_copy, F.count("*").alias("rows")))
-    kept = lookup_join(docs, verdicts.where("is_copy").select("doc_id"), ["doc_id"], "anti")
-    return kept if verdicts.where("rows > 1").isEmpty() else kept.dropDuplicates(["doc_id", "text"])
+    per_id = spill(groups.groupBy("doc_id").agg(is_copy, F.count("*").alias("rows")))
+    kept = lookup_join(docs, per_id.where("is_copy").select("doc_id"), ["doc_id"], "anti")
+    return kept if per_id.where("rows > 1").isEmpty() else kept.dropDuplicates(["doc_id", "text"])
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

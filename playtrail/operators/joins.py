@@ -30,8 +30,6 @@ _FILTER_REACH = 50
 _SKETCH_GROUPS = 32
 _TRACKED_PER_REPORTED = 10
 
-_SALT = "_salt"
-
 
 def row_bytes(rows: DataFrame) -> Column:
     """The size of a row in a broadcast table, for scalar columns and arrays of numbers or dates."""
@@ -132,10 +130,11 @@ def salted_join(
         return _join(left, right, keys, how, condition, null_safe)
 
     is_hot = F.expr(f"{digest} IN ({sql_list(hot)})")
-    dealt = left.withColumn(_SALT, F.when(is_hot, F.pmod(_origin(left), F.lit(salts))).otherwise(0))
+    salt = _unused("_salt", left, right)
+    dealt = left.withColumn(salt, F.when(is_hot, F.pmod(_origin(left), F.lit(salts))).otherwise(0))
     last_salt = F.when(is_hot, salts - 1).otherwise(0)
-    copied = right.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
-    return _join(dealt, copied, [*keys, _SALT], how, condition, null_safe).drop(_SALT)
+    copied = right.withColumn(salt, F.explode(F.sequence(F.lit(0), last_salt)))
+    return _join(dealt, copied, [*keys, salt], how, condition, null_safe).drop(salt)
 
 
 def frequent_digests(rows: DataFrame, digest: Column, most: int) -> DataFrame:
@@ -163,6 +162,13 @@ def _origin(rows: DataFrame) -> Column:
     return place
 
 
+def _unused(name: str, left: DataFrame, right: DataFrame) -> str:
+    taken = {column.lower() for column in (*left.columns, *right.columns)}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def _digest(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
 
@@ -176,7 +182,7 @@ def _join(
     null_safe: bool,
 ) -> DataFrame:
     """Join on equally named keys, keeping the left side's columns in their order."""
-    twins = {key: f"_right_{key}" for key in keys}
+    twins = {key: _unused(f"_right_{key}", left, right) for key in keys}
     tests = [
         F.col(key).eqNullSafe(F.col(twin)) if null_safe else F.col(key) == F.col(twin)
         for key, twin in twins.items()

@@ -202,7 +202,8 @@ class Table:
         rows = keep(self._with_file([entry["_file"] for entry in numbers]).join(pieces, "_file"))
         work = self._new_work()
         gathered = rows.select(*self.schema.names, "piece").repartition(self._tasks(len(groups)), "piece")
-        self._sorted(gathered, "piece").write.partitionBy("piece").parquet(self._parent.child(f"{work}/_new"))
+        writer = self._sorted(gathered, "piece").write.option("maxRecordsPerFile", 0)
+        writer.partitionBy("piece").parquet(self._parent.child(f"{work}/_new"))
         for number, (first, *others) in enumerate(groups):
             for file in self._parent.names(piece := f"{work}/_new/piece={number}"):
                 self._parent.set_modified(f"{piece}/{file}", self._parent.modified(f"{self.name}/{first}"))
@@ -248,6 +249,7 @@ class Table:
     def _swap_in(self, change: str) -> None:
         """Move each entry of a change into the table, after its namesake has left. Empty ones only evict."""
         ready = f"{self._work}/ready/{change}"
+        replaced = f"{ready}/_replaced-{uuid4().hex}"
         for kind in self._parent.names(ready):
             folder = f"{ready}/{kind}"
             depth = 1 if kind == _PARTITIONS else self.depth
@@ -255,7 +257,7 @@ class Table:
             for entry in [""] if kind == _WHOLE else self._parent.names(folder, depth):
                 new, current = (f"{place}/{entry}".rstrip("/") for place in (folder, self.name))
                 if kind != _ADDED and self._parent.exists(current):
-                    self._parent.move(current, f"{ready}/_replaced/{current}")
+                    self._parent.move(current, f"{replaced}/{current}")
                 is_empty = kind != _ADDED and not content_of(new)
                 self._parent.move(new, f"{ready}/_empty/{current}" if is_empty else current)
         if not self._parent.names(self.name):

@@ -42,6 +42,7 @@ class FileLoader:
         load: Callable[[DataFrame, Batch], None],
         filled_elsewhere: Sequence[Table] = (),
     ) -> None:
+        target.settle()
         self._stage, self._load, self._filled_elsewhere = stage, load, filled_elsewhere
         self.loaded_files = loaded_files_of(target)
         self._claimed = Table(target.spark, target.state_path("claimed_files"), _NAMES)

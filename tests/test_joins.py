@@ -65,6 +65,11 @@ def test_exact_copies_of_a_hot_row_are_spread_over_tasks(spark, no_broadcasts, f
     assert max(hot_rows_per_task.values()) <= 15_000 / 2
 
 
+def test_a_join_keeps_columns_that_are_named_like_its_own(spark, no_broadcasts):
+    left = spark.range(100).selectExpr("0L AS key", "'mine' AS _SALT", "'too' AS _right_key")
+    assert bag(lookup_join(left, spark.range(5).toDF("key"), ["key"])) == {(0, "mine", "too"): 100}
+
+
 def test_a_lookup_is_broadcast_only_within_the_limit(spark, request):
     left, right = spark.range(100).toDF("key"), spark.range(10).toDF("key")
     assert "BroadcastHashJoin" in plan_of(lookup_join(left, right, ["key"]))

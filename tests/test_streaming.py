@@ -70,6 +70,20 @@ def test_compaction_and_deletes_keep_each_stream_where_it_was(warehouse):
     assert bag(ahead.pending()) == bag(warehouse.landing.read())
 
 
+def test_a_failed_batch_is_retried_without_the_rows_deleted_since(warehouse):
+    changes = ChangeStream(warehouse.landing, "copy", with_existing=True)
+    copy = warehouse.table("raw/copy", LANDING)
+    for login in ("gone", "ann", "bob"):
+        land(warehouse, login)
+    with pytest.raises(StreamingQueryException):
+        changes.consumer(failing_after(0, copy.append)).catch_up()
+    land(warehouse, "cy")
+    delete_where(warehouse.landing, F.col("user_login") == "gone")
+    compact(warehouse.landing)
+    changes.consumer(copy.append).catch_up()
+    assert bag(copy.read(), "user_login") == Counter(["ann", "bob", "cy"])
+
+
 def test_the_cursor_is_still_known_after_spark_has_compacted_its_log(warehouse):
     changes = ChangeStream(warehouse.landing, "idle", with_existing=True)
     for _ in range(11):

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from playtrail.llm.arrays import changes, mix, offsets_of
 from playtrail.llm.blocks import BLOCK_BYTES, Block, consult_corpus, count_blocks
 from playtrail.llm.parcels import Topic
-from playtrail.llm.texts import Texts
+from playtrail.llm.texts import Texts, batches
 from playtrail.operators.graphs import connected_components
 from playtrail.operators.joins import salted_join
 from playtrail.operators.reuse import with_columns_once
@@ -218,10 +218,14 @@ class _ShingleBlock(Block):
 
     def __init__(self, docs: pa.Table, threshold: Fraction, shingle_words: int, orders: int) -> None:
         self._ids, self._threshold, self._orders = docs["doc_id"], threshold, orders
-        words = Texts.of(docs["text"]).ascii_lower().spaced_words()
-        rows, _, shingles = words.shingles(shingle_words, keep_short=True)
-        self.keys, slots = np.unique(shingles, return_inverse=True)
-        held = np.sort(rows << 32 | slots)
+        rows, shingles = [], []
+        for batch in batches(docs["text"]):
+            words = Texts.of(docs["text"][batch]).ascii_lower().spaced_words()
+            texts, _, hashes = words.shingles(shingle_words, keep_short=True)
+            rows.append(batch.start + texts)
+            shingles.append(hashes)
+        self.keys, slots = np.unique(np.concatenate(shingles), return_inverse=True)
+        held = np.sort(np.concatenate(rows) << 32 | slots)
         held = held[changes(held)]
         self._rows, self._slots = held >> 32, held & 0xFFFFFFFF
         self.questions = self.question.records(self.keys.astype(np.uint32), np.bincount(self._slots))

@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 from datetime import timedelta
+from functools import partial
 from inspect import getmodule
 
 import pytest
@@ -87,7 +88,11 @@ def test_the_enrichment_is_the_same_without_broadcasts(spark, data_dir, no_broad
     assert "Broadcast" not in plan_of(enriched)
 
 
-def test_filters_reach_the_scan_behind_a_salted_enrichment(spark, data_dir, no_broadcasts):
+def test_filters_reach_the_scan_behind_a_salted_enrichment(spark, data_dir, no_broadcasts, request):
+    # Among this many partitions the gateway's address is hot.
+    setting = "spark.sql.shuffle.partitions"
+    request.addfinalizer(partial(spark.conf.set, setting, spark.conf.get(setting)))
+    spark.conf.set(setting, "200")
     filtered_later = plan_of(enriched_logs(spark, data_dir).where("gamer_name = 'guest'"))
     assert "_salt" in filtered_later and "EqualTo(user_login,guest)" in filtered_later
     assert "StringEndsWith(user_login,wyrm)" in plan_of(enrichment.filter_gamer_events(spark, data_dir))

@@ -58,13 +58,11 @@ def _load(
 ) -> None:
     # Opening small files is the costly part, so one pass writes the rows for both tables.
     is_refused = F.col("is_refused") == 1
-    checked = Spill(candidates.withColumn("is_refused", (F.col("reasons") != "").cast("int")), "is_refused")
-    try:
-        faults = refused(checked.rows.where(is_refused))
+    marked = candidates.withColumn("is_refused", (F.col("reasons") != "").cast("int"))
+    with Spill(marked, "is_refused") as checked:
+        faults = refused(checked.where(is_refused))
         if not strict:
             quarantine.append(faults.hint("rebalance"), batch)
         elif fault := faults.first():
             raise RefusedInput(f"{fault.log_file_name}, record {fault.log_file_row_id}: {fault.reason}")
-        target.append(checked.rows.where(~is_refused).withColumn("load_ltz", current_second()), batch)
-    finally:
-        checked.remove()
+        target.append(checked.where(~is_refused).withColumn("load_ltz", current_second()), batch)

@@ -33,7 +33,8 @@ class Spill:
     """Rows that are computed now and kept in a new folder of shared scratch space.
 
     The copy has no lineage and outlives any executor. Unlike a checkpoint it is columnar, so later
-    passes read only the columns they need, and the optimizer knows its real size.
+    passes read only the columns they need, and the optimizer knows its real size. As a context manager it
+    gives its rows, and is removed when the block ends.
     """
 
     def __init__(self, rows: DataFrame, *partition_by: str) -> None:
@@ -43,6 +44,12 @@ class Spill:
             rows.write.options(**_CHECK_SIZE_EARLY).parquet(self._folder, partitionBy=list(partition_by))
         self.rows = self._spark.read.schema(rows.schema).parquet(self._folder)
 
+    def __enter__(self) -> DataFrame:
+        return self.rows
+
+    def __exit__(self, *_) -> None:
+        self.remove()
+
     def remove(self, partition: str = "") -> None:
         """Free the space of the copy, or of its partition ``column=value``, once nothing needs it."""
         path = self._spark._jvm.org.apache.hadoop.fs.Path(f"{self._folder}/{partition}")

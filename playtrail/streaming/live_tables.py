@@ -22,6 +22,7 @@ from playtrail.operators.reuse import cached
 from playtrail.plans import audience, gamers, sessions
 from playtrail.plans.enrichment import as_events, localize, zoned_places
 from playtrail.schemas import EVENT_FIELDS, INSTANT, LANDING, LOG_FIELDS, NUMBER, TEXT, WALL_TIME, schema_of
+from playtrail.sources.scratch import Spill
 from playtrail.sources.tables import NO_VALUE, Batch, Table, by_day, by_hash
 from playtrail.sources.warehouse import Warehouse
 from playtrail.streaming.changes import ChangeStream
@@ -171,9 +172,9 @@ class GameSessions(LiveTable):
         super().__init__(warehouse, warehouse.sessions, self.events, self.daily_ends)
 
     def absorb(self, landed: DataFrame, batch: Batch | None = None) -> None:
-        with cached(sessions.session_events(landed)) as arrived:
+        with Spill(sessions.session_events(landed)) as arrived:
             linked = sessions.link_events(self.with_context(arrived))
-            with cached(linked.where("is_login AND (is_new OR following.is_new)")) as changed:
+            with Spill(linked.where("is_login AND (is_new OR following.is_new)")) as changed:
                 logins = changed.selectExpr("gamer_name", "game_event_utc AS login_utc")
                 replace_rows(self.table, logins, sessions.sessions_of(changed), batch)
             self.events.append(arrived, batch)

@@ -29,6 +29,7 @@ from playtrail.sources.scratch import spill
 
 # Further pivots are tried while settling the open buckets at once would take more tests per posting.
 _TESTS_PER_POSTING = 32
+_LINKS_PER_SHARE = 500_000
 _UNCONNECTED = "component != other_component"
 
 
@@ -37,8 +38,9 @@ class JaccardJoin:
 
     Words lie between ASCII white space, with A to Z in lower case. A text of fewer than ``shingle_words``
     is one shingle. A null or empty text has none, and is linked with nothing; nor is a row with a null
-    id. Rows with the same id are one document. Other columns are ignored, and an empty table gives no
-    rows. Documents with equal sets are folded into the one with the lowest id, their representative.
+    id. Repeated rows get equal results. Other columns are ignored, and an empty table gives no rows.
+    Documents with equal sets are folded into the one with the lowest id, their representative; should one
+    id stand for several sets, it has the links of them all.
     """
 
     def __init__(
@@ -97,7 +99,7 @@ class JaccardJoin:
                 break
         if count:
             left_over = self._candidates(postings, postings.where("is_outsider"))
-            roots = _with_links(roots, self._verified(left_over))
+            roots = _with_links(roots, spill(self._verified(left_over)))
         members = self.members().withColumnRenamed("representative_id", "node")
         joined = salted_join(members, roots, ["node"], "left")
         return joined.select("doc_id", "n_shingles", F.coalesce("root", "node").alias("component_id"))
@@ -179,21 +181,34 @@ def _open_buckets(postings: DataFrame) -> DataFrame:
 
 def _with_links(roots: DataFrame | None, links: DataFrame) -> DataFrame:
     """The ``root`` of every linked ``node`` once these links are added."""
+    if roots is not None and links.isEmpty():
+        return roots
     edges = links.select("doc_id", "other_id")
     edges = edges if roots is None else edges.union(roots)
-    return connected_components(edges.hint("rebalance").mapInArrow(_contract, "node long, other long"))
-
-
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn the links of each batch into stars, which leaves fewer passes to the join across batches."""
-    for links in batches:
-        nodes, ends = np.unique([column.to_numpy() for column in links.columns], return_inverse=True)
-        roots = np.arange(len(nodes))
-        while (roots[ends[0]] != roots[ends[1]]).any():
-            np.minimum.at(roots, roots[ends].max(axis=0), roots[ends].min(axis=0))
-            while (roots[roots] != roots).any():
-                roots = roots[roots]
-        yield pa.record_batch([nodes, nodes[roots]], names=["node", "other"])
+    shares = edges.coalesce(edges.count() // _LINKS_PER_SHARE + 1)
+    return connected_components(shares.mapInArrow(_as_stars, "node long, other long"))
+
+
+def _as_stars(arriving: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Link the nodes of each bounded share straight to their lowest, which saves passes over all links."""
+    share: list[np.ndarray] = []
+    for batch in arriving:
+        share.append(np.array([column.to_numpy() for column in batch.columns]))
+        if sum(links.shape[1] for links in share) >= _LINKS_PER_SHARE:
+            yield _stars(np.concatenate(share, axis=1))
+            share = []
+    if share:
+        yield _stars(np.concatenate(share, axis=1))
+
+
+def _stars(links: np.ndarray) -> pa.RecordBatch:
+    nodes, ends = np.unique(links, return_inverse=True)
+    roots = np.arange(len(nodes))
+    while (roots[ends[0]] != roots[ends[1]]).any():
+        np.minimum.at(roots, roots[ends].max(axis=0), roots[ends].min(axis=0))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+    return pa.record_batch([nodes, nodes[roots]], names=["node", "other"])
 
 
 class _ShingleBlock(Block):

@@ -6,6 +6,7 @@ from random import Random
 
 import pytest
 
+from playtrail.llm import jaccard
 from playtrail.llm.jaccard import JaccardJoin
 from tests.builders import bag, tuples
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, prose, words
@@ -49,7 +50,8 @@ def mixed_corpus():
 
 
 @pytest.mark.parametrize(("percent", "orders", "block_bytes"), [(75, 3, 100_000), (50, 1, 1 << 23)])
-def test_links_and_components_are_those_of_all_pairs(spark, percent, orders, block_bytes):
+def test_links_and_components_are_those_of_all_pairs(spark, monkeypatch, percent, orders, block_bytes):
+    monkeypatch.setattr(jaccard, "_LINKS_PER_SHARE", 50)
     rows = mixed_corpus()
     links, components = all_pairs(rows, percent)
     join = JaccardJoin(documents(spark, rows), percent / 100, orders=orders, block_bytes=block_bytes)

@@ -20,6 +20,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "5000",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Spark prints a plan for its listeners at every adaptive step, even without a web page to show it on.
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

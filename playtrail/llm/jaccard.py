@@ -160,7 +160,8 @@ def _buckets(postings: DataFrame) -> DataFrame:
 
 def _labelled(postings: DataFrame, roots: DataFrame) -> DataFrame:
     joined = postings.join(roots.toDF("doc_id", "root"), "doc_id", "left")
-    return joined.selectExpr("shingle", "doc_id", "n_shingles", "reach", "coalesce(root, doc_id) AS component")
+    component = F.coalesce("root", "doc_id").alias("component")
+    return joined.select("shingle", "doc_id", "n_shingles", "reach", component)
 
 
 def _open_buckets(postings: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from playtrail.llm.arrays import HashIndex
 from playtrail.llm.boosting import BoostedTrees, Isotonic
 from playtrail.llm.texts import hash_words
 from playtrail.llm.toxicity import FEATURES, ToxicityModel, dense_features
-from tests.builders import bag, frame, tuples
+from tests.builders import frame, tuples
 from tests.llm.corpus import ODD_ROWS, SYLLABLES, documents, words
 
 

@@ -26,7 +26,7 @@ _PIECES = pa.schema(
 _PLACED = pa.schema([*_PIECES, ("sequence_id", pa.int64()), ("offset", pa.int64())])
 
 _ID = np.dtype("<u4")
-_BATCH_BYTES = 4 << 20
+_BATCH_BYTES = 2 << 20
 # What a piece weighs in a group apart from its text.
 _PIECE_BYTES = 128
 _SEQUENCES_PER_GROUP = 1 << 32

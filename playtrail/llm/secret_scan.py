@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtrail.llm.crf import ChainCrf
+from playtrail.llm.sampling import lowest_lots
 from playtrail.llm.secret_examples import ExampleWriter
 from playtrail.llm.secret_features import FEATURE_COUNT, Tokens
 from playtrail.llm.texts import map_texts, whole_text
@@ -126,7 +127,8 @@ def _excerpts(docs: DataFrame, count: int, seed: int) -> list[str]:
     start = F.pmod(lot, F.greatest(F.length("text") - _EXCERPT_CHARS, F.lit(1))) + 1
     excerpt = F.substr(whole_text("text"), start, F.lit(_EXCERPT_CHARS))
     excerpts = docs.where(F.col("text") != "").select(lot.alias("lot"), excerpt.alias("text"))
-    return list(dict.fromkeys(row.text for row in excerpts.orderBy("lot", "text").limit(count).collect()))
+    drawn = lowest_lots(excerpts, F.col("lot"), count, docs.count())
+    return list(dict.fromkeys(row.text for row in drawn.collect()))
 
 
 def _replaced(text: str, spans: list[Span], placeholder: str) -> str:

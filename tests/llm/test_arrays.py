@@ -6,9 +6,11 @@ import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from playtrail.llm.arrays import HashIndex
 from playtrail.llm.parcels import Topic
+from playtrail.llm.sampling import lowest_lots
 from playtrail.llm.texts import Texts, batches, hash_words, map_texts
 from tests.builders import tuples
 
@@ -66,3 +68,9 @@ def test_broken_utf8_gets_replacement_characters(spark):
     # The text is corrupted on purpose.
     broken = spark.sql("SELECT string(X'61FF62') AS text")
     assert tuples(broken, map_texts("text", lambda column: column, pa.string())) == [("a�b",)]
+
+
+def test_a_sample_is_the_rows_with_the_lowest_lots(spark):
+    rows, lot = spark.range(100_000), F.xxhash64("id")
+    assert tuples(lowest_lots(rows, lot, 50, 100_000)) == tuples(rows.orderBy(lot).limit(50))
+    assert lowest_lots(rows.limit(7), lot, 50, 7).count() == 7

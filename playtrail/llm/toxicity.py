@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from playtrail.llm.arrays import HashIndex, owners_of
 from playtrail.llm.boosting import BoostedTrees, Isotonic
 from playtrail.llm.lexicons import INSULTS, PRONOUNS, SWEARING, THREATS, StemEvidence, normal_words, stems_of
+from playtrail.llm.sampling import lowest_lots
 from playtrail.llm.texts import Texts, batches, hash_words, map_texts, whole_text
 from playtrail.sources.scratch import Spill
 
@@ -151,14 +152,13 @@ def _built_in_examples() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def _examples(docs: DataFrame, labels: DataFrame, sample_size: int) -> DataFrame:
     """The sample: ``doc_id``, ``text``, ``toxic`` and ``fold``."""
-    chosen = (
+    labelled = (
         labels.where(F.col("toxic").isNotNull())
         .groupBy("doc_id")
         .agg(F.bool_or(F.col("toxic").cast("int") == 1).alias("toxic"))
         .join(docs.select("doc_id").distinct(), "doc_id", "semi")
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(sample_size)
     )
+    chosen = lowest_lots(labelled, F.xxhash64("doc_id"), sample_size, labelled.count())
     return (
         docs.select("doc_id", "text")
         .join(F.broadcast(chosen), "doc_id")

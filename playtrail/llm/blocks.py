@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from playtrail.llm.parcels import PARCELS, Topic, deliver, route
+from playtrail.llm.sampling import with_lot
 from playtrail.llm.texts import whole_text
 
 BLOCK_BYTES = 8 << 20
@@ -63,11 +64,10 @@ def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
 def consult_corpus(docs: DataFrame, blocks: int, kind: type[Block], **options: Any) -> DataFrame:
     """Run ``kind(documents, **options)`` over each of ``blocks`` blocks, and return their results.
 
-    Copies of a text fall into different blocks by their ids. So do copies of a whole row, unless they
-    lie in one input partition. Neither depends on the order of rows, so a retried task deals alike.
+    Rows are dealt by lot, so no id, text or repeated row can swell a block.
     """
-    number = F.pmod(F.xxhash64("doc_id", F.spark_partition_id()), F.lit(blocks))
-    dealt = docs.withColumns({"text": whole_text("text"), "block": number})
+    number = F.pmod("lot", F.lit(blocks))
+    dealt = with_lot(docs).withColumns({"text": whole_text("text"), "block": number}).drop("lot")
 
     def ask(key, documents):
         block = kind(documents, **options)

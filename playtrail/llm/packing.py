@@ -17,12 +17,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from playtrail.llm.arrays import offsets_of, owners_of, ranges
+from playtrail.llm.sampling import with_lot
 from playtrail.llm.texts import batches, whole_text
 from playtrail.llm.tokens import ByteBpe
 
 _PIECES = pa.schema(
     {"doc_id": "int64", "start": "int64", "length": "int64", "ids": "binary", "doc_tokens": "int64"}
 )
+_DRAWN = pa.schema([*_PIECES, ("lot", pa.int64())])
 _PLACED = pa.schema([*_PIECES, ("sequence_id", pa.int64()), ("offset", pa.int64())])
 
 _ID = np.dtype("<u4")
@@ -62,7 +64,7 @@ def pack_documents(
         for rows in arriving:
             for batch in batches(rows["text"], _BATCH_BYTES):
                 ids = tokenizer.encode_batch(rows["text"][batch])
-                yield _cut_into_pieces(rows["doc_id"][batch], ids, end_id, capacity)
+                yield _cut_into_pieces(rows[batch], ids, end_id, capacity)
 
     def place(key, group):
         group = group.sort_by([("lot", "ascending"), ("ids", "ascending")])
@@ -70,13 +72,12 @@ def pack_documents(
         sequence_ids = key[0].as_py() * _SEQUENCES_PER_GROUP + np.array(sequences)
         return pa.table([*group.select(_PIECES.names).columns, sequence_ids, offsets], schema=_PLACED)
 
-    # The input partition goes into the draw, so that copies of a whole row are spread too.
-    group = F.pmod(F.xxhash64("lot", F.spark_partition_id()), F.lit(groups))
     return (
-        docs.withColumn("text", whole_text("text"))
-        .mapInArrow(cut, from_arrow_schema(_PIECES))
-        .withColumn("lot", F.xxhash64("doc_id", "start", F.lit(seed)))
-        .withColumn("group", group)
+        with_lot(docs, seed)
+        .withColumn("text", whole_text("text"))
+        .mapInArrow(cut, from_arrow_schema(_DRAWN))
+        .withColumn("lot", F.xxhash64("lot", "start"))
+        .withColumn("group", F.pmod("lot", F.lit(groups)))
         .groupBy("group")
         .applyInArrow(place, from_arrow_schema(_PLACED))
     )
@@ -123,7 +124,9 @@ def first_fit_decreasing(sizes: Sequence[int], capacity: int) -> tuple[list[int]
     return bins, offsets
 
 
-def _cut_into_pieces(doc_ids: pa.Array, tokens: pa.ListArray, end_id: int, capacity: int) -> pa.RecordBatch:
+def _cut_into_pieces(
+    docs: pa.RecordBatch, tokens: pa.ListArray, end_id: int, capacity: int
+) -> pa.RecordBatch:
     bounds = tokens.offsets.to_numpy().astype(np.int64)
     ids = np.insert(tokens.values.to_numpy().astype(_ID), bounds[1:], end_id)
     doc_tokens = np.diff(bounds) + 1
@@ -133,4 +136,5 @@ def _cut_into_pieces(doc_ids: pa.Array, tokens: pa.ListArray, end_id: int, capac
     lengths = np.minimum(capacity, doc_tokens[rows] - starts)
     buffers = [None, pa.py_buffer(offsets_of(lengths * _ID.itemsize).astype(np.int32)), pa.py_buffer(ids)]
     contents = pa.Array.from_buffers(pa.binary(), len(rows), buffers)
-    return pa.record_batch([doc_ids.take(rows), starts, lengths, contents, doc_tokens[rows]], schema=_PIECES)
+    doc_ids, lots = (docs[name].take(rows) for name in ("doc_id", "lot"))
+    return pa.record_batch([doc_ids, starts, lengths, contents, doc_tokens[rows], lots], schema=_DRAWN)

@@ -1,13 +1,29 @@
-"""Bounded, repeatable samples to fit models on."""
+"""Repeatable random draws: lots that deal rows into groups, and bounded samples to fit models on."""
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 _LOTS = 1 << 64
 _OVERSAMPLING = 4
 
 
+def with_lot(docs: DataFrame, seed: int = 0) -> DataFrame:
+    """Add a 64-bit ``lot`` that differs from row to row, even among copies and rows without a ``doc_id``.
+
+    A retried task draws the same lots. They follow from a row's place in its file. Rows that come from no
+    file may arrive in another order the second time, so each partition of them is sorted first.
+    """
+    try:
+        place = docs.metadataColumn("_metadata")["row_index"]
+        docs.select(place)
+    except AnalysisException:
+        docs, place = docs.sortWithinPartitions(*docs.columns), F.monotonically_increasing_id()
+    return docs.withColumn("lot", F.xxhash64("doc_id", F.spark_partition_id(), place, F.lit(seed)))
+
+
 def lowest_lots(rows: DataFrame, lot: Column, size: int, total: int) -> DataFrame:
     """At most ``size`` of about ``total`` rows: those with the lowest ``lot``, a signed 64-bit hash.
 

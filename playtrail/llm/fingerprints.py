@@ -28,20 +28,26 @@ def sketch(text: Column | str, scale: int = SCALE, shingle_words: int = SHINGLE_
     Words lie between white space, and case is ignored. A text of fewer words than a shingle is one
     shingle. Null and empty texts have an empty sketch, and so may texts of a few words.
     """
+    return _kept(_shingle_hashes(text, shingle_words), scale)
 
-    def shingle_hashes(words: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - shingle_words + 1, F.lit(1)))
-        hashes = F.transform(starts, lambda at: _positive_hash(F.slice(words, at, shingle_words)))
-        return F.when(F.size(words) > 0, hashes).otherwise(F.array())
 
-    words = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"\S+"), 0)
-    hashes = _once(F.transform(words, lambda word: F.xxhash64(word)), shingle_hashes)
-    return F.sort_array(F.array_distinct(rescale(hashes, scale)))
+def fingerprint(text: Column | str, scale: int = SCALE, shingle_words: int = SHINGLE_WORDS) -> Column:
+    """The ``sketch`` of a text, or its lowest hash if the sketch is empty.
+
+    Unrelated short texts would otherwise look alike. Only a text without words, or null, has an empty
+    fingerprint. ``rescale`` turns a fingerprint back into the sketch, for merges and containment.
+    """
+
+    def kept_or_lowest(hashes: Column) -> Column:
+        lowest = F.array_min(hashes)
+        return F.when(lowest > _highest_kept(scale), F.array(lowest)).otherwise(_kept(hashes, scale))
+
+    return _once(_shingle_hashes(text, shingle_words), kept_or_lowest)
 
 
 def rescale(hashes: Column | str, scale: int) -> Column:
     """The sketch that the same text has at a coarser ``scale``."""
-    return F.filter(hashes, lambda value: value <= _HASH_RANGE // scale - 1)
+    return F.filter(hashes, lambda value: value <= _highest_kept(scale))
 
 
 def merge(left: Column | str, right: Column | str) -> Column:
@@ -67,9 +73,9 @@ def to_hex(hashes: Column | str) -> Column:
     return F.lower(F.array_join(digits, ""))
 
 
-def from_hex(fingerprint: Column | str) -> Column:
+def from_hex(written: Column | str) -> Column:
     """The sketch that a fingerprint string holds."""
-    digits = F.regexp_extract_all(fingerprint, F.lit(f".{{{_HEX_DIGITS}}}"), 0)
+    digits = F.regexp_extract_all(written, F.lit(f".{{{_HEX_DIGITS}}}"), 0)
     return F.transform(digits, lambda value: F.conv(value, 16, 10).cast("long"))
 
 
@@ -89,6 +95,24 @@ def containment_in(docs: DataFrame, hashes: Column | str, merged: DataFrame) ->
     return salted_join(own, known, ["sketch_hash"], "left").groupBy("doc_id").agg(share.alias("containment"))
 
 
+def _shingle_hashes(text: Column | str, shingle_words: int) -> Column:
+    def of_words(words: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - shingle_words + 1, F.lit(1)))
+        hashes = F.transform(starts, lambda at: _positive_hash(F.slice(words, at, shingle_words)))
+        return F.when(F.size(words) > 0, hashes).otherwise(F.array())
+
+    words = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"\S+"), 0)
+    return _once(F.transform(words, lambda word: F.xxhash64(word)), of_words)
+
+
+def _kept(hashes: Column, scale: int) -> Column:
+    return F.sort_array(F.array_distinct(rescale(hashes, scale)))
+
+
+def _highest_kept(scale: int) -> int:
+    return _HASH_RANGE // scale - 1
+
+
 def _positive_hash(value: Column) -> Column:
     return F.shiftrightunsigned(F.xxhash64(value), 1)
 

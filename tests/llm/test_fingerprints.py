@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from playtrail.llm import fingerprints
-from playtrail.llm.fingerprints import containment, resemblance, sketch
+from playtrail.llm.fingerprints import containment, fingerprint, resemblance, sketch
 from tests.builders import bag, frame, plan_of, tuples
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, prose
 
@@ -35,6 +35,20 @@ def test_sketches_merge_and_rescale_like_their_texts(spark):
     assert tuples(halves, merged == sketch("whole"), coarser == sketch("whole", 32)) == [(True, True)]
 
 
+def test_short_texts_are_told_apart_even_if_their_sketches_are_empty(spark):
+    pairs = frame(spark, "a string, b string", [(f"note {n}", f"memo {n}") for n in range(40)])
+    assert bag(pairs, F.size(sketch("a")) + F.size(sketch("b")))[0] > 20
+    a, b = fingerprint("a"), fingerprint("b")
+    assert bag(pairs, resemblance(a, b), resemblance(a, a)) == {(0.0, 1.0): 40}
+
+
+def test_a_fingerprint_rescales_to_the_sketch(spark):
+    docs = documents(spark, [*((n, prose(n, n)) for n in range(1, 60)), *ODD_ROWS])
+    restored = fingerprints.rescale(fingerprint("text"), fingerprints.SCALE)
+    assert set(bag(docs, restored == sketch("text"))) == {True}
+    assert set(bag(docs.where(F.size(fingerprint("text")) == 0), "doc_id")) == {9001, 9002, 9003}
+
+
 def test_documents_are_looked_up_in_the_merged_sketch_of_a_corpus(spark):
     known = documents(spark, [(n, prose(300, n % 3)) for n in range(9)])
     corpus = fingerprints.merge_groups(known, sketch("text"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,6 +32,13 @@ _SKETCH_GROUPS = 32
 _TRACKED_PER_REPORTED = 10
 
 
+class KeyProfile(NamedTuple):
+    """The bytes that some rows' keys would take in a broadcast table, and the digests of the hot ones."""
+
+    size: int
+    hot: list[int]
+
+
 def row_bytes(rows: DataFrame) -> Column:
     """The size of a row in a broadcast table, for scalar columns and arrays of numbers or dates."""
     size = F.lit(16 + 8 * len(rows.columns)).cast("long")
@@ -52,6 +60,19 @@ def measure(rows: DataFrame) -> int:
     return rows.agg(F.sum(row_bytes(rows))).first()[0] or 0
 
 
+def profile_keys(rows: DataFrame, keys: Sequence[str]) -> KeyProfile:
+    """Measure the keys of ``rows`` and find the hot ones, in one pass with a sketch of bounded size."""
+    rows, salts = rows.select(*(F.col(f"`{key}`") for key in keys)), _salts(rows.sparkSession)
+    most, size = min(4 * salts, MOST_HOT_KEYS), F.sum(row_bytes(rows)).alias("size")
+    summaries = frequent_digests(rows, F.expr(_digest(keys)), most, size).collect()
+    counts = Counter()
+    for summary in summaries:
+        counts.update(dict(summary.frequent))
+    least = HOT_PARTITION_SHARE * sum(summary.rows for summary in summaries) / salts
+    hot = [digest for digest, count in counts.most_common(MOST_HOT_KEYS) if count > least]
+    return KeyProfile(sum(summary.size for summary in summaries), hot)
+
+
 def lookup_join(
     left: DataFrame,
     right: DataFrame,
@@ -62,6 +83,7 @@ def lookup_join(
     null_safe: bool = False,
     right_bytes: float | None = None,
     selective: bool = False,
+    hot: Sequence[int] | None = None,
 ) -> DataFrame:
     """Join without shuffling ``left`` if ``right`` fits the broadcast limit, else salt the join.
 
@@ -76,7 +98,8 @@ def lookup_join(
     if selective and how in ("inner", "semi"):
         left = possible_matches(left, right, keys, right_bytes)
     # Spark judges by file size, blind to compression and copied rows, and might still broadcast.
-    return salted_join(left, right.hint("merge"), keys, how, condition=condition, null_safe=null_safe)
+    right = right.hint("merge")
+    return salted_join(left, right, keys, how, condition=condition, null_safe=null_safe, hot=hot)
 
 
 def possible_matches(left: DataFrame, right: DataFrame, keys: Sequence[str], right_bytes: float) -> DataFrame:
@@ -108,10 +131,11 @@ def salted_join(
     *,
     condition: Column | None = None,
     null_safe: bool = False,
+    hot: Sequence[int] | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join in which the hot keys of ``left`` are split up.
 
-    One pass with a sketch of bounded size finds the hot keys. Their left rows are dealt out by
+    ``profile_keys`` finds the ``hot`` keys, unless they are given. Their left rows are dealt out by
     where they come from, which also separates exact copies and is the same when a task is retried,
     and their right rows are copied to every salt. The result is that of a plain join whichever keys
     count as hot.
@@ -119,35 +143,34 @@ def salted_join(
     ``keys`` must have the same names and types on both sides, and appear once in the result.
     ``condition`` is a further test on a pair, and ``null_safe`` lets null keys match each other.
     """
-    salts = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    digest = _digest(keys)
-    counts, rows = Counter(), 0
-    for summary in frequent_digests(left, F.expr(digest), min(4 * salts, MOST_HOT_KEYS)).collect():
-        counts.update(dict(summary.frequent))
-        rows += summary.rows
-    hot = [key for key, n in counts.most_common(MOST_HOT_KEYS) if n > HOT_PARTITION_SHARE * rows / salts]
+    if hot is None:
+        hot = profile_keys(left, keys).hot
     if not hot:
         return _join(left, right, keys, how, condition, null_safe)
 
-    is_hot = F.expr(f"{digest} IN ({sql_list(hot)})")
-    salt = _unused("_salt", left, right)
+    is_hot = F.expr(f"{_digest(keys)} IN ({sql_list(hot)})")
+    salt, salts = _unused("_salt", left, right), _salts(left.sparkSession)
     dealt = left.withColumn(salt, F.when(is_hot, F.pmod(_origin(left), F.lit(salts))).otherwise(0))
     last_salt = F.when(is_hot, salts - 1).otherwise(0)
     copied = right.withColumn(salt, F.explode(F.sequence(F.lit(0), last_salt)))
     return _join(dealt, copied, [*keys, salt], how, condition, null_safe).drop(salt)
 
 
-def frequent_digests(rows: DataFrame, digest: Column, most: int) -> DataFrame:
-    """For each of a few shares of the input, its ``rows`` and its ``most`` ``frequent`` digests."""
-    frequent = F.expr(f"approx_top_k(digest, {most}, {_TRACKED_PER_REPORTED * most})")
+def frequent_digests(rows: DataFrame, digest: Column, most: int, *totals: Column) -> DataFrame:
+    """For each of a few shares of the input: its ``rows``, ``most`` ``frequent`` digests and ``totals``."""
+    frequent = F.expr(f"approx_top_k(_digest, {most}, {_TRACKED_PER_REPORTED * most})")
     return (
-        rows.select(digest.alias("digest"))
-        .withColumn("share", F.spark_partition_id() % _SKETCH_GROUPS)
-        .groupBy("share")
-        .agg(F.count("*").alias("rows"), frequent.alias("frequent"))
+        rows.withColumns({"_digest": digest, "_share": F.spark_partition_id() % _SKETCH_GROUPS})
+        .groupBy("_share")
+        .agg(F.count("*").alias("rows"), frequent.alias("frequent"), *totals)
+        .drop("_share")
     )
 
 
+def _salts(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _origin(rows: DataFrame) -> Column:
     """A number that follows from a row's place in its file, or else from its input partition.
 

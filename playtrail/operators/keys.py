@@ -7,7 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playtrail.operators.joins import broadcast_limit, lookup_join, measure, possible_matches, salted_join
+from playtrail.operators.joins import (
+    broadcast_limit,
+    lookup_join,
+    possible_matches,
+    profile_keys,
+    salted_join,
+)
 
 
 def new_rows(
@@ -26,13 +32,13 @@ def new_rows(
     and the target is scanned but never shuffled. More keys than that thin it out as a Bloom filter.
     """
     wanted, known = source.select(*keys), target.select(*keys)
-    if key_bytes is None:
-        key_bytes = measure(wanted)
+    key_bytes, hot = profile_keys(source, keys) if key_bytes is None else (key_bytes, None)
     if key_bytes <= broadcast_limit(source.sparkSession):
         known = lookup_join(known, wanted, keys, "semi", null_safe=null_safe, right_bytes=key_bytes)
     else:
         known = possible_matches(known, wanted, keys, key_bytes)
-    return lookup_join(source, known.distinct(), keys, "anti", null_safe=null_safe, right_bytes=key_bytes)
+    known = known.distinct()
+    return lookup_join(source, known, keys, "anti", null_safe=null_safe, right_bytes=key_bytes, hot=hot)
 
 
 def earliest_rows(rows: DataFrame, keys: Sequence[str], arrival: str) -> DataFrame:

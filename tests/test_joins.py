@@ -11,6 +11,7 @@ from playtrail.operators.joins import (
     lookup_join,
     measure,
     possible_matches,
+    profile_keys,
     salted_join,
 )
 from playtrail.operators.keys import earliest_rows, new_rows
@@ -122,6 +123,22 @@ def test_new_rows_keeps_copies_and_treats_null_keys_as_asked(spark, either_join)
     assert bag(new_rows(source, target, ["key"], null_safe=True)) == Counter(["new", "new", "Old"])
 
 
+def test_new_rows_learns_size_and_hot_keys_in_one_pass(spark, no_broadcasts):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    keys = spark.range(900).selectExpr("if(id % 3 = 0, 'hot', string(id)) AS key")
+    size, hot = profile_keys(keys, ["key"])
+    assert size == measure(keys) and len(hot) == 1
+    absent = new_rows(keys.mapInArrow(counted, keys.schema), keys.where("key != 'hot'"), ["key"])
+    assert rows_read.value == 900
+    assert "_salt" in plan_of(absent) and bag(absent) == {"hot": 300}
+
+
 def test_earliest_rows_keeps_ties(spark):
     rows = [("a", 1, "x"), ("a", 1, "y"), (None, 5, "x"), ("a", 2, "z"), (None, 6, "y")]
     earliest = earliest_rows(frame(spark, "key string, arrival int, value string", rows), ["key"], "arrival")

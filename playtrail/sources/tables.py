@@ -252,6 +252,8 @@ class Table:
         replaced = f"{ready}/_replaced-{uuid4().hex}"
         for kind in self._parent.names(ready):
             folder = f"{ready}/{kind}"
+            if kind == _ADDED and self.partitioning:
+                self._adopt_new_partitions(folder)
             depth = 1 if kind == _PARTITIONS else self.depth
             content_of = self._parent.size if kind == _FILES else self._parent.names
             for entry in [""] if kind == _WHOLE else self._parent.names(folder, depth):
@@ -266,6 +268,12 @@ class Table:
             self.read([]).write.mode("append").parquet(holder)
         self._parent.move(ready, f"{self._work}/retired/{change}")
 
+    def _adopt_new_partitions(self, folder: str) -> None:
+        """A partition that the table lacks moves in with one rename, however many files it has."""
+        for partition in self._parent.names(folder):
+            if not self._parent.exists(place := f"{self.name}/{partition}"):
+                self._parent.move(f"{folder}/{partition}", place)
+
 
 def _in_spans(spans: Sequence[Span]) -> str:
     """SQL that tests a row's second against ascending spans, by bisection."""

@@ -75,6 +75,19 @@ def test_a_swap_that_breaks_off_is_finished_by_the_retry(spark, table, monkeypat
     assert bag(read_plainly(table), "name") == Counter(["ann+"])
 
 
+@pytest.mark.parametrize("moves", range(1, 4))
+def test_an_append_to_old_and_new_partitions_that_breaks_off_takes_effect_once(
+    spark, table, monkeypatch, moves
+):
+    table.append(visits(spark, ann=0))
+    more = visits(spark, bob=1, cy=NEXT_DAY)
+    with monkeypatch.context() as broken, pytest.raises(OSError, match="power cut"):
+        broken.setattr(Folder, "move", failing_after(moves, Folder.move))
+        table.append(more, Batch("query", 0))
+    table.append(more, Batch("query", 0))
+    assert bag(read_plainly(table), "name") == Counter(["ann", "bob", "cy"])
+
+
 def test_a_micro_batch_is_taken_once_even_by_a_new_process(spark, table):
     table.append(visits(spark, ann=0), Batch("query", 0))
     reopened = Table(spark, table.path, SCHEMA, by_day("time"))

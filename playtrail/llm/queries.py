@@ -22,7 +22,7 @@ TOXIC_FROM = 0.3
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets, with counts and a digest of those that the fixed patterns find."""
+    """Each document's secrets, with counts and a digest of the fixed patterns' whole matches."""
     docs = read_table(spark, data_dir, "documents")
     fields = ("kind", "start", "end")
     matched = F.filter("found", lambda span: span.kind != TAGGED)
@@ -30,7 +30,8 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     def count(kind: str) -> Column:
         return F.size(F.filter("found", lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
 
-    return docs.select("doc_id", SecretScanner.fit(docs).spans("text").alias("found")).select(
+    found = SecretScanner.fit(docs).spans("text", whole_matches=True)
+    return docs.select("doc_id", found.alias("found")).select(
         "doc_id",
         *map(count, PATTERNS),
         F.sha2(_listed(matched, *fields), 256).alias("base_sha256"),

@@ -65,14 +65,19 @@ class SecretScanner:
         features = np.array(list(tokens.features()), np.int64)
         return cls(ChainCrf.fit(features, labels, tokens.words.offsets, (len(_LABELS), FEATURE_COUNT)))
 
-    def spans(self, text: Column | str) -> Column:
+    def spans(self, text: Column | str, *, whole_matches: bool = False) -> Column:
         """The secrets of a whole text: ``kind``, and ``start`` and exclusive ``end`` in code points.
 
         All matches of the ``PATTERNS`` are there, even if they overlap. The tagger adds, as kind ``crf``,
         its spans that lie within none of them. They are ordered by start, and ties by kind as listed. Null
-        and empty texts give an empty array.
+        and empty texts give an empty array. An assignment's span is its value, or with ``whole_matches``
+        all from its keyword on.
         """
-        return map_texts(text, lambda column: pa.array(self.scan_batch(column), _SPANS), _SPANS)
+
+        def scan(column: pa.Array) -> pa.Array:
+            return pa.array(self.scan_batch(column, whole_matches=whole_matches), _SPANS)
+
+        return map_texts(text, scan, _SPANS)
 
     def redact(self, text: Column | str, placeholder: str = PLACEHOLDER) -> Column:
         """The text with one ``placeholder`` for each stretch of secrets. Null stays null."""
@@ -85,9 +90,9 @@ class SecretScanner:
         # Only the texts that change travel back.
         return F.coalesce(map_texts(text, replace, pa.string()), text)
 
-    def scan_batch(self, column: pa.Array) -> list[list[Span]]:
+    def scan_batch(self, column: pa.Array, *, whole_matches: bool = False) -> list[list[Span]]:
         """The spans of each of some texts, for use inside a task."""
-        found = match_patterns(column)
+        found = match_patterns(column, whole_matches=whole_matches)
         for row, start, end in self.tag_batch(column):
             found[row].append((TAGGED, start, end))
         return [list(_without_covered_tags(spans)) for spans in found]
@@ -104,13 +109,17 @@ class SecretScanner:
         return list(tokens.texts.code_point_spans(words.starts[firsts], words.ends[lasts]))
 
 
-def match_patterns(column: pa.Array) -> list[list[Span]]:
-    """Per text, each pattern's leftmost matches that do not overlap, without those that are too short."""
+def match_patterns(column: pa.Array, *, whole_matches: bool = False) -> list[list[Span]]:
+    """Per text, each pattern's leftmost matches that do not overlap, without those that are too short.
+
+    A span covers only the secret within a match, unless ``whole_matches`` are asked for.
+    """
+    group = 0 if whole_matches else 1
     found: list[list[Span]] = [[] for _ in range(len(column))]
     for kind, (pattern, least) in PATTERNS.items():
         for row in pc.indices_nonzero(pc.match_substring_regex(column, pattern)).to_pylist():
             matches = re.finditer(pattern, column[row].as_py(), re.ASCII)
-            found[row] += [(kind, *match.span(1)) for match in matches if len(match[1]) >= least]
+            found[row] += [(kind, *match.span(group)) for match in matches if len(match[1]) >= least]
     return found
 
 

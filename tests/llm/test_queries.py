@@ -41,7 +41,7 @@ def test_secret_digests_are_those_of_the_patterns(spark, data_dir, texts):
     rows = queries.secret_spans(spark, data_dir).collect()
     for row in rows:
         found = sorted(
-            (match.start(1), order, f"{kind}:{match.start(1)}:{match.end(1)}")
+            (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
             for order, (kind, (pattern, least)) in enumerate(patterns.items())
             for match in re.finditer(pattern, texts[row.doc_id])
             if len(match[1]) >= least

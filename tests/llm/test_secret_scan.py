@@ -1,5 +1,6 @@
 """The conditional random field against enumeration, and scans. Every credential here is made up."""
 
+import hashlib
 import re
 from itertools import product
 
@@ -8,6 +9,7 @@ import pyarrow as pa
 import pytest
 
 from playtrail.llm.crf import ChainCrf
+from playtrail.llm.queries import secret_spans
 from playtrail.llm.secret_examples import ExampleWriter
 from playtrail.llm.secret_scan import SecretScanner, match_patterns
 from tests.builders import tuples
@@ -106,3 +108,12 @@ def test_an_empty_table_still_trains_a_tagger_that_takes_empty_texts(spark):
     scanner = SecretScanner.fit(documents(spark, []), sample_size=30)
     assert scanner.scan_batch(pa.array(["", " "])) == [[], []] and scanner.scan_batch(pa.array(["a"])) == [[]]
     assert not tuples(documents(spark, []), scanner.spans("text"))
+
+
+def test_a_reported_assignment_begins_at_its_keyword(spark, tmp_path):
+    rows = [(1, f'😀 Token = "{HEX}"'), (2, f"{HEX}apikey:12345678 secret=short"), (3, None)]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = {1: "assign:2:43,hex:11:43", 2: "hex:0:33,assign:32:47", 3: ""}
+    assert dict(tuples(secret_spans(spark, str(tmp_path)), "doc_id", "base_sha256")) == {
+        doc_id: hashlib.sha256(spans.encode()).hexdigest() for doc_id, spans in expected.items()
+    }

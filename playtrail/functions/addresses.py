@@ -29,6 +29,12 @@ def ipv4_to_long(address: Column) -> Column:
     return F.when(is_ipv4(address), first * 16777216 + second * 65536 + third * 256 + fourth)
 
 
+def long_to_ipv4(number: Column) -> Column:
+    """The one valid address that has a number."""
+    octets = (F.shiftright(number, shift).bitwiseAND(255).cast("string") for shift in (24, 16, 8, 0))
+    return F.when(number.isNotNull(), F.concat_ws(".", *octets))
+
+
 def block_key(number: Column) -> Column:
     """The block of 65,536 addresses that holds an address number."""
     return F.shiftright(number, BLOCK_BITS)

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from enum import Enum
 
-from pyspark.sql import DataFrame
-
-from playtrail.jobs.changes import absent_from, back_up, footprint, upsert
-from playtrail.operators.keys import earliest_rows, lowest_row
-from playtrail.operators.reuse import cached
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from playtrail.functions.addresses import ipv4_to_long, long_to_ipv4
+from playtrail.jobs.changes import back_up, footprint, upsert
+from playtrail.operators.joins import broadcast_limit, possible_matches, profile_keys
+from playtrail.operators.keys import earliest_rows, lowest_row, new_rows, ranked_new_rows
+from playtrail.operators.reuse import cached, with_columns_once
 from playtrail.plans.enrichment import as_events, enrich, localize, zoned_places
 from playtrail.plans.files import without_lineage
 from playtrail.plans.locations import AddressIndex, specificity
@@ -19,6 +22,11 @@ from playtrail.sources.scratch import spill
 from playtrail.sources.tables import Batch, Table
 from playtrail.sources.warehouse import Warehouse
 
+# A task of a large merge takes about this many events, or stored keys.
+EVENTS_PER_TASK = 500_000
+# Stored keys are worth a Bloom filter if there are this many for each event.
+_FILTER_FROM = 4
+
 
 class Keep(Enum):
     """Which rows a merge inserts when several share a new key. The last two need landed rows."""
@@ -63,7 +71,13 @@ class EventMerge:
         if self.target.holds(batch):
             return []
         events = as_events(logs.select(*self.reads))
-        unknown = absent_from(self.target, events, EVENT_KEY, null_safe=self._null_safe)
+        partitions, spans, size = footprint(self.target, events.select(*EVENT_KEY))
+        stored = self.target.read(partitions, spans).select(*EVENT_KEY)
+        if size > broadcast_limit(logs.sparkSession) and not _has_hot_minute(events, stored):
+            return self._insert(self._chosen_by_time(events, stored, size), batch, clustered=True)
+        unknown = events
+        if self.target.exists():
+            unknown = new_rows(events, stored, EVENT_KEY, null_safe=self._null_safe, key_bytes=size)
         placed = self._places.join(unknown, costly=unknown is not events)
         if self._keep is Keep.ALL:
             return self._insert(placed, batch)
@@ -73,9 +87,59 @@ class EventMerge:
         with cached(placed.select(*EVENT_KEY, "load_ltz", "ip_address", *PLACE)) as candidates:
             return self._insert(earliest_rows(candidates, EVENT_KEY, "load_ltz"), batch)
 
-    def _insert(self, placed: DataFrame, batch: Batch | None) -> list[str]:
+    def _chosen_by_time(self, events: DataFrame, stored: DataFrame, key_bytes: int) -> DataFrame:
+        """The placed rows to insert for a batch too large to broadcast, each task with one span of time.
+
+        An address travels as its number, and the order of arrival as a rank. The shuffle in which the
+        copies of a key compete is also the one that lays them out for the write.
+        """
+        arrived, known = events.count(), stored.count()
+        cores = events.sparkSession.sparkContext.defaultParallelism
+        if known > _FILTER_FROM * arrived:
+            stored = possible_matches(stored, events, EVENT_KEY, key_bytes)
+        numbered = with_columns_once(events, ip_int=ipv4_to_long(F.col("ip_address")))
+        unknown = numbered.where(F.col("ip_int").isNotNull())
+        if known or self._keep is Keep.ONE:
+            stored = stored if self._null_safe else stored.dropna()
+            tasks = max(cores, (arrived + known) // EVENTS_PER_TASK)
+            unknown = ranked_new_rows(unknown, stored, EVENT_KEY, self._arrival(), _minute(), tasks)
+            arrival = ["rank"]
+        else:
+            arrival = ["load_ltz"] if self._keep is Keep.FIRST_LOAD else []
+        unknown = unknown.select(*EVENT_KEY, "ip_int", *arrival)
+        placed = self._places.join_numbered(unknown, costly="rank" in arrival)
+        placed = placed.repartitionByRange(max(cores, arrived // EVENTS_PER_TASK), "game_event_utc")
+        if self._keep is not Keep.ALL:
+            copies, first = Window.partitionBy(*EVENT_KEY), F.asc_nulls_last(*arrival)
+            if self._keep is Keep.ONE:
+                place = F.row_number().over(copies.orderBy(first, *specificity(), _address()))
+            else:
+                place = F.rank().over(copies.orderBy(first))
+            placed = placed.withColumn("_place", place).where("_place = 1")
+        return placed.withColumn("ip_address", _address())
+
+    def _arrival(self) -> list[Column]:
+        if self._keep is Keep.ONE:
+            return [F.col(name) for name in ("load_ltz", "log_file_name", "log_file_row_id")]
+        return [F.asc_nulls_last("load_ltz")] if self._keep is Keep.FIRST_LOAD else []
+
+    def _insert(self, placed: DataFrame, batch: Batch | None, *, clustered: bool = False) -> list[str]:
         hours = self._hours.read() if self._hours and self._hours.exists() else None
-        return self.target.append(localize(placed, hours=hours), batch)
+        return self.target.append(localize(placed, hours=hours), batch, clustered=clustered)
+
+
+def _address() -> Column:
+    return long_to_ipv4(F.col("ip_int"))
+
+
+def _minute() -> Column:
+    return F.expr("bigint(game_event_utc - TIMESTAMP_NTZ '1970-01-01 00:00:00') DIV 60")
+
+
+def _has_hot_minute(events: DataFrame, stored: DataFrame) -> bool:
+    """Whether dealing events out by time would swamp a task, so that only salted joins will do."""
+    minutes = events.select(_minute().alias("minute")).union(stored.select(_minute()))
+    return bool(profile_keys(minutes, ["minute"]).hot)
 
 
 def build_enhanced(

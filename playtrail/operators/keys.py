@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtrail.operators.joins import (
@@ -41,6 +41,33 @@ def new_rows(
     return lookup_join(source, known, keys, "anti", null_safe=null_safe, right_bytes=key_bytes, hot=hot)
 
 
+def ranked_new_rows(
+    source: DataFrame,
+    known: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column],
+    stretch: Column,
+    tasks: int,
+) -> DataFrame:
+    """The source rows whose key is not ``known``, with their dense ``rank`` by ``order`` within that key.
+
+    Null keys equal each other. Both sides go through one shuffle, by a ``stretch`` that follows from the
+    key, such as its minute. Neighbouring rows so stay together and compress well; no stretch may be hot.
+    """
+    both = source.withColumn("_is_new", F.lit(True)).unionByName(
+        known.select(*keys, F.lit(False).alias("_is_new")), allowMissingColumns=True
+    )
+    in_key = Window.partitionBy(*keys, "_stretch").orderBy("_is_new", *order)
+    so_far = in_key.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        both.withColumn("_stretch", stretch)
+        .repartition(tasks, "_stretch")
+        .withColumns({"rank": F.dense_rank().over(in_key), "_key_is_new": F.first("_is_new").over(so_far)})
+        .where("_key_is_new")
+        .select(*source.columns, "rank")
+    )
+
+
 def earliest_rows(rows: DataFrame, keys: Sequence[str], arrival: str) -> DataFrame:
     """All rows that share the lowest ``arrival`` of their key; null keys equal each other."""
     earliest = rows.groupBy(*keys).agg(F.min(arrival).alias(arrival))

@@ -69,6 +69,10 @@ class AddressIndex:
         Rows that are ``costly`` to compute are saved first if the join would read them twice.
         """
         numbered = with_columns_once(rows.drop("ip_int"), ip_int=ipv4_to_long(F.col("ip_address")))
+        return self.join_numbered(numbered, how, costly=costly)
+
+    def join_numbered(self, numbered: DataFrame, how: str = "inner", *, costly: bool = False) -> DataFrame:
+        """The same for rows that already have their ``ip_int``."""
         if costly and not self.small:
             numbered = spill(numbered)
         return self._ranges.join(numbered, "ip_int", how)

@@ -157,11 +157,14 @@ class Table:
             raise FileExistsError(f"table {self.path} exists; pass replace=True to replace it")
         self.overwrite(rows)
 
-    def append(self, rows: DataFrame, batch: Batch | None = None) -> list[str]:
-        """Add rows, leaving the others untouched. Returns the new files."""
+    def append(self, rows: DataFrame, batch: Batch | None = None, *, clustered: bool = False) -> list[str]:
+        """Add rows, leaving the others untouched. Returns the new files.
+
+        Rows that are ``clustered``, so that each task holds those of few partitions, are not shuffled again.
+        """
         if self.holds(batch):
             return []
-        draft = self._draft(rows, _ADDED)
+        draft = self._draft(rows, _ADDED, clustered)
         added = self._parent.names(draft, self.depth)
         self._publish(draft, batch)
         return added
@@ -228,15 +231,17 @@ class Table:
     def _new_work(self) -> str:
         return f"{self._work}/drafts/{uuid4().hex}"
 
-    def _draft(self, rows: DataFrame, kind: str) -> str:
+    def _draft(self, rows: DataFrame, kind: str, clustered: bool = False) -> str:
         draft = f"{self._new_work()}/{kind}"
         rows, path = conform_schema(rows, self.schema), self._parent.child(draft)
         if not self.partitioning:
             rows.write.parquet(path)
             return draft
         name, column, value = self.partitioning
-        # Rebalancing gathers small partitions into one file each and splits large ones over many tasks.
-        placed = rows.withColumn(name, value(F.col(column))).hint("rebalance", name)
+        placed = rows.withColumn(name, value(F.col(column)))
+        if not clustered:
+            # Rebalancing gathers small partitions into one file each and splits large ones over many tasks.
+            placed = placed.hint("rebalance", name)
         with tuned_for_small_files(rows.sparkSession):
             self._sorted(placed, name).write.partitionBy(name).parquet(path)
         return draft

@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from playtrail.schemas import LANDING, LOCATIONS
+from playtrail.sources.scratch import scratch_folder
 from playtrail.sources.stage import Stage
 
 # A Saturday.
@@ -109,3 +110,33 @@ def failing_after(calls: int, function: Callable) -> Callable:
 
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def task_costs(spark: SparkSession, work: Callable[[], object]) -> Counter:
+    """From an event log of some work, its ``shuffled_rows`` and the ``writer_memory`` of tasks that write."""
+    context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
+    folder = Path(scratch_folder(spark, "events"))
+    folder.mkdir()
+    settings = context.getConf()
+    for name in ("compress", "rolling.enabled"):
+        settings.set(f"spark.eventLog.{name}", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "work", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), settings
+    )
+    log.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(log)
+    try:
+        work()
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(log)
+        log.stop()
+    costs = Counter()
+    for line in (folder / "work").read_text(encoding="utf-8").splitlines():
+        if task := json.loads(line).get("Task Metrics"):
+            costs["shuffled_rows"] += task["Shuffle Write Metrics"]["Shuffle Records Written"]
+            if task["Output Metrics"]["Records Written"]:
+                costs["writer_memory"] += task["Peak Execution Memory"]
+    assert costs, "the work ran no task"
+    return costs

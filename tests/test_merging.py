@@ -1,6 +1,7 @@
 """Upkeep of the enhanced table."""
 
 import json
+import random
 from collections import Counter
 
 import pytest
@@ -13,7 +14,21 @@ from playtrail.jobs.enhancing import EventMerge, Keep
 from playtrail.jobs.erasure import erase_account, probe_merge
 from playtrail.plans.enrichment import as_events, enrich
 from playtrail.schemas import EVENT_KEY, LOCATIONS, TIME_OF_DAY
-from tests.builders import IN_DENVER, NOWHERE, at, bag, event, frame, landed, located, ranges, record, tuples
+from tests.builders import (
+    IN_DENVER,
+    IN_KATHMANDU,
+    NOWHERE,
+    at,
+    bag,
+    event,
+    frame,
+    landed,
+    located,
+    ranges,
+    record,
+    task_costs,
+    tuples,
+)
 
 A_YEAR = 366 * 1440
 
@@ -39,6 +54,33 @@ def test_strict_merges_choose_among_copies_and_can_be_repeated(spark, warehouse,
         assert bag(warehouse.enhanced.read(), "city") == Counter(cities)
 
 
+@pytest.mark.parametrize(("keep", "null_safe"), [(Keep.ALL, False), (Keep.FIRST_LOAD, True), (Keep.ONE, True)])
+def test_a_large_merge_inserts_what_a_small_one_does(spark, warehouse, request, keep, null_safe):
+    chance = random.Random(5)
+    addresses = [IN_KATHMANDU, "192.0.2.10", "192.0.2.99", "192.0.2.07", IN_DENVER, NOWHERE, None]
+    choices = (["ann", "Ann", None], ["login", None], range(0, 3000, 30), addresses, range(3))
+    events = [event(*map(chance.choice, choices)) for _ in range(1500)]
+    first, tied, later = (landed(spark, events[n::3], name) for n, name in enumerate("bba"))
+    table = ranges(spark, located("192.0.2.0", "192.0.2.9", None, "UTC"))
+
+    def merged(target):
+        for logs in (first.union(tied), later.union(first).union(later)):
+            EventMerge(target, table, keep=keep, null_safe=null_safe).run(logs)
+        return bag(target.read())
+
+    expected = merged(warehouse.table("enhanced/small", warehouse.enhanced.schema))
+    request.getfixturevalue("no_broadcasts")
+    assert merged(warehouse.enhanced) == expected
+
+
+def test_a_large_rerun_shuffles_each_event_and_each_stored_key_once(spark, warehouse, no_broadcasts):
+    logs = landed(spark, [event(time=minute) for minute in range(2000)])
+    merge = EventMerge(warehouse.enhanced, ranges(spark), keep=Keep.ONE, null_safe=True)
+    merge.run(logs)
+    assert task_costs(spark, lambda: merge.run(logs))["shuffled_rows"] < 4400
+    assert warehouse.enhanced.read().count() == 2000
+
+
 def test_tasks_that_die_halfway_neither_lose_nor_repeat_a_hot_event(spark, warehouse, no_broadcasts):
     def die_on_first_attempt(batches):
         yield from batches

@@ -74,7 +74,8 @@ class EventMerge:
         partitions, spans, size = footprint(self.target, events.select(*EVENT_KEY))
         stored = self.target.read(partitions, spans).select(*EVENT_KEY)
         if size > broadcast_limit(logs.sparkSession) and not _has_hot_minute(events, stored):
-            return self._insert(self._chosen_by_time(events, stored, size), batch, clustered=True)
+            chosen = self._chosen_by_time(events, stored, self.target.may_hold(partitions), size)
+            return self._insert(chosen, batch, clustered=True)
         unknown = events
         if self.target.exists():
             unknown = new_rows(events, stored, EVENT_KEY, null_safe=self._null_safe, key_bytes=size)
@@ -87,30 +88,35 @@ class EventMerge:
         with cached(placed.select(*EVENT_KEY, "load_ltz", "ip_address", *PLACE)) as candidates:
             return self._insert(earliest_rows(candidates, EVENT_KEY, "load_ltz"), batch)
 
-    def _chosen_by_time(self, events: DataFrame, stored: DataFrame, key_bytes: int) -> DataFrame:
+    def _chosen_by_time(
+        self, events: DataFrame, stored: DataFrame, may_be_stored: Column, key_bytes: int
+    ) -> DataFrame:
         """The placed rows to insert for a batch too large to broadcast, each task with one span of time.
 
         An address travels as its number, and the order of arrival as a rank. The shuffle in which the
-        copies of a key compete is also the one that lays them out for the write.
+        copies of a key compete is also the one that lays them out for the write. Events of days that
+        the table lacks are not compared with it.
         """
-        arrived, known = events.count(), stored.count()
-        cores = events.sparkSession.sparkContext.defaultParallelism
-        if known > _FILTER_FROM * arrived:
-            stored = possible_matches(stored, events, EVENT_KEY, key_bytes)
-        numbered = with_columns_once(events, ip_int=ipv4_to_long(F.col("ip_address")))
-        unknown = numbered.where(F.col("ip_int").isNotNull())
-        if known or self._keep is Keep.ONE:
-            stored = stored if self._null_safe else stored.dropna()
-            tasks = max(cores, (arrived + known) // EVENTS_PER_TASK)
-            unknown = ranked_new_rows(unknown, stored, EVENT_KEY, self._arrival(), _minute(), tasks)
-            arrival = ["rank"]
-        else:
-            arrival = ["load_ltz"] if self._keep is Keep.FIRST_LOAD else []
-        unknown = unknown.select(*EVENT_KEY, "ip_int", *arrival)
-        placed = self._places.join_numbered(unknown, costly="rank" in arrival)
+        arrived, cores = events.count(), events.sparkSession.sparkContext.defaultParallelism
+        suspects = events.where(may_be_stored)
+        compared, known = suspects.count(), stored.count()
+        if known > _FILTER_FROM * compared:
+            stored = possible_matches(stored, suspects, EVENT_KEY, key_bytes * compared / arrived)
+        if not self._null_safe:
+            stored = stored.dropna()
+        # A time of loading is a rank as it is, but a record's whole lineage has to be sorted to give one.
+        needs_rank = F.lit(True) if self._keep is Keep.ONE else may_be_stored
+        tasks = max(cores, (arrived + known) // EVENTS_PER_TASK)
+        unranked, others = (_numbered(events.where(test)) for test in (needs_rank, ~needs_rank))
+        ranked = ranked_new_rows(unranked, stored, EVENT_KEY, self._arrival(), _minute(), tasks)
+        loaded = F.lit(0) if self._keep is Keep.ALL else F.unix_micros("load_ltz")
+        unknown = spill(ranked.select(*EVENT_KEY, "ip_int", "rank")).union(
+            others.select(*EVENT_KEY, "ip_int", loaded)
+        )
+        placed = self._places.join_numbered(unknown)
         placed = placed.repartitionByRange(max(cores, arrived // EVENTS_PER_TASK), "game_event_utc")
         if self._keep is not Keep.ALL:
-            copies, first = Window.partitionBy(*EVENT_KEY), F.asc_nulls_last(*arrival)
+            copies, first = Window.partitionBy(*EVENT_KEY), F.asc_nulls_last("rank")
             if self._keep is Keep.ONE:
                 place = F.row_number().over(copies.orderBy(first, *specificity(), _address()))
             else:
@@ -128,6 +134,10 @@ class EventMerge:
         return self.target.append(localize(placed, hours=hours), batch, clustered=clustered)
 
 
+def _numbered(events: DataFrame) -> DataFrame:
+    return with_columns_once(events, ip_int=ipv4_to_long(F.col("ip_address"))).where("ip_int IS NOT NULL")
+
+
 def _address() -> Column:
     return long_to_ipv4(F.col("ip_int"))
 

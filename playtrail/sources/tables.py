@@ -116,6 +116,13 @@ class Table:
         """The table's data files, as paths within it."""
         return self._parent.names(self.name, self.depth)
 
+    def may_hold(self, partitions: Collection[str] | None) -> Column:
+        """For a row of one of ``partitions``, whether the table has that one. True if they are unknown."""
+        if partitions is None:
+            return F.lit(True)
+        held = [partition for partition in partitions if self._parent.exists(f"{self.name}/{partition}")]
+        return F.lit(True) if len(held) == len(partitions) else self.partitioning.folder().isin(held)
+
     def file_size(self, file: str) -> int:
         """The bytes of one of the ``files``."""
         return self._parent.size(f"{self.name}/{file}")

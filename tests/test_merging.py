@@ -12,6 +12,7 @@ from playtrail.jobs import enhancing
 from playtrail.jobs.changes import absent_from, footprint
 from playtrail.jobs.enhancing import EventMerge, Keep
 from playtrail.jobs.erasure import erase_account, probe_merge
+from playtrail.operators.joins import BROADCAST_LIMIT_SETTING
 from playtrail.plans.enrichment import as_events, enrich
 from playtrail.schemas import EVENT_KEY, LOCATIONS, TIME_OF_DAY
 from tests.builders import (
@@ -54,7 +55,9 @@ def test_strict_merges_choose_among_copies_and_can_be_repeated(spark, warehouse,
         assert bag(warehouse.enhanced.read(), "city") == Counter(cities)
 
 
-@pytest.mark.parametrize(("keep", "null_safe"), [(Keep.ALL, False), (Keep.FIRST_LOAD, True), (Keep.ONE, True)])
+@pytest.mark.parametrize(
+    ("keep", "null_safe"), [(Keep.ALL, False), (Keep.FIRST_LOAD, True), (Keep.ONE, True)]
+)
 def test_a_large_merge_inserts_what_a_small_one_does(spark, warehouse, request, keep, null_safe):
     chance = random.Random(5)
     addresses = [IN_KATHMANDU, "192.0.2.10", "192.0.2.99", "192.0.2.07", IN_DENVER, NOWHERE, None]
@@ -81,6 +84,22 @@ def test_a_large_rerun_shuffles_each_event_and_each_stored_key_once(spark, wareh
     assert warehouse.enhanced.read().count() == 2000
 
 
+def test_a_large_batch_of_new_days_is_not_compared_with_the_stored_ones(spark, warehouse):
+    merge = EventMerge(warehouse.enhanced, ranges(spark), keep=Keep.FIRST_LOAD, null_safe=True)
+    merge.run(landed(spark, [event(time=minute) for minute in range(1440)]))
+    late = [event(time=0), event(time=1439), event("late", time=5)]
+    fresh = [event(time=minute) for minute in range(1440, 2880)]
+    logs = landed(spark, [event(time=2000, address=IN_DENVER, loaded=1), *late, *fresh])
+    spark.conf.set(BROADCAST_LIMIT_SETTING, 10_000)
+    try:
+        costs = task_costs(spark, lambda: merge.run(logs))
+    finally:
+        spark.conf.unset(BROADCAST_LIMIT_SETTING)
+    expected = {("ann", "Highpass"): 2880, ("late", "Highpass"): 1}
+    assert bag(warehouse.enhanced.read(), "gamer_name", "city") == expected
+    assert costs["shuffled_rows"] < 1700
+
+
 def test_tasks_that_die_halfway_neither_lose_nor_repeat_a_hot_event(spark, warehouse, no_broadcasts):
     def die_on_first_attempt(batches):
         yield from batches

@@ -60,6 +60,9 @@ def replace_rows(
     partitions = None
     if table.exists():
         partitions, _, size = footprint(table, outgoing.union(incoming.select(*outgoing.columns)))
+        if partitions and size > broadcast_limit(table.spark):
+            outgoing = outgoing.where(table.may_hold(partitions))
+            size = measure(outgoing)
         if size > broadcast_limit(table.spark):
             outgoing = outgoing.distinct()
         stored = table.read(partitions)

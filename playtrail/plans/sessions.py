@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from datetime import timedelta
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtrail.functions.clock import HOUR, duration, period_number, whole_seconds
@@ -26,14 +26,21 @@ BUCKET_EDGES = (10, 30, 60, 240)
 # A longer pause than this ends a spell of activity.
 SPELL_GAP = timedelta(minutes=30)
 
+# A task links about this many events. A login that has more is spread over several.
+EVENTS_PER_TASK = 500_000
+
 
 def session_events(logs: DataFrame) -> DataFrame:
     """The distinct logins and logoffs, as ``gamer_name``, ``game_event_utc`` and ``is_login``."""
+    return logins_and_logoffs(logs).distinct()
+
+
+def logins_and_logoffs(logs: DataFrame) -> DataFrame:
+    """The same with their repeats, which takes no shuffle."""
     return (
         gamer_events(logs)
         .where("game_event_name IN ('login', 'logoff')")
         .selectExpr("gamer_name", "game_event_utc", "game_event_name = 'login' AS is_login")
-        .distinct()
     )
 
 
@@ -43,6 +50,30 @@ def link_events(events: DataFrame) -> DataFrame:
     return with_neighbours(events, ["gamer_name"], ["game_event_utc", "is_login"], hour)
 
 
+def link_arrivals(events: DataFrame) -> DataFrame:
+    """``link_events`` for events that may repeat. An event ``is_new`` if any of its copies is.
+
+    Only the few very busy logins are split by the hour. For all others, one shuffle by gamer both drops
+    the repeats and finds the neighbours.
+    """
+
+    def once_each(rows: DataFrame) -> DataFrame:
+        copies = rows.groupBy("gamer_name", "game_event_utc", "is_login")
+        return copies.agg(F.bool_or("is_new").alias("is_new"))
+
+    counts = events.groupBy("gamer_name").count()
+    crowded = F.collect_list(F.when(F.col("count") > EVENTS_PER_TASK, F.col("gamer_name")))
+    total, busy = counts.agg(F.zeroifnull(F.sum("count")), crowded).first()
+    is_busy = F.col("gamer_name").isin(busy)
+    tasks = max(events.sparkSession.sparkContext.defaultParallelism, total // EVENTS_PER_TASK)
+    event = F.struct("game_event_utc", "is_login", "is_new")
+    in_order = Window.partitionBy("gamer_name").orderBy("game_event_utc", "is_login")
+    linked = once_each(events.where(~is_busy).repartition(tasks, "gamer_name")).withColumns(
+        {"previous": F.lag(event).over(in_order), "following": F.lead(event).over(in_order)}
+    )
+    return linked.unionByName(link_events(once_each(events.where(is_busy)))) if busy else linked
+
+
 def sessions_of(linked: DataFrame) -> DataFrame:
     """The sessions that begin at the given linked events, with their length in whole minutes."""
     login, logoff = F.col("game_event_utc"), F.col("following.game_event_utc")

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playtrail.schemas import NUMBER, WALL_TIME, schema_of
-from playtrail.session import tuned_for_small_files
+from playtrail.session import fallback_settings, tuned_for_small_files
 from playtrail.sources.folders import Folder, escape_glob
 
 NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
@@ -36,6 +36,10 @@ _WHOLE, _PARTITIONS, _FILES, _ADDED = "whole", "partitions", "files", "added"
 # table that is partitioned by a wall time also stores it in seconds, and is sorted by that.
 _SECOND = "epoch_second"
 
+# Unless a task may keep several files open, Spark sorts all of its rows by the file that they go to.
+_UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
+_COMPACT_FILES = {"spark.sql.parquet.compression.codec": "zstd"}
+
 Span = tuple[int, int]
 Filter = Callable[[DataFrame], DataFrame]
 
@@ -210,21 +214,42 @@ class Table:
         # The broadcast is a list that the session already holds.
         pieces = F.broadcast(self.spark.createDataFrame(pa.Table.from_pylist(numbers)))
         rows = keep(self._with_file([entry["_file"] for entry in numbers]).join(pieces, "_file"))
-        work = self._new_work()
-        gathered = rows.select(*self.schema.names, "piece").repartition(self._tasks(len(groups)), "piece")
-        writer = self._sorted(gathered, "piece").write.option("maxRecordsPerFile", 0)
-        writer.partitionBy("piece").parquet(self._parent.child(f"{work}/_new"))
+        rows, work = rows.select(*self.schema.names, "piece"), self._new_work()
+        if len(numbers) == len(groups):
+            written = self._write_as_read(rows, work)
+        else:
+            written = self._write_gathered(rows, work, len(groups))
         for number, (first, *others) in enumerate(groups):
-            for file in self._parent.names(piece := f"{work}/_new/piece={number}"):
-                self._parent.set_modified(f"{piece}/{file}", self._parent.modified(f"{self.name}/{first}"))
-                self._parent.move(f"{piece}/{file}", f"{work}/{_FILES}/{first}")
+            for file in written.get(number, ()):
+                self._parent.set_modified(file, self._parent.modified(f"{self.name}/{first}"))
+                self._parent.move(file, f"{work}/{_FILES}/{first}")
             for file in (first, *others):
                 if not self._parent.exists(f"{work}/{_FILES}/{file}"):
                     self._parent.touch(f"{work}/{_FILES}/{file}")
         self._publish(f"{work}/{_FILES}")
 
-    def _tasks(self, files: int) -> int:
-        return min(files, int(self.spark.conf.get("spark.sql.shuffle.partitions")))
+    def _write_as_read(self, rows: DataFrame, work: str) -> dict[int, list[str]]:
+        """Write each ``piece`` from the task that reads it. Only those that tasks share are shuffled."""
+        timed = rows.withColumn(_SECOND, self.second()) if self.is_timed else rows
+        written = self._write_pieces(timed, folder := f"{work}/_as_read")
+        if shared := [number for number, files in written.items() if len(files) > 1]:
+            parts = self.spark.read.schema(rows.schema).parquet(escape_glob(self._parent.child(folder)))
+            written |= self._write_gathered(parts.where(F.col("piece").isin(shared)), work, max(shared) + 1)
+        return written
+
+    def _write_gathered(self, rows: DataFrame, work: str, pieces: int) -> dict[int, list[str]]:
+        """Write each ``piece`` from a task of its own, so that no task holds more than one file's rows."""
+        gathered = rows.repartitionById(pieces, F.col("piece").cast("int"))
+        return self._write_pieces(self._sorted(gathered, "piece"), f"{work}/_new")
+
+    def _write_pieces(self, rows: DataFrame, folder: str) -> dict[int, list[str]]:
+        with fallback_settings(self.spark, _UNSORTED_WRITES | _COMPACT_FILES):
+            rows.write.option("maxRecordsPerFile", 0).partitionBy("piece").parquet(self._parent.child(folder))
+        written: dict[int, list[str]] = {}
+        for file in self._parent.names(folder, 2):
+            number = int(file.partition("/")[0].removeprefix("piece="))
+            written.setdefault(number, []).append(f"{folder}/{file}")
+        return written
 
     def _with_file(self, parts: Collection[str] | None = None) -> DataFrame:
         file = F.substring_index("_metadata.file_path", "/", -self.depth)
@@ -242,14 +267,15 @@ class Table:
         draft = f"{self._new_work()}/{kind}"
         rows, path = conform_schema(rows, self.schema), self._parent.child(draft)
         if not self.partitioning:
-            rows.write.parquet(path)
+            with fallback_settings(rows.sparkSession, _COMPACT_FILES):
+                rows.write.parquet(path)
             return draft
         name, column, value = self.partitioning
         placed = rows.withColumn(name, value(F.col(column)))
         if not clustered:
             # Rebalancing gathers small partitions into one file each and splits large ones over many tasks.
             placed = placed.hint("rebalance", name)
-        with tuned_for_small_files(rows.sparkSession):
+        with tuned_for_small_files(rows.sparkSession), fallback_settings(rows.sparkSession, _COMPACT_FILES):
             self._sorted(placed, name).write.partitionBy(name).parquet(path)
         return draft
 

@@ -172,16 +172,29 @@ class GameSessions(LiveTable):
         super().__init__(warehouse, warehouse.sessions, self.events, self.daily_ends)
 
     def absorb(self, landed: DataFrame, batch: Batch | None = None) -> None:
-        with Spill(sessions.session_events(landed)) as arrived:
-            linked = sessions.link_events(self.with_context(arrived))
-            with Spill(linked.where("is_login AND (is_new OR following.is_new)")) as changed:
-                logins = changed.selectExpr("gamer_name", "game_event_utc AS login_utc")
-                replace_rows(self.table, logins, sessions.sessions_of(changed), batch)
-            self.events.append(arrived, batch)
-            self.daily_ends.append(_daily_ends(arrived), batch)
+        linked = sessions.link_arrivals(self.with_context(sessions.logins_and_logoffs(landed)))
+        is_changed = F.expr("is_login AND (is_new OR following.is_new)")
+        # The saved copy keeps of the neighbours only what the three tables need.
+        needed = linked.where(F.col("is_new") | is_changed).select(
+            *SESSION_EVENTS.names,
+            "is_new",
+            _is_daily_end().alias("is_daily_end"),
+            F.when(F.col("is_login"), F.col("following")).alias("following"),
+        )
+        with Spill(needed) as changed:
+            logins = changed.where("is_login").selectExpr("gamer_name", "game_event_utc AS login_utc")
+            replace_rows(self.table, logins, sessions.sessions_of(changed), batch)
+            self.events.append(changed.where("is_new"), batch)
+            self.daily_ends.append(changed.where("is_new AND is_daily_end"), batch)
 
     def with_context(self, arrived: DataFrame) -> DataFrame:
-        """The arrived events, marked ``is_new``, among all stored ones that could be next to them."""
+        """The arrived events, marked ``is_new``, among all stored ones that could be next to them.
+
+        An event may be there several times.
+        """
+        new = arrived.withColumn("is_new", F.lit(True))
+        if not self.events.exists() or self.events.read().isEmpty():
+            return new
         names = arrived.select("gamer_name").distinct()
         buckets, _, size = footprint(self.daily_ends, names)
         ends = self.daily_ends.read(buckets)
@@ -190,22 +203,14 @@ class GameSessions(LiveTable):
         near = _with_touched_days(same_days, arrived, "game_event_utc")
         near = near.where(F.array_contains("touched_days", F.col("game_event_utc").cast("date")))
         context = far.unionByName(near.drop("touched_days")).withColumn("is_new", F.lit(False))
-        return (
-            arrived.withColumn("is_new", F.lit(True))
-            .unionByName(context)
-            .groupBy(*SESSION_EVENTS.names)
-            .agg(F.bool_or("is_new").alias("is_new"))
-        )
+        return new.unionByName(context)
 
 
-def _daily_ends(events: DataFrame) -> DataFrame:
-    """Each gamer's first and last of some session events on each day."""
-    event = F.struct("game_event_utc", "is_login")
-    return (
-        events.groupBy("gamer_name", F.col("game_event_utc").cast("date"))
-        .agg(F.array_distinct(F.array(F.min(event), F.max(event))).alias("ends"))
-        .select("gamer_name", F.inline("ends"))
-    )
+def _is_daily_end() -> Column:
+    """Whether a linked event is its gamer's first or last of its day."""
+    day = F.col("game_event_utc").cast("date")
+    before, after = (F.col(f"{side}.game_event_utc").cast("date") for side in ("previous", "following"))
+    return ~(day.eqNullSafe(before) & day.eqNullSafe(after))
 
 
 def _with_touched_days(stored: DataFrame, arrived: DataFrame, moment: str) -> DataFrame:

@@ -21,6 +21,7 @@ from tests.builders import (
     put_files,
     ranges,
     record,
+    task_costs,
     tuples,
 )
 
@@ -82,6 +83,21 @@ def test_late_events_complete_shorten_and_split_sessions_across_stops(spark, war
     assert deliver() == [(at(0), at(2000)), (at(5000), at(9000))]
 
 
+def test_a_login_too_busy_for_one_task_gets_the_same_sessions(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(sessions, "EVENTS_PER_TASK", 50)
+    live, batches = GameSessions(warehouse, buckets=2), [random_batch(spark, seed) for seed in range(2)]
+    for rows in batches:
+        live.absorb(rows)
+    assert bag(live.table.read()) == bag(sessions.pair_sessions(batches[0].union(batches[1])))
+
+
+def test_session_events_are_shuffled_once_to_link_them_and_once_for_each_table(spark, warehouse):
+    logs = landed(spark, [event(f"gamer{n // 100}", ("login", "logoff")[n % 2], n) for n in range(2000)])
+    live = GameSessions(warehouse, buckets=2)
+    assert task_costs(spark, lambda: live.absorb(logs))["shuffled_rows"] < 5500
+    assert live.table.read().count() == 1000
+
+
 def test_after_a_reload_every_live_table_is_rebuilt(spark, stage, warehouse):
     lives = [(make(warehouse), from_scratch) for make, from_scratch in LIVE_TABLES.values()]
     jobs = [live.job() for live, _ in lives]

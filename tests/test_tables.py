@@ -14,7 +14,7 @@ from playtrail.schemas import TEXT, WALL_TIME, schema_of
 from playtrail.sources.folders import Folder, escape_glob
 from playtrail.sources.scratch import scratch_folder
 from playtrail.sources.tables import Batch, Table, by_day
-from tests.builders import at, bag, failing_after, files_of, frame
+from tests.builders import at, bag, failing_after, files_of, frame, task_costs, tuples
 
 SCHEMA = schema_of(name=TEXT, time=WALL_TIME)
 NEXT_DAY = 1440
@@ -110,6 +110,21 @@ def test_a_delete_keeps_undecided_rows_and_rewrites_only_the_files_it_hits(spark
     assert backup.read().count() == 4
 
 
+def test_a_delete_does_not_shuffle_the_rows_that_stay(spark, table):
+    table.append(visits(spark, **{f"gamer{n}": n for n in range(2 * NEXT_DAY)}))
+    costs = task_costs(spark, lambda: delete_where(table, F.col("name").endswith("00")))
+    assert costs["shuffled_rows"] < 10 and table.read().count() == 2 * NEXT_DAY - 28
+
+
+def test_a_file_that_several_tasks_rewrite_stays_one_sorted_file(spark, table):
+    table.append(visits(spark, **{f"gamer{n}": n for n in range(50)}, late=NEXT_DAY))
+    files = table.files()
+    groups = [[file] for file in files]
+    table.rewrite_files(groups, lambda rows: rows.where("name != 'gamer0'").repartition(3))
+    assert table.files() == files and table.read().count() == 50
+    assert tuples(table.read(files[:1]), "time") == [(at(n),) for n in range(1, 50)]
+
+
 def test_an_upsert_replaces_all_rows_of_a_key_and_can_be_repeated(spark, table, either_join):
     table.append(visits(spark, ann=0, bob=0, nobody=0).union(visits(spark, ann=NEXT_DAY, bob=0)))
     for _ in range(2):

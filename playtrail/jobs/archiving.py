@@ -11,6 +11,7 @@ from playtrail.functions.clock import instant
 from playtrail.jobs.changes import absent_from
 from playtrail.operators.joins import lookup_join, measure
 from playtrail.plans.files import LINEAGE
+from playtrail.plans.operations import files_behind
 from playtrail.sources.scratch import spill
 from playtrail.sources.warehouse import Warehouse
 from playtrail.streaming.changes import CONSUMED, ChangeStream
@@ -24,13 +25,21 @@ def archive_consumed(warehouse: Warehouse, loaded_before: datetime) -> None:
     """
     landing = warehouse.landing
     landing.settle()
-    last_consumed = F.max("consumed_at").alias("consumed_at")
-    cursor = spill(warehouse.consumed_files.read().groupBy("log_file_name").agg(last_consumed))
-    is_due = (F.col("load_ltz") < instant(loaded_before)) & (F.col("load_ltz") <= F.col("consumed_at"))
-    cursor_bytes = measure(cursor)
+    # Consumed files pile up for ever, so rows are tested against the few old ones that are still behind.
+    is_old = (F.col("load_ltz") < instant(loaded_before)) & F.col("log_file_name").isNotNull()
+    behind = files_behind(landing.read().where(is_old), warehouse.consumed_files.read())
+    backlog = spill(behind.withColumn("is_behind", F.lit(True)))
+    backlog_bytes = measure(backlog)
+    is_due = is_old & (F.col("is_behind").isNull() | (F.col("load_ltz") <= F.col("consumed_at")))
 
-    def due(rows: DataFrame, how: str = "semi") -> DataFrame:
-        return lookup_join(rows, cursor, ["log_file_name"], how, condition=is_due, right_bytes=cursor_bytes)
+    def with_backlog(rows: DataFrame) -> DataFrame:
+        return lookup_join(rows, backlog, ["log_file_name"], "left", right_bytes=backlog_bytes)
+
+    def due(rows: DataFrame) -> DataFrame:
+        return with_backlog(rows.where(is_old)).where(is_due).select(*rows.columns)
+
+    def staying(rows: DataFrame) -> DataFrame:
+        return with_backlog(rows).where(~is_due.eqNullSafe(True))
 
     files = landing.files_holding(due)
     for stream in ChangeStream.all_of(landing):
@@ -38,4 +47,4 @@ def archive_consumed(warehouse: Warehouse, loaded_before: datetime) -> None:
     if files:
         moving = due(landing.read(files))
         warehouse.archive.append(absent_from(warehouse.archive, moving, ["load_ltz", *LINEAGE]))
-        landing.rewrite_files([[file] for file in files], lambda rows: due(rows, "anti"))
+        landing.rewrite_files([[file] for file in files], staying)

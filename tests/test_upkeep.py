@@ -14,6 +14,7 @@ from playtrail.jobs.erasure import forget_account
 from playtrail.jobs.loading import load_typed
 from playtrail.jobs.periodic import load_then_merge
 from playtrail.jobs.repairs import replay_quarantine
+from playtrail.operators.joins import BROADCAST_LIMIT_SETTING
 from playtrail.plans.files import LINEAGE
 from playtrail.schemas import CONSUMED_FILES
 from playtrail.sources.inputs import INPUT_SCHEMAS
@@ -32,6 +33,7 @@ from tests.builders import (
     put_files,
     ranges,
     record,
+    task_costs,
     tuples,
     utc,
 )
@@ -112,6 +114,19 @@ def test_only_old_consumed_rows_are_archived_even_if_the_move_breaks_off(
     assert bag(follower.pending(), "user_login") == {"awaited": 1}
 
 
+def test_archiving_shuffles_only_the_moving_rows_however_long_the_cursor_is(spark, warehouse):
+    warehouse.landing.append(landed(spark, [event(loaded=n % 200) for n in range(2000)], "0.json"))
+    cursor = [(f"{n}.json", utc(200)) for n in range(100)]
+    warehouse.consumed_files.create(frame(spark, CONSUMED_FILES, cursor))
+    spark.conf.set(BROADCAST_LIMIT_SETTING, 1000)
+    try:
+        costs = task_costs(spark, lambda: archive_consumed(warehouse, at(100)))
+    finally:
+        spark.conf.unset(BROADCAST_LIMIT_SETTING)
+    assert costs["shuffled_rows"] < 1300
+    assert warehouse.archive.read().count() == warehouse.landing.read().count() == 1000
+
+
 def test_a_forgotten_account_comes_back_neither_from_pending_rows_nor_from_a_replay(spark, warehouse):
     def land(*minutes):
         names = zip(("login", "logoff", "login"), minutes)

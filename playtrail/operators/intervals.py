@@ -7,12 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playtrail.operators.joins import salted_join
+from playtrail.operators.joins import measure, possible_matches, salted_join
 from playtrail.operators.range_join import RangeIndex
 from playtrail.operators.sequences import collapse_runs
+from playtrail.sources.scratch import spill
 
 # Ordered work on ranges is split into stretches of 2 ** 16 numbers.
 _STRETCH_BITS = 16
+# A range turns into dozens of blocks and lookups, so a task starts from no more ranges than this.
+_RANGES_PER_TASK = 25_000
 
 
 def overlapping_spans(ranges: DataFrame, start: str, end: str) -> DataFrame:
@@ -97,18 +100,21 @@ def winning_runs(ranges: DataFrame, start: str, end: str, rank: Column) -> DataF
     a range starts or has just ended. Matching those borders to all ranges over them would be
     quadratic in deeply nested ranges. Instead each range is cut into aligned blocks of 1, 2, 4, ...
     numbers, at most two of each size, each block keeps only its best range, and a border looks up
-    the one block of each size that holds it.
+    the one block of each size that holds it. Most of those lookups find nothing, and are dropped before
+    they are shuffled or sorted.
     """
     ranked = ranges.where(F.col(start) <= F.col(end)).select(
         F.col(start).alias("low"), (F.col(end) + 1).alias("high"), rank.alias("winner")
     )
-    widest = ranked.agg(F.max(F.col("high") - F.col("low"))).first()[0] or 1
-    each_level = F.explode(F.sequence(F.lit(0), F.lit(widest.bit_length() - 1)))
+    count, widest = ranked.agg(F.count("*"), F.max(F.col("high") - F.col("low"))).first()
+    tasks = max(ranges.sparkSession.sparkContext.defaultParallelism, -(-count // _RANGES_PER_TASK))
+    each_level = F.explode(F.sequence(F.lit(0), F.lit((widest or 1).bit_length() - 1)))
 
     # At each level a range covers the blocks from first_block to before past_block. Blocks that
     # pair up are left to the next level, so only an odd one at either end stays.
-    best_per_block = (
-        ranked.withColumn("level", each_level)
+    best_per_block = spill(
+        ranked.repartition(tasks)
+        .withColumn("level", each_level)
         .selectExpr(
             "winner",
             "level",
@@ -125,14 +131,18 @@ def winning_runs(ranges: DataFrame, start: str, end: str, rank: Column) -> DataF
         .groupBy("level", "block")
         .agg(F.min("winner").alias("winner"))
     )
+    block = ["level", "block"]
+    borders = ranked.select(F.explode(F.array("low", "high")).alias("border")).distinct()
     probes = (
-        ranked.select(F.explode(F.array("low", "high")).alias("border"))
-        .distinct()
+        borders.repartition(tasks, "border")
         .withColumn("level", each_level)
         .withColumn("block", F.expr("shiftright(border, level)"))
     )
+    likely = spill(possible_matches(probes, best_per_block, block, measure(best_per_block.select(*block))))
     winners = (
-        salted_join(probes, best_per_block, ["level", "block"], "left")
+        salted_join(likely, best_per_block.hint("merge"), block)
+        .select("border", "winner")
+        .unionByName(borders, allowMissingColumns=True)
         .groupBy("border")
         .agg(F.min("winner").alias("winner"))
     )

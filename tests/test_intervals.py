@@ -8,7 +8,7 @@ import pytest
 
 from playtrail.plans import locations
 from playtrail.schemas import LOCATIONS
-from tests.builders import bag, frame, tuples
+from tests.builders import bag, frame, task_costs, tuples
 
 
 def random_ranges():
@@ -68,3 +68,15 @@ def test_deep_nesting_is_flattened_without_pairing_the_ranges(spark):
     )
     totals = locations.flattened(nested).selectExpr("count(*)", "sum(end_ip_int - start_ip_int + 1)")
     assert tuples(totals) == [(2 * depth - 1, 2 * depth + 1)]
+
+
+def test_one_wide_range_does_not_multiply_the_work_on_the_narrow_ones(spark):
+    spans = [*((2 * n, 2 * n) for n in range(1000)), (2**30, 2**31 - 1)]
+    table = frame(spark, LOCATIONS, [(*span, 0, "Ash", None, "XA", "UTC") for span in spans])
+    found = []
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        costs = task_costs(spark, lambda: found.extend(tuples(locations.flattened(table))))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert sorted(row[:2] for row in found) == spans and costs["shuffled_rows"] < 25 * len(spans)

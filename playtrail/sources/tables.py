@@ -15,6 +15,7 @@ expiry. A table takes one writer at a time, on a file system with atomic renames
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Mapping, Sequence
+from functools import reduce
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -38,6 +39,10 @@ _SECOND = "epoch_second"
 
 # Unless a task may keep several files open, Spark sorts all of its rows by the file that they go to.
 _UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
+# By default a union of single partitions is a single partition, and so one task.
+_TASK_PER_BRANCH = {"spark.sql.unionOutputPartitioning": "false"}
+# One job gathers this many files at most, which keeps its plan small.
+_PIECES_PER_JOB = 128
 _COMPACT_FILES = {"spark.sql.parquet.compression.codec": "zstd"}
 
 Span = tuple[int, int]
@@ -210,15 +215,15 @@ class Table:
         """
         if not groups:
             return
-        numbers = [{"_file": file, "piece": number} for number, group in enumerate(groups) for file in group]
-        # The broadcast is a list that the session already holds.
-        pieces = F.broadcast(self.spark.createDataFrame(pa.Table.from_pylist(numbers)))
-        rows = keep(self._with_file([entry["_file"] for entry in numbers]).join(pieces, "_file"))
-        rows, work = rows.select(*self.schema.names, "piece"), self._new_work()
-        if len(numbers) == len(groups):
-            written = self._write_as_read(rows, work)
+        work = self._new_work()
+        if all(len(group) == 1 for group in groups):
+            numbers = [{"_file": file, "piece": number} for number, (file,) in enumerate(groups)]
+            # The broadcast is a list that the session already holds.
+            pieces = F.broadcast(self.spark.createDataFrame(pa.Table.from_pylist(numbers)))
+            rows = keep(self._with_file([entry["_file"] for entry in numbers]).join(pieces, "_file"))
+            written = self._write_as_read(rows.select(*self.schema.names, "piece"), work)
         else:
-            written = self._write_gathered(rows, work, len(groups))
+            written = self._write_gathered([*enumerate(keep(self.read(group)) for group in groups)], work)
         for number, (first, *others) in enumerate(groups):
             for file in written.get(number, ()):
                 self._parent.set_modified(file, self._parent.modified(f"{self.name}/{first}"))
@@ -229,19 +234,30 @@ class Table:
         self._publish(f"{work}/{_FILES}")
 
     def _write_as_read(self, rows: DataFrame, work: str) -> dict[int, list[str]]:
-        """Write each ``piece`` from the task that reads it. Only those that tasks share are shuffled."""
+        """Write each ``piece`` from the task that reads it. Those that tasks share are then gathered."""
         timed = rows.withColumn(_SECOND, self.second()) if self.is_timed else rows
-        written = self._write_pieces(timed, folder := f"{work}/_as_read")
-        if shared := [number for number, files in written.items() if len(files) > 1]:
-            parts = self.spark.read.schema(rows.schema).parquet(escape_glob(self._parent.child(folder)))
-            written |= self._write_gathered(parts.where(F.col("piece").isin(shared)), work, max(shared) + 1)
+        written = self._write_pieces(timed, f"{work}/_as_read")
+        reader = self.spark.read.schema(self.schema)
+        shared = [
+            (number, reader.parquet(*(escape_glob(self._parent.child(file)) for file in files)))
+            for number, files in written.items()
+            if len(files) > 1
+        ]
+        return written | self._write_gathered(shared, work)
+
+    def _write_gathered(self, pieces: Sequence[tuple[int, DataFrame]], work: str) -> dict[int, list[str]]:
+        """Stream each numbered piece through a task of its own. Only a timed table's task holds its rows."""
+        written: dict[int, list[str]] = {}
+        for first in range(0, len(pieces), _PIECES_PER_JOB):
+            branches = (
+                rows.coalesce(1).select(*self.schema.names, F.lit(number).alias("piece"))
+                for number, rows in pieces[first : first + _PIECES_PER_JOB]
+            )
+            gathered = self._sorted(reduce(DataFrame.union, branches), "piece")
+            with fallback_settings(self.spark, _TASK_PER_BRANCH):
+                written |= self._write_pieces(gathered, f"{work}/_new/{first}")
         return written
 
-    def _write_gathered(self, rows: DataFrame, work: str, pieces: int) -> dict[int, list[str]]:
-        """Write each ``piece`` from a task of its own, so that no task holds more than one file's rows."""
-        gathered = rows.repartitionById(pieces, F.col("piece").cast("int"))
-        return self._write_pieces(self._sorted(gathered, "piece"), f"{work}/_new")
-
     def _write_pieces(self, rows: DataFrame, folder: str) -> dict[int, list[str]]:
         with fallback_settings(self.spark, _UNSORTED_WRITES | _COMPACT_FILES):
             rows.write.option("maxRecordsPerFile", 0).partitionBy("piece").parquet(self._parent.child(folder))

@@ -145,6 +145,17 @@ def test_compaction_leaves_one_small_file_per_partition_and_then_rests(spark, ta
     assert len(table.files()) == 3 and bag(read_plainly(table)) == rows and table.changed_at() == changed_at
 
 
+def test_compaction_streams_rows_that_need_no_order_and_sorts_the_others(spark, warehouse, table):
+    plain = warehouse.table("raw/visits", SCHEMA)
+    for minute in (2, 0, 1):
+        for target in (plain, table):
+            target.append(visits(spark, ann=minute, bob=minute + 3))
+    assert task_costs(spark, lambda: compact(plain)) == {"shuffled_rows": 0, "writer_memory": 0}
+    assert len(plain.files()) == 1 and bag(plain.read()) == bag(table.read())
+    compact(table)
+    assert tuples(table.read(), "time") == [(at(n),) for n in range(6)]
+
+
 def test_a_move_never_overwrites(spark, tmp_path):
     for name in ("mine", "theirs"):
         (tmp_path / name).write_text(name)
